@@ -4,4 +4,11 @@ The jobs check and plan requests before credits are spent, follow them through t
 generation service, and turn the archive of run folders into a catalog and reports.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers travel with their tasks, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -29,10 +29,11 @@ ACCEPTED = "accepted"
 REJECTED = "rejected"
 UNREVIEWED = "unreviewed"
 
-_TICKED = r"\n- \[[xX]\]([^\n]*)"
-_UNTICKED = r"\n- \[ \]([^\n]*)"
-_FILLED_NOTE = r"\n- ([^:\n]*):[^\n]"
-_LINE_BREAK_WITH_MARGINS = r"(?<![ \t\r])[ \t\r]*+\n[ \t\r]*+|\n[ \t\r]*+"
+_MARGIN = r"[ \t\r]*+"
+_HEADING = rf"\n{_MARGIN}## "
+_TICKED = rf"\n{_MARGIN}- \[[xX]\]([^\n]*)"
+_UNTICKED = rf"\n{_MARGIN}- \[ \]([^\n]*)"
+_FILLED_NOTE = rf"\n{_MARGIN}- ([^:\n]*+):{_MARGIN}[^\n]"
 
 
 def inputs_text(inputs: Mapping[str, Column]) -> Column:
@@ -56,15 +57,11 @@ def blank_checklist(inputs: Column, service: Column) -> Column:
     return joined("# Review Checklist\n\n## Inputs\n", inputs, "\n\n## Service\n", service, form + "\n")
 
 
-def tidy_lines(text: Column) -> Column:
-    """`text` with every line stripped and placed between two line feeds, as `section` expects it."""
-    return F.regexp_replace(joined("\n", text, "\n"), _LINE_BREAK_WITH_MARGINS, "\n")
-
-
-def section(lines: Column, title: str) -> Column:
-    """The lines under all headings with this title."""
-    bodies = F.regexp_extract_all(lines, F.lit(rf"(?s)\n## {title}(?=\n)(.*?)(?=\n## |\z)"))
-    return F.array_join(bodies, "")
+def section(text: Column, title: str) -> Column:
+    """The lines under all headings with this title, each behind a line feed. Margins don't matter."""
+    other_line = rf"(?!{_HEADING}{_MARGIN}[^\n])\n[^\n]*+"
+    pattern = rf"{_HEADING}{title}{_MARGIN}((?:{other_line})++)"
+    return F.array_join(F.regexp_extract_all(joined("\n", text), F.lit(pattern)), "")
 
 
 def ticked(lines: Column) -> Column:

@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import re
-import sys
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks get this module's code with the job, so the package need not be installed on executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|\{\s*\}|\[\s*\]|[^\s"{}\[\],:]+|\S')
 
 

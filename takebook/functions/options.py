@@ -32,3 +32,8 @@ def safe_label(label: Column) -> Column:
 def run_slug(requested_at: Column, label: Column) -> Column:
     """The name of a run: its time stamp, so that names sort by age, then the label if any is left."""
     return F.concat_ws("-", utc_text(requested_at, _STAMP_PATTERN), non_empty(safe_label(label)))
+
+
+def is_set(flag: str) -> Column:
+    """Whether the column `flag` is true; null means that it was not given."""
+    return F.col(flag).eqNullSafe(True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from takebook.functions.text import translated
+
 # Pictures with these extensions are converted to PNG before they are cropped.
 NORMALIZED_EXTENSIONS = (".heic", ".heif")
 
@@ -63,5 +65,4 @@ def needs_normalizing(path: Column) -> Column:
 
 def content_type(path: Column) -> Column:
     """The content type for the extension of `path`."""
-    types = F.create_map(*(F.lit(text) for entry in CONTENT_TYPES.items() for text in entry))
-    return F.coalesce(F.try_element_at(types, extension(path)), F.lit(DEFAULT_CONTENT_TYPE))
+    return F.coalesce(translated(extension(path), CONTENT_TYPES), F.lit(DEFAULT_CONTENT_TYPE))

@@ -1,55 +1,66 @@
-"""Reading the answers and errors of the generation service, which come in several shapes.
-
-Each function takes the payload parsed by `strict_json.parse_value`.
-"""
+"""Reading the answers and errors of the generation service, which come in several shapes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from takebook.functions.strict_json import as_type, is_present, member, members, node
+from takebook.functions.strict_json import ANY, INT, NUMBER, TEXT, as_type, is_present, object_of, parse_string
 from takebook.functions.text import non_empty
 
-# Where a finished task may hold the link to its result, by the name of that shape.
-OUTPUT_SHAPES = {"string_list": "output[0]", "object_list": "output[0].url", "string": "output"}
+# The members of the service's payloads that are read. Payloads are open and may have any others.
+UPLOAD_SCHEMA = object_of(uri=ANY, serviceUri=TEXT)
+ERROR_SCHEMA = object_of(name=TEXT, message=TEXT, status=INT, error=ANY, stack=TEXT)
+POLL_SCHEMA = object_of(status=TEXT, progress=NUMBER, output=ANY, failure=TEXT, failureCode=TEXT)
+
+# Where the output of a finished task may hold the link to its result, by the name of that shape.
+OUTPUT_SHAPES = {"string_list": "$[0]", "object_list": "$[0].url", "string": "$"}
 
 DEFAULT_ERROR_NAME = "Error"
 
 
-def upload_uri(answer: Column) -> Column:
-    """The URI in an upload's answer: the bare string, else `uri`, else `serviceUri`; null if empty."""
-    uri = node(answer, "uri")
-    from_object = F.when(is_present(uri), as_type(uri, "string")).otherwise(member(answer, "serviceUri", "string"))
-    return non_empty(F.coalesce(as_type(answer, "string"), from_object))
+def upload_uri(answer: Column, text: Column) -> Column:
+    """The URI in an upload's answer: the bare string, else `uri`, else `serviceUri`; null if it is empty.
+
+    `answer` is `text` read with `UPLOAD_SCHEMA`.
+    """
+    return non_empty(
+        F.when(answer.isNull(), parse_string(text))
+        .when(is_present(answer["uri"]), as_type(answer["uri"], TEXT))
+        .otherwise(answer["serviceUri"])
+    )
 
 
 def upload_uri_source(answer: Column) -> Column:
     """Where `upload_uri` looks in this answer: 'string', 'uri' or 'serviceUri'."""
-    return F.when(members(answer).isNull(), "string").when(is_present(node(answer, "uri")), "uri").otherwise("serviceUri")
+    return F.when(answer.isNull(), "string").when(is_present(answer["uri"]), "uri").otherwise("serviceUri")
+
+
+def _links_by_shape(output: Column) -> dict[str, Column]:
+    return {shape: as_type(F.try_variant_get(output, path, "variant"), TEXT) for shape, path in OUTPUT_SHAPES.items()}
 
 
-def output_url(task: Column) -> Column:
-    """The link to a task's result; null if there is none or it is empty."""
-    return non_empty(F.coalesce(*(member(task, path, "string") for path in OUTPUT_SHAPES.values())))
+def output_url(output: Column) -> Column:
+    """The link in a task's output; null if there is none or it is empty."""
+    return non_empty(F.coalesce(*_links_by_shape(output).values()))
 
 
-def output_shape(task: Column) -> Column:
+def output_shape(output: Column) -> Column:
     """Which of `OUTPUT_SHAPES` a task's output has, or 'none'."""
-    shapes = (F.when(member(task, path, "string").isNotNull(), shape) for shape, path in OUTPUT_SHAPES.items())
+    shapes = (F.when(link.isNotNull(), shape) for shape, link in _links_by_shape(output).items())
     return F.coalesce(*shapes, F.lit("none"))
 
 
-def error_envelope(error: Column, raw_text: Column) -> Column:
+def error_envelope(error: Column, text: Column) -> Column:
     """Any error as a struct of `name`, `message`, `status`, `error` (VARIANT) and `stack`.
 
-    An error without a message of its own is described by `raw_text`, so nothing is lost.
+    `error` is `text` read with `ERROR_SCHEMA`. An error without a message of its own is described by
+    its whole text, so that nothing is lost.
     """
-    detail = node(error, "error")
     return F.struct(
-        F.coalesce(member(error, "name", "string"), F.lit(DEFAULT_ERROR_NAME)).alias("name"),
-        F.coalesce(member(error, "message", "string"), as_type(error, "string"), raw_text).alias("message"),
-        member(error, "status", "int").alias("status"),
-        F.when(is_present(detail), detail).alias("error"),
-        member(error, "stack", "string").alias("stack"),
+        F.coalesce(error["name"], F.lit(DEFAULT_ERROR_NAME)).alias("name"),
+        F.coalesce(error["message"], parse_string(text), text).alias("message"),
+        error["status"].alias("status"),
+        F.when(is_present(error["error"]), error["error"]).alias("error"),
+        error["stack"].alias("stack"),
     )

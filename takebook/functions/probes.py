@@ -4,22 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from takebook.functions import strict_json
+from takebook.functions.strict_json import INT, TEXT, object_of
 from takebook.functions.text import WHITE_SPACE, non_empty, strip
 
-# The members of the video probe's JSON that are read, with their paths and types.
-VIDEO_PROBE_SCHEMA = {
-    "width": ("streams[0].width", "int"),
-    "height": ("streams[0].height", "int"),
-    "codec": ("streams[0].codec_name", "string"),
-    "base_rate": ("streams[0].r_frame_rate", "string"),
-    "average_rate": ("streams[0].avg_frame_rate", "string"),
-    "duration": ("format.duration", "string"),
-    "size": ("format.size", "string"),
-}
-
-# The labels in the image probe's text.
+# The JSON that the video probe prints.
+VIDEO_PROBE_SCHEMA = object_of(
+    streams=ArrayType(object_of(codec_name=TEXT, width=INT, height=INT, r_frame_rate=TEXT, avg_frame_rate=TEXT)),
+    format=object_of(duration=TEXT, size=TEXT),
+)
+
+# The labels in the text that the image probe prints.
 WIDTH_LABEL = "pixelWidth:"
 HEIGHT_LABEL = "pixelHeight:"
 FORMAT_LABEL = "format:"
@@ -42,39 +38,41 @@ def frame_rate(average_rate: Column, base_rate: Column) -> Column:
     return F.round(F.try_divide(frames, F.regexp_extract(rate, fraction, 2).try_cast("double")), 3)
 
 
-def video_problem(exit_code: Column, document: Column) -> Column:
-    """Why a video probe is of no use, or null. `document` is its output parsed as a JSON object."""
-    has_stream = strict_json.members(strict_json.node(document, "streams[0]")).isNotNull()
-    return F.when(exit_code != 0, "probe_failed").when(document.isNull(), "bad_json").when(~has_stream, "no_stream")
+def video_probe(exit_code: Column, document: Column) -> Column:
+    """What a probe found out about a video, as a struct; null if the probe is of no use.
 
+    `document` is the tool's output read with `VIDEO_PROBE_SCHEMA`. Only the first stream counts.
+    """
+    stream, container = F.get(document["streams"], 0), document["format"]
+    found = F.struct(
+        stream["width"].alias("width"),
+        stream["height"].alias("height"),
+        stream["codec_name"].alias("codec"),
+        _number(container["duration"], _NUMERAL, "double").alias("duration_seconds"),
+        _number(container["size"], r"\d+", "bigint").alias("size_bytes"),
+        frame_rate(stream["avg_frame_rate"], stream["r_frame_rate"]).alias("frame_rate"),
+    )
+    return F.when((exit_code == 0) & stream.isNotNull(), found)
 
-def video_values(document: Column) -> dict[str, Column]:
-    """Size, codec, length, bytes and frame rate from a parsed video probe."""
-    read = {name: strict_json.member(document, *declared) for name, declared in VIDEO_PROBE_SCHEMA.items()}
-    return {
-        "width": read["width"],
-        "height": read["height"],
-        "codec": read["codec"],
-        "duration_seconds": _number(read["duration"], _NUMERAL, "double"),
-        "size_bytes": _number(read["size"], r"\d+", "bigint"),
-        "frame_rate": frame_rate(read["average_rate"], read["base_rate"]),
-    }
+
+def video_problem(exit_code: Column, document: Column) -> Column:
+    """Why `video_probe` is null, if it is."""
+    no_stream = F.get(document["streams"], 0).isNull()
+    return F.when(exit_code != 0, "probe_failed").when(document.isNull(), "bad_json").when(no_stream, "no_stream")
 
 
-def image_values(output: Column) -> dict[str, Column]:
-    """Size and format from the text of an image probe."""
+def image_probe(exit_code: Column, output: Column) -> Column:
+    """What a probe found out about an image, as a struct; null if the probe is of no use."""
 
     def behind(label: str, value: str) -> Column:
         return F.regexp_extract(output, f"{label}[{WHITE_SPACE}]++({value})", 1)
 
-    return {
-        "width": behind(WIDTH_LABEL, r"\d+").try_cast("int"),
-        "height": behind(HEIGHT_LABEL, r"\d+").try_cast("int"),
-        "image_format": F.coalesce(non_empty(strip(behind(FORMAT_LABEL, r"[^\r\n]+"))), F.lit("unknown")),
-    }
+    width, height = (behind(label, r"\d+").try_cast("int") for label in (WIDTH_LABEL, HEIGHT_LABEL))
+    image_format = F.coalesce(non_empty(strip(behind(FORMAT_LABEL, r"[^\r\n]+"))), F.lit("unknown"))
+    found = F.struct(width.alias("width"), height.alias("height"), image_format.alias("image_format"))
+    return F.when((exit_code == 0) & (width > 0) & (height > 0), found)
 
 
-def image_problem(exit_code: Column, width: Column, height: Column) -> Column:
-    """Why an image probe is of no use, or null."""
-    has_size = F.coalesce((width > 0) & (height > 0), F.lit(False))
-    return F.when(exit_code != 0, "probe_failed").when(~has_size, "no_size")
+def image_problem(exit_code: Column, probe: Column) -> Column:
+    """Why `probe`, a result of `image_probe`, is null, if it is."""
+    return F.when(exit_code != 0, "probe_failed").when(probe.isNull(), "no_size")

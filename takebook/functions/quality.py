@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from takebook.functions.text import joined, two_decimals
+from takebook.functions.text import all_that_apply, joined, two_decimals
 
 # The limits of the warnings. Values exactly on a limit pass.
 MIN_CLIP_SECONDS = 3
@@ -37,6 +37,11 @@ def warning_rules() -> dict[str, Column]:
     }
 
 
+def warning_codes() -> Column:
+    """The codes of the warnings that fire, in order and separated by commas; '' for none."""
+    return F.concat_ws(",", *all_that_apply(**warning_rules()))
+
+
 def raised_warnings() -> Column:
     """The warnings that fire, in order, as an array of structs of `code` and `message`."""
     seconds = two_decimals(F.col("video_seconds"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from takebook.functions.text import joined, shortest_decimal
+from takebook.functions.text import joined, shortest_decimal, translated
 from takebook.functions.times import utc_text
 
 SUCCEEDED = "succeeded"
@@ -28,8 +28,7 @@ def run_status(has_task: Column, has_request_failed: Column, has_task_failed: Co
 
 def status_label(status: Column) -> Column:
     """The label of a status; a status without one is shown as it is."""
-    labels = (F.when(status == name, label) for name, label in STATUS_LABELS.items())
-    return F.coalesce(*labels, status, F.lit(UNKNOWN_STATUS))
+    return F.coalesce(translated(status, STATUS_LABELS), status, F.lit(UNKNOWN_STATUS))
 
 
 def created_text(created_at: Column) -> Column:

@@ -1,69 +1,110 @@
-"""Strict reading of JSON through VARIANT.
+"""Strict reading of JSON: a text is exactly one value or nothing, and a mistyped member is null.
 
-`from_json` is too forgiving for these records: it ignores text behind the value and turns numbers
-into strings. Here a text is one JSON value or nothing, and a member of the wrong type is null.
-Paths are written like 'image.prepared.width' or 'streams[0].codec_name'.
+Spark's readers are more forgiving. They ignore text behind the value and turn numbers into strings.
+So a text is parsed as the first element of an array whose second element holds the text's own hash,
+which is only found there if nothing trails it. Members are read as VARIANT, and their JSON type is
+checked before they are cast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
-
-from takebook.functions.text import WHITE_SPACE, strip
-
-# For each SQL type, the start of the VARIANT type names that it may be read from.
-_READABLE_FROM = {
-    "string": "^STRING",
-    "boolean": "^BOOLEAN",
-    "int": "^BIGINT",
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-}
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from takebook.functions.text import WHITE_SPACE, joined, strip, translated
+
+TEXT, FLAG, INT, LONG, NUMBER, ANY = StringType(), BooleanType(), IntegerType(), LongType(), DoubleType(), VariantType()
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+_VARIANT_NAMES = {TEXT: "STRING", FLAG: "BOOLEAN", INT: "BIGINT", LONG: "BIGINT"}
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+_ONE_STRING = rf'^[{WHITE_SPACE}]*+"(?:[^"\\]++|\\.)*+"[{WHITE_SPACE}]*+\z'
 
 
-def parse_value(text: Column) -> Column:
-    """`text` as a VARIANT, or null unless it is exactly one JSON value.
+def object_of(**members: DataType) -> StructType:
+    """The schema of a JSON object."""
+    return StructType([StructField(name, data_type) for name, data_type in members.items()])
 
-    Spark's parser stops at the end of the first value. So the text is parsed as the first element of
-    an array whose second element is its own hash, which is only found there if nothing trails it.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = sealed.isNotNull() & (F.try_variant_get(sealed, "$[1]", "bigint") == seal)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
 
+def narrowed(schema: StructType, paths: Iterable[str]) -> StructType:
+    """`schema` with only the members at dotted `paths`, so that the parser skips all the others."""
+    steps = [path.partition(".") for path in paths]
+    members = {}
+    for field in schema:
+        inner = [rest for name, _, rest in steps if name == field.name]
+        if inner:
+            members[field.name] = narrowed(field.dataType, inner) if all(inner) else field.dataType
+    return object_of(**members)
 
-def parse_object(text: Column) -> Column:
-    """`text` as a VARIANT, or null unless it is exactly one JSON object."""
-    return parse_value(F.when(text.rlike(rf"^[{WHITE_SPACE}]*\{{"), text))
 
+def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """`rows` with the struct `name` read from `text`; it is null unless `text` is exactly one JSON object.
 
-def node(value: Column, path: str) -> Column:
-    """The VARIANT at `path`; SQL null if there is none."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    Nearly all texts pass through `from_json` once. The slower VARIANT parser only sees those that it
+    complains about, to tell a broken text from one that has, say, a number in place of an inner object.
+    """
+    untyped = _with_open_leaves(schema).add("_seal", LONG)
+    seal = F.xxhash64(text)
+    sealed = joined('{"values":[', text, ',{"_seal":', seal, "}]}")
+    parsed = F.from_json(sealed, object_of(values=ArrayType(untyped), unread=TEXT), _STRICT)
+    first = F.when(F.get("_parsed.values", 1)["_seal"] == seal, F.get("_parsed.values", 0))
+    value = F.when(F.isnull("_parsed.unread"), first).otherwise(parse_value(text).try_cast(untyped))
+    return (
+        rows.withColumn("_parsed", parsed)
+        .withColumn("_untyped", value)
+        .select(*rows.columns, as_type(F.col("_untyped"), schema).alias(name))
+    )
 
 
-def as_type(value: Column, sql_type: str) -> Column:
-    """A VARIANT as `sql_type`, or null if it has another JSON type or does not fit."""
-    return F.when(F.schema_of_variant(value).rlike(_READABLE_FROM[sql_type]), value.try_cast(sql_type))
+def _with_open_leaves(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return object_of(**{field.name: _with_open_leaves(field.dataType) for field in data_type})
+    return ArrayType(_with_open_leaves(data_type.elementType)) if isinstance(data_type, ArrayType) else ANY
 
 
-def member(value: Column, path: str, sql_type: str) -> Column:
-    """The member at `path` as `sql_type`; null if it is missing or mistyped."""
-    return as_type(node(value, path), sql_type)
+def as_type(value: Column, data_type: DataType) -> Column:
+    """A VARIANT, or a struct or array of them, as `data_type`. Leaves that have another type become null."""
+    if isinstance(data_type, StructType):
+        members = [as_type(value[field.name], field.dataType).alias(field.name) for field in data_type]
+        return F.when(value.isNotNull(), F.struct(members))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: as_type(element, data_type.elementType))
+    if data_type == ANY:
+        return value
+    found = F.schema_of_variant(value)
+    fits = ~found.isin("STRING", "BOOLEAN") if data_type == NUMBER else found == _VARIANT_NAMES[data_type]
+    return F.when(fits, value.try_cast(data_type.simpleString()))
 
 
-def elements(value: Column, path: str) -> Column:
-    """The array at `path` as an array of VARIANT; null if there is no array."""
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+def parse_value(text: Column) -> Column:
+    """`text` as a VARIANT, or null unless it is exactly one JSON value."""
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(joined("[", text, ",", seal, "]"))
+    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, F.try_parse_json(text))
+
+
+def parse_string(text: Column) -> Column:
+    """The value of `text` if it is exactly one JSON string, else null."""
+    return F.try_parse_json(F.when(text.rlike(_ONE_STRING), text)).cast("string")
 
 
 def members(value: Column) -> Column:
-    """An object as a map from member names to VARIANT; null for other values."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    """A VARIANT object as an array of `key` and `value`; null for other values."""
+    return F.map_entries(value.try_cast("map<string,variant>"))
 
 
 def is_present(value: Column) -> Column:
@@ -73,26 +114,8 @@ def is_present(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
     spark_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
-
-
-def read_as(value: Column, path: str, data_type: DataType) -> Column:
-    """The member at `path` read with a declared type; nested objects become structs."""
-    if isinstance(data_type, StructType):
-        inner = node(value, path)
-        return F.when(members(inner).isNotNull(), read_struct(value, data_type, f"{path}."))
-    if isinstance(data_type, ArrayType):
-        return F.transform(elements(value, path), lambda item: as_type(item, data_type.elementType.simpleString()))
-    if data_type.simpleString() == "variant":
-        return node(value, path)
-    return member(value, path, data_type.simpleString())
-
-
-def read_struct(value: Column, schema: StructType, prefix: str = "") -> Column:
-    """The members that `schema` declares, as a struct."""
-    return F.struct(*(read_as(value, prefix + field.name, field.dataType).alias(field.name) for field in schema))
+    return F.coalesce(translated(spark_type, _JSON_TYPES), F.lit("number"))
 
 
 def object_problem(text: Column) -> Column:

@@ -1,7 +1,9 @@
-"""Stripping text and printing numbers."""
+"""Stripping, choosing and joining text, and printing numbers."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,25 @@ def joined(*pieces: Column | str) -> Column:
     return F.concat(*(F.lit(piece) if isinstance(piece, str) else piece.cast("string") for piece in pieces))
 
 
+def translated(text: Column, table: Mapping[str, str]) -> Column:
+    """What `table` has for `text`; null if it has nothing."""
+    return F.try_element_at(F.create_map(*(F.lit(side) for entry in table.items() for side in entry)), text)
+
+
+def first_that_applies(**conditions: Column) -> Column:
+    """The name of the first condition that is true; null if none is."""
+    (name, condition), *others = conditions.items()
+    chosen = F.when(condition, name)
+    for name, condition in others:
+        chosen = chosen.when(condition, name)
+    return chosen
+
+
+def all_that_apply(**conditions: Column) -> list[Column]:
+    """For each condition, its name where it is true and null elsewhere."""
+    return [F.when(condition, name) for name, condition in conditions.items()]
+
+
 def two_decimals(number: Column) -> Column:
     """The exact value of a double, rounded half up to two decimals: 1.005 is '1.00', 0.125 is '0.13'.
 

@@ -15,6 +15,11 @@ ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 _ISO_SHAPE = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 
+def at_micros(micros: int | None) -> Column:
+    """A constant timestamp from microseconds since 1970."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def floor_to(micros: Column, length: int) -> Column:
     """The start of the period of `length` microseconds that holds the instant `micros`."""
     return micros - F.pmod(micros, F.lit(length))

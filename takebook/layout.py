@@ -2,18 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType
+
+from takebook.functions.strict_json import ANY, FLAG, INT, LONG, NUMBER, TEXT, object_of
 
 # The four JSON records, by kind. All but the first are results of calling the service.
 PREFLIGHT = "preflight.json"
@@ -38,43 +29,27 @@ ARTIFACTS = {
 }
 PREVIEW_FOLDER = "ql/"
 
-
-def _object(**members: DataType) -> StructType:
-    return StructType([StructField(name, data_type) for name, data_type in members.items()])
-
-
-_TEXT, _FLAG, _INT, _BYTES, _NUMBER = StringType(), BooleanType(), IntegerType(), LongType(), DoubleType()
-_IMAGE = _object(path=_TEXT, width=_INT, height=_INT, format=_TEXT, sizeBytes=_BYTES)
-_VIDEO = _object(
-    path=_TEXT, width=_INT, height=_INT, codec=_TEXT, duration=_NUMBER, sizeBytes=_BYTES, frameRate=_NUMBER
-)
-
-PREFLIGHT_SCHEMA = _object(
-    createdAt=_TEXT,
-    sourceVideo=_TEXT,
-    sourceImage=_TEXT,
-    preparedImage=_TEXT,
-    preparedVideo=_TEXT,
-    preflightOnly=_FLAG,
-    model=_TEXT,
-    ratio=_TEXT,
-    preparation=_object(
-        autoCropApplied=_FLAG,
-        autoTrimApplied=_FLAG,
-        normalizedImageInput=_TEXT,
-        trimStartSeconds=_NUMBER,
-        trimDurationSeconds=_NUMBER,
+_IMAGE = object_of(path=TEXT, width=INT, height=INT, format=TEXT, sizeBytes=LONG)
+_VIDEO = object_of(path=TEXT, width=INT, height=INT, codec=TEXT, duration=NUMBER, sizeBytes=LONG, frameRate=NUMBER)
+
+PREFLIGHT_SCHEMA = object_of(
+    createdAt=TEXT,
+    sourceVideo=TEXT,
+    sourceImage=TEXT,
+    preparedImage=TEXT,
+    preparedVideo=TEXT,
+    preflightOnly=FLAG,
+    model=TEXT,
+    ratio=TEXT,
+    preparation=object_of(
+        autoCropApplied=FLAG,
+        autoTrimApplied=FLAG,
+        normalizedImageInput=TEXT,
+        trimStartSeconds=NUMBER,
+        trimDurationSeconds=NUMBER,
     ),
-    image=_object(source=_IMAGE, prepared=_IMAGE),
-    video=_object(source=_VIDEO, prepared=_VIDEO),
-    warnings=ArrayType(_TEXT),
+    image=object_of(source=_IMAGE, prepared=_IMAGE),
+    video=object_of(source=_VIDEO, prepared=_VIDEO),
+    warnings=ArrayType(TEXT),
 )
-TASK_SCHEMA = _object(taskId=_TEXT, outputUrl=_TEXT, completedTask=VariantType())
-
-
-def declared_type(schema: StructType, path: str) -> DataType:
-    """The type that `schema` gives the member at a dotted path."""
-    data_type: DataType = schema
-    for name in path.split("."):
-        data_type = data_type[name].dataType
-    return data_type
+TASK_SCHEMA = object_of(taskId=TEXT, outputUrl=TEXT, completedTask=ANY)

@@ -12,16 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that comes last by the columns in `order`."""
-    return _pick(F.max_by, rows, keys, order)
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For each key, the `order` and `values` columns of the row that comes last in that order."""
+    return _pick(F.max_by, rows, keys, order, values)
 
 
-def oldest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the row that comes first by the columns in `order`."""
-    return _pick(F.min_by, rows, keys, order)
+def oldest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Like `newest`, for the row that comes first."""
+    return _pick(F.min_by, rows, keys, order, values)
 
 
-def _pick(by: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(by(F.struct(*values), F.struct(*order)).alias("_row")).select(*keys, "_row.*")
+def newest_where(condition: Column, value: Column | str, order: Sequence[str]) -> Column:
+    """Aggregate: `value` of the last row of a group that meets `condition`; null if none does."""
+    return F.max_by(value, F.when(condition, F.struct(*order)))
+
+
+def _pick(
+    by: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    picked = by(F.struct(*order, *values), F.struct(*order))
+    return rows.groupBy(*keys).agg(picked.alias("_row")).select(*keys, "_row.*")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from takebook.session import shuffle_partitions
+
 # Inputs above this size are never broadcast, whatever the session allows.
 _BROADCAST_CEILING_BYTES = 256 * 1024 * 1024
 
@@ -29,7 +31,7 @@ def lookup(
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), key, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     hot = F.broadcast(_hot_keys(rows if census is None else census, key, partitions))
     ways = F.coalesce("_ways", F.lit(1))
     row_ways = F.when(F.isnull(key), partitions).otherwise(ways)

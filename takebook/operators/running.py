@@ -50,33 +50,32 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     Groups are formed by `keys`, in which null equals null; without keys the table is one group.
     `order` lists ascending sort expressions that tell all rows of a group apart.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
-    carried = _carried_totals(sliced, keys, totals)
-    same_piece = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*keys, "_slice")]
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # The cuts come from a sample, so they are stored: both readers below must see the same ones.
+    pieces = materialize(sliced, "slices").withColumn("_piece", F.struct(*keys, "_slice"))
     columns = []
     for name, total in totals.items():
-        within_slice = total.aggregate(total.value).over(_one_side([*keys, "_slice"], order, total))
-        columns.append(_MERGE[total.aggregate](within_slice, F.col(f"_carried.{name}")).alias(name))
-    return sliced.join(F.broadcast(carried), same_piece, "left").select(*rows.columns, *columns)
+        within_piece = total.aggregate(total.value).over(_one_side([*keys, "_slice"], order, total))
+        columns.append(_MERGE[total.aggregate](within_piece, F.col(f"_carried.{name}")).alias(name))
+    carried = F.broadcast(_carried_totals(pieces, keys, totals))
+    return pieces.join(carried, "_piece", "left").select(*rows.columns, *columns)
 
 
-def _carried_totals(sliced: DataFrame, keys: Sequence[str], totals: dict[str, Total]) -> DataFrame:
+def _carried_totals(pieces: DataFrame, keys: Sequence[str], totals: dict[str, Total]) -> DataFrame:
     """What each piece of a cut group inherits from its other pieces, in the struct `_carried`.
 
     Only the first and the last group of a slice can be cut, so there are at most two rows per slice.
     """
-    pieces = sliced.groupBy(*keys, "_slice").agg(
+    if keys:
+        ends = pieces.groupBy("_slice").agg(F.array(F.min("_piece"), F.max("_piece")).alias("_ends"))
+        pieces = pieces.join(F.broadcast(ends.select(F.explode("_ends").alias("_piece"))), "_piece", "left_semi")
+    own_totals = pieces.groupBy(*keys, "_slice").agg(
         *(total.aggregate(total.value).alias(name) for name, total in totals.items())
     )
     inherited = [
         total.aggregate(name).over(_one_side(keys, ["_slice"], total)).alias(name) for name, total in totals.items()
     ]
-    piece_count = F.count("*").over(W.partitionBy(*keys))
-    return (
-        pieces.select(*keys, "_slice", *inherited, piece_count.alias("_pieces"))
-        .where("_pieces > 1")
-        .select(F.struct(*keys, "_slice", *totals).alias("_carried"))
-    )
+    return own_totals.select(F.struct(*keys, "_slice").alias("_piece"), F.struct(*inherited).alias("_carried"))
 
 
 def _one_side(keys: Sequence[str], order: Sequence[Column | str], total: Total) -> WindowSpec:

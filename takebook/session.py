@@ -26,3 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or return the running one. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("takebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -18,6 +18,12 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Like `write_table`, but the partitions that `rows` has nothing for stay as they are."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_records(records: DataFrame, path: str) -> None:
     """Write one JSON object per row and line, with null members kept."""
     records.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
@@ -28,8 +34,8 @@ def write_texts(texts: DataFrame, path: str) -> None:
     texts.write.mode("overwrite").text(path)
 
 
-def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run independent writes at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        for started in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
-            started.result()
+        started = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [write.result() for write in started]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +26,9 @@ def scratch_root(spark: SparkSession) -> str:
     if not shared:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="takebook-"))
+        own_folder = tempfile.mkdtemp(prefix="takebook-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/takebook-{_PROCESS_ID}"
 
@@ -42,6 +48,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, fresh_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh scratch folder that is removed again at the end of the block."""
+    folder = fresh_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        files, place = _locate(spark, folder)
+        files.delete(place, True)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results that still read from it become unusable."""
     files, root = _locate(spark, scratch_root(spark))

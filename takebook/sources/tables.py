@@ -45,6 +45,11 @@ SCHEMAS = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """The columns of an input table, in order."""
+    return [column.split()[0] for column in SCHEMAS[name].split(",")]
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
@@ -55,11 +60,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """One input table as a stream of the files added to it, at most `files_per_batch` at a time."""
     path = table_path(data_dir, name)
     if is_file(spark, path):
         # A file stream watches a folder or a pattern, so a single file is named by a pattern.
         path = re.sub(r"(.)$", r"[\1]", path)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    # By default a file is skipped if it is a week older than the newest, which would lose a restored one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
