@@ -29,11 +29,13 @@ ACCEPTED = "accepted"
 REJECTED = "rejected"
 UNREVIEWED = "unreviewed"
 
-_MARGIN = r"[ \t\r]*+"
-_HEADING = rf"\n{_MARGIN}## "
-_TICKED = rf"\n{_MARGIN}- \[[xX]\]([^\n]*)"
-_UNTICKED = rf"\n{_MARGIN}- \[ \]([^\n]*)"
-_FILLED_NOTE = rf"\n{_MARGIN}- ([^:\n]*+):{_MARGIN}[^\n]"
+# The patterns begin with fixed text, which lets the search skip ahead instead of trying every place.
+_BLANKS = " \t\r"
+_MARGIN = f"[{_BLANKS}]*+"
+_HEADING = r"\n## "
+_TICKED = r"\n- \[[xX]\]([^\n]*)"
+_UNTICKED = r"\n- \[ \]([^\n]*)"
+_FILLED_NOTE = rf"\n- ([^:\n]*+):{_MARGIN}[^\n]"
 
 
 def inputs_text(inputs: Mapping[str, Column]) -> Column:
@@ -57,11 +59,18 @@ def blank_checklist(inputs: Column, service: Column) -> Column:
     return joined("# Review Checklist\n\n## Inputs\n", inputs, "\n\n## Service\n", service, form + "\n")
 
 
-def section(text: Column, title: str) -> Column:
-    """The lines under all headings with this title, each behind a line feed. Margins don't matter."""
+def flush_lines(text: Column) -> Column:
+    """The lines of `text` without their left margins, each behind a line feed."""
+    lines = joined("\n", text)
+    has_margins = F.greatest(*(lines.contains(f"\n{blank}") for blank in _BLANKS))
+    return F.when(has_margins, F.regexp_replace(lines, f"\n{_MARGIN}", "\n")).otherwise(lines)
+
+
+def section(lines: Column, title: str) -> Column:
+    """Those of `flush_lines` that stand under any heading with this title."""
     other_line = rf"(?!{_HEADING}{_MARGIN}[^\n])\n[^\n]*+"
     pattern = rf"{_HEADING}{title}{_MARGIN}((?:{other_line})++)"
-    return F.array_join(F.regexp_extract_all(joined("\n", text), F.lit(pattern)), "")
+    return F.array_join(F.regexp_extract_all(lines, F.lit(pattern)), "")
 
 
 def ticked(lines: Column) -> Column:

@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from takebook.functions.strict_json import INT, TEXT, object_of
+from takebook.functions.strict_json import ANY, INT, TEXT, as_type, object_of
 from takebook.functions.text import WHITE_SPACE, non_empty, strip
 
-# The JSON that the video probe prints.
+# The JSON that the video probe prints. Duration and size are numerals in quotes, which only VARIANT tells from numbers.
 VIDEO_PROBE_SCHEMA = object_of(
     streams=ArrayType(object_of(codec_name=TEXT, width=INT, height=INT, r_frame_rate=TEXT, avg_frame_rate=TEXT)),
-    format=object_of(duration=TEXT, size=TEXT),
+    format=object_of(duration=ANY, size=ANY),
 )
 
 # The labels in the text that the image probe prints.
@@ -48,8 +48,8 @@ def video_probe(exit_code: Column, document: Column) -> Column:
         stream["width"].alias("width"),
         stream["height"].alias("height"),
         stream["codec_name"].alias("codec"),
-        _number(container["duration"], _NUMERAL, "double").alias("duration_seconds"),
-        _number(container["size"], r"\d+", "bigint").alias("size_bytes"),
+        _number(as_type(container["duration"], TEXT), _NUMERAL, "double").alias("duration_seconds"),
+        _number(as_type(container["size"], TEXT), r"\d+", "bigint").alias("size_bytes"),
         frame_rate(stream["avg_frame_rate"], stream["r_frame_rate"]).alias("frame_rate"),
     )
     return F.when((exit_code == 0) & stream.isNotNull(), found)

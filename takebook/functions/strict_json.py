@@ -2,13 +2,13 @@
 
 Spark's readers are more forgiving. They ignore text behind the value and turn numbers into strings.
 So a text is parsed as the first element of an array whose second element holds the text's own hash,
-which is only found there if nothing trails it. Members are read as VARIANT, and their JSON type is
-checked before they are cast.
+which is only found there if nothing trails it. Where a member may have been converted, the text is read
+again as VARIANT, which keeps the JSON type of every value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,9 @@ _VARIANT_NAMES = {TEXT: "STRING", FLAG: "BOOLEAN", INT: "BIGINT", LONG: "BIGINT"
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 _ONE_STRING = rf'^[{WHITE_SPACE}]*+"(?:[^"\\]++|\\.)*+"[{WHITE_SPACE}]*+\z'
 
+# How `from_json` prints a value of another type where the schema expects a string, at the start of any line.
+_PRINTED_VALUE = r'(?md)^(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)$)'
+
 
 def object_of(**members: DataType) -> StructType:
     """The schema of a JSON object."""
@@ -55,21 +58,35 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) ->
     """`rows` with the struct `name` read from `text`; it is null unless `text` is exactly one JSON object.
 
     Nearly all texts pass through `from_json` once. The slower VARIANT parser only sees those that it
-    complains about, to tell a broken text from one that has, say, a number in place of an inner object.
+    complains about and those with a string that looks like another kind of value.
     """
-    untyped = _with_open_leaves(schema).add("_seal", LONG)
-    seal = F.xxhash64(text)
+    with_seal, seal = StructType([*schema, StructField("_seal", LONG)]), F.xxhash64(text)
     sealed = joined('{"values":[', text, ',{"_seal":', seal, "}]}")
-    parsed = F.from_json(sealed, object_of(values=ArrayType(untyped), unread=TEXT), _STRICT)
-    first = F.when(F.get("_parsed.values", 1)["_seal"] == seal, F.get("_parsed.values", 0))
-    value = F.when(F.isnull("_parsed.unread"), first).otherwise(parse_value(text).try_cast(untyped))
+    parsed = F.from_json(sealed, object_of(values=ArrayType(with_seal), unread=TEXT), _STRICT)
+
+    first, second = F.get("_parsed.values", 0), F.get("_parsed.values", 1)
+    in_doubt = F.isnotnull("_parsed.unread") | F.concat_ws("\n", *_texts_in(first, schema)).rlike(_PRINTED_VALUE)
+    reread = F.when(in_doubt, F.array(parse_value(text).try_cast(_with_open_leaves(with_seal))))
+    value = F.coalesce(as_type(reread, ArrayType(with_seal)), F.when(second["_seal"] == seal, F.col("_parsed.values")))
+    without_seal = F.when(F.isnotnull("_value"), F.struct([f"_value.{member}" for member in schema.names]))
     return (
         rows.withColumn("_parsed", parsed)
-        .withColumn("_untyped", value)
-        .select(*rows.columns, as_type(F.col("_untyped"), schema).alias(name))
+        .withColumn("_value", F.get(value, 0))
+        .select(*rows.columns, without_seal.alias(name))
     )
 
 
+def _texts_in(value: Column, data_type: DataType) -> Iterator[Column]:
+    """The strings at any depth of `value`; those inside an array come as one array of strings."""
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _texts_in(value[field.name], field.dataType)
+    elif isinstance(data_type, ArrayType):
+        yield from _texts_in(value, data_type.elementType)
+    elif data_type == TEXT:
+        yield value
+
+
 def _with_open_leaves(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
         return object_of(**{field.name: _with_open_leaves(field.dataType) for field in data_type})

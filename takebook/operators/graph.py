@@ -5,34 +5,56 @@ Every pass is stored in the shared scratch folder, so a lost executor repeats pa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takebook.operators.lookup import lookup
 from takebook.sources.storage import materialize
 
+# A remainder of this many edges is a moment's work for a task, but would take a dozen more passes.
+REMAINDER_EDGES = 50_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each `node` that an edge joins to another one. Edges have the ends `a` and `b`.
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+    """A `component` label for each `node`, which is some node of its component. Edges have the ends `a` and `b`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node merges
     into its neighbour with the least hash, which shrinks the graph by a constant factor whatever its
-    shape. The label is some node of the component.
+    shape. Passes go on until at most `remainder_edges` are counted between the merged nodes. `edges` is
+    read more than once, so it should be a stored table.
     """
-    edges = materialize(_simple(edges), "edges")
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
+    while not merges or edges.count() > remainder_edges:
         merges.append(materialize(_merges(edges, seed=len(merges)), "merges"))
         edges = materialize(_simple(_contracted(edges, merges[-1])), "edges")
 
-    labels = merges.pop()
+    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.schema).toDF("node", "component")
     for earlier in reversed(merges):
-        onward = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        followed = lookup(earlier, onward, "component", spread_by="node")
+        followed = lookup(earlier, labels.toDF("component", "_final"), "component", spread_by="node")
         labels = materialize(followed.select("node", F.coalesce("_final", "component").alias("component")), "labels")
     return labels
 
 
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find: in place of a few edges, one from each of their nodes to the leader of its component."""
+    leaders = {}
+
+    def leader(node):
+        while leaders.setdefault(node, node) != node:
+            leaders[node] = leaders[leaders[node]]
+            node = leaders[node]
+        return node
+
+    for batch in batches:
+        for edge in batch.to_pylist():
+            leaders[leader(edge["a"])] = leader(edge["b"])
+    if leaders:
+        yield pa.record_batch([list(leaders), [leader(node) for node in leaders]], schema=batch.schema)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

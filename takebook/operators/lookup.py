@@ -7,13 +7,15 @@ and nearly every lookup here has that shape.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from takebook.session import shuffle_partitions
 
 # Inputs above this size are never broadcast, whatever the session allows.
-_BROADCAST_CEILING_BYTES = 256 * 1024 * 1024
+_BROADCAST_CEILING_BYTES = 64 * 1024 * 1024
+
+# A key that can overload a task still stands out in this share of the rows.
+_CENSUS_SHARE = 0.05
 
 
 def lookup(
@@ -21,23 +23,23 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `details`, which has at most one row per `key` and is no larger than its inputs.
 
-    Small details are broadcast. Otherwise the rows of the most frequent keys are spread over several
-    tasks by a hash of the column `spread_by`, and only the details of those keys are copied. The hash
-    sends a row to the same task again when lost work is repeated.
+    Small details are broadcast. Otherwise the rows of hot keys are spread over all tasks by a hash of the
+    column `spread_by`, and only the details of those keys are copied. The hash sends a row to the same
+    task again when lost work is repeated.
 
-    Keys are counted in `census`, by default `rows`. Pass an earlier stage with the same `key` column
-    if `rows` is costly to compute twice; the counts affect balance only, never the result.
+    Hot keys are looked for in `census`, by default `rows`. Pass an earlier stage with the same two
+    columns if `rows` is costly to compute twice; what is found affects balance only, never the result.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), key, how)
+    hot = hot_keys(rows if census is None else census, key, spread_by)
+    if not hot:
+        return rows.join(details, key, how)
 
-    partitions = shuffle_partitions(rows.sparkSession)
-    hot = F.broadcast(_hot_keys(rows if census is None else census, key, partitions))
-    ways = F.coalesce("_ways", F.lit(1))
-    row_ways = F.when(F.isnull(key), partitions).otherwise(ways)
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), row_ways).cast("int"))
-    copied = details.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.drop("_ways").join(copied.drop("_ways"), [key, "_salt"], how).drop("_salt")
+    ways = F.when(F.isnull(key) | F.col(key).isin(hot), 2 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
+    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -48,13 +50,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return input_bytes <= min(threshold, _BROADCAST_CEILING_BYTES)
 
 
-def _hot_keys(rows: DataFrame, key: str, partitions: int) -> DataFrame:
-    """The `partitions` most frequent keys, each with the number of `_ways` to split it.
+def hot_keys(rows: DataFrame, key: str, spread_by: str) -> list:
+    """The keys, null included, that seem to hold more than one partition's share of the rows.
 
-    The key of rank r holds at most 1/r of the rows. Split `partitions / r` ways, no piece of it, and
-    no key outside the list, exceeds one partition's fair share.
+    There are fewer of them than partitions, however large the table is.
     """
-    by_frequency = [F.desc("count"), F.asc(key)]
-    top = rows.where(F.isnotnull(key)).groupBy(key).count().orderBy(*by_frequency).limit(partitions)
-    rank = F.row_number().over(W.orderBy(*by_frequency))
-    return top.select(key, F.ceil(partitions / rank).cast("int").alias("_ways"))
+    partitions = shuffle_partitions(rows.sparkSession)
+    # Unlike `sample`, a filter on a hash moves down to the scan, so the other rows are never computed.
+    glimpse = rows.where(F.hash(spread_by).between(0, int(_CENSUS_SHARE * 2**32)))
+    counts = glimpse.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
+    leaders = counts.orderBy(F.desc("is_total"), F.desc("size")).take(partitions)
+    return [leader[key] for leader in leaders[1:] if leader.size * partitions > leaders[0].size]

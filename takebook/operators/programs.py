@@ -1,0 +1,66 @@
+"""Making files with an outside program, such as an encoder, on all executors at once."""
+
+from __future__ import annotations
+
+import shutil
+import subprocess
+from collections.abc import Iterator
+from functools import cache
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from takebook.session import shuffle_partitions
+from takebook.sources.file_store import FileStore
+from takebook.sources.storage import qualified
+
+# A program that takes longer over one file is stopped, and the file counts as failed.
+PROGRAM_SECONDS = 3600
+
+_MADE = pa.schema({"file_name": pa.string(), "state": pa.string(), "size_bytes": pa.int64(), "error": pa.string()})
+
+
+def digest_name(recipe: Column, ending: str) -> Column:
+    """A path that stands for the text or bytes in `recipe`, in one of 4,096 sub-folders."""
+    return F.concat(F.overlay(F.sha2(recipe, 256), F.lit("/"), 4, 0), F.lit(ending))
+
+
+def make_files(orders: DataFrame, root: str) -> DataFrame:
+    """Store what each order's `command` prints as its `file_name` below `root`; any `input_bytes` are fed to it.
+
+    Orders for the same name are carried out once. Returns each name with its `size_bytes`, any `error`
+    and its `state`: 'made', 'kept' from an earlier execution, 'failed', or 'no_program' where the executor
+    lacks it. So calling again makes just the files that are still missing. The work happens when the rows
+    are computed.
+    """
+    root = qualified(orders.sparkSession, root)
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, find_program = FileStore(root), cache(shutil.which)
+
+        def carry_out(order: dict) -> dict:
+            if size := store.size(order["file_name"]):
+                return {"state": "kept", "size_bytes": size}
+            return _run(order, store) if find_program(order["command"][0]) else {"state": "no_program"}
+
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([order | carry_out(order) for order in batch.to_pylist()], _MADE)
+
+    # Orders are small but slow, so Spark must not merge their partitions by size.
+    spread = orders.dropDuplicates(["file_name"]).repartition(shuffle_partitions(orders.sparkSession), "file_name")
+    return spread.mapInArrow(make, from_arrow_schema(_MADE))
+
+
+def _run(order: dict, store: FileStore) -> dict:
+    try:
+        ended = subprocess.run(
+            order["command"], input=order.get("input_bytes", b""), capture_output=True, timeout=PROGRAM_SECONDS
+        )
+    except (subprocess.TimeoutExpired, OSError, ValueError) as error:
+        return {"state": "failed", "error": str(error)}
+    if ended.returncode or not ended.stdout:
+        return {"state": "failed", "error": f"exit code {ended.returncode}: {ended.stderr.decode(errors='replace')}"}
+    store.put(order["file_name"], ended.stdout)
+    return {"state": "made", "size_bytes": len(ended.stdout)}

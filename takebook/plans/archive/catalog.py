@@ -13,7 +13,6 @@ from takebook.functions.times import utc_date
 from takebook.operators.latest import newest_where
 from takebook.plans.archive.runs import TASK_VALUES, VERSION_ORDER, current, holds, is_named, read_entries, runs
 from takebook.registry import job
-from takebook.sources.run_tree import read_tree
 from takebook.sources.sinks import write_table
 from takebook.sources.storage import output_folder
 
@@ -85,14 +84,6 @@ def catalog(entries: DataFrame) -> DataFrame:
     )
 
 
-def scan_run_folders(spark: SparkSession, *roots: str, escaped: bool = False) -> DataFrame:
-    """The status, time, ratio and number of artifacts of each run folder on disk. See `read_tree`."""
-    entries = read_tree(spark, *roots, texts_of=layout.RECORDS.values(), escaped=escaped)
-    artifact_count = sum(holds(file_name).cast("int") for file_name in layout.ARTIFACTS.values())
-    folded = runs(entries, "created_at", "ratio", artifact_count=artifact_count)
-    return folded.select("run_id", "status", "created_at", "ratio", "artifact_count")
-
-
 @job
 def run_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per run folder with its status, main preflight values, task and artifact links.

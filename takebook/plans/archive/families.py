@@ -22,13 +22,14 @@ def asset_families(spark: SparkSession, data_dir: str) -> DataFrame:
     # The runs of a link are counted at its video's end only, so that a family has each of them once.
     ends = links.select(F.stack(F.lit(2), "a", "runs", "b", F.lit(0).cast("bigint")).alias("node", "runs"))
     paths = ends.groupBy("node").agg(F.sum("runs").alias("runs"))
-    members = paths.join(connected_components(links), "node", "left").select(
-        F.col("node").alias("source_path"), F.coalesce("component", "node").alias("component"), "runs"
+    members = connected_components(links)
+    families = (
+        members.join(paths, "node")
+        .groupBy("component")
+        .agg(F.min("node").alias("family_id"), F.count("*").alias("family_paths"), F.sum("runs").alias("family_runs"))
     )
-    families = members.groupBy("component").agg(
-        F.min("source_path").alias("family_id"), F.count("*").alias("family_paths"), F.sum("runs").alias("family_runs")
-    )
-    return lookup(members.drop("runs"), families, "component", spread_by="source_path").drop("component")
+    described = lookup(members, families, "component", spread_by="node")
+    return described.drop("component").withColumnRenamed("node", "source_path")
 
 
 def _holding_run(path: str) -> Column:

@@ -7,10 +7,13 @@ late never wins over a newer one, and applying a batch again gives the same rows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from takebook import layout
 from takebook.functions.status import run_status
@@ -20,8 +23,13 @@ from takebook.operators.lookup import lookup
 from takebook.plans.archive.runs import VERSION_ORDER, fold_runs, is_named, read_entries, with_record_values
 from takebook.registry import job
 from takebook.sources.batch_tables import KeyedTable
-from takebook.sources.sinks import replace_partitions
-from takebook.sources.storage import output_folder
+from takebook.sources.sinks import replace_partitions, write_table
+from takebook.sources.storage import output_folder, passing_folder
+
+CATALOG_SCHEMA = (
+    "run_id string, status string, created_at timestamp, ratio string, file_count bigint, "
+    "first_month date, last_month date, first_status string"
+)
 
 _VALUES = ("created_at", "ratio")
 
@@ -32,20 +40,34 @@ def synced_versions(entries: DataFrame) -> DataFrame:
     return newest(parsed, ["month", "run_id", "file_name"], VERSION_ORDER, ["is_record", *_VALUES])
 
 
-def catalog_rows(versions: DataFrame) -> DataFrame:
-    """The catalog's row for each run in `synced_versions`."""
-    first_month = F.min("month")
+def catalog_changes(versions: DataFrame, batches: Sequence[date], last_finished: date | None) -> DataFrame:
+    """For each `batch`, the catalog's rows of the runs that it touches, as they stand once it is applied.
+
+    A batch sees its own month, those before it and all that are finished. The stored `synced_versions` are
+    gone through once, however many batches there are to catch up on.
+    """
+    touched = versions.where(F.col("month").isin(*batches)).groupBy("run_id").agg(F.collect_set("month").alias("batches"))
+    # A file has one row per month, so this window stays small in the busiest folder.
+    is_new_name = F.isnotnull("file_name") & (F.col("month") == F.min("month").over(W.partitionBy("run_id", "file_name")))
+    seen = (
+        lookup(versions, touched, "run_id", spread_by="entry_id", how="inner")
+        .withColumn("is_new_name", is_new_name)
+        .withColumn("batch", F.explode("batches"))
+        .where(F.col("month") <= F.greatest("batch", F.lit(last_finished)))
+    )
     came_sound_at_first = (
-        F.min(F.when(is_named(layout.RECORDS[kind]) & F.col("is_record"), F.col("month"))) == first_month
+        F.min(F.when(is_named(layout.RECORDS[kind]) & F.col("is_record"), F.col("month"))) == F.min("month")
         for kind in layout.RESULT_KINDS
     )
-    history = {
-        "file_count": F.count_distinct("file_name"),
-        "first_month": first_month,
-        "last_month": F.max("month"),
-        "first_status": run_status(*came_sound_at_first),
-    }
-    return fold_runs(versions, *_VALUES, **history).select("run_id", "status", *_VALUES, *history)
+    return fold_runs(
+        seen,
+        *_VALUES,
+        by=["run_id", "batch"],
+        file_count=F.count_if("is_new_name"),
+        first_month=F.min("month"),
+        last_month=F.max("month"),
+        first_status=run_status(*came_sound_at_first),
+    )
 
 
 def refresh_catalog(entries: DataFrame, folder: str) -> DataFrame:
@@ -53,19 +75,19 @@ def refresh_catalog(entries: DataFrame, folder: str) -> DataFrame:
 
     A batch is recorded with its number of rows, so a month that has grown since counts as unfinished.
     """
+    spark = entries.sparkSession
     entries = entries.withColumn("month", F.trunc(utc_date("synced_at"), "month"))
     labels = {month: f"{month:%Y-%m}-rows-{rows}" for month, rows in sorted(entries.groupBy("month").count().collect())}
-    schema = catalog_rows(synced_versions(entries)).schema
-    stored = KeyedTable(entries.sparkSession, f"{folder}/catalog", schema, keys=["run_id"])
+    stored = KeyedTable(spark, f"{folder}/catalog", StructType.fromDDL(CATALOG_SCHEMA), keys=["run_id"])
     unfinished = [month for month, label in labels.items() if not stored.has(label)]
     if unfinished:
         arrivals = synced_versions(entries.where(F.col("month").isin(unfinished)))
         versions = replace_partitions(arrivals, f"{folder}/synced_versions", "month")
-        last_finished = max(labels.keys() - unfinished, default=date.min)
-        for month in unfinished:
-            touched = versions.where(F.col("month") == month).select("run_id").distinct()
-            known = versions.where(F.col("month") <= max(month, last_finished))
-            stored.upsert(catalog_rows(lookup(known, touched, "run_id", "entry_id", how="inner")), labels[month])
+        changes = catalog_changes(versions, unfinished, max(labels.keys() - unfinished, default=None))
+        with passing_folder(spark, "changes") as scratch:
+            by_batch = write_table(changes.select("batch", *stored.schema.names), scratch, partition_by="batch")
+            for month in unfinished:
+                stored.upsert(by_batch.where(F.col("batch") == month), labels[month])
     return stored.read()
 
 

@@ -20,24 +20,22 @@ TALLIES = ("checks_total", "checks_passed", "note_count", "next_step")
 
 def with_checklist(entries: DataFrame) -> DataFrame:
     """Adds the `TALLIES`, `open_checks` and `noted_topics` of the versions of review.md that have a text."""
-    text = F.when(is_named(layout.REVIEW), F.col("file_text"))
-    passed = F.array_size(checklist.ticked(F.col("_checks")))
+    text, lines, checks = F.when(is_named(layout.REVIEW), F.col("file_text")), F.col("_lines"), F.col("_checks")
+    found = {
+        "checks_passed": F.array_size(checklist.ticked(checks)),
+        "open_checks": checklist.unticked(checks),
+        "noted_topics": checklist.noted_topics(checklist.section(lines, checklist.NOTES_SECTION)),
+        "next_step": checklist.first_ticked(checklist.section(lines, checklist.NEXT_STEP_SECTION)),
+    }
+    counted = {
+        "checks_total": F.col("checks_passed") + F.array_size("open_checks"),
+        "note_count": F.array_size("noted_topics"),
+    }
     return (
-        entries.withColumn("_checks", checklist.section(text, checklist.CHECKS_SECTION))
-        .withColumns(
-            {
-                "checks_passed": passed,
-                "open_checks": checklist.unticked(F.col("_checks")),
-                "noted_topics": checklist.noted_topics(checklist.section(text, checklist.NOTES_SECTION)),
-                "next_step": checklist.first_ticked(checklist.section(text, checklist.NEXT_STEP_SECTION)),
-            }
-        )
-        .withColumns(
-            {
-                "checks_total": F.col("checks_passed") + F.array_size("open_checks"),
-                "note_count": F.array_size("noted_topics"),
-            }
-        )
+        entries.withColumn("_lines", checklist.flush_lines(text))
+        .withColumn("_checks", checklist.section(lines, checklist.CHECKS_SECTION))
+        .withColumns(found)
+        .withColumns(counted)
     )
 
 

@@ -7,6 +7,8 @@ and only the members that a job asks for go through the one shuffle on the run i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +44,7 @@ PREFLIGHT_VALUES = {
     "image_bytes": "image.prepared.sizeBytes",
     "video": "video",
     "frame_rate": "video.source.frameRate",
+    "source_seconds": "video.source.duration",
     "video_width": "video.prepared.width",
     "video_height": "video.prepared.height",
     "video_seconds": "video.prepared.duration",
@@ -99,23 +102,21 @@ def with_record_values(entries: DataFrame, *values: str) -> DataFrame:
     return parsed.withColumns(columns).drop("_record")
 
 
-def fold_runs(versions: DataFrame, *values: str, **aggregates: Column) -> DataFrame:
-    """One row per run from entries `with_record_values`.
+def fold_runs(versions: DataFrame, *values: str, by: Sequence[str] = ("run_id",), **aggregates: Column) -> DataFrame:
+    """One row per run, or per other group of the columns `by`, from entries `with_record_values`.
 
     A run has a flag `has_<kind>` for each kind of record, its `status`, the `values` of its current
     records, and any further `aggregates` over its entries.
     """
     held = {kind: [name for name in values if name in _VALUES_BY_KIND.get(kind, ())] for kind in layout.RECORDS}
-    folded = versions.groupBy("run_id").agg(
-        *(current(layout.RECORDS[kind], F.struct("is_record", *names)).alias(f"_{kind}") for kind, names in held.items()),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
+    records = {f"_{kind}": current(layout.RECORDS[kind], F.struct("is_record", *names)) for kind, names in held.items()}
+    folded = versions.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in (records | aggregates).items()))
     columns = {f"has_{kind}": F.coalesce(f"_{kind}.is_record", F.lit(False)) for kind in held}
     columns["status"] = run_status(*(columns[f"has_{kind}"] for kind in layout.RESULT_KINDS))
     columns.update({name: F.col(f"_{kind}.{name}") for kind, names in held.items() for name in names})
     if "warning_count" in values:
         columns["warning_count"] = F.coalesce(columns["warning_count"], F.lit(0))
-    return folded.select("run_id", *(column.alias(name) for name, column in columns.items()), *aggregates)
+    return folded.select(*by, *(column.alias(name) for name, column in columns.items()), *aggregates)
 
 
 def runs(entries: DataFrame, *values: str, **aggregates: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The attempts on each take, which is a source video: what changed, what was tried, and what to keep."""
+"""The attempts on each take, which is a source video: what changed, what was tried, what to keep and to try next."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook import layout
+from takebook.functions.checklist import ACCEPTED, REJECTED
+from takebook.functions.framing import AUTO_TRIM_ABOVE_SECONDS, AUTO_TRIM_SECONDS
 from takebook.functions.text import all_that_apply
 from takebook.operators.running import before, running
-from takebook.plans.archive.reviews import read_results
+from takebook.plans.archive.reviews import read_results, reviewed_runs
 from takebook.plans.archive.runs import read_entries, read_preflights, runs
 from takebook.registry import job
 
@@ -97,3 +99,47 @@ def take_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_video", (F.col("opened") + opens).cast("int").alias("stretch_no"))
         .agg(F.min("start").alias("from_seconds"), F.max("end").alias("to_seconds"), F.sum("runs").alias("run_count"))
     )
+
+
+@job
+def next_attempt_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one thing to change on each take that has rejected results and no accepted one.
+
+    Starting from its latest rejected attempt, a clip above six seconds is cut to its middle five. Failing
+    that, the five seconds behind or else before all that was tried are next. The last resort is another
+    portrait, for which `source_image` is left null.
+    """
+    start, duration = F.col("trim_start_seconds"), F.col("trim_duration_seconds")
+    settings = ["source_image", "source_seconds", "trim_start_seconds", "trim_duration_seconds"]
+    has_excerpt = (start >= 0) & (duration > 0)
+    rejected = has_excerpt & (F.col("verdict") == REJECTED)
+    entries = read_entries(spark, data_dir, layout.PREFLIGHT, layout.REVIEW)
+    takes = (
+        reviewed_runs(entries, "source_video", "created_at", *settings)
+        .where(F.isnotnull("source_video"))
+        .groupBy("source_video")
+        .agg(
+            F.max(F.when(rejected, F.struct("created_at", "run_id", *settings))).alias("latest"),
+            F.count_if(rejected).alias("rejected_count"),
+            F.count_if(F.col("verdict") == ACCEPTED).alias("accepted_count"),
+            F.min(F.when(has_excerpt, start)).alias("tried_from"),
+            F.max(F.when(has_excerpt, start + duration)).alias("tried_to"),
+        )
+        .where((F.col("rejected_count") > 0) & (F.col("accepted_count") == 0))
+        .select("*", "latest.*")
+    )
+
+    def attempt(change: str, at: Column, seconds: Column, portrait: Column) -> Column:
+        values = {"trim_start_seconds": at, "trim_duration_seconds": seconds, "source_image": portrait}
+        return F.struct(F.lit(change).alias("change"), *(value.alias(name) for name, value in values.items()))
+
+    five, image = F.lit(AUTO_TRIM_SECONDS), F.col("source_image")
+    behind, ahead = F.col("tried_to"), F.col("tried_from") - five
+    plan = (
+        F.when(duration > AUTO_TRIM_ABOVE_SECONDS, attempt("shorter_clip", start + (duration - five) / 2, five, image))
+        .when(behind + five <= F.col("source_seconds"), attempt("other_timing", behind, five, image))
+        .when(ahead >= 0, attempt("other_timing", ahead, five, image))
+        .otherwise(attempt("other_portrait", start, duration, F.lit(None)))
+    )
+    planned = takes.select("source_video", F.col("run_id").alias("rejected_run_id"), "rejected_count", plan.alias("plan"))
+    return planned.select("*", "plan.*").drop("plan")

@@ -1,0 +1,127 @@
+"""One task's dealings with the generation service. Every call becomes a row like those of `service_calls`."""
+
+from __future__ import annotations
+
+import json
+import secrets
+import time
+import traceback
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import islice
+from typing import Protocol
+
+from takebook.plans.generation.calls import CREATE_TASK, DOWNLOAD, UPLOAD_IMAGE, UPLOAD_VIDEO
+from takebook.plans.generation.outcomes import POLL
+from takebook.plans.generation.tasks import FINAL_STATUSES
+from takebook.sources.file_store import FileStore
+
+CUT_OFF = {"name": "CutOffError", "message": "The job stopped while creating this task, which may exist all the same."}
+
+_UPLOADS = {UPLOAD_IMAGE: "image_file", UPLOAD_VIDEO: "video_file"}
+
+
+class Service(Protocol):
+    """A client of the generation service. What it raises is logged, with its `status` and `error` if it has them."""
+
+    def upload(self, path: str) -> str | dict:
+        """Send a file. Returns its URI, or the service's answer with the member `uri` or `serviceUri`."""
+
+    def create_task(self, *, key: str, model: str, image_uri: str, video_uri: str, ratio: str) -> str:
+        """Start a paid task and return its id. `key` names the request, for services that spot repeats by it."""
+
+    def get_task(self, task_id: str) -> dict:
+        """The task as the service describes it, with its `status` and in the end its `output`."""
+
+    def download(self, url: str) -> bytes:
+        """The content behind an output link."""
+
+
+@dataclass(frozen=True)
+class Quota:
+    """How hard the service is pressed. At most `connections` times `open_tasks` tasks are awaited at once."""
+
+    connections: int = 8
+    open_tasks: int = 16
+    poll_seconds: float = 5.0
+
+
+@dataclass
+class Caller:
+    """Takes rows of the work list through their next step. `files` holds the receipts and the downloads."""
+
+    service: Service
+    files: FileStore
+    quota: Quota
+
+    def upload(self, requests: Iterable[dict]) -> Iterator[dict]:
+        """Upload the image and then the video, as far as they have no URI yet."""
+        for request in requests:
+            for kind in _UPLOADS if request["next_action"] == UPLOAD_IMAGE else [UPLOAD_VIDEO]:
+                row, _ = _logged(kind, request, lambda: self.service.upload(request[_UPLOADS[kind]]))
+                yield row
+                if "error_json" in row:
+                    break
+
+    def generate(self, requests: Iterable[dict]) -> Iterator[dict]:
+        """Create the tasks that don't exist yet, and poll each until it finishes or its request's time is up."""
+        requests, waiting = iter(requests), []
+        while (arrivals := list(islice(requests, self.quota.open_tasks - len(waiting)))) or waiting:
+            for request in arrivals:
+                if request["task_id"] is None:
+                    yield (creation := self._create_once(request))
+                    request["task_id"] = creation["task_id"]
+                if request["task_id"] is not None:
+                    waiting.append((request, time.monotonic() + 60 * request["wait_minutes"]))
+            time.sleep(self.quota.poll_seconds)
+            polled, waiting = waiting, []
+            for request, deadline in polled:
+                row, task = _logged(POLL, request, lambda: dict(self.service.get_task(request["task_id"])))
+                yield row
+                if (task or {}).get("status") not in FINAL_STATUSES and time.monotonic() < deadline:
+                    waiting.append((request, deadline))
+
+    def download(self, requests: Iterable[dict]) -> Iterator[dict]:
+        """Store each result as the request's `output_file`."""
+        for request in requests:
+            url, path = request["output_url"], request["output_file"]
+            yield _logged(DOWNLOAD, request, lambda: self.files.put(path, self.service.download(url)))[0]
+
+    def _create_once(self, request: dict) -> dict:
+        """Spark repeats lost work, so a receipt is written before the paid call and corrected after it."""
+        path = request["receipt_file"]
+        if receipt := self.files.get(path):
+            return json.loads(receipt)
+        self.files.put(path, json.dumps(_row(CREATE_TASK, request) | {"error_json": json.dumps(CUT_OFF)}).encode())
+        order = {name: request[name] for name in ("key", "model", "image_uri", "video_uri", "ratio")}
+        row, row["task_id"] = _logged(CREATE_TASK, request, lambda: self.service.create_task(**order))
+        self.files.put(path, json.dumps(row).encode())
+        return row
+
+
+def _row(kind: str, request: dict) -> dict:
+    return {
+        "call_id": secrets.randbits(63),
+        "request_id": request["request_id"],
+        "call_kind": kind,
+        "called_at": time.time_ns() // 1000,
+        "task_id": request["task_id"],
+    }
+
+
+def _logged(kind: str, request: dict, call: Callable[[], object]) -> tuple[dict, object]:
+    """Make a call. Returns its row for the log and its answer, which is None if it failed."""
+    row = _row(kind, request)
+    try:
+        answer = call()
+    except Exception as error:
+        status = getattr(error, "status", None)
+        envelope = {
+            "name": type(error).__name__,
+            "message": str(error),
+            "status": status if isinstance(status, int) else None,
+            "error": getattr(error, "error", None),
+            "stack": traceback.format_exc(),
+        }
+        return row | {"http_status": envelope["status"], "error_json": json.dumps(envelope, default=str)}, None
+    return row | {"http_status": 200, "response_json": json.dumps(answer, default=str)}, answer

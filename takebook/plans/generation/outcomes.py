@@ -39,6 +39,10 @@ RECORD_FILES = {"succeeded": layout.TASK, "request_failed": layout.REQUEST_FAILE
 REVIEWED_OUTCOMES = ("succeeded", "preflight_only")
 UNFINISHED_OUTCOMES = ("pending", "timed_out", "download_failed")
 
+# The next actions that are no kind of call: waiting for the task again, and giving up on it.
+POLL = "poll"
+CLOSE = "close"
+
 # What each call up to the task must bring back, and the error if it ends well without that.
 _EXPECTED = {
     UPLOAD_IMAGE: ("upload_uri", "The image was uploaded, but the service returned no URI."),
@@ -177,9 +181,9 @@ def work_list(outcomes: DataFrame) -> DataFrame:
     result = F.when(F.col("final_status") == SUCCEEDED, F.col("result_url"))
     next_action = (
         F.when(F.col("outcome") == "pending", F.coalesce("stopped_at", F.lit(UPLOAD_IMAGE)))
-        .when(F.isnull("final_status"), "poll")
+        .when(F.isnull("final_status"), POLL)
         .when(result.isNotNull(), DOWNLOAD)
-        .otherwise("close")
+        .otherwise(CLOSE)
     )
     return unfinished.withColumns({"next_action": next_action, "output_url": result})
 

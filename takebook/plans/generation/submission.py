@@ -1,0 +1,125 @@
+"""Sending accepted requests to the generation service, so that no stop makes one be paid for twice.
+
+Uploading, generating and downloading are steps of their own. Before each, the work list is worked out
+from the log of all calls so far, so the same code starts a queue and resumes it.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from takebook.functions.payloads import POLL_SCHEMA
+from takebook.functions.strict_json import narrowed, with_object
+from takebook.functions.text import joined
+from takebook.plans.generation.calls import CREATE_TASK, DOWNLOAD, UPLOAD_IMAGE, UPLOAD_VIDEO
+from takebook.plans.generation.client import Caller, Quota, Service
+from takebook.plans.generation.outcomes import POLL, with_outcome, work_list
+from takebook.plans.media.encoding import MEDIA_FOLDER, clip_file, portrait_file
+from takebook.plans.preflight.documents import DEFAULT_MODEL
+from takebook.plans.preflight.prepared import with_planned_media
+from takebook.plans.preflight.validation import accepted, read_checked
+from takebook.registry import job
+from takebook.sources.batch_tables import AppendTable
+from takebook.sources.file_store import FileStore
+from takebook.sources.storage import materialize, qualified
+from takebook.sources.tables import SCHEMAS
+
+# The steps in order, each with the next actions of the work list that it takes care of.
+_STEPS = (
+    (Caller.upload, [UPLOAD_IMAGE, UPLOAD_VIDEO]),
+    (Caller.generate, [CREATE_TASK, POLL]),
+    (Caller.download, [DOWNLOAD]),
+)
+_CALLS_PER_BATCH = 1000
+_REQUESTS_PER_FOLDER = 1000
+
+
+def polls_in(service_log: DataFrame) -> DataFrame:
+    """The polls among the logged calls, as rows of `task_polls`."""
+    polls = service_log.where(F.col("call_kind") == POLL)
+    return with_object(polls, "answer", F.col("response_json"), narrowed(POLL_SCHEMA, ["status"])).select(
+        F.col("call_id").alias("poll_id"),
+        "task_id",
+        F.col("called_at").alias("polled_at"),
+        F.col("called_at").alias("received_at"),
+        F.col("answer.status").alias("task_status"),
+        F.col("response_json").alias("task_json"),
+    )
+
+
+def _own_file(ending: str) -> Column:
+    return joined(F.floor(F.col("request_id") / _REQUESTS_PER_FOLDER), "/", F.col("request_id"), ending)
+
+
+def _orders(planned: DataFrame, media: str, model: str) -> DataFrame:
+    """What the steps need to know of each planned request."""
+    return planned.select(
+        "request_id",
+        "preflight_only",
+        "has_api_key",
+        "timeout_minutes",
+        "wait_minutes",
+        joined("request-", F.col("request_id"), "-", F.unix_micros("requested_at")).alias("key"),
+        F.lit(model).alias("model"),
+        F.col("output_ratio").alias("ratio"),
+        joined(f"{media}/", portrait_file()).alias("image_file"),
+        joined(f"{media}/", clip_file()).alias("video_file"),
+        _own_file(".receipt.json").alias("receipt_file"),
+        _own_file(".mp4").alias("output_file"),
+    )
+
+
+def _calls(due: DataFrame, step: Callable, connect: Callable[[], Service], files: str, quota: Quota) -> DataFrame:
+    """The calls that `step` makes for the requests that are `due`, with one client for each partition."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS["service_calls"]))
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        requests = (request for batch in batches for request in batch.to_pylist())
+        for rows in batched(step(Caller(connect(), FileStore(files), quota), requests), _CALLS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return due.repartition(quota.connections, "request_id").mapInArrow(call, SCHEMAS["service_calls"])
+
+
+@job
+def service_submit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    connect: Callable[[], Service],
+    model: str = DEFAULT_MODEL,
+    quota: Quota = Quota(),
+) -> DataFrame:
+    """Upload the media of each accepted request, create its task, wait for it and download the result.
+
+    `connect` makes a `Service` on an executor. The media are those that `video_clip_transcode` and
+    `portrait_transcode` put under the same `output_dir`. Keeps `service_log`, and under `tasks` each
+    request's receipt and video. Called again, it only goes on with unfinished requests; one that was cut off
+    in the middle of its paid call fails with a `CutOffError` instead of being sent again.
+    """
+    if spark.conf.get("spark.speculation", "false").lower() == "true":
+        raise RuntimeError("Turn spark.speculation off: two attempts at once could both pay for a request.")
+    folder = qualified(spark, output_dir)
+    planned = with_planned_media(accepted(read_checked(spark, data_dir)))
+    orders = materialize(_orders(planned, f"{folder}/{MEDIA_FOLDER}".removeprefix("file:"), model), "orders")
+    log = AppendTable(spark, f"{folder}/service_log", StructType.fromDDL(SCHEMAS["service_calls"]))
+    has_video = F.col("downloaded").eqNullSafe(True)
+
+    def outcomes() -> DataFrame:
+        calls = log.read()
+        return with_outcome(orders, orders, calls, polls_in(calls))
+
+    for step, actions in _STEPS:
+        due = work_list(outcomes()).where(F.col("next_action").isin(actions) & ~has_video)
+        due = due.select(*orders.columns, "next_action", "image_uri", "video_uri", "task_id", "output_url")
+        log.append(_calls(due, step, connect, f"{folder}/tasks", quota), f"{step.__name__}-{uuid.uuid4().hex}")
+    video = F.when(has_video, joined("tasks/", F.col("output_file"))).alias("output_file")
+    return outcomes().select("request_id", "outcome", "task_id", "output_url", video)

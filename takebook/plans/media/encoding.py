@@ -1,0 +1,124 @@
+"""Turning the plans into files with FFmpeg and ImageMagick, which must be installed on the executors.
+
+A file is named by the digest of its source and settings. Requests that need the same file share one
+encoding, and requests that share a run folder cannot overwrite each other's media.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from takebook.functions.framing import NORMALIZED_SIDE
+from takebook.functions.paths import needs_normalizing
+from takebook.functions.pictures import has_heif_picture, picture_format
+from takebook.functions.text import joined, shortest_decimal
+from takebook.operators.lookup import lookup
+from takebook.operators.programs import digest_name, make_files
+from takebook.plans.preflight.validation import accepted, read_checked
+from takebook.registry import job
+from takebook.sources.sinks import write_table
+from takebook.sources.storage import materialize, output_folder
+from takebook.sources.tables import read_table
+
+# FFmpeg's options for a clip: the first video stream as H.264 and any sound as AAC, in an MP4 that plays while loading.
+CLIP_OPTIONS = "-map 0:v:0 -map 0:a? -c:v libx264 -preset medium -crf 18 -c:a aac -movflags frag_keyframe+empty_moov"
+
+# ImageMagick's options to shrink a picture into the square of a preview without ever enlarging it.
+PREVIEW_OPTIONS = f"-resize {NORMALIZED_SIDE}x{NORMALIZED_SIDE}>"
+
+# The folder for all encoded files below a job's output folder.
+MEDIA_FOLDER = "media"
+
+
+def clip_file() -> Column:
+    """Where a checked request's prepared clip lies in the media folder."""
+    recipe = F.struct("video_path", F.unix_micros("video_modified_at"), "trim_start_seconds", "trim_duration_seconds")
+    return digest_name(recipe.cast("string"), ".mp4")
+
+
+def portrait_file() -> Column:
+    """Where a checked request's prepared portrait lies in the media folder."""
+    recipe = F.struct("image_path", F.unix_micros("image_modified_at"), "crop", "auto_crop_applied")
+    return digest_name(recipe.cast("string"), ".jpg")
+
+
+def _command(program: str, *parts: Column | str) -> Column:
+    """A command as an array. A text stands for its words, and a column for an array of arguments or for none."""
+    arguments = (F.lit(part.split()) if isinstance(part, str) else part for part in parts)
+    return F.flatten(F.array_compact(F.array(F.lit([program]), *arguments)))
+
+
+def _encode(orders: DataFrame, key: str, folder: str, table: str) -> DataFrame:
+    """Make the files that `orders` name, and store under `table` what came of it for each value of `key`."""
+    to_make = orders.where(F.isnotnull("file_name")).drop(key)
+    made = materialize(make_files(to_make, f"{folder}/{MEDIA_FOLDER}"), "made")
+    matched = lookup(orders.drop("command", "input_bytes"), made, "file_name", spread_by=key)
+    listed = matched.select(key, *matched.drop(key).columns).fillna({"state": "no_picture"})
+    return write_table(listed, f"{folder}/{table}")
+
+
+@job
+def video_clip_transcode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, program: str = "ffmpeg"
+) -> DataFrame:
+    """Cut each accepted request's excerpt from its video and encode it as an H.264 and AAC clip.
+
+    Writes the files under `media` and their list as `clips`. See `make_files` for the states.
+    """
+    start, duration = (shortest_decimal(F.col(f"trim_{part}_seconds")) for part in ("start", "duration"))
+    excerpt = F.array(F.lit("-ss"), start, F.lit("-i"), "video_path", F.lit("-t"), duration)
+    orders = accepted(read_checked(spark, data_dir)).select(
+        "request_id",
+        F.col("video_path").alias("source_video"),
+        "trim_start_seconds",
+        "trim_duration_seconds",
+        clip_file().alias("file_name"),
+        _command(program, "-v error -nostdin", excerpt, CLIP_OPTIONS, "-f mp4 pipe:1").alias("command"),
+    )
+    folder = output_folder(spark, output_dir, "video_clip_transcode")
+    return _encode(materialize(orders, "orders"), "request_id", folder, "clips")
+
+
+@job
+def portrait_transcode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, program: str = "magick"
+) -> DataFrame:
+    """Encode each accepted request's portrait as a JPEG, shrunk if it was HEIC and cropped unless asked not to.
+
+    Writes the files under `media` and their list as `portraits`. See `make_files` for the states.
+    """
+    first_picture = F.array(joined(F.col("image_path"), "[0]"))
+    shrinking = F.when(needs_normalizing(F.col("image_path")), F.lit(PREVIEW_OPTIONS.split()))
+    box = F.format_string("%dx%d+%d+%d", *(f"crop.crop_{part}" for part in ("width", "height", "x", "y")))
+    cropping = F.when(F.col("auto_crop_applied"), F.array(F.lit("-crop"), box, F.lit("+repage")))
+    orders = accepted(read_checked(spark, data_dir)).select(
+        "request_id",
+        F.col("image_path").alias("source_image"),
+        portrait_file().alias("file_name"),
+        _command(program, first_picture, shrinking, cropping, "jpeg:-").alias("command"),
+    )
+    folder = output_folder(spark, output_dir, "portrait_transcode")
+    return _encode(materialize(orders, "orders"), "request_id", folder, "portraits")
+
+
+@job
+def heic_normalize(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, program: str = "magick"
+) -> DataFrame:
+    """Convert the picture files that are HEIC or HEIF, by name or by content, to PNGs of at most 2400 pixels.
+
+    Files that hold nothing to decode get the state 'no_picture' and never reach the converter; see
+    `make_files` for the other states. Writes the files under `media` and their list as `previews`.
+    """
+    content = F.col("file_bytes")
+    files = read_table(spark, data_dir, "image_files").withColumn("image_format", picture_format(content))
+    has_picture = has_heif_picture(content) | F.col("image_format").isin("png", "jpeg")
+    orders = files.where(needs_normalizing(F.col("file_path")) | (F.col("image_format") == "heic")).select(
+        "file_path",
+        "image_format",
+        F.when(has_picture, digest_name(content, ".png")).alias("file_name"),
+        _command(program, "-[0]", PREVIEW_OPTIONS, "png:-").alias("command"),
+        content.alias("input_bytes"),
+    )
+    return _encode(orders, "file_path", output_folder(spark, output_dir, "heic_normalize"), "previews")

@@ -13,7 +13,7 @@ from takebook.functions.framing import AUTO_TRIM_SECONDS, clamp
 from takebook.functions.times import utc_date
 from takebook.operators.filters import keep_parsed
 from takebook.operators.lookup import lookup
-from takebook.plans.generation.tasks import SUCCEEDED, phases
+from takebook.plans.generation.tasks import SUCCEEDED, is_creation, phases
 from takebook.plans.models.odds import log_multiple
 from takebook.plans.preflight.prepared import measured_media
 from takebook.registry import job
@@ -36,13 +36,13 @@ def _clip_traits() -> Column:
 
 def _timed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The succeeded tasks whose working time and prepared clip were both measured."""
-    tasks = phases(read_table(spark, data_dir, "service_calls"), read_table(spark, data_dir, "task_polls"))
+    calls = read_table(spark, data_dir, "service_calls")
+    tasks = phases(calls, read_table(spark, data_dir, "task_polls"))
     timed = tasks.where((F.col("final_status") == SUCCEEDED) & F.isnotnull("working_seconds"))
     measured = measured_media(read_table(spark, data_dir, "prepared_probes").where(F.col("media_kind") == "video"))
     complete = F.least(*(F.isnotnull(f"measured_video.{name}") for name in ("width", "height", "duration_seconds")))
     clips = keep_parsed(measured, complete).select("request_id", _clip_traits().alias("features"))
-    calls = read_table(spark, data_dir, "service_calls")
-    return lookup(timed, clips, "request_id", spread_by="task_id", how="inner", census=calls)
+    return lookup(timed, clips, "request_id", spread_by="task_id", how="inner", census=calls.where(is_creation()))
 
 
 @job

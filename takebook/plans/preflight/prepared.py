@@ -44,7 +44,7 @@ def _measures(image: Column, video: Column) -> dict[str, Column]:
     }
 
 
-def with_assessment(checked: DataFrame, image: Column, video: Column) -> DataFrame:
+def _assessed(checked: DataFrame, image: Column, video: Column) -> DataFrame:
     """Adds `image` and `video` as the prepared media, with their measures, `output_ratio` and `warning_codes`."""
     nearest = closest_ratio(F.col("video_width"), F.col("video_height"))["ratio"]
     measured = checked.withColumns({"prepared_image": image, "prepared_video": video, **_measures(image, video)})
@@ -53,12 +53,16 @@ def with_assessment(checked: DataFrame, image: Column, video: Column) -> DataFra
     )
 
 
+def with_planned_media(checked: DataFrame) -> DataFrame:
+    """Checked requests, assessed on their plans alone, as before anything is encoded."""
+    return _assessed(checked, F.col("planned_image"), F.col("planned_video"))
+
+
 def with_prepared_media(checked: DataFrame, prepared_probes: DataFrame) -> DataFrame:
     """Checked requests, assessed on measured media where there are any and on the plans elsewhere."""
     paired = checked.join(measured_media(prepared_probes), "request_id", "left")
-    return with_assessment(
-        paired, F.coalesce("measured_image", "planned_image"), F.coalesce("measured_video", "planned_video")
-    )
+    image, video = (F.coalesce(f"measured_{kind}", f"planned_{kind}") for kind in ("image", "video"))
+    return _assessed(paired, image, video)
 
 
 def read_prepared(spark: SparkSession, data_dir: str) -> DataFrame:

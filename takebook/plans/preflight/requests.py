@@ -31,11 +31,11 @@ def with_paths(requests: DataFrame) -> DataFrame:
 
 def with_options(requests: DataFrame) -> DataFrame:
     """Adds the parsed options, which are null where invalid, and a flag that tells whether each is valid."""
-    timeout = F.coalesce("timeout_minutes", F.lit(str(DEFAULT_TIMEOUT_MINUTES)))
+    default_timeout = F.when(F.isnull("timeout_minutes"), float(DEFAULT_TIMEOUT_MINUTES))
     values = {
         "start_seconds": non_negative_number(F.col("trim_start")),
         "duration_seconds": non_negative_number(F.col("trim_duration")),
-        "wait_minutes": non_negative_number(timeout),
+        "wait_minutes": default_timeout.otherwise(non_negative_number(F.col("timeout_minutes"))),
         "ratio_override": F.when(F.col("ratio").isin(*SUPPORTED_RATIOS), F.col("ratio")),
     }
     flags = {

@@ -36,11 +36,11 @@ class Sources(NamedTuple):
 def describe_sources(media_files: DataFrame, video_probes: DataFrame, image_probes: DataFrame) -> Sources:
     """Probes are parsed and crops planned here, once per file, however many requests name it."""
     videos = media_files.join(probed_videos(video_probes), "file_path", "left").select(
-        F.col("file_path").alias("video_path"), F.lit(True).alias("video_listed"), "video_probe"
+        F.col("file_path").alias("video_path"), F.col("modified_at").alias("video_modified_at"), "video_probe"
     )
     images = media_files.join(with_crop(probed_images(image_probes)), "file_path", "left").select(
         F.col("file_path").alias("image_path"),
-        F.lit(True).alias("image_listed"),
+        F.col("modified_at").alias("image_modified_at"),
         F.col("size_bytes").alias("image_bytes"),
         "image_probe",
         "crop",
@@ -74,8 +74,8 @@ def _first_error() -> Column:
     return first_that_applies(
         video_required=F.isnull("video_path"),
         image_required=F.isnull("image_path"),
-        video_not_found=F.isnull("video_listed"),
-        image_not_found=F.isnull("image_listed"),
+        video_not_found=F.isnull("video_modified_at"),
+        image_not_found=F.isnull("image_modified_at"),
         video_unreadable=F.isnull("video_probe"),
         image_unreadable=F.isnull("image_probe"),
         bad_start=~F.col("start_ok"),

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from takebook.functions.options import is_set
 from takebook.functions.times import MINUTE, at_micros, floor_to, micros_between
-from takebook.plans.preflight.prepared import with_assessment
+from takebook.plans.preflight.prepared import with_planned_media
 from takebook.plans.preflight.validation import Sources, accepted, check_requests, read_sources, rejects
 from takebook.registry import job
 from takebook.sources.batch_tables import AppendTable, KeyedTable
@@ -48,7 +48,7 @@ def stream_preflight(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def check(requests: DataFrame, label: str) -> None:
         checked = check_requests(requests, sources)
-        assessed = with_assessment(accepted(checked), F.col("planned_image"), F.col("planned_video"))
+        assessed = with_planned_media(accepted(checked))
         planned = assessed.withColumn("ratio", F.col("output_ratio")).select(*plans.schema.names)
         write_together(spark, lambda: plans.append(planned, label), lambda: refused.append(rejects(checked), label))
 
