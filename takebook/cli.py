@@ -50,9 +50,14 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", **need, **_how_to_read(parameter.annotation))
 
 
-def _arguments(function: Callable, options: argparse.Namespace) -> dict:
+def job_arguments(function: Callable, options: argparse.Namespace) -> dict:
+    """The keyword arguments that the parsed `options` hold for a job or for a group of its settings."""
+
     def value(name: str, hint: type) -> object:
-        return hint(**_arguments(hint, options)) if dataclasses.is_dataclass(hint) else getattr(options, name)
+        if dataclasses.is_dataclass(hint):
+            return hint(**job_arguments(hint, options))
+        given = getattr(options, name)
+        return dict(given or ()) if get_origin(hint) is Mapping else given
 
     return {parameter.name: value(parameter.name, parameter.annotation) for parameter in _parameters(function)}
 
@@ -74,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that the parsed `options` ask for, and save or show its result."""
-    result: DataFrame = options.job(spark, options.data_dir, **_arguments(options.job, options))
+    result: DataFrame = options.job(spark, options.data_dir, **job_arguments(options.job, options))
     if options.save:
         result.write.parquet(options.save)
     else:

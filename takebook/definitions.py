@@ -21,7 +21,7 @@ _SHORTHANDS = {
     "flag_at": "(CASE WHEN json_type({0}, {1}) = 'BOOLEAN' THEN json_extract_string({0}, {1}) = 'true' END)",
     "int_at": "try_cast(bigint_at({0}, {1}) AS INTEGER)",
     "bigint_at": "try_cast(CASE WHEN json_type({0}, {1}) LIKE '%BIGINT' THEN {0} ->> {1} END AS BIGINT)",
-    "number_at": "try_cast(CASE WHEN json_type({0}, {1}) ~ 'U?BIGINT|DOUBLE' THEN {0} ->> {1} END AS DOUBLE)",
+    "number_at": "try_cast(CASE WHEN json_type({0}, {1}) SIMILAR TO 'U?BIGINT|DOUBLE' THEN {0} ->> {1} END AS DOUBLE)",
     "stripped": "trim({0}, ' ' || chr(9) || chr(13) || chr(10))",
     "in_utc": "make_timestamp(epoch_us({0}))",
     "two_decimals": "printf('%.2f', CASE WHEN {0} % 0.25 = 0.125 THEN nextafter({0}, 'inf'::DOUBLE) ELSE {0} END)",

@@ -1,9 +1,9 @@
 """Strict reading of JSON: a text is exactly one value or nothing, and a mistyped member is null.
 
 Spark's readers are more forgiving. They ignore text behind the value and turn numbers into strings.
-So a text is parsed as the first element of an array whose second element holds the text's own hash,
-which is only found there if nothing trails it. Where a member may have been converted, the text is read
-again as VARIANT, which keeps the JSON type of every value.
+So a text is parsed in an array between two seals that hold its own hash, which it cannot forge; only a
+single value leaves them next to it. Where a member may have been converted, the text is read again as
+VARIANT, which keeps the JSON type of every value.
 """
 
 from __future__ import annotations
@@ -60,18 +60,19 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) ->
     Nearly all texts pass through `from_json` once. The slower VARIANT parser only sees those that it
     complains about and those with a string that looks like another kind of value.
     """
-    with_seal, seal = StructType([*schema, StructField("_seal", LONG)]), F.xxhash64(text)
-    sealed = joined('{"values":[', text, ',{"_seal":', seal, "}]}")
+    with_seal, seal = StructType([*schema, StructField("_seal", LONG)]), joined('{"_seal":', F.xxhash64(text), "}")
+    sealed = joined('{"values":[', seal, ",", text, ",", seal, "]}")
     parsed = F.from_json(sealed, object_of(values=ArrayType(with_seal), unread=TEXT), _STRICT)
 
-    first, second = F.get("_parsed.values", 0), F.get("_parsed.values", 1)
-    in_doubt = F.isnotnull("_parsed.unread") | F.concat_ws("\n", *_texts_in(first, schema)).rlike(_PRINTED_VALUE)
-    reread = F.when(in_doubt, F.array(parse_value(text).try_cast(_with_open_leaves(with_seal))))
-    value = F.coalesce(as_type(reread, ArrayType(with_seal)), F.when(second["_seal"] == seal, F.col("_parsed.values")))
+    opening, value, closing = (F.get("_parsed.values", place) for place in range(3))
+    is_alone = (F.array_size("_parsed.values") == 3) & (opening["_seal"] == closing["_seal"])
+    in_doubt = F.isnotnull("_parsed.unread") | F.concat_ws("\n", *_texts_in(value, schema)).rlike(_PRINTED_VALUE)
+    # As the element of an array, the VARIANT is computed once for all members.
+    reread = as_type(F.array(parse_value(text).try_cast(_with_open_leaves(with_seal))), ArrayType(with_seal))[0]
     without_seal = F.when(F.isnotnull("_value"), F.struct([f"_value.{member}" for member in schema.names]))
     return (
         rows.withColumn("_parsed", parsed)
-        .withColumn("_value", F.get(value, 0))
+        .withColumn("_value", F.when(in_doubt, reread).when(is_alone, value))
         .select(*rows.columns, without_seal.alias(name))
     )
 

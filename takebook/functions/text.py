@@ -63,7 +63,8 @@ def shortest_decimal(number: Column) -> Column:
 def _without_exponent(number: Column) -> Column:
     """Plain notation of a very large or very small double, for which the JVM may print spare digits."""
     size = F.abs(number)
-    candidates = [F.format_string(f"%.{digits - 1}e", size) for digits in (15, 16, 17)]
+    *rounded, longest = (F.format_string(f"%.{digits - 1}e", size) for digits in (15, 16, 17))
+    candidates = [*rounded, F.regexp_replace(longest, r"\de", "e"), longest]
     scientific = F.coalesce(*(F.when(text.try_cast("double") == size, text) for text in candidates))
     digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
     whole_digits = F.substring_index(scientific, "e", -1).cast("int") + 1

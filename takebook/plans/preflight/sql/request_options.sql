@@ -2,7 +2,7 @@ WITH texts AS (
     SELECT DISTINCT unnest([trim_start, trim_duration, timeout_minutes, '15']) AS typed FROM queued_requests
 ), cast_texts AS (
     SELECT typed, CASE WHEN stripped(typed) = '' THEN 0
-                       WHEN stripped(typed) ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
+                       WHEN stripped(typed) SIMILAR TO '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
                        THEN try_cast(stripped(typed) AS DOUBLE) END AS number
     FROM texts
 ), numbers AS (

@@ -12,13 +12,13 @@ WITH parsed AS (
            list_transform(
                string_split(coalesce(nullif(string_at(doc, '$.streams[0].avg_frame_rate'), ''),
                                      string_at(doc, '$.streams[0].r_frame_rate')), '/'),
-               lambda piece: CASE WHEN piece = '' THEN 0 WHEN piece ~ '[0-9]+(\.[0-9]+)?' THEN piece::DOUBLE END) AS rate
+               lambda piece: CASE WHEN piece = '' THEN 0 WHEN piece SIMILAR TO '[0-9]+(\.[0-9]+)?' THEN piece::DOUBLE END) AS rate
     FROM judged
 )
 SELECT file_path, request_id, probe_id, reject_reason,
        int_at(doc, '$.streams[0].width') AS width, int_at(doc, '$.streams[0].height') AS height,
        string_at(doc, '$.streams[0].codec_name') AS codec,
-       CASE WHEN seconds ~ '[0-9]+(\.[0-9]+)?' THEN seconds::DOUBLE END AS duration_seconds,
-       CASE WHEN bytes ~ '[0-9]+' THEN try_cast(bytes AS BIGINT) END AS size_bytes,
+       CASE WHEN seconds SIMILAR TO '[0-9]+(\.[0-9]+)?' THEN seconds::DOUBLE END AS duration_seconds,
+       CASE WHEN bytes SIMILAR TO '[0-9]+' THEN try_cast(bytes AS BIGINT) END AS size_bytes,
        floor(1000 * rate[1] / nullif(rate[2], 0) + 0.5) / 1000 AS frame_rate
 FROM texts
