@@ -1,14 +1,16 @@
-"""Running SQL definitions in DuckDB, and comparing their rows with a job's."""
+"""Getting at what jobs return and write, and comparing it with their SQL definitions in DuckDB."""
 
 from __future__ import annotations
 
 import json
 import math
+import operator
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from takebook.definitions import definition
 from takebook.sources.tables import SCHEMAS, table_path
@@ -48,14 +50,39 @@ def _same(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order of rows."""
-    actual, expected = _in_naive_utc(result.toArrow()), _in_naive_utc(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    actual, expected = _in_naive_utc(actual), _in_naive_utc(expected)
+    assert actual.schema == expected.schema
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(_same(got[name], wanted[name]) for name in got), f"\n   got {got}\nwanted {wanted}"
     assert actual.num_rows == expected.num_rows
 
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_rows(result, run_sql(definition(name), data_dir))
+    assert_same_rows(result.toArrow(), run_sql(definition(name), data_dir))
+
+
+def keyed(result: DataFrame, key: str, *values: str) -> dict:
+    """For each value of the unique `key`, the one column in `values` or a tuple of several."""
+    rows = result.select(key, *values).toArrow().to_pylist()
+    found = {row[key]: operator.itemgetter(*values)(row) for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def evaluated(spark: SparkSession, rule: Callable[..., Column], types: str, inputs: Iterable) -> dict:
+    """What a column rule gives for each input, which is a value or a tuple of values of the listed `types`."""
+    inputs, columns = list(inputs), [f"input_{place} {kind}" for place, kind in enumerate(types.split(","))]
+    rows = spark.createDataFrame([row if isinstance(row, tuple) else (row,) for row in inputs], ",".join(columns))
+    outputs = rows.coalesce(1).select(rule(*map(rows.__getitem__, rows.columns))).collect()
+    return {given: output for given, (output,) in zip(inputs, outputs, strict=True)}
+
+
+def written_text(folder: Path) -> str:
+    """All text that Spark wrote into a folder, in the order of the files' names."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+
+
+def written_records(folder: Path) -> list[dict]:
+    return [json.loads(line) for line in written_text(folder).split("\n") if line]

@@ -1,0 +1,81 @@
+"""The jobs that run an encoder, with a made-up program in its place that prints what it was asked."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import pytest
+
+from takebook.plans.media.encoding import heic_normalize, portrait_transcode, video_clip_transcode
+from tests.compare import keyed
+from tests.rows import IMAGE, VIDEO, image_output, media, request, video_output, write_tables
+
+ODD_NAME = "/it's $(broken); x.mp4"
+
+
+@pytest.fixture
+def program(tmp_path) -> str:
+    script = tmp_path / "encoder"
+    script.write_text(
+        '#!/bin/sh\necho >> "$0.calls"\ncase "$*" in *broken*) echo "no stream" >&2; exit 3;; esac\necho "$*"\ncat\n'
+    )
+    script.chmod(0o755)
+    return str(script)
+
+
+@pytest.fixture
+def queue(tmp_path) -> str:
+    requests = [
+        request(1),
+        request(2, trim_start="2.5", trim_duration="5", no_auto_crop=True),
+        request(3, trim_start="1e-4", trim_duration="4", image_arg="/phone.heic"),
+        request(4, video_arg=ODD_NAME),
+        request(5, trim_start="99"),
+    ]
+    store = media({ODD_NAME: video_output()}, {"/phone.heic": image_output(3024, 4032)})
+    return write_tables(tmp_path / "data", run_requests=requests, **store)
+
+
+def calls_of(program: str) -> int:
+    return Path(f"{program}.calls").read_text().count("\n")
+
+
+def test_equal_excerpts_are_encoded_once_and_a_rerun_makes_only_what_is_missing(spark, queue, program, tmp_path):
+    def states(encoder: str) -> list[str]:
+        return [clip.state for clip in sorted(video_clip_transcode(spark, queue, str(tmp_path), encoder).collect())]
+
+    assert states(f"{tmp_path}/not-installed") == ["no_program"] * 4
+    assert (states(program), calls_of(program)) == (["made"] * 3 + ["failed"], 3)
+    assert (states(program), calls_of(program)) == (["kept"] * 3 + ["failed"], 4)
+
+    clips = sorted(spark.read.parquet(f"{tmp_path}/clips").collect())
+    asked = [(tmp_path / "media" / clip.file_name).read_text() for clip in clips[:3]]
+    assert clips[0].file_name == clips[1].file_name
+    assert f"-ss 2.5 -i {VIDEO} -t 5 -map 0:v:0 -map 0:a? -c:v libx264" in asked[0]
+    assert f"-ss 0.0001 -i {VIDEO} -t 4 " in asked[2]
+    assert clips[3].error == "exit code 3: no stream\n"
+    assert not (tmp_path / "media" / clips[3].file_name).exists()
+
+
+def test_portraits_are_shrunk_and_cropped_as_planned(spark, queue, program, tmp_path):
+    portraits = keyed(portrait_transcode(spark, queue, str(tmp_path), program), "request_id", "file_name")
+    assert {number: (tmp_path / "media" / name).read_text() for number, name in portraits.items()} == {
+        1: f"{IMAGE}[0] -crop 1480x1850+260+216 +repage jpeg:-\n",
+        2: f"{IMAGE}[0] jpeg:-\n",
+        3: "/phone.heic[0] -resize 2400x2400> -crop 1332x1665+234+132 +repage jpeg:-\n",
+        4: f"{IMAGE}[0] -crop 1480x1850+260+216 +repage jpeg:-\n",
+    }
+    assert calls_of(program) == 3
+
+
+def test_only_heic_files_with_a_picture_reach_the_converter(sprawling_spark, program, tmp_path):
+    header = b"\0\0\0\x18ftypheic"
+    picture = header + b"\0\0\0\x14ispe\xff\xfe"
+    files = {"/a.heic": picture, "/copy.jpg": picture, "/bare.HEIF": header, "/page.heic": b"<p>", "/b.jpg": b"\xff\xd8\xff"}
+    rows = [{"file_path": path, "file_bytes": content} for path, content in files.items()]
+    previews = heic_normalize(sprawling_spark, write_tables(tmp_path / "data", image_files=rows), str(tmp_path), program)
+    states = keyed(previews, "file_path", "state")
+    assert states == {"/a.heic": "made", "/copy.jpg": "made", "/bare.HEIF": "no_picture", "/page.heic": "no_picture"}
+    (preview,) = tmp_path.glob("media/*/*.png")
+    assert preview.read_bytes() == b"-[0] -resize 2400x2400> png:-\n" + picture
+    assert calls_of(program) == 1

@@ -1,0 +1,127 @@
+"""Sending requests to a made-up service that notes every task it is paid for."""
+
+from __future__ import annotations
+
+import json
+import os
+import sys
+import uuid
+from collections import Counter
+from dataclasses import dataclass
+from functools import partial
+from pathlib import Path
+from unittest import mock
+
+import pytest
+from pyspark import cloudpickle
+
+from takebook.plans.generation.client import Caller, Quota
+from takebook.plans.generation.submission import service_submit
+from takebook.sources.file_store import FileStore
+from tests.compare import keyed
+from tests.rows import media, request, write_tables
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+QUOTA = Quota(connections=1, open_tasks=2, poll_seconds=0.01)
+
+
+class DeniedError(Exception):
+    status = 403
+
+
+@dataclass
+class FakeService:
+    """What becomes of a task depends on its ratio. The process dies right after payment number `dies_at`."""
+
+    bills: Path
+    dies_at: int | None = None
+    is_slow: bool = False
+
+    def upload(self, path: str) -> dict:
+        return {"serviceUri": f"up://{path}"}
+
+    def create_task(self, *, key: str, model: str, image_uri: str, video_uri: str, ratio: str) -> str:
+        assert image_uri.endswith(".jpg") and video_uri.endswith(".mp4")
+        if ratio == "960:960":
+            raise DeniedError("no credit")
+        (self.bills / uuid.uuid4().hex).write_text(key)
+        if len(list(self.bills.iterdir())) == self.dies_at:
+            os._exit(1)
+        return f"{ratio}/{key}"
+
+    def get_task(self, task_id: str) -> dict:
+        if task_id.startswith("1280:720"):
+            return {"status": "FAILED"}
+        if task_id.startswith("1584:672") and self.is_slow:
+            return {"status": "RUNNING"}
+        return {"status": "SUCCEEDED", "output": [f"https://files.example/{task_id}"]}
+
+    def download(self, url: str) -> bytes:
+        if "832:1104" in url and self.is_slow:
+            raise ConnectionError("reset")
+        return url.encode()
+
+
+def payments(bills: Path) -> list[int]:
+    """How often each request that cost anything was paid for."""
+    return list(Counter(bill.read_text() for bill in bills.iterdir()).values())
+
+
+def test_a_second_call_finishes_what_the_first_left_open(spark, tmp_path, tmp_path_factory):
+    requests = [
+        request(1),
+        request(2, ratio="960:960"),
+        request(3, ratio="1280:720"),
+        request(4, ratio="1584:672", timeout_minutes="0.001"),
+        request(5, ratio="832:1104"),
+        request(6, preflight_only=True),
+        request(7, has_api_key=False),
+        request(8, ratio="wide"),
+    ]
+    data_dir, bills = write_tables(tmp_path / "data", run_requests=requests * 2, **media()), tmp_path_factory.mktemp("bills")
+
+    def submit(is_slow: bool) -> dict:
+        sent = service_submit(spark, data_dir, str(tmp_path), partial(FakeService, bills, is_slow=is_slow), quota=QUOTA)
+        return keyed(sent, "request_id", "outcome", "output_file")
+
+    expected = {
+        1: ("succeeded", "tasks/0/1.mp4"),
+        2: ("request_failed", None),
+        3: ("task_failed", None),
+        4: ("timed_out", None),
+        5: ("download_failed", None),
+        6: ("preflight_only", None),
+        7: ("no_key", None),
+    }
+    assert submit(is_slow=True) == expected
+    assert submit(is_slow=False) == expected | {4: ("timed_out", "tasks/0/4.mp4"), 5: ("succeeded", "tasks/0/5.mp4")}
+    assert payments(bills) == [1] * 4
+    assert (tmp_path / "tasks/0/4.mp4").read_text().startswith("https://files.example/1584:672/request-4-")
+    denial = json.loads(json.loads((tmp_path / "tasks/0/2.receipt.json").read_text())["error_json"])
+    assert (denial["name"], denial["message"], denial["status"]) == ("DeniedError", "no credit", 403)
+
+
+def test_an_executor_that_dies_in_a_paid_call_causes_no_second_payment(spark, tmp_path, tmp_path_factory):
+    data_dir = write_tables(tmp_path / "data", run_requests=[request(number) for number in range(6)], **media())
+    bills = tmp_path_factory.mktemp("bills")
+    with pytest.raises(Exception, match="Python worker exited unexpectedly"):
+        service_submit(spark, data_dir, str(tmp_path), partial(FakeService, bills, dies_at=4), quota=QUOTA)
+    sent = service_submit(spark, data_dir, str(tmp_path), partial(FakeService, bills), quota=QUOTA)
+    assert Counter(keyed(sent, "request_id", "outcome").values()) == {"succeeded": 5, "request_failed": 1}
+    assert payments(bills) == [1] * 6
+
+
+def test_no_more_tasks_are_open_than_the_quota_allows_and_a_failed_poll_is_repeated(tmp_path):
+    service = mock.Mock(**{"create_task.side_effect": "abc"})
+    service.get_task.side_effect = [{"status": "FAILED"}, TimeoutError(), {"status": "CANCELLED"}, {"status": "FAILED"}]
+    order = dict.fromkeys(["task_id", "key", "model", "image_uri", "video_uri", "ratio"]) | {"wait_minutes": 1}
+    requests = [order | {"request_id": number, "receipt_file": str(number)} for number in range(3)]
+    calls = Caller(service, FileStore(f"file:{tmp_path}/tasks"), QUOTA).generate(requests)
+    steps = [f"{call['call_kind']} {call['task_id']}" for call in calls]
+    assert steps == ["create_task a", "create_task b", "poll a", "poll b", "create_task c", "poll b", "poll c"]
+
+
+def test_speculative_attempts_are_refused():
+    with pytest.raises(RuntimeError, match="spark.speculation"):
+        service_submit(mock.Mock(**{"conf.get.return_value": "true"}), "data", "out", FakeService)
