@@ -48,7 +48,8 @@ def _levels(rgb: np.ndarray) -> np.ndarray:
 
 def _coded(levels: np.ndarray) -> tuple[bytes, bytes]:
     """Huffman tables that give the commonest symbols the shortest codes, and the levels written with them."""
-    places = np.flatnonzero((levels != 0) | np.isin(np.arange(64), (0, 63)))
+    # A block's first and last level are written even if they are 0, as its mean and as its end.
+    places = np.flatnonzero((levels != 0) | (np.arange(64) % 63 == 0))
     values = levels.ravel()[places]
     zeros = np.where(values != 0, np.diff(places, prepend=-1) - 1, 0)
     gaps = np.repeat(np.arange(len(zeros)), zeros // 16)

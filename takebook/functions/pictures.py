@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from takebook.functions.paths import base_name
 from takebook.functions.text import first_that_applies
 
 # For each format, the bytes that mark it with their position from 1, and the endings of its file names.
@@ -16,9 +15,10 @@ SIGNATURES = {"png": (1, b"\x89PNG\r\n\x1a\n"), "jpeg": (1, b"\xff\xd8\xff"), "h
 NAME_ENDINGS = {"png": "png", "jpeg": "jpg|jpeg", "heic": "heic|heif"}
 UNKNOWN_FORMAT = "unknown"
 
-# The last chunk of a PNG, and where its header holds the bit depth and colour type.
+# The last chunk of a PNG, and where its header holds the bit depth with the colour type, and the interlacing.
 PNG_END = b"IEND\xae\x42\x60\x82"
 PNG_SAMPLES_AT = 25
+PNG_INTERLACE_AT = 29
 
 # The length and name of the box that every picture in a HEIF file has for its sides.
 _HEIF_SIDES_BOX = b"\0\0\0\x14ispe"
@@ -45,10 +45,8 @@ def has_heif_picture(content: Column) -> Column:
 
 def is_misnamed(path: Column, image_format: Column) -> Column:
     """Whether a picture of a known format lacks that format's ending, in any case."""
-    wrong = (
-        (image_format == name) & ~base_name(path).rlike(rf"(?i)\.({endings})\z") for name, endings in NAME_ENDINGS.items()
-    )
-    return F.greatest(*wrong)
+    fits = {name: path.rlike(rf"(?i)\.({endings})\z") for name, endings in NAME_ENDINGS.items()}
+    return F.greatest(*((image_format == name) & ~has_ending for name, has_ending in fits.items()))
 
 
 def jpeg_header(content: bytes) -> tuple[int, int, bool] | None:
@@ -68,8 +66,8 @@ def _jpeg_headers(contents: pa.Array) -> pa.Array:
 
 def picture_header(content: Column, image_format: Column) -> Column:
     """A struct of `width`, `height` and `has_end` for a PNG or JPEG that is long enough to hold its sides."""
-    sides = (F.conv(F.hex(F.substring(content, at, 4)), 16, 10).try_cast("int") for at in (17, 21))
-    png = F.struct(*(value.alias(name) for value, name in zip([*sides, F.contains(content, F.lit(PNG_END))], _HEADER.names)))
+    width, height = (F.conv(F.hex(F.substring(content, at, 4)), 16, 10).try_cast("int") for at in (17, 21))
+    png = F.struct(width.alias("width"), height.alias("height"), F.contains(content, F.lit(PNG_END)).alias("has_end"))
     is_png = (image_format == "png") & (F.substring(content, 13, 4) == b"IHDR") & (F.length(content) >= 24)
     walk = F.arrow_udf(_jpeg_headers, "width int, height int, has_end boolean")
     return F.when(is_png, png).otherwise(walk(F.when(image_format == "jpeg", content)))

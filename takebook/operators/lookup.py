@@ -24,8 +24,8 @@ def lookup(
     """Join `rows` to `details`, which has at most one row per `key` and is no larger than its inputs.
 
     Small details are broadcast. Otherwise the rows of hot keys are spread over all tasks by a hash of the
-    column `spread_by`, and only the details of those keys are copied. The hash sends a row to the same
-    task again when lost work is repeated.
+    column `spread_by`, which should tell them apart, and only the details of those keys are copied. The hash
+    sends a row to the same task again when lost work is repeated.
 
     Hot keys are looked for in `census`, by default `rows`. Pass an earlier stage with the same two
     columns if `rows` is costly to compute twice; what is found affects balance only, never the result.

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from takebook.functions.options import DEFAULT_TIMEOUT_MINUTES
 from takebook.functions.times import HOUR, MINUTE, SECOND, floor_to, micros_between
+from takebook.operators.lookup import lookup
+from takebook.operators.running import before, running
 from takebook.plans.generation.calls import HTTP_SERVER_ERROR, HTTP_THROTTLED
 from takebook.plans.generation.tasks import SUCCEEDED, read_tasks
 from takebook.registry import job
+from takebook.sources.storage import materialize
 from takebook.sources.tables import read_table
 
 TIMEOUT_CANDIDATES = (2, 5, 10, 15, 20, 30, 60)
@@ -117,17 +120,18 @@ def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
         floor_to(F.unix_micros("called_at"), HOUR).alias("hour"),
         (F.isnotnull("error_json") & service_to_blame).alias("is_fault"),
     )
-    # The calendar bounds this table to 8,784 rows a year, so it may pass one task and be broadcast.
-    bad_hours = (
+    hours = (
         calls.dropDuplicates(["call_id"])
         .groupBy("hour")
         .agg(F.count("*").alias("calls"), F.count_if("is_fault").alias("faults"))
-        .where((F.col("calls") >= MIN_CALLS_IN_BAD_HOUR) & (2 * F.col("faults") >= F.col("calls")))
-        .withColumn("outage", F.col("hour") - F.row_number().over(W.orderBy("hour")) * HOUR)
     )
+    is_bad = (F.col("calls") >= MIN_CALLS_IN_BAD_HOUR) & (2 * F.col("faults") >= F.col("calls"))
+    # Within an unbroken stretch, time and the number of earlier bad hours advance in step.
+    numbered = running(hours.where(is_bad), [], ["hour"], earlier=before(F.sum, F.lit(1)))
+    bad_hours = materialize(numbered.withColumn("outage", F.col("hour") - F.col("earlier") * HOUR), "bad_hours")
+    faults = calls.where("is_fault").select("hour", "request_id").distinct()
     requests_hit = (
-        calls.where("is_fault")
-        .join(F.broadcast(bad_hours), "hour")
+        lookup(faults, bad_hours, "hour", spread_by="request_id", how="inner")
         .groupBy("outage")
         .agg(F.count_distinct("request_id").alias("requests_hit"))
     )

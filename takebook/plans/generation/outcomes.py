@@ -83,10 +83,10 @@ def with_outcome(checked: DataFrame, requests: DataFrame, calls: DataFrame, poll
 
     `requests` is the raw queue, from which each task takes its timeout.
     """
-    submitted = submissions(calls)
     tasks = deadlines(creations(calls), with_output(finishes(polls, "task_json")), requests).select(
         "task_id", "timed_out", "final_status", "task_json", F.col("output_url").alias("result_url")
     )
+    submitted = lookup(submissions(calls), tasks, "task_id", spread_by="request_id", census=calls)
     calls_service = ~is_set("preflight_only") & is_set("has_api_key")
     outcome = first_that_applies(
         preflight_only=is_set("preflight_only"),
@@ -98,17 +98,12 @@ def with_outcome(checked: DataFrame, requests: DataFrame, calls: DataFrame, poll
         no_output_url=F.isnull("result_url"),
         download_failed=~F.col("downloaded"),
     ).otherwise("succeeded")
-    started = checked.join(submitted, "request_id", "left").withColumn("task_id", F.when(calls_service, F.col("task_id")))
-    return (
-        lookup(started, tasks, "task_id", spread_by="request_id", census=calls)
-        .withColumn("outcome", outcome)
-        .withColumns(
-            {
-                "output_url": F.when(F.col("outcome").isin("download_failed", "succeeded"), F.col("result_url")),
-                "record_file": translated(F.col("outcome"), RECORD_FILES),
-            }
-        )
-    )
+    leaves_behind = {
+        "task_id": F.when(calls_service, F.col("task_id")),
+        "output_url": F.when(F.col("outcome").isin("download_failed", "succeeded"), F.col("result_url")),
+        "record_file": translated(F.col("outcome"), RECORD_FILES),
+    }
+    return checked.join(submitted, "request_id", "left").withColumn("outcome", outcome).withColumns(leaves_behind)
 
 
 def follow(spark: SparkSession, data_dir: str, checked: DataFrame) -> DataFrame:

@@ -83,12 +83,13 @@ def phases(calls: DataFrame, polls: DataFrame) -> DataFrame:
     """Each task with its creation, what its polls up to the finish saw, and how long it waited and worked."""
     ends = finishes(polls).withColumnRenamed("poll_id", "final_poll")
     up_to_finish = F.isnull("finished_at") | (F.struct(*POLL_ORDER) <= F.struct("finished_at", "final_poll"))
+    once_each = polls.select("task_id", *POLL_ORDER, "task_status").distinct()
     seen = (
-        lookup(polls, ends, "task_id", spread_by="poll_id")
+        lookup(once_each, ends, "task_id", spread_by="poll_id")
         .where(up_to_finish)
         .groupBy("task_id", "final_status", "finished_at")
         .agg(
-            F.count_distinct("poll_id").alias("poll_count"),
+            F.count("*").alias("poll_count"),
             F.bool_or(F.col("task_status") == THROTTLED).alias("was_throttled"),
             F.min(F.when(F.col("task_status") == RUNNING, F.col("polled_at"))).alias("started_at"),
         )

@@ -1,25 +1,31 @@
-"""Portrait files themselves: their headers, and the prepared crop cut from their pixels."""
+"""Portrait files themselves: their headers, and the prepared crop cut from their pixels.
+
+Plain PNGs are unpacked straight from the table. All other pictures are left to Spark's image source,
+which only reads files, so those are laid out in scratch space first.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from takebook.functions.framing import portrait_crop
 from takebook.functions.jpeg import encode_jpeg
 from takebook.functions.paths import base_name
-from takebook.functions.pictures import PNG_SAMPLES_AT, is_misnamed, picture_format, picture_header
+from takebook.functions.pictures import PNG_INTERLACE_AT, PNG_SAMPLES_AT, is_misnamed, picture_format, picture_header
+from takebook.functions.png import CHANNELS, png_samples
 from takebook.functions.text import first_that_applies
 from takebook.operators.lookup import lookup
 from takebook.registry import job
 from takebook.session import shuffle_partitions
 from takebook.sources.run_tree import write_files
-from takebook.sources.sinks import write_table, write_together
+from takebook.sources.sinks import write_table
 from takebook.sources.storage import list_names, output_folder, passing_folder
 from takebook.sources.tables import read_table
 
@@ -30,7 +36,7 @@ PICTURES_PER_WAVE = 500_000
 MAX_PIXELS = 249_000_000
 
 # The bit depth and colour type of the PNGs whose samples are summed: 8-bit grey, RGB and RGBA.
-_PLAIN_SAMPLES = (b"\x08\x00", b"\x08\x02", b"\x08\x06")
+_PLAIN_SAMPLES = [bytes([8, colour_type]) for colour_type in CHANNELS]
 
 # Of a 16-bit grey sample Spark keeps the low byte. Labelled as two 8-bit samples, the high byte comes first.
 _DEEP_GREY_AS = {b"\x10\x00": b"\x08\x04", b"\x10\x04": b"\x08\x06"}
@@ -38,7 +44,9 @@ _GREY_MARK = "-grey"
 
 _BOX = ("crop_width", "crop_height", "crop_x", "crop_y")
 _SUMS = ("red_sum", "green_sum", "blue_sum")
-_CROP_SCHEMA = ", ".join(["file_name string", *(f"{name} int" for name in _BOX), "sums array<bigint>", "jpeg_bytes binary"])
+_CROP = pa.schema(
+    {"name": pa.string(), **dict.fromkeys(_BOX, pa.int32()), **dict.fromkeys(_SUMS, pa.int64()), "jpeg": pa.binary()}
+)
 
 
 def with_header(image_files: DataFrame) -> DataFrame:
@@ -49,63 +57,92 @@ def with_header(image_files: DataFrame) -> DataFrame:
 
 
 def scan_pictures(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `width`, `height`, `channels` and `pixels` of the picture files in a folder that can be decoded."""
+    """The `name`, `width`, `height` and samples, blue first, as `data`, of the decodable files in a folder."""
     decoded = spark.read.format("image").option("dropInvalid", True).load(folder)
-    return decoded.select("image.origin", "image.width", "image.height", "image.nChannels", "image.data").toDF(
-        "path", "width", "height", "channels", "pixels"
-    )
+    return decoded.select(base_name(F.col("image.origin")).alias("name"), "image.width", "image.height", "image.data")
 
 
-def _for_decoder(content: Column, png_samples: Column) -> Column:
-    relabelled = (
-        F.when(png_samples == deep, F.overlay(content, F.lit(label), PNG_SAMPLES_AT))
-        for deep, label in _DEEP_GREY_AS.items()
-    )
-    return F.coalesce(*relabelled, content)
+def _has_samples(*kinds: bytes) -> Column:
+    """Whether a file is a PNG with one of these pairs of bit depth and colour type."""
+    return (picture_format(F.col("file_bytes")) == "png") & F.substring("file_bytes", PNG_SAMPLES_AT, 2).isin(*kinds)
 
 
-def _staged(image_files: DataFrame, root: str) -> DataFrame:
-    """Lay out the whole pictures for decoding. They are named by their digest, so copies become one file."""
-    waves = max(math.ceil(image_files.count() / PICTURES_PER_WAVE), 1)
-    content = F.col("file_bytes")
-    png_samples = F.when(F.col("image_format") == "png", F.substring(content, PNG_SAMPLES_AT, 2))
-    problem = first_that_applies(
+def _is_plain_png() -> Column:
+    return _has_samples(*_PLAIN_SAMPLES) & (F.substring("file_bytes", PNG_INTERLACE_AT, 1) == b"\0")
+
+
+def _problem() -> Column:
+    """Why a file `with_header` is not worth decoding; null if it is."""
+    return first_that_applies(
         other_format=~F.col("image_format").isin("png", "jpeg"),
         cut_short=~F.col("header.has_end").eqNullSafe(True),
         too_large=F.col("header.width").cast("bigint") * F.col("header.height") > MAX_PIXELS,
     )
-    name = F.concat_ws("", F.sha2(content, 256), F.when(png_samples.isin(*_DEEP_GREY_AS), _GREY_MARK))
+
+
+def _crops(pictures: DataFrame, samples_of: Callable[[dict], np.ndarray | None]) -> DataFrame:
+    """For each picture that has samples, its box, the sums of the samples in the box, and the box as a JPEG."""
+
+    def cut_out(pictures: list[dict]) -> Iterator[dict]:
+        for picture in pictures:
+            if (frame := samples_of(picture)) is not None:
+                width, height, left, top = (picture[name] for name in _BOX)
+                rgb = frame[top : top + height, left : left + width, [0, 1, 2] if frame.shape[2] > 1 else [0, 0, 0]]
+                sums = rgb.sum(axis=(0, 1), dtype=np.int64).tolist()
+                yield picture | dict(zip(_SUMS, sums), jpeg=encode_jpeg(rgb))
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(cut_out(batch.to_pylist())), _CROP) for batch in batches)
+
+    box = portrait_crop(F.col("width"), F.col("height"))
+    return pictures.withColumns(dict(zip(_BOX, box))).mapInArrow(cut_all, from_arrow_schema(_CROP))
+
+
+def _crops_of_plain_pngs(image_files: DataFrame) -> DataFrame:
+    # A few bytes can stand for a lot of work, so the files are spread by number rather than by size.
+    plain = image_files.where(_is_plain_png()).repartition(shuffle_partitions(image_files.sparkSession), "file_path")
+    whole = F.when(_problem().isNull(), F.col("file_bytes")).alias("data")
+    pictures = with_header(plain).select(F.col("file_path").alias("name"), "header.width", "header.height", whole)
+    return _crops(pictures, lambda picture: picture["data"] and png_samples(picture["data"]))
+
+
+def _staged(image_files: DataFrame, root: str) -> DataFrame:
+    """All files with any `problem`. Those for Spark to decode are written under their digest as `file_name`."""
+    waves = max(math.ceil(image_files.count() / PICTURES_PER_WAVE), 1)
+    content, to_decode = F.col("file_bytes"), _problem().isNull() & ~_is_plain_png()
+    name = F.concat_ws("", F.sha2(content, 256), F.when(_has_samples(*_DEEP_GREY_AS), _GREY_MARK))
+    relabelled = (
+        F.when(_has_samples(deep), F.overlay(content, F.lit(label), PNG_SAMPLES_AT))
+        for deep, label in _DEEP_GREY_AS.items()
+    )
     files = with_header(image_files).select(
         "file_path",
         "image_format",
-        problem.alias("problem"),
-        png_samples.isin(*_PLAIN_SAMPLES).alias("has_plain_samples"),
+        _problem().alias("problem"),
+        _has_samples(*_PLAIN_SAMPLES).alias("is_summed"),
         F.array(F.pmod(F.xxhash64(content), F.lit(waves)).cast("string")).alias("folders"),
-        name.alias("file_name"),
-        F.when(problem.isNull(), _for_decoder(content, png_samples)).alias("content"),
+        F.when(to_decode, name).alias("file_name"),
+        F.when(to_decode, F.coalesce(*relabelled, content)).alias("content"),
     )
     return write_files(files, root)
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the pixels of each picture by the sums of the samples in its box and the JPEG of that box."""
-    for batch in batches:
-        sums, jpegs = [], []
-        for picture, pixels in zip(batch.drop_columns("pixels").to_pylist(), batch["pixels"]):
-            frame = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(picture["height"], picture["width"], -1)
-            width, height, left, top = (picture[name] for name in _BOX)
-            is_grey = picture["channels"] == 1 or picture["file_name"].endswith(_GREY_MARK)
-            rgb = frame[top : top + height, left : left + width, [0, 0, 0] if is_grey else [2, 1, 0]]
-            sums.append(rgb.sum(axis=(0, 1), dtype=np.int64).tolist())
-            jpegs.append(encode_jpeg(rgb))
-        boxes = batch.select(["file_name", *_BOX])
-        yield boxes.append_column("sums", pa.array(sums)).append_column("jpeg_bytes", pa.array(jpegs))
+def _decoded_samples(picture: dict) -> np.ndarray:
+    red_first = np.frombuffer(picture["data"], np.uint8).reshape(picture["height"], picture["width"], -1)[..., 2::-1]
+    return red_first[..., :1] if picture["name"].endswith(_GREY_MARK) else red_first
 
 
-def _crops(pictures: DataFrame) -> DataFrame:
-    box = dict(zip(_BOX, portrait_crop(F.col("width"), F.col("height"))))
-    planned = pictures.withColumns({**box, "file_name": base_name(F.col("path"))})
-    return planned.coalesce(shuffle_partitions(pictures.sparkSession)).mapInArrow(_cut_out, _CROP_SCHEMA)
+def _crops_of_staged(files: DataFrame, scratch: str) -> DataFrame:
+    """Copies of a picture became one file, which is decoded once for all of them."""
+    spark = files.sparkSession
+    waves = list_names(spark, f"{scratch}/waves")
+    for wave in waves:
+        decoded = scan_pictures(spark, f"{scratch}/waves/{wave}").coalesce(shuffle_partitions(spark))
+        write_table(_crops(decoded, _decoded_samples), f"{scratch}/crops/{wave}")
+    crops = spark.read.schema(from_arrow_schema(_CROP)).parquet(*(f"{scratch}/crops/{wave}" for wave in waves))
+    matched = lookup(files, crops.withColumnRenamed("name", "file_name"), "file_name", "file_path", how="inner")
+    sums = (F.when(F.col("is_summed"), F.col(name)).alias(name) for name in _SUMS)
+    return matched.select(F.col("file_path").alias("name"), *_BOX, *sums, "jpeg")
 
 
 @job
@@ -125,24 +162,16 @@ def image_file_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_crop_pixels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the portrait box out of every whole PNG and JPEG, and encode it as the prepared JPEG.
 
-    The sums of the samples in the box let the cut be checked exactly; they are given for plain 8-bit PNG.
-    Writes `prepared_images`, with the JPEG's bytes, and the quarantine `undecodable`.
+    The sums of the samples in the box let the cut be checked exactly; they are given for 8-bit grey, RGB and
+    RGBA PNG. Writes `prepared_images`, with the JPEG's bytes, and the quarantine `undecodable`.
     """
     folder = output_folder(spark, output_dir, "image_crop_pixels")
+    image_files = read_table(spark, data_dir, "image_files")
     with passing_folder(spark, "pictures") as scratch:
-        files = write_table(_staged(read_table(spark, data_dir, "image_files"), f"{scratch}/waves"), f"{scratch}/files")
-        waves = list_names(spark, f"{scratch}/waves")
-        for wave in waves:
-            write_table(_crops(scan_pictures(spark, f"{scratch}/waves/{wave}")), f"{scratch}/crops/{wave}")
-        crops = spark.read.schema(_CROP_SCHEMA).parquet(*(f"{scratch}/crops/{wave}" for wave in waves))
-
-        matched = lookup(files, crops, "file_name", spread_by="file_path")
-        sums = (F.when(F.col("has_plain_samples"), F.col("sums")[place]).alias(name) for place, name in enumerate(_SUMS))
-        prepared = matched.where(F.isnotnull("crop_width")).select("file_path", *_BOX, *sums, "jpeg_bytes")
-        undecodable = matched.where(F.isnull("crop_width")).select("file_path", "image_format", "problem")
-        stored, _ = write_together(
-            spark,
-            lambda: write_table(prepared, f"{folder}/prepared_images"),
-            lambda: write_table(undecodable.fillna({"problem": "damaged"}), f"{folder}/undecodable"),
-        )
+        files = write_table(_staged(image_files, f"{scratch}/waves"), f"{scratch}/files")
+        crops = _crops_of_plain_pngs(image_files).unionByName(_crops_of_staged(files, scratch))
+        prepared = crops.withColumnsRenamed({"name": "file_path", "jpeg": "jpeg_bytes"})
+        stored = write_table(prepared, f"{folder}/prepared_images")
+        undecodable = files.join(stored, "file_path", "left_anti").select("file_path", "image_format", "problem")
+        write_table(undecodable.fillna({"problem": "damaged"}), f"{folder}/undecodable")
     return stored.drop("jpeg_bytes")

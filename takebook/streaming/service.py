@@ -98,7 +98,8 @@ def _past_early_finishes(tasks: DataFrame, poll_log: DataFrame) -> DataFrame:
     earliest, latest = unclear.agg(F.min(F.unix_micros(created_at)), F.max(F.unix_micros(created_at))).first()
     if earliest is None:
         return tasks
-    nearby = poll_log.where(is_final() & F.col("polled_at").between(at_micros(earliest), at_micros(latest + _DEADLINE)))
+    is_nearby = F.col("polled_at").between(at_micros(earliest), at_micros(latest + _DEADLINE))
+    nearby = poll_log.where(is_final() & is_nearby).select("task_id", *POLL_ORDER, "task_status").distinct()
     since_creation = (
         lookup(nearby, unclear, "task_id", spread_by="poll_id", how="inner")
         .where(F.col("polled_at") >= created_at)

@@ -16,13 +16,34 @@ from takebook.plans.media.pictures import image_crop_pixels, image_file_probe, s
 from tests.compare import keyed
 from tests.rows import write_tables
 
-GREY, RGB, PALETTE, RGBA = 0, 2, 3, 6
-
-
-def png(samples: np.ndarray, colour_type: int, **more_chunks: bytes) -> bytes:
-    header = struct.pack(">IIBB3x", *samples.shape[1::-1], 8 * samples.itemsize, colour_type)
-    lines = zlib.compress(b"".join(b"\0" + line.tobytes() for line in samples))
-    chunks = [name.encode() + body for name, body in {"IHDR": header, **more_chunks, "IDAT": lines, "IEND": b""}.items()]
+GREY, RGB, PALETTE, GREY_ALPHA, RGBA = 0, 2, 3, 4, 6
+
+# The seven passes of an interlaced PNG: first row, step between rows, first column, step between columns.
+PASSES = [(0, 8, 0, 8), (0, 8, 4, 8), (4, 8, 0, 4), (0, 4, 2, 4), (2, 4, 0, 2), (0, 2, 1, 2), (1, 2, 0, 1)]
+
+
+def filtered(samples: np.ndarray, filters: int) -> bytes:
+    """The rows of a PNG, which take turns in using its first `filters` ways to predict a byte."""
+    padded = np.pad(samples.copy().view(np.uint8).astype(int), [(1, 0), (1, 0), (0, 0)])
+    stored = bytearray()
+    for y, x, channel in np.ndindex(padded[1:, 1:].shape):
+        corner, above, left, value = padded[y : y + 2, x : x + 2, channel].ravel()
+        nearest = min((left, above, corner), key=lambda near: abs(left + above - corner - near))
+        kind = (y + 2) % filters
+        stored += bytes([kind] * (x == channel == 0))
+        stored.append((value - [0, left, above, (left + above) // 2, nearest][kind]) % 256)
+    return stored
+
+
+def png(samples: np.ndarray, colour_type: int, filters: int = 5, interlaced: bool = False, **more: bytes) -> bytes:
+    parts = [samples[top::down, left::across] for top, down, left, across in PASSES] if interlaced else [samples]
+    bodies = {
+        "IHDR": struct.pack(">IIBB2xB", *samples.shape[1::-1], 8 * samples.itemsize, colour_type, interlaced),
+        **more,
+        "IDAT": zlib.compress(b"".join(filtered(part, filters) for part in parts)),
+        "IEND": b"",
+    }
+    chunks = (name.encode() + body for name, body in bodies.items())
     framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
@@ -54,11 +75,8 @@ def decoded(spark, folder, jpegs: dict[str, bytes]) -> dict[str, np.ndarray]:
     folder.mkdir()
     for name, content in jpegs.items():
         (folder / name).write_bytes(content)
-    found = keyed(scan_pictures(spark, str(folder)), "path", "pixels", "height", "width")
-    return {
-        path.rpartition("/")[2]: np.frombuffer(pixels, np.uint8).reshape(*sides, 3)[..., ::-1].astype(int)
-        for path, (pixels, *sides) in found.items()
-    }
+    found = keyed(scan_pictures(spark, str(folder)), "name", "data", "height", "width")
+    return {name: np.array(list(data)).reshape(*sides, 3)[..., ::-1] for name, (data, *sides) in found.items()}
 
 
 def test_the_content_decides_format_and_sides(spark, tmp_path):
@@ -86,7 +104,10 @@ def test_the_content_decides_format_and_sides(spark, tmp_path):
 def test_the_box_holds_exactly_the_stored_samples(sprawling_spark, tmp_path, per_wave):
     drawn = {
         "rgb": (noise(61, 40, 3), RGB, {}),
-        "copy": (noise(61, 40, 3), RGB, {}),
+        "simple-filters": (noise(61, 40, 3), RGB, {"filters": 3}),
+        "interlaced": (noise(21, 19, 4), RGBA, {"interlaced": True}),
+        "interlaced-copy": (noise(21, 19, 4), RGBA, {"interlaced": True}),
+        "interlaced-grey": (noise(9, 30, 1), GREY, {"interlaced": True}),
         "rgba": (noise(30, 50, 4), RGBA, {}),
         "grey": (noise(25, 25, 1), GREY, {}),
         "gamma": (noise(9, 9, 3), RGB, {"gAMA": struct.pack(">I", 100_000)}),
@@ -113,11 +134,16 @@ def test_prepared_jpegs_show_the_box_and_bad_files_are_quarantined(spark, tmp_pa
         "palette": (png(grey, PALETTE, PLTE=np.arange(256, dtype=np.uint8).repeat(3).tobytes()), grey),
         "deep": (png((colour * np.uint16(256)).astype(">u2"), RGB), colour),
         "deep-grey": (png((grey * np.uint16(256)).astype(">u2"), GREY), grey),
+        "deep-grey-alpha": (png((colour[..., :2] * np.uint16(256)).astype(">u2"), GREY_ALPHA), grey),
     }
     bad = {
         "cut-png": (sound[:-12], "cut_short"),
         "cut-jpeg": (encode_jpeg(colour)[:-2], "cut_short"),
         "garbled": (sound[:41] + bytes(20) + sound[61:], "damaged"),
+        "too-few-rows": (sound[:23] + b"\xff" + sound[24:], "damaged"),
+        "no-width": (sound[:16] + bytes(4) + sound[20:], "damaged"),
+        "no-height": (sound[:20] + bytes(4) + sound[24:], "damaged"),
+        "no-scan": (encode_jpeg(colour).partition(b"\xff\xc4")[0] + b"\xff\xd9", "damaged"),
         "giant": (sound[:16] + b"\x7f" * 8 + sound[24:], "too_large"),
         "empty": (b"", "other_format"),
     }
