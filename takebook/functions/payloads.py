@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from takebook.functions.columns import struct_of
 from takebook.functions.strict_json import ANY, INT, NUMBER, TEXT, as_type, is_present, object_of, parse_string
 from takebook.functions.text import non_empty
 
@@ -57,10 +58,10 @@ def error_envelope(error: Column, text: Column) -> Column:
     `error` is `text` read with `ERROR_SCHEMA`. An error without a message of its own is described by
     its whole text, so that nothing is lost.
     """
-    return F.struct(
-        F.coalesce(error["name"], F.lit(DEFAULT_ERROR_NAME)).alias("name"),
-        F.coalesce(error["message"], parse_string(text), text).alias("message"),
-        error["status"].alias("status"),
-        F.when(is_present(error["error"]), error["error"]).alias("error"),
-        error["stack"].alias("stack"),
+    return struct_of(
+        name=F.coalesce(error["name"], F.lit(DEFAULT_ERROR_NAME)),
+        message=F.coalesce(error["message"], parse_string(text), text),
+        status=error["status"],
+        error=F.when(is_present(error["error"]), error["error"]),
+        stack=error["stack"],
     )

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from takebook.functions.columns import struct_of
 from takebook.functions.text import first_that_applies
 
 # For each format, the bytes that mark it with their position from 1, and the endings of its file names.
@@ -67,7 +68,7 @@ def _jpeg_headers(contents: pa.Array) -> pa.Array:
 def picture_header(content: Column, image_format: Column) -> Column:
     """A struct of `width`, `height` and `has_end` for a PNG or JPEG that is long enough to hold its sides."""
     width, height = (F.conv(F.hex(F.substring(content, at, 4)), 16, 10).try_cast("int") for at in (17, 21))
-    png = F.struct(width.alias("width"), height.alias("height"), F.contains(content, F.lit(PNG_END)).alias("has_end"))
+    png = struct_of(width=width, height=height, has_end=F.contains(content, F.lit(PNG_END)))
     is_png = (image_format == "png") & (F.substring(content, 13, 4) == b"IHDR") & (F.length(content) >= 24)
     walk = F.arrow_udf(_jpeg_headers, "width int, height int, has_end boolean")
     return F.when(is_png, png).otherwise(walk(F.when(image_format == "jpeg", content)))

@@ -10,8 +10,8 @@ import numpy as np
 # Samples per pixel by colour type: grey, RGB and RGBA.
 CHANNELS = {0: 1, 2: 3, 6: 4}
 
-# What the samples of a row are stored as differences from.
-_NOTHING, _LEFT, _ABOVE, _MEAN, _NEAREST = range(5)
+# A row's kind tells what its samples are differences from: nothing, left, above, their mean, or the nearest neighbour.
+_LEFT, _ABOVE = 1, 2
 
 
 def png_samples(content: bytes) -> np.ndarray | None:

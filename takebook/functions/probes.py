@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from takebook.functions.columns import struct_of
 from takebook.functions.strict_json import ANY, INT, TEXT, as_type, object_of
 from takebook.functions.text import WHITE_SPACE, non_empty, strip
 
@@ -44,13 +45,13 @@ def video_probe(exit_code: Column, document: Column) -> Column:
     `document` is the tool's output read with `VIDEO_PROBE_SCHEMA`. Only the first stream counts.
     """
     stream, container = F.get(document["streams"], 0), document["format"]
-    found = F.struct(
-        stream["width"].alias("width"),
-        stream["height"].alias("height"),
-        stream["codec_name"].alias("codec"),
-        _number(as_type(container["duration"], TEXT), _NUMERAL, "double").alias("duration_seconds"),
-        _number(as_type(container["size"], TEXT), r"\d+", "bigint").alias("size_bytes"),
-        frame_rate(stream["avg_frame_rate"], stream["r_frame_rate"]).alias("frame_rate"),
+    found = struct_of(
+        width=stream["width"],
+        height=stream["height"],
+        codec=stream["codec_name"],
+        duration_seconds=_number(as_type(container["duration"], TEXT), _NUMERAL, "double"),
+        size_bytes=_number(as_type(container["size"], TEXT), r"\d+", "bigint"),
+        frame_rate=frame_rate(stream["avg_frame_rate"], stream["r_frame_rate"]),
     )
     return F.when((exit_code == 0) & stream.isNotNull(), found)
 
@@ -69,7 +70,7 @@ def image_probe(exit_code: Column, output: Column) -> Column:
 
     width, height = (behind(label, r"\d+").try_cast("int") for label in (WIDTH_LABEL, HEIGHT_LABEL))
     image_format = F.coalesce(non_empty(strip(behind(FORMAT_LABEL, r"[^\r\n]+"))), F.lit("unknown"))
-    found = F.struct(width.alias("width"), height.alias("height"), image_format.alias("image_format"))
+    found = struct_of(width=width, height=height, image_format=image_format)
     return F.when((exit_code == 0) & (width > 0) & (height > 0), found)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from takebook.functions.columns import struct_of
 from takebook.functions.text import all_that_apply, joined, two_decimals
 
 # The limits of the warnings. Values exactly on a limit pass.
@@ -49,6 +50,6 @@ def raised_warnings() -> Column:
     def warning(code: str) -> Column:
         before, slot, after = MESSAGES[code].partition("{}")
         message = joined(before, seconds, after) if slot else F.lit(before)
-        return F.struct(F.lit(code).alias("code"), message.alias("message"))
+        return struct_of(code=F.lit(code), message=message)
 
     return F.array_compact(F.array(*(F.when(fires, warning(code)) for code, fires in warning_rules().items())))

@@ -13,6 +13,7 @@ REQUEST_FAILED = "request.failed.json"
 TASK_FAILED = "task.failed.json"
 RECORDS = {"preflight": PREFLIGHT, "task": TASK, "request_failed": REQUEST_FAILED, "task_failed": TASK_FAILED}
 RESULT_KINDS = ("task", "request_failed", "task_failed")
+RESULT_FILES = (TASK, REQUEST_FAILED, TASK_FAILED)
 
 # The five artifacts, by slot, and the sub-folder for previews.
 PREPARED_IMAGE = "prepared-image.jpg"

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from takebook.functions.columns import struct_of
 from takebook.operators.lookup import lookup
 from takebook.sources.storage import materialize
 
@@ -65,7 +66,7 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the least hash among itself and its neighbours."""
 
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        return struct_of(hash=F.xxhash64(F.lit(seed), end), node=end)
 
     offers = edges.select(F.least(ticket("a"), ticket("b")).alias("ticket"), F.explode(F.array("a", "b")).alias("node"))
     return offers.groupBy("node").agg(F.min("ticket")["node"].alias("component"))

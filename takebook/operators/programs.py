@@ -1,4 +1,8 @@
-"""Making files with an outside program, such as an encoder, on all executors at once."""
+"""Running an outside program, such as an encoder or a probe, for many files on all executors at once.
+
+An order is a row with the program and its arguments as the array `command`, and optionally the
+`input_bytes` to feed it. The programs run when the resulting rows are computed.
+"""
 
 from __future__ import annotations
 
@@ -16,10 +20,20 @@ from takebook.session import shuffle_partitions
 from takebook.sources.file_store import FileStore
 from takebook.sources.storage import qualified
 
-# A program that takes longer over one file is stopped, and the file counts as failed.
+# A program that takes longer over one file is stopped, and counts as having ended with this code.
 PROGRAM_SECONDS = 3600
+STOPPED_EXIT_CODE = 124
 
 _MADE = pa.schema({"file_name": pa.string(), "state": pa.string(), "size_bytes": pa.int64(), "error": pa.string()})
+_PRINTED = pa.schema(
+    {"file_path": pa.string(), "exit_code": pa.int32(), "tool_output": pa.string(), "tool_error": pa.string()}
+)
+
+
+def command(program: str, *parts: Column | str) -> Column:
+    """A command as an array. A text stands for its words, and a column for an array of arguments or for none."""
+    arguments = (F.lit(part.split()) if isinstance(part, str) else part for part in parts)
+    return F.flatten(F.array_compact(F.array(F.lit([program]), *arguments)))
 
 
 def digest_name(recipe: Column, ending: str) -> Column:
@@ -27,40 +41,61 @@ def digest_name(recipe: Column, ending: str) -> Column:
     return F.concat(F.overlay(F.sha2(recipe, 256), F.lit("/"), 4, 0), F.lit(ending))
 
 
+def examine_files(orders: DataFrame) -> DataFrame:
+    """The `file_path` of each order with its command's `exit_code`, `tool_output` and `tool_error`.
+
+    A missing program fails the job, since that says nothing about any file.
+    """
+
+    def examine(order: dict) -> dict:
+        exit_code, output, error = _run(order)
+        return order | {"exit_code": exit_code, "tool_output": output.decode(errors="replace"), "tool_error": error}
+
+    def examine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(list(map(examine, batch.to_pylist())), _PRINTED) for batch in batches)
+
+    return _spread(orders, "file_path").mapInArrow(examine_all, from_arrow_schema(_PRINTED))
+
+
 def make_files(orders: DataFrame, root: str) -> DataFrame:
-    """Store what each order's `command` prints as its `file_name` below `root`; any `input_bytes` are fed to it.
+    """Store what each order's command prints as its `file_name` below `root`, once for each name.
 
-    Orders for the same name are carried out once. Returns each name with its `size_bytes`, any `error`
-    and its `state`: 'made', 'kept' from an earlier execution, 'failed', or 'no_program' where the executor
-    lacks it. So calling again makes just the files that are still missing. The work happens when the rows
-    are computed.
+    Returns each name with its `size_bytes`, any `error` and its `state`: 'made', 'kept' from an earlier
+    execution, 'failed', or 'no_program' where the executor lacks it. So calling again makes just the files
+    that are still missing.
     """
     root = qualified(orders.sparkSession, root)
 
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, find_program = FileStore(root), cache(shutil.which)
 
-        def carry_out(order: dict) -> dict:
+        def make(order: dict) -> dict:
             if size := store.size(order["file_name"]):
                 return {"state": "kept", "size_bytes": size}
-            return _run(order, store) if find_program(order["command"][0]) else {"state": "no_program"}
+            if not find_program(order["command"][0]):
+                return {"state": "no_program"}
+            exit_code, output, error = _run(order)
+            if exit_code or not output:
+                return {"state": "failed", "error": f"exit code {exit_code}: {error}"}
+            store.put(order["file_name"], output)
+            return {"state": "made", "size_bytes": len(output)}
 
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([order | carry_out(order) for order in batch.to_pylist()], _MADE)
+            yield pa.RecordBatch.from_pylist([order | make(order) for order in batch.to_pylist()], _MADE)
+
+    return _spread(orders.dropDuplicates(["file_name"]), "file_name").mapInArrow(make_all, from_arrow_schema(_MADE))
+
 
-    # Orders are small but slow, so Spark must not merge their partitions by size.
-    spread = orders.dropDuplicates(["file_name"]).repartition(shuffle_partitions(orders.sparkSession), "file_name")
-    return spread.mapInArrow(make, from_arrow_schema(_MADE))
+def _spread(orders: DataFrame, key: str) -> DataFrame:
+    """Orders are small but slow, so Spark must not merge their partitions by size."""
+    return orders.repartition(shuffle_partitions(orders.sparkSession), key)
 
 
-def _run(order: dict, store: FileStore) -> dict:
+def _run(order: dict) -> tuple[int, bytes, str]:
+    """The exit code, output and error text of an order's command."""
+    given = order.get("input_bytes", b"")
     try:
-        ended = subprocess.run(
-            order["command"], input=order.get("input_bytes", b""), capture_output=True, timeout=PROGRAM_SECONDS
-        )
-    except (subprocess.TimeoutExpired, OSError, ValueError) as error:
-        return {"state": "failed", "error": str(error)}
-    if ended.returncode or not ended.stdout:
-        return {"state": "failed", "error": f"exit code {ended.returncode}: {ended.stderr.decode(errors='replace')}"}
-    store.put(order["file_name"], ended.stdout)
-    return {"state": "made", "size_bytes": len(ended.stdout)}
+        ended = subprocess.run(order["command"], input=given, capture_output=True, timeout=PROGRAM_SECONDS)
+    except subprocess.TimeoutExpired as overdue:
+        return STOPPED_EXIT_CODE, b"", str(overdue)
+    return ended.returncode, ended.stdout, ended.stderr.decode(errors="replace")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook import layout
+from takebook.functions.columns import struct_of
 from takebook.functions.framing import closest_ratio
 from takebook.functions.quality import MEASURES, warning_rules
 from takebook.functions.text import all_that_apply, first_that_applies
@@ -86,11 +87,8 @@ def preflight_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def check(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("check_name"),
-            F.col(name).cast("string").alias("stored_value"),
-            expected[name].cast("string").alias("expected_value"),
-        )
+        stored_value, expected_value = F.col(name).cast("string"), expected[name].cast("string")
+        return struct_of(check_name=F.lit(name), stored_value=stored_value, expected_value=expected_value)
 
     preflights = read_preflights(spark, data_dir, *expected, *MEASURES)
     checks = preflights.select("run_id", F.inline(F.array(*map(check, expected))))

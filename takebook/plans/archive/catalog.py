@@ -11,7 +11,18 @@ from takebook.functions.status import PREFLIGHT_ONLY, file_link
 from takebook.functions.strict_json import object_problem
 from takebook.functions.times import utc_date
 from takebook.operators.latest import newest_where
-from takebook.plans.archive.runs import TASK_VALUES, VERSION_ORDER, current, holds, is_named, read_entries, runs
+from takebook.plans.archive.runs import (
+    TASK_VALUES,
+    VERSION_ORDER,
+    current,
+    fold_runs,
+    heeding,
+    holds,
+    is_named,
+    read_entries,
+    runs,
+    with_record_values,
+)
 from takebook.registry import job
 from takebook.sources.sinks import write_table
 from takebook.sources.storage import output_folder
@@ -41,7 +52,7 @@ class CorruptRecordsError(ValueError):
 
 def record_text(file_name: str) -> Column:
     """Aggregate over a run's entries: the unchanged text of a record; null if it is absent or corrupt."""
-    return current(file_name, F.when(is_named(file_name) & F.col("is_record"), F.col("file_text")))
+    return current(file_name, F.when(F.col("is_record"), F.col("file_text")))
 
 
 def link_to(file_name: str) -> Column:
@@ -54,11 +65,16 @@ def is_incomplete() -> Column:
     return (F.col("status") == PREFLIGHT_ONLY) & ~is_set("preflight_only")
 
 
+def _keeping_texts(parsed: DataFrame, wanted: Column) -> DataFrame:
+    """Entries with only the `wanted` texts left, so that the others are not dragged through the fold's sort."""
+    return parsed.withColumn("file_text", F.when(wanted, F.col("file_text")))
+
+
 def _corrupt_files() -> Column:
     """Aggregate over a run's entries: its current record files that are no records, as an array."""
 
     def if_corrupt(name: str) -> Column:
-        broken = current(name, F.when(is_named(name) & ~F.col("is_record"), F.struct("entry_id", "file_text")))
+        broken = current(name, F.when(~F.col("is_record"), F.struct("entry_id", "file_text")))
         last_sound = newest_where(is_named(name) & F.col("is_record"), "entry_id", VERSION_ORDER)
         return broken.withField("file_name", F.lit(name)).withField("restore_entry_id", last_sound)
 
@@ -74,10 +90,11 @@ def _quarantine(folded: DataFrame, folder: str) -> DataFrame:
 
 def catalog(entries: DataFrame) -> DataFrame:
     """All that is known of each run: status, preflight values, payloads as their JSON text, and artifact links."""
-    return runs(
-        entries,
-        *_WHOLE_PREFLIGHT,
-        *TASK_VALUES,
+    values = (*_WHOLE_PREFLIGHT, *TASK_VALUES)
+    is_spelled_out = is_named(layout.PREFLIGHT) & F.col("is_record")
+    return fold_runs(
+        _keeping_texts(with_record_values(entries, *values), is_named(*layout.RECORDS.values()) & ~is_spelled_out),
+        *values,
         **{f"{kind}_payload": record_text(layout.RECORDS[kind]) for kind in layout.RESULT_KINDS},
         **{f"{slot}_link": link_to(file_name) for slot, file_name in layout.ARTIFACTS.items()},
         corrupt_files=_corrupt_files(),
@@ -131,8 +148,9 @@ def corrupt_records(
     raises `CorruptRecordsError`.
     """
     folder = output_folder(spark, output_dir, "corrupt_records")
-    record_files = read_entries(spark, data_dir, *layout.RECORDS.values())
-    corrupt = _quarantine(runs(record_files, corrupt_files=_corrupt_files()), folder)
+    parsed = with_record_values(read_entries(spark, data_dir, *layout.RECORDS.values()))
+    folded = fold_runs(_keeping_texts(parsed, ~F.col("is_record")), corrupt_files=_corrupt_files())
+    corrupt = _quarantine(folded, folder)
     if strict and not corrupt.isEmpty():
         raise CorruptRecordsError(f"{corrupt.count()} record files cannot be read; see {folder}/corrupt_records")
     return corrupt.drop("file_text")
@@ -145,7 +163,8 @@ def catalog_compaction(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes `catalog_by_day`, with the texts of a run's four records in one row.
     """
     texts = {f"{kind}_text": record_text(file_name) for kind, file_name in layout.RECORDS.items()}
-    folded = runs(read_entries(spark, data_dir), "created_at", "warning_count", **texts)
+    entries = heeding(read_entries(spark, data_dir), *layout.RECORDS.values())
+    folded = runs(entries, "created_at", "warning_count", **texts)
     day = F.coalesce(utc_date("created_at").cast("string"), F.lit(UNKNOWN_DAY))
     # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
     by_day = folded.withColumn("created_day", day).hint("rebalance", "created_day")

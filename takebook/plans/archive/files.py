@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook import layout
+from takebook.functions.columns import struct_of
 from takebook.functions.paths import content_type
 from takebook.functions.status import file_link
 from takebook.functions.strict_json import json_type, members
@@ -62,7 +63,7 @@ def _fields(record: Column) -> Column:
     """The distinct paths and types of a VARIANT object's members and of its members' members."""
 
     def field(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("field_path"), json_type(value).alias("json_type"))
+        return struct_of(field_path=path, json_type=json_type(value))
 
     def with_inner(outer: Column) -> Column:
         inner = F.transform(members(outer.value), lambda child: field(joined(outer.key, ".", child.key), child.value))

@@ -46,17 +46,18 @@ def catalog_changes(versions: DataFrame, batches: Sequence[date], last_finished:
     A batch sees its own month, those before it and all that are finished. The stored `synced_versions` are
     gone through once, however many batches there are to catch up on.
     """
-    touched = versions.where(F.col("month").isin(*batches)).groupBy("run_id").agg(F.collect_set("month").alias("batches"))
+    month = F.col("month")
+    touched = versions.where(month.isin(*batches)).groupBy("run_id").agg(F.collect_set(month).alias("batches"))
     # A file has one row per month, so this window stays small in the busiest folder.
-    is_new_name = F.isnotnull("file_name") & (F.col("month") == F.min("month").over(W.partitionBy("run_id", "file_name")))
+    is_new_name = F.isnotnull("file_name") & (month == F.min(month).over(W.partitionBy("run_id", "file_name")))
     seen = (
         lookup(versions, touched, "run_id", spread_by="entry_id", how="inner")
         .withColumn("is_new_name", is_new_name)
         .withColumn("batch", F.explode("batches"))
-        .where(F.col("month") <= F.greatest("batch", F.lit(last_finished)))
+        .where(month <= F.greatest("batch", F.lit(last_finished)))
     )
     came_sound_at_first = (
-        F.min(F.when(is_named(layout.RECORDS[kind]) & F.col("is_record"), F.col("month"))) == F.min("month")
+        F.min(F.when(is_named(layout.RECORDS[kind]) & F.col("is_record"), month)) == F.min(month)
         for kind in layout.RESULT_KINDS
     )
     return fold_runs(

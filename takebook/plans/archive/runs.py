@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from takebook import layout
+from takebook.functions.columns import named
 from takebook.functions.status import run_status
 from takebook.functions.strict_json import narrowed, with_object
 from takebook.functions.times import parse_iso
@@ -76,6 +77,12 @@ def is_named(*file_names: str) -> Column:
     return F.col("file_name").isin(*file_names)
 
 
+def heeding(entries: DataFrame, *file_names: str) -> DataFrame:
+    """`entries` in which all other files pass for their folder: they are not parsed, but no run is lost."""
+    is_heeded = is_named(*file_names)
+    return entries.withColumns({name: F.when(is_heeded, F.col(name)) for name in ("file_name", "file_text")})
+
+
 def current(file_name: str, value: Column | str) -> Column:
     """Aggregate over a run's entries: `value` of the newest version of a file; null without that file."""
     return newest_where(is_named(file_name), value, VERSION_ORDER)
@@ -110,13 +117,13 @@ def fold_runs(versions: DataFrame, *values: str, by: Sequence[str] = ("run_id",)
     """
     held = {kind: [name for name in values if name in _VALUES_BY_KIND.get(kind, ())] for kind in layout.RECORDS}
     records = {f"_{kind}": current(layout.RECORDS[kind], F.struct("is_record", *names)) for kind, names in held.items()}
-    folded = versions.groupBy(*by).agg(*(aggregate.alias(name) for name, aggregate in (records | aggregates).items()))
+    folded = versions.groupBy(*by).agg(*named(records | aggregates))
     columns = {f"has_{kind}": F.coalesce(f"_{kind}.is_record", F.lit(False)) for kind in held}
     columns["status"] = run_status(*(columns[f"has_{kind}"] for kind in layout.RESULT_KINDS))
     columns.update({name: F.col(f"_{kind}.{name}") for kind, names in held.items() for name in names})
     if "warning_count" in values:
         columns["warning_count"] = F.coalesce(columns["warning_count"], F.lit(0))
-    return folded.select(*by, *(column.alias(name) for name, column in columns.items()), *aggregates)
+    return folded.select(*by, *named(columns), *aggregates)
 
 
 def runs(entries: DataFrame, *values: str, **aggregates: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 SELECT run_id, file_name,
-       CASE file_name WHEN 'prepared-image.jpg' THEN 'prepared_image' WHEN 'normalized-image.png' THEN 'normalized_image'
+       CASE file_name WHEN 'prepared-image.jpg' THEN 'prepared_image'
+                      WHEN 'normalized-image.png' THEN 'normalized_image'
                       WHEN 'prepared-video.mp4' THEN 'prepared_video' WHEN 'output.mp4' THEN 'output_video'
                       WHEN 'review.md' THEN 'review' END AS slot,
        '/runs/' || run_id || '/' || file_name AS link,

@@ -11,8 +11,8 @@ WITH records AS (
     WHERE found = 'OBJECT'
 )
 SELECT file_name, field_path,
-       CASE WHEN found = 'VARCHAR' THEN 'string' WHEN found SIMILAR TO 'U?BIGINT|DOUBLE' THEN 'number' ELSE lower(found) END
-           AS json_type,
+       CASE WHEN found = 'VARCHAR' THEN 'string' WHEN found SIMILAR TO 'U?BIGINT|DOUBLE' THEN 'number'
+            ELSE lower(found) END AS json_type,
        count(DISTINCT run_id) AS record_count, count(DISTINCT run_id) / max(of_its_kind) AS record_share
 FROM fields
 GROUP BY 1, 2, 3

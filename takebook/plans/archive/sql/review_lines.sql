@@ -6,7 +6,8 @@ WITH raw_lines AS (
     WHERE file_name = 'review.md'
 ), sectioned AS (
     SELECT run_id, line_no, stripped(raw_line) AS line,
-           last_value(CASE WHEN starts_with(stripped(raw_line), '## ') THEN substr(stripped(raw_line), 4) END IGNORE NULLS)
+           last_value(CASE WHEN starts_with(stripped(raw_line), '## ')
+                           THEN substr(stripped(raw_line), 4) END IGNORE NULLS)
                OVER (PARTITION BY run_id ORDER BY line_no) AS section
     FROM raw_lines
 ), cut AS (

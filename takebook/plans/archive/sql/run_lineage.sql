@@ -1,5 +1,6 @@
 WITH RECURSIVE dated AS (
-    SELECT run_id, created_at, string_split(source_video, '/') AS video_steps, string_split(source_image, '/') AS image_steps
+    SELECT run_id, created_at, string_split(source_video, '/') AS video_steps,
+           string_split(source_image, '/') AS image_steps
     FROM archived_runs
     WHERE created_at IS NOT NULL
 ), parents AS (

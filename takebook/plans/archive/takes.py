@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from takebook import layout
 from takebook.functions.checklist import ACCEPTED, REJECTED
+from takebook.functions.columns import struct_of
 from takebook.functions.framing import AUTO_TRIM_ABOVE_SECONDS, AUTO_TRIM_SECONDS
 from takebook.functions.text import all_that_apply
 from takebook.operators.running import before, running
@@ -57,13 +58,14 @@ def attempt_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_attempt_per_take(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result to keep for each take: most checks passed, then fewest warnings, then the latest."""
     attempts = read_results(spark, data_dir, "source_video", "created_at", "warning_count")
-    merit = F.struct(
-        F.coalesce("checks_passed", F.lit(0)).alias("checks_passed"),
-        F.negate("warning_count").alias("warnings_negated"),
-        "created_at",
-        "run_id",
-        "warning_count",
+    merit = struct_of(
+        checks_passed=F.coalesce("checks_passed", F.lit(0)),
+        warnings_negated=F.negate("warning_count"),
+        created_at="created_at",
+        run_id="run_id",
+        warning_count="warning_count",
     )
+    of_the_best = ["best.run_id", "best.checks_passed", "best.warning_count"]
     return (
         attempts.where(F.isnotnull("source_video"))
         .groupBy("source_video")
@@ -73,9 +75,7 @@ def best_attempt_per_take(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("has_result").alias("candidate_count"),
         )
         .where(F.col("candidate_count") > 0)
-        .select(
-            "source_video", "best.run_id", "best.checks_passed", "best.warning_count", "attempt_count", "candidate_count"
-        )
+        .select("source_video", *of_the_best, "attempt_count", "candidate_count")
     )
 
 
@@ -129,9 +129,8 @@ def next_attempt_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("*", "latest.*")
     )
 
-    def attempt(change: str, at: Column, seconds: Column, portrait: Column) -> Column:
-        values = {"trim_start_seconds": at, "trim_duration_seconds": seconds, "source_image": portrait}
-        return F.struct(F.lit(change).alias("change"), *(value.alias(name) for name, value in values.items()))
+    def attempt(change: str, at: Column, seconds: Column, image: Column) -> Column:
+        return struct_of(change=F.lit(change), trim_start_seconds=at, trim_duration_seconds=seconds, source_image=image)
 
     five, image = F.lit(AUTO_TRIM_SECONDS), F.col("source_image")
     behind, ahead = F.col("tried_to"), F.col("tried_from") - five
@@ -141,5 +140,5 @@ def next_attempt_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(ahead >= 0, attempt("other_timing", ahead, five, image))
         .otherwise(attempt("other_portrait", start, duration, F.lit(None)))
     )
-    planned = takes.select("source_video", F.col("run_id").alias("rejected_run_id"), "rejected_count", plan.alias("plan"))
-    return planned.select("*", "plan.*").drop("plan")
+    rejected_run_id = F.col("run_id").alias("rejected_run_id")
+    return takes.withColumn("plan", plan).select("source_video", rejected_run_id, "rejected_count", "plan.*")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook import layout
+from takebook.functions.columns import named, struct_of
 from takebook.functions.options import is_set
 from takebook.functions.status import FAILED, PREFLIGHT_ONLY, SUCCEEDED, run_status
 from takebook.functions.strict_json import ANY, INT, TEXT, as_type, object_of, with_object
@@ -13,7 +14,15 @@ from takebook.functions.times import utc_date, utc_month
 from takebook.operators.filters import keep_parsed
 from takebook.operators.running import after, before, running
 from takebook.plans.archive.catalog import is_incomplete
-from takebook.plans.archive.runs import current, current_files, is_named, read_entries, runs, with_record_values
+from takebook.plans.archive.runs import (
+    current,
+    current_files,
+    heeding,
+    is_named,
+    read_entries,
+    runs,
+    with_record_values,
+)
 from takebook.registry import job
 
 NO_WARNING_KIND = "(none)"
@@ -39,14 +48,14 @@ def daily_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     days = (
         folded.where(F.isnotnull("created_at"))
         .groupBy(utc_date("created_at").alias("day"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*named(counts))
     )
     own = {name: F.max(F.when(F.col("days_later") == 0, F.col(name))) for name in counts}
     return (
         days.withColumn("days_later", F.explode(F.lit(list(range(7)))))
         .groupBy(F.date_add("day", "days_later").alias("run_date"))
         .agg(
-            *(count.alias(name) for name, count in own.items()),
+            *named(own),
             F.try_divide(own["succeeded"], own["succeeded"] + own["failed"]).alias("success_rate"),
             F.try_divide(F.sum("succeeded"), F.sum("succeeded") + F.sum("failed")).alias("success_rate_7d"),
         )
@@ -99,11 +108,9 @@ def _status_moments(entries: DataFrame) -> DataFrame:
 
     These are the times at which a result file was written, and the first time of all other entries.
     """
-    is_result = is_named(*(layout.RECORDS[kind] for kind in layout.RESULT_KINDS))
-    results_only = entries.withColumn("file_name", F.when(is_result, F.col("file_name")))
     return (
-        with_record_values(results_only)
-        .groupBy("run_id", F.when(is_result, F.col("modified_at")).alias("written_at"))
+        with_record_values(heeding(entries, *layout.RESULT_FILES))
+        .groupBy("run_id", F.when(F.isnotnull("file_name"), F.col("modified_at")).alias("written_at"))
         .agg(
             F.min("modified_at").alias("at"),
             *(current(layout.RECORDS[kind], "is_record").alias(kind) for kind in layout.RESULT_KINDS),
@@ -114,7 +121,7 @@ def _status_moments(entries: DataFrame) -> DataFrame:
 @job
 def run_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each run showed each status; in a reused folder there can be many."""
-    writes = {kind: F.when(F.isnotnull(kind), F.struct("at", F.col(kind).alias("sound"))) for kind in layout.RESULT_KINDS}
+    writes = {kind: F.when(F.isnotnull(kind), struct_of(at="at", sound=kind)) for kind in layout.RESULT_KINDS}
     moments = running(
         _status_moments(read_entries(spark, data_dir)),
         keys=["run_id"],

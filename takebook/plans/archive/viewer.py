@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook import layout
+from takebook.functions.columns import named
 from takebook.functions.indent import indent_json
 from takebook.functions.options import is_set
 from takebook.functions.status import NO_PAYLOAD, NO_VALUE, NO_WARNINGS, created_text, status_label, trim_text
@@ -15,8 +16,9 @@ from takebook.functions.text import first_that_applies
 from takebook.functions.times import utc_text
 from takebook.operators.running import after, running
 from takebook.plans.archive.catalog import catalog, link_to, record_text
-from takebook.plans.archive.runs import read_entries, runs
+from takebook.plans.archive.runs import heeding, read_entries, runs
 from takebook.registry import job
+from takebook.session import shuffle_partitions
 from takebook.sources.sinks import write_records
 from takebook.sources.storage import output_folder
 
@@ -35,7 +37,7 @@ def newest_first(run_ids: DataFrame) -> DataFrame:
 
 
 def _list_labels() -> list[Column]:
-    return [status_label(F.col("status")).alias("status_label"), created_text(F.col("created_at")).alias("created_text")]
+    return named({"status_label": status_label(F.col("status")), "created_text": created_text(F.col("created_at"))})
 
 
 @job
@@ -45,8 +47,12 @@ def run_list_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `run_list` as JSON lines with all that a viewer shows. Its files, taken by name, are in list order.
     """
     entries = read_entries(spark, data_dir)
-    listed = catalog(entries).join(newest_first(entries.select("run_id").distinct()), "run_id")
-    exported = listed.orderBy("list_rank").select(
+    ranks = newest_first(entries.select("run_id").distinct())
+    # Ranks have no gaps, so they tell each run its file. A sort would compute the catalog twice to find the cuts.
+    files = shuffle_partitions(spark)
+    file_number = (F.col("list_rank") * files / (ranks.count() + 1)).cast("int")
+    listed = catalog(entries).join(ranks, "run_id").repartitionById(files, file_number)
+    exported = listed.sortWithinPartitions("list_rank").select(
         "run_id",
         "list_rank",
         "locale_rank",
@@ -118,14 +124,16 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         for cell in (F.lit(line_no), F.lit(label), F.coalesce(value, F.lit(NO_VALUE)))
     )
     preparation = ("trim_start_seconds", "trim_duration_seconds", "auto_crop_applied", "auto_trim_applied")
-    folded = runs(read_entries(spark, data_dir), "ratio", "source_video", "source_image", *preparation)
+    entries = heeding(read_entries(spark, data_dir), layout.PREFLIGHT)
+    folded = runs(entries, "ratio", "source_video", "source_image", *preparation)
     return folded.select("run_id", F.stack(F.lit(len(items)), *cells).alias("line_no", "item_label", "item_value"))
 
 
 @job
 def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's stored warnings in order; a run without any gets one placeholder row."""
-    stored = runs(read_entries(spark, data_dir), "warnings").select("run_id", F.posexplode_outer("warnings"))
+    entries = heeding(read_entries(spark, data_dir), layout.PREFLIGHT)
+    stored = runs(entries, "warnings").select("run_id", F.posexplode_outer("warnings"))
     return stored.select(
         "run_id",
         F.coalesce(F.col("pos") + 1, F.lit(0)).alias("warning_no"),
@@ -137,7 +145,8 @@ def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def run_api_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one service payload to show for each run, as stored and indented for reading."""
-    folded = runs(read_entries(spark, data_dir), **{kind: record_text(name) for kind, name in SHOWN_PAYLOADS.items()})
+    entries = heeding(read_entries(spark, data_dir), *layout.RESULT_FILES)
+    folded = runs(entries, **{kind: record_text(name) for kind, name in SHOWN_PAYLOADS.items()})
     kind = first_that_applies(**{kind: F.isnotnull(kind) for kind in SHOWN_PAYLOADS}).otherwise("none")
     text = F.coalesce(*SHOWN_PAYLOADS, F.lit(NO_PAYLOAD))
     chosen = folded.select("run_id", kind.alias("payload_kind"), text.alias("payload_text"))

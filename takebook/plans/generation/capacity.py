@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from takebook.functions.columns import struct_of
 from takebook.functions.options import DEFAULT_TIMEOUT_MINUTES
 from takebook.functions.times import HOUR, MINUTE, SECOND, floor_to, micros_between
 from takebook.operators.lookup import lookup
@@ -41,10 +42,11 @@ def task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = F.least(F.unix_micros("finished_at"), opened + DEFAULT_TIMEOUT_MINUTES * MINUTE)
     waits = read_tasks(spark, data_dir).select(opened.alias("opened"), closed.alias("closed")).where("opened < closed")
     hours = F.sequence(floor_to(F.col("opened"), HOUR), F.col("closed") - 1, F.lit(HOUR))
-    edges = F.stack(F.lit(2), F.greatest("opened", "hour"), F.lit(1), F.least("closed", F.col("hour") + HOUR), F.lit(-1))
+    opening = struct_of(at=F.greatest("opened", "hour"), step=F.lit(1))
+    closing = struct_of(at=F.least("closed", F.col("hour") + HOUR), step=F.lit(-1))
     instants = (
         waits.withColumn("hour", F.explode(hours))
-        .select("hour", edges.alias("at", "step"))
+        .select("hour", F.inline(F.array(opening, closing)))
         .groupBy("hour", "at")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("openings"))
         .withColumn("second", floor_to(F.col("at"), SECOND))
@@ -78,13 +80,13 @@ def timeout_what_if(spark: SparkSession, data_dir: str, candidates: Sequence[int
 
     def effect(minutes: int) -> Column:
         in_time = F.col("latency") <= minutes * MINUTE
-        return F.struct(
-            F.lit(minutes).alias("timeout_minutes"),
-            F.count("*").alias("task_count"),
-            F.count_if(in_time).alias("in_time"),
-            F.count_if(~in_time & (F.col("final_status") == SUCCEEDED)).alias("lost_successes"),
-            F.count_if(F.isnull("latency")).alias("never_finished"),
-            (F.avg(F.least("latency", F.lit(minutes * MINUTE))) / SECOND).alias("mean_wait_seconds"),
+        return struct_of(
+            timeout_minutes=F.lit(minutes),
+            task_count=F.count("*"),
+            in_time=F.count_if(in_time),
+            lost_successes=F.count_if(~in_time & (F.col("final_status") == SUCCEEDED)),
+            never_finished=F.count_if(F.isnull("latency")),
+            mean_wait_seconds=F.avg(F.least("latency", F.lit(minutes * MINUTE))) / SECOND,
         )
 
     tasks = read_tasks(spark, data_dir).withColumn("latency", _latency_micros())

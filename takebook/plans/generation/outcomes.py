@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from takebook import layout
 from takebook.functions import checklist
+from takebook.functions.columns import struct_of
 from takebook.functions.options import is_set
 from takebook.functions.strict_json import members, parse_value
-from takebook.functions.text import first_that_applies, joined, translated
+from takebook.functions.text import first_that_applies, translated
 from takebook.operators.latest import newest_where
 from takebook.operators.lookup import lookup
 from takebook.plans.generation.calls import (
@@ -66,7 +67,7 @@ def submissions(calls: DataFrame) -> DataFrame:
     for kind, (expected, complaint) in _EXPECTED.items():
         call = F.col(kind)
         error = F.coalesce(call["error_json"], F.when(call.isNotNull(), complaint))
-        stop = F.struct(F.lit(kind).alias("stopped_at"), error.alias("error_json"))
+        stop = struct_of(stopped_at=F.lit(kind), error_json=error)
         stops.append(F.when(call["error_json"].isNotNull() | call[expected].isNull(), stop))
     return last_calls.withColumn("stop", F.coalesce(*stops)).select(
         "request_id",
@@ -117,13 +118,9 @@ def result_records() -> dict[str, Column]:
     """The content of the result record of each outcome that has one. Needs `with_error_envelope`."""
     task = parse_value(F.col("task_json"))
     # A failure must stay visible even if the service's last answer was unreadable.
-    stand_in = F.struct(F.col("task_id").alias("id"), F.col("final_status").alias("status"), F.col("task_json").alias("answer"))
+    stand_in = struct_of(id="task_id", status="final_status", answer="task_json")
     return {
-        "succeeded": F.struct(
-            F.col("task_id").alias("taskId"),
-            F.col("output_url").alias("outputUrl"),
-            F.try_parse_json("task_json").alias("completedTask"),
-        ),
+        "succeeded": struct_of(taskId="task_id", outputUrl="output_url", completedTask=F.try_parse_json("task_json")),
         "request_failed": F.col("envelope"),
         "task_failed": F.when(members(task).isNotNull(), task).otherwise(F.to_variant_object(stand_in)),
     }
@@ -157,7 +154,7 @@ def generation_run(
         return runs.where(F.col("outcome").isin(*outcomes))
 
     refused = with_error_envelope(ending_in("request_failed"))
-    failed_task = F.struct(F.col("task_id").alias("taskId"), records["task_failed"].alias("failedTask"))
+    failed_task = struct_of(taskId="task_id", failedTask=records["task_failed"])
     write_together(
         spark,
         lambda: write_table(rejects(checked), f"{folder}/rejects"),

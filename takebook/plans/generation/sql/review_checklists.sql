@@ -2,8 +2,10 @@ SELECT request_id,
        concat_ws(chr(10), '- Video: `' || source_video || '`', '- Image: `' || source_image || '`',
                  '- Prepared image: `' || run_dir || '/prepared-image.jpg`',
                  '- Prepared video: `' || run_dir || '/prepared-video.mp4`', '- Ratio: `' || ratio || '`',
-                 '- Auto crop: `' || auto_crop_applied || '`', '- Auto trim: `' || auto_trim_applied || '`') AS inputs_text,
-       CASE WHEN outcome = 'succeeded' THEN '- Task id: `' || task_id || '`' || chr(10) || '- Output URL: ' || output_url
+                 '- Auto crop: `' || auto_crop_applied || '`',
+                 '- Auto trim: `' || auto_trim_applied || '`') AS inputs_text,
+       CASE WHEN outcome = 'succeeded'
+            THEN '- Task id: `' || task_id || '`' || chr(10) || '- Output URL: ' || output_url
             ELSE '- The service was not called in this run.' END AS service_text,
        concat_ws(chr(10), '# Review Checklist', '', '## Inputs', inputs_text, '', '## Service', service_text, '',
                  '## Acceptance checks', '- [ ] Identity holds from the first frame to the last',

@@ -1,6 +1,7 @@
 WITH writes AS (
     SELECT run_dir, request_id, requested_at,
-           first_value(request_id) OVER (PARTITION BY run_dir ORDER BY requested_at DESC, request_id DESC) AS last_request,
+           first_value(request_id) OVER (PARTITION BY run_dir ORDER BY requested_at DESC, request_id DESC)
+               AS last_request,
            unnest(['preflight.json', record_file,
                    CASE WHEN outcome IN ('preflight_only', 'succeeded') THEN 'review.md' END]) AS file_name
     FROM generation_run JOIN run_id_assign USING (request_id) JOIN queued_requests USING (request_id)

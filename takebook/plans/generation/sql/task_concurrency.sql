@@ -1,9 +1,11 @@
 WITH waits AS (
     SELECT task_id, created_at AS opened, least(finished_at, created_at + INTERVAL 15 MINUTE) AS closed FROM task_lives
 ), hours AS (
-    SELECT *, unnest([date_trunc('hour', opened), date_trunc('hour', opened) + INTERVAL 1 HOUR]) AS hour_start FROM waits
+    SELECT *, unnest([date_trunc('hour', opened), date_trunc('hour', opened) + INTERVAL 1 HOUR]) AS hour_start
+    FROM waits
 ), pieces AS (
-    SELECT task_id, hour_start, greatest(opened, hour_start) AS since, least(closed, hour_start + INTERVAL 1 HOUR) AS till
+    SELECT task_id, hour_start, greatest(opened, hour_start) AS since,
+           least(closed, hour_start + INTERVAL 1 HOUR) AS till
     FROM hours
     WHERE since < till
 ), crowds AS (

@@ -14,7 +14,7 @@ from takebook.functions.paths import needs_normalizing
 from takebook.functions.pictures import has_heif_picture, picture_format
 from takebook.functions.text import joined, shortest_decimal
 from takebook.operators.lookup import lookup
-from takebook.operators.programs import digest_name, make_files
+from takebook.operators.programs import command, digest_name, make_files
 from takebook.plans.preflight.validation import accepted, read_checked
 from takebook.registry import job
 from takebook.sources.sinks import write_table
@@ -43,12 +43,6 @@ def portrait_file() -> Column:
     return digest_name(recipe.cast("string"), ".jpg")
 
 
-def _command(program: str, *parts: Column | str) -> Column:
-    """A command as an array. A text stands for its words, and a column for an array of arguments or for none."""
-    arguments = (F.lit(part.split()) if isinstance(part, str) else part for part in parts)
-    return F.flatten(F.array_compact(F.array(F.lit([program]), *arguments)))
-
-
 def _encode(orders: DataFrame, key: str, folder: str, table: str) -> DataFrame:
     """Make the files that `orders` name, and store under `table` what came of it for each value of `key`."""
     to_make = orders.where(F.isnotnull("file_name")).drop(key)
@@ -74,7 +68,7 @@ def video_clip_transcode(
         "trim_start_seconds",
         "trim_duration_seconds",
         clip_file().alias("file_name"),
-        _command(program, "-v error -nostdin", excerpt, CLIP_OPTIONS, "-f mp4 pipe:1").alias("command"),
+        command(program, "-v error -nostdin", excerpt, CLIP_OPTIONS, "-f mp4 pipe:1").alias("command"),
     )
     folder = output_folder(spark, output_dir, "video_clip_transcode")
     return _encode(materialize(orders, "orders"), "request_id", folder, "clips")
@@ -96,7 +90,7 @@ def portrait_transcode(
         "request_id",
         F.col("image_path").alias("source_image"),
         portrait_file().alias("file_name"),
-        _command(program, first_picture, shrinking, cropping, "jpeg:-").alias("command"),
+        command(program, first_picture, shrinking, cropping, "jpeg:-").alias("command"),
     )
     folder = output_folder(spark, output_dir, "portrait_transcode")
     return _encode(materialize(orders, "orders"), "request_id", folder, "portraits")
@@ -118,7 +112,7 @@ def heic_normalize(
         "file_path",
         "image_format",
         F.when(has_picture, digest_name(content, ".png")).alias("file_name"),
-        _command(program, "-[0]", PREVIEW_OPTIONS, "png:-").alias("command"),
+        command(program, "-[0]", PREVIEW_OPTIONS, "png:-").alias("command"),
         content.alias("input_bytes"),
     )
     return _encode(orders, "file_path", output_folder(spark, output_dir, "heic_normalize"), "previews")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takebook.functions.columns import named
 from takebook.functions.framing import AUTO_TRIM_ABOVE_SECONDS
 from takebook.functions.paths import parent_folder
 from takebook.functions.quality import MAX_CLIP_SECONDS, MIN_CLIP_SECONDS
@@ -65,7 +66,7 @@ def library_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     by_rate = (
         videos.withColumns({name: F.coalesce(value, F.lit("unknown")) for name, value in classes.items()})
         .groupBy(*classes, "frame_rate")
-        .agg(*(total.alias(name) for name, total in sums.items()))
+        .agg(*named(sums))
     )
     rated = F.when(F.isnotnull("frame_rate"), F.col("file_count"))
     placed = running(by_rate, list(classes), ["frame_rate"], slower=before(F.sum, rated), faster=after(F.sum, rated))

@@ -38,7 +38,7 @@ def traits() -> dict[str, Column]:
         "wide_image": rules["wide_image"],
         "auto_crop": F.col("auto_crop_applied"),
         "auto_trim": F.col("auto_trim_applied"),
-        "converted_image": F.col("source_format").isin("heic", "heif"),
+        "converted_image": F.lower("source_format").isin("heic", "heif"),
         "unfitting_ratio": F.col("ratio") != closest_ratio(F.col("video_width"), F.col("video_height"))["ratio"],
     }
     return {

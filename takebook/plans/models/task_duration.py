@@ -53,13 +53,14 @@ def task_duration_model(spark: SparkSession, data_dir: str, learn_before: date =
     tasks do not drag up. It stays within the times seen, and is 0 if none were.
     """
     is_earlier = (utc_date("created_at") < learn_before).alias("is_earlier")
-    stored = materialize(_timed_tasks(spark, data_dir).select("task_id", "working_seconds", is_earlier, "features"), "tasks")
+    timed = _timed_tasks(spark, data_dir).select("task_id", "working_seconds", is_earlier, "features")
+    stored = materialize(timed, "tasks")
     tasks = stored.withColumns({"features": array_to_vector(F.col("features")), "label": F.log1p("working_seconds")})
     earlier, later = tasks.where("is_earlier"), tasks.where(~F.col("is_earlier"))
     shortest, longest = earlier.agg(F.min("working_seconds"), F.max("working_seconds")).first()
     if shortest == longest:
-        predicted = later.withColumn("predicted_seconds", F.lit(longest or 0.0))
+        predicted = F.lit(longest or 0.0)
     else:
-        fitted = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(earlier).transform(later)
-        predicted = fitted.withColumn("predicted_seconds", clamp(F.expm1("prediction"), F.lit(shortest), F.lit(longest)))
-    return predicted.select("task_id", "working_seconds", "predicted_seconds")
+        later = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(earlier).transform(later)
+        predicted = clamp(F.expm1("prediction"), F.lit(shortest), F.lit(longest))
+    return later.select("task_id", "working_seconds", predicted.alias("predicted_seconds"))

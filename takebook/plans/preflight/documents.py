@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from takebook import layout
 from takebook.functions import checklist
+from takebook.functions.columns import struct_of
+from takebook.functions.options import is_set
 from takebook.functions.paths import needs_normalizing
 from takebook.functions.quality import raised_warnings
 from takebook.functions.text import joined, shortest_decimal, two_decimals
@@ -26,12 +28,8 @@ def run_file(file_name: str) -> Column:
     return joined(F.col("run_dir"), f"/{file_name}")
 
 
-def _object(**members: Column | str) -> Column:
-    return F.named_struct(*(part for name, value in members.items() for part in (F.lit(name), value)))
-
-
 def _image(path: Column | str, probe: str, size_bytes: Column | str) -> Column:
-    return _object(
+    return struct_of(
         path=path,
         width=f"{probe}.width",
         height=f"{probe}.height",
@@ -41,7 +39,7 @@ def _image(path: Column | str, probe: str, size_bytes: Column | str) -> Column:
 
 
 def _video(path: Column | str, probe: str) -> Column:
-    return _object(
+    return struct_of(
         path=path,
         width=f"{probe}.width",
         height=f"{probe}.height",
@@ -56,27 +54,27 @@ def preflight_record(model: str) -> Column:
     """The content of preflight.json as a struct of `layout.PREFLIGHT_SCHEMA`."""
     image_file, video_file = run_file(layout.PREPARED_IMAGE), run_file(layout.PREPARED_VIDEO)
     converted = F.when(needs_normalizing(F.col("image_path")), run_file(layout.NORMALIZED_IMAGE))
-    return _object(
+    return struct_of(
         createdAt=utc_text(F.col("requested_at")),
         sourceVideo="video_path",
         sourceImage="image_path",
         preparedImage=image_file,
         preparedVideo=video_file,
-        preflightOnly=F.coalesce("preflight_only", F.lit(False)),
+        preflightOnly=is_set("preflight_only"),
         model=F.lit(model),
         ratio="output_ratio",
-        preparation=_object(
+        preparation=struct_of(
             autoCropApplied="auto_crop_applied",
             autoTrimApplied="auto_trim_applied",
             normalizedImageInput=F.coalesce(converted, "image_path"),
             trimStartSeconds="trim_start_seconds",
             trimDurationSeconds="trim_duration_seconds",
         ),
-        image=_object(
+        image=struct_of(
             source=_image("image_path", "image_probe", "image_bytes"),
             prepared=_image(image_file, "prepared_image", F.lit(None).cast("bigint")),
         ),
-        video=_object(source=_video("video_path", "video_probe"), prepared=_video(video_file, "prepared_video")),
+        video=struct_of(source=_video("video_path", "video_probe"), prepared=_video(video_file, "prepared_video")),
         warnings=raised_warnings()["message"],
     )
 

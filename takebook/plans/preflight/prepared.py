@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takebook.functions.columns import struct_of
 from takebook.functions.framing import closest_ratio
 from takebook.functions.probes import VIDEO_PROBE_SCHEMA, image_probe, video_probe
 from takebook.functions.quality import raised_warnings, warning_codes
@@ -107,12 +108,12 @@ def plan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     turned = (measured["video_width"] == planned["video_height"]) & (measured["video_height"] == planned["video_width"])
 
     def comparison(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("field_name"),
-            planned[name].cast("double").alias("planned_value"),
-            measured[name].cast("double").alias("measured_value"),
-            (turned.eqNullSafe(True) if name in ("video_width", "video_height") else F.lit(False)).alias("is_turned"),
-            F.lit(ENCODER_SECONDS_SHIFT if name == "video_seconds" else ENCODER_PIXEL_SHIFT).alias("usual_shift"),
+        return struct_of(
+            field_name=F.lit(name),
+            planned_value=planned[name].cast("double"),
+            measured_value=measured[name].cast("double"),
+            is_turned=turned.eqNullSafe(True) if name in ("video_width", "video_height") else F.lit(False),
+            usual_shift=F.lit(ENCODER_SECONDS_SHIFT if name == "video_seconds" else ENCODER_PIXEL_SHIFT),
         )
 
     return (

@@ -17,7 +17,8 @@ WITH measures AS (
                    'Reference video should be between 3 and 30 seconds. Current duration: '
                    || two_decimals(video_seconds) || 's.'] END,
                CASE WHEN video_height < video_width THEN ['landscape',
-                   'Reference video is landscape. A vertical talking-head clip usually works better for this test.'] END,
+                   'Reference video is landscape. A vertical talking-head clip usually works better for this test.']
+               END,
                CASE WHEN image_width < 900 OR image_height < 1100 THEN ['small_image',
                    'Prepared image is relatively small. A larger portrait crop would usually transfer better.'] END,
                CASE WHEN image_width / image_height > 9e-1 THEN ['wide_image',

@@ -15,5 +15,6 @@ WITH labelled AS (
 )
 SELECT request_id, requested_at, role,
        coalesce(nullif(list_reduce(list_prepend('', steps), lambda kept, step:
-           CASE WHEN step = '..' THEN regexp_replace(kept, '/[^/]*$', '') ELSE kept || '/' || step END), ''), '/') AS path
+           CASE WHEN step = '..' THEN regexp_replace(kept, '/[^/]*$', '')
+                ELSE kept || '/' || step END), ''), '/') AS path
 FROM segmented

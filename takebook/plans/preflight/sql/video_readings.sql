@@ -4,7 +4,8 @@ WITH parsed AS (
 ), judged AS (
     SELECT *, CASE WHEN exit_code <> 0 THEN 'probe_failed'
                    WHEN output IS NULL THEN 'bad_json'
-                   WHEN json_type(output, '$.streams[0]') IS DISTINCT FROM 'OBJECT' THEN 'no_stream' END AS reject_reason,
+                   WHEN json_type(output, '$.streams[0]') IS DISTINCT FROM 'OBJECT' THEN 'no_stream'
+           END AS reject_reason,
            CASE WHEN reject_reason IS NULL THEN output END AS doc
     FROM parsed
 ), texts AS (
@@ -12,7 +13,8 @@ WITH parsed AS (
            list_transform(
                string_split(coalesce(nullif(string_at(doc, '$.streams[0].avg_frame_rate'), ''),
                                      string_at(doc, '$.streams[0].r_frame_rate')), '/'),
-               lambda piece: CASE WHEN piece = '' THEN 0 WHEN piece SIMILAR TO '[0-9]+(\.[0-9]+)?' THEN piece::DOUBLE END) AS rate
+               lambda piece: CASE WHEN piece = '' THEN 0
+                                  WHEN piece SIMILAR TO '[0-9]+(\.[0-9]+)?' THEN piece::DOUBLE END) AS rate
     FROM judged
 )
 SELECT file_path, request_id, probe_id, reject_reason,

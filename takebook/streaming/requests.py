@@ -35,7 +35,9 @@ def _new_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 @job
-def stream_preflight(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_preflight(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """The plan or the reject reason of each request as it arrives, before anything is encoded or paid for.
 
     The media store and its probes are taken as they are at the start. Keeps `plans` and `rejects`.
@@ -44,10 +46,10 @@ def stream_preflight(spark: SparkSession, data_dir: str, output_dir: str | None
     plans = AppendTable(spark, f"{folder}/plans", StructType.fromDDL(PLAN_SCHEMA))
     refused = AppendTable(spark, f"{folder}/rejects", StructType.fromDDL(REJECT_SCHEMA))
     videos, images = read_sources(spark, data_dir)
-    sources = Sources(*write_together(spark, lambda: materialize(videos, "videos"), lambda: materialize(images, "images")))
+    stored = write_together(spark, lambda: materialize(videos, "videos"), lambda: materialize(images, "images"))
 
     def check(requests: DataFrame, label: str) -> None:
-        checked = check_requests(requests, sources)
+        checked = check_requests(requests, Sources(*stored))
         assessed = with_planned_media(accepted(checked))
         planned = assessed.withColumn("ratio", F.col("output_ratio")).select(*plans.schema.names)
         write_together(spark, lambda: plans.append(planned, label), lambda: refused.append(rejects(checked), label))

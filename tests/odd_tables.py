@@ -15,11 +15,12 @@ VIDEOS = [f"/w/take{number}.mp4" for number in range(24)] + ["/w/é 'x'.MOV", "/
 IMAGES = [f"/w/cast/{number}{ending}" for number in range(6) for ending in (".jpg", ".HEIC", ".heif")]
 IMAGES += ["/w/cast/.heic", "/w/cast.heic/face", '/w/cast/"😀"\\.png', "/w/both"]
 NUMBERS = ["0", "-0", "", " 2.5\t", "+2", ".5", "4.", "1e1", "3", "30", "30.125", "1.005", "0.125", "7", "1e-7", "1e21"]
-NO_NUMBERS = ["-1", "5f", "1,5", "NaN", "Infinity", "0x10", "1e999", "１", ".", " 1"]
+NO_NUMBERS = ["-1", "5f", "1,5", "NaN", "Infinity", "0x10", "1e999", "１", ".", "\xa01"]
 RATIOS = ["720:1280", "960:960", "1280:720", "", " 960:960", "16:9"]
 SIDES = [1, 2, 720, 899, 900, 990, 1080, 1100, 1920, 2400, 2401, 4032]
 OTHER_TYPES = [None, True, 7, 7.5, "7", "", [], [1], {}, {"a": {"b": None}}, 2**31, -1, 0]
-NO_OBJECTS = [None, "", " \r\n", "null", "[]", "[{}]", '"text"', "12", "{", '{"a":1,}', "{} x", "{}{}", "{'a':1}", "NaN"]
+NO_OBJECTS = [None, "", " \r\n", "null", "[]", "[{}]", '"text"', "12"]
+NO_OBJECTS += ["{", '{"a":1,}', "{} x", "{}{}", "{'a':1}", "NaN"]
 OUTPUTS = ["https://o.example/1", ["https://o.example/2", 3], [{"url": "https://o.example/3"}]] * 4
 OUTPUTS += ["", [], [""], [None, "x"], [{"url": 5}], {"url": "x"}, [["x"]], None]
 ERRORS = [
@@ -31,6 +32,7 @@ ERRORS = [
     *filter(None, NO_OBJECTS),
     "",
 ]
+TASK_STATUSES = ["PENDING", "THROTTLED", "RUNNING", "FAILED", "CANCELLED", "failed", None] + ["SUCCEEDED"] * 5
 FAILED_STATUSES = [None, 429, 500, 503] * 2 + [403, 499]
 UPLOADS = ['"up://a"', '{"uri":"up://b"}', '{"uri":null,"serviceUri":" up://c"}', '{"serviceUri":"12"}'] * 12
 UPLOADS += ['""', '{"uri":"","serviceUri":"x"}', '{"uri":5,"serviceUri":"x"}', '{"URI":"x"}', '"a" "b"', "up://d", None]
@@ -44,7 +46,7 @@ CHECKLIST_LINES = [
 STAMPS = [f"2025-0{month}-{day}T23:59:59.999Z" for month in (1, 3, 5) for day in ("01", "02", "07", "08", "31")]
 NO_STAMPS = ["2025-02-30T00:00:00.000Z", "2025-01-01T24:00:00.000Z", "2025-01-01T00:00:60.000Z", "2025-01-01T00:00:00Z"]
 RUN_IDS = [f"2025-01-01T00-00-{number:02d}-000Z" for number in range(90)]
-RUN_IDS += ["latest", "Latest", "_a", "-a", ".a", "a b", "a%2Fb", "é", "é", "😀", "￮", "1", "l" * 300]
+RUN_IDS += ["latest", "Latest", "_a", "-a", ".a", "a b", "a%2Fb", "é", "e\u0301", "😀", "\uffee", "1", "l" * 300]
 
 
 class _Dice(random.Random):
@@ -124,7 +126,7 @@ def _traffic(dice: _Dice, request_id: int) -> tuple[list[dict], list[dict]]:
             calls.append(call(request_id, dice.mostly(kind, ["other"], 0.01), minute + dice.mostly(0, [1]), **values))
     polls = []
     for _ in range(dice.randrange(8)):
-        status = dice.choice(["PENDING", "THROTTLED", "RUNNING", "FAILED", "CANCELLED", "failed", None] + ["SUCCEEDED"] * 5)
+        status = dice.choice(TASK_STATUSES)
         answer = dice.text_of({"progress": dice.choice([0, 0.25, 1, 1e-9]), "output": dice.choice(OUTPUTS)})
         seen = poll(dice.mostly(task_id, ["stuck"]), status, minute + dice.choice([-1, 0, 2, 2, 3, 7, 15, 15.001, 70]))
         polls.append(seen | {"task_json": answer})
@@ -162,8 +164,9 @@ def _file_text(dice: _Dice, file_name: str | None) -> str | None:
         }
         return dice.text_of(record)
     said = {name: dice.choice(["", "12", "error 503 after 1.5s", "Error ٣"]) for name in ("message", "failure", "name")}
-    result = {"taskId": "t", "outputUrl": "true", "failureCode": dice.choice(["X", None]), "status": dice.choice([429, "F"])}
-    return dice.text_of(said | result | {"a.b": 1, "a": {"b": 2, "": []}}) if str(file_name).endswith(".json") else None
+    said |= {"failureCode": dice.choice(["X", None]), "status": dice.choice([429, "F"])}
+    result = said | {"taskId": "t", "outputUrl": "true", "a.b": 1, "a": {"b": 2, "": []}}
+    return dice.text_of(result) if str(file_name).endswith(".json") else None
 
 
 def _entry(dice: _Dice) -> dict:

@@ -68,7 +68,7 @@ def image_output(width=2000, height=3050, image_format="jpeg") -> str:
 
 def probe(tool_output: str | None, minute: float = -10, exit_code: int = 0, **subject) -> dict:
     """A row of any probe log; `subject` is its `file_path`, or its `request_id` and `media_kind`."""
-    return {"probe_id": next(_ids), "probed_at": at(minute), "exit_code": exit_code, "tool_output": tool_output} | subject
+    return dict(subject, probe_id=next(_ids), probed_at=at(minute), exit_code=exit_code, tool_output=tool_output)
 
 
 def media(videos: dict[str, str] | None = None, images: dict[str, str] | None = None) -> dict[str, list[dict]]:

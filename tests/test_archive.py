@@ -38,7 +38,8 @@ def attempt(run_id: str, take: str, start: float, duration: float, tick: str | N
 
 def test_status_and_shown_payload_for_every_mix_of_records(spark, tmp_path):
     mixes = [mix for size in range(5) for mix in itertools.combinations(layout.RECORDS, size)]
-    rows = [entry(str(mix), name, {"is": kind} if kind in mix else "{") for mix in mixes for kind, name in layout.RECORDS.items()]
+    files = itertools.product(mixes, layout.RECORDS.items())
+    rows = [entry(str(mix), name, {"is": kind} if kind in mix else "{") for mix, (kind, name) in files]
     archive = write_tables(tmp_path, run_files=rows)
     statuses = keyed(run_catalog(spark, archive), "run_id", "status")
     payloads = keyed(run_api_payload(spark, archive), "run_id", "payload_text")
@@ -81,7 +82,8 @@ def test_the_list_is_exported_in_order_and_can_be_paged(sprawling_spark, tmp_pat
     assert sorted(names, key=ranks.get) == ["B", "b", "a", "2025-02", "2025-01", "-x", "_x"]
     bare, succeeded, *_ = listed = written_records(tmp_path / "run_list")
     assert [run["run_id"] for run in listed] == names
-    assert (bare["warnings"], bare["ratio"], bare["task"], bare["files"]) == ([], None, None, dict.fromkeys(layout.ARTIFACTS))
+    assert (bare["warnings"], bare["ratio"], bare["task"]) == ([], None, None)
+    assert bare["files"] == dict.fromkeys(layout.ARTIFACTS)
     assert (succeeded["task"], succeeded["files"]["output_video"]) == ({"x": None}, "/runs/a/output.mp4")
 
     assert [run.run_id for run in newest_runs(sprawling_spark, archive, 3, below="a").collect()] == names[2:5]
@@ -131,7 +133,7 @@ def test_a_refresh_writes_only_touched_runs_and_takes_rows_of_finished_months(sp
 
 
 def test_a_broken_overwrite_ends_a_status_until_it_is_repaired(spark, tmp_path):
-    writes = [(None, None), (layout.TASK_FAILED, {}), (layout.TASK, {}), (layout.TASK, {}), (layout.TASK, "{"), (layout.TASK, {})]
+    writes = [(None, None), (layout.TASK_FAILED, {}), *((layout.TASK, text) for text in ("{}", "{}", "{", "{}"))]
     archive = write_tables(tmp_path, run_files=[entry("a", *write, minute) for minute, write in enumerate(writes)])
     assert keyed(run_status_history(spark, archive), "period_no", "status", "valid_from", "valid_to") == {
         1: ("preflight_only", at(0), at(1)),
@@ -143,7 +145,8 @@ def test_a_broken_overwrite_ends_a_status_until_it_is_repaired(spark, tmp_path):
 
 
 def test_a_checklist_is_read_to_its_end_however_long(spark, tmp_path):
-    text = "## Acceptance checks\r\n" + "- [x] fine\r\n" * 200_000 + " ## Failure notes\n- Mouth:" + " " * 100_000 + "soft"
+    text = "## Acceptance checks\r\n" + "- [x] fine\r\n" * 200_000
+    text += " ## Failure notes\n- Mouth:" + " " * 100_000 + "soft"
     verdicts = review_verdicts(spark, write_tables(tmp_path, run_files=[entry("a", layout.REVIEW, text)]))
     assert keyed(verdicts, "run_id", "checks_passed", "note_count", "verdict") == {"a": (200_000, 1, "accepted")}
 
@@ -152,7 +155,8 @@ def test_excerpts_merge_through_chains_and_by_touching(spark, tmp_path):
     excerpts = [(0, 10), (1, 1), (3, 1), (10, 1), (10, 1), (11.5, 1), (-1, 50), (11, 0)]
     rows = [row for number, excerpt in enumerate(excerpts) for row in attempt(str(number), "take", *excerpt)]
     stretches = take_coverage(spark, write_tables(tmp_path, run_files=rows))
-    assert keyed(stretches, "stretch_no", "from_seconds", "to_seconds", "run_count") == {1: (0, 11, 5), 2: (11.5, 12.5, 1)}
+    found = keyed(stretches, "stretch_no", "from_seconds", "to_seconds", "run_count")
+    assert found == {1: (0, 11, 5), 2: (11.5, 12.5, 1)}
 
 
 def test_the_next_attempt_changes_one_thing(spark, tmp_path):

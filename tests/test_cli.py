@@ -42,7 +42,8 @@ def test_every_job_is_in_the_help_and_in_the_readme():
 
 
 def test_saving_never_replaces_a_folder(spark, sample_dir, tmp_path):
-    options = build_parser().parse_args(["timeout_what_if", sample_dir, "--candidates", "1", "7", "--save", f"{tmp_path}/r"])
+    line = ["timeout_what_if", sample_dir, "--candidates", "1", "7", "--save", f"{tmp_path}/r"]
+    options = build_parser().parse_args(line)
     run(spark, options)
     assert keyed(spark.read.parquet(f"{tmp_path}/r"), "timeout_minutes", "in_time").keys() == {1, 7}
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

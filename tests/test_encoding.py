@@ -1,4 +1,4 @@
-"""The jobs that run an encoder, with a made-up program in its place that prints what it was asked."""
+"""The jobs that run an encoder or a probe, with a made-up program in its place that prints what it was asked."""
 
 from __future__ import annotations
 
@@ -7,20 +7,25 @@ from pathlib import Path
 import pytest
 
 from takebook.plans.media.encoding import heic_normalize, portrait_transcode, video_clip_transcode
+from takebook.plans.media.probing import source_probe
+from takebook.plans.preflight.validation import request_validation
 from tests.compare import keyed
-from tests.rows import IMAGE, VIDEO, image_output, media, request, video_output, write_tables
+from tests.rows import IMAGE, VIDEO, image_output, listed, media, request, video_output, write_tables
 
 ODD_NAME = "/it's $(broken); x.mp4"
 
 
+def script(path: Path, answer: str) -> str:
+    """A program that counts its calls, fails on files named broken and otherwise runs the shell code `answer`."""
+    failing = 'case "$*" in *broken*) echo "no stream" >&2; exit 3;; esac'
+    path.write_text(f'#!/bin/sh\necho >> "$0.calls"\n{failing}\n{answer}\n')
+    path.chmod(0o755)
+    return str(path)
+
+
 @pytest.fixture
 def program(tmp_path) -> str:
-    script = tmp_path / "encoder"
-    script.write_text(
-        '#!/bin/sh\necho >> "$0.calls"\ncase "$*" in *broken*) echo "no stream" >&2; exit 3;; esac\necho "$*"\ncat\n'
-    )
-    script.chmod(0o755)
-    return str(script)
+    return script(tmp_path / "encoder", 'echo "$*"; cat')
 
 
 @pytest.fixture
@@ -71,11 +76,28 @@ def test_portraits_are_shrunk_and_cropped_as_planned(spark, queue, program, tmp_
 def test_only_heic_files_with_a_picture_reach_the_converter(sprawling_spark, program, tmp_path):
     header = b"\0\0\0\x18ftypheic"
     picture = header + b"\0\0\0\x14ispe\xff\xfe"
-    files = {"/a.heic": picture, "/copy.jpg": picture, "/bare.HEIF": header, "/page.heic": b"<p>", "/b.jpg": b"\xff\xd8\xff"}
+    files = {"/a.heic": picture, "/copy.jpg": picture, "/bare.HEIF": header, "/page.heic": b"<p>"}
+    files["/not-heic.jpg"] = b"\xff\xd8\xff"
     rows = [{"file_path": path, "file_bytes": content} for path, content in files.items()]
-    previews = heic_normalize(sprawling_spark, write_tables(tmp_path / "data", image_files=rows), str(tmp_path), program)
+    data_dir = write_tables(tmp_path / "data", image_files=rows)
+    previews = heic_normalize(sprawling_spark, data_dir, str(tmp_path), program)
     states = keyed(previews, "file_path", "state")
     assert states == {"/a.heic": "made", "/copy.jpg": "made", "/bare.HEIF": "no_picture", "/page.heic": "no_picture"}
     (preview,) = tmp_path.glob("media/*/*.png")
     assert preview.read_bytes() == b"-[0] -resize 2400x2400> png:-\n" + picture
     assert calls_of(program) == 1
+
+
+def test_fresh_probes_let_requests_pass_and_only_failed_ones_are_repeated(spark, tmp_path):
+    requests = [request(1), request(2), request(3, video_arg=ODD_NAME)]
+    files = [listed(path) for path in (VIDEO, IMAGE, ODD_NAME, "/unused.mp4")]
+    data_dir = write_tables(tmp_path / "data", run_requests=requests, media_files=files)
+    with pytest.raises(Exception, match="No such file"):
+        source_probe(spark, data_dir, f"{tmp_path}/not-installed")
+
+    video_tool = script(tmp_path / "video-tool", f"echo '{video_output()}'")
+    image_tool = script(tmp_path / "image-tool", 'echo "$4" | sed "s/%w/40/; s/%h/50/; s/%m/JPEG/"')
+    for expected in ({VIDEO: 0, IMAGE: 0, ODD_NAME: 3}, {ODD_NAME: 3}):
+        assert keyed(source_probe(spark, data_dir, video_tool, image_tool), "file_path", "exit_code") == expected
+    reasons = keyed(request_validation(spark, data_dir), "request_id", "reject_reason")
+    assert reasons == {1: None, 2: None, 3: "video_unreadable"}

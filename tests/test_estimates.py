@@ -13,7 +13,7 @@ from takebook.definitions import definition, with_definitions
 from takebook.plans.archive.trends import approx_distinct_sources
 from takebook.plans.generation.capacity import LATENCY_QUANTILES, approx_task_latency
 from takebook.plans.media.library import approx_top_sources
-from tests.compare import keyed, run_sql
+from tests.compare import run_sql
 from tests.rows import call, entry, poll, request, write_tables
 
 EXACT_SOURCES = """
@@ -32,8 +32,9 @@ def crowded_dir(tmp_path_factory) -> str:
     images = ["/hot"] * 20_000 + ["/in-demand"] * 120 + ["/not-in-demand"] * 59
     images += [f"/{number}" for number in range(size - len(images))]
     dice.shuffle(images)
+    stamps = ["2025-01-01T00:00:00.000Z", "2025-02-01T00:00:00.000Z"]
     records = (
-        {"createdAt": f"2025-0{dice.randint(1, 2)}-01T00:00:00.000Z", "sourceVideo": f"v{dice.randrange(size)}", "sourceImage": image}
+        {"createdAt": dice.choice(stamps), "sourceVideo": f"v{dice.randrange(size)}", "sourceImage": image}
         for image in images
     )
     return write_tables(
@@ -52,7 +53,8 @@ def data_dir(request) -> str:
 
 
 def test_distinct_sources_are_within_five_percent(spark, data_dir):
-    exact = {month: counts for month, *counts in map(dict.values, run_sql(with_definitions(EXACT_SOURCES), data_dir).to_pylist())}
+    counted = run_sql(with_definitions(EXACT_SOURCES), data_dir).to_pylist()
+    exact = {month: counts for month, *counts in map(dict.values, counted)}
     estimated = {month: counts for month, *counts in approx_distinct_sources(spark, data_dir).collect()}
     assert estimated.keys() == exact.keys()
     for month, (versions, *sources) in exact.items():

@@ -80,7 +80,8 @@ def test_each_outcome_leaves_its_record_once(spark, logs, tmp_path):
     assert keyed(generation_run(spark, logs, str(tmp_path)), "request_id", "outcome") == OUTCOMES
 
     def records(table: str) -> list[tuple]:
-        return sorted((record.pop("requestId"), record.pop("runDir"), record) for record in written_records(tmp_path / table))
+        written = written_records(tmp_path / table)
+        return sorted((record.pop("requestId"), record.pop("runDir"), record) for record in written)
 
     assert [number for number, _, _ in records("preflight_records")] == list(OUTCOMES)
     assert keyed(spark.read.parquet(f"{tmp_path}/rejects"), "request_id", "reject_reason") == {99: "bad_ratio"}

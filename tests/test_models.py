@@ -55,13 +55,13 @@ def test_later_verdicts_are_foreseen_however_the_rows_are_partitioned(spark, spr
 
 
 def test_later_verdicts_are_not_learned_from(spark, tmp_path):
-    rows = []
+    rows, accepting = [], "## Acceptance checks\n- [x]"
     for run_id, created_at in {"april": "2025-04-30T23:59:59.999Z", "may": "2025-05-01T00:00:00.000Z"}.items():
-        files = {"preflight.json": {"createdAt": created_at}, "task.json": {}, "review.md": "## Acceptance checks\n- [x]"}
+        files = {"preflight.json": {"createdAt": created_at}, "task.json": {}, "review.md": accepting}
         rows += [entry(run_id, name, content) for name, content in files.items()]
     archive = write_tables(tmp_path, run_files=rows)
-    blind = keyed(review_acceptance_model(spark, archive, date(2025, 4, 30)), "run_id", "accepted", "accept_probability")
-    assert blind == {"april": (True, 0.5), "may": (True, 0.5)}
+    blind = review_acceptance_model(spark, archive, date(2025, 4, 30))
+    assert keyed(blind, "run_id", "accepted", "accept_probability") == {"april": (True, 0.5), "may": (True, 0.5)}
     (informed,) = review_acceptance_model(spark, archive).collect()
     assert informed.run_id == "may" and 0.5 < informed.accept_probability < 1
 

@@ -31,9 +31,10 @@ def largest_share(rows) -> float:
 
 
 def test_ties_in_time_go_to_the_id_and_null_values_count(spark):
-    rows = spark.createDataFrame([("a", 1, 9, "x"), ("a", 2, 1, "y"), ("a", 2, 2, None), ("a", 1, 8, "z")] * 2, list("ktiv"))
-    assert keyed(newest(rows, ["k"], ["t", "i"], ["v"]), "k", "i", "v") == {"a": (2, None)}
-    assert keyed(oldest(rows, ["k"], ["t", "i"], ["v"]), "k", "i", "v") == {"a": (8, "z")}
+    versions = [("a", 1, 9, "x"), ("a", 2, 1, "y"), ("a", 2, 2, None), ("a", 1, 8, "z")]
+    rows = spark.createDataFrame(versions * 2, ["key", "time", "id", "value"])
+    assert keyed(newest(rows, ["key"], ["time", "id"], ["value"]), "key", "id", "value") == {"a": (2, None)}
+    assert keyed(oldest(rows, ["key"], ["time", "id"], ["value"]), "key", "id", "value") == {"a": (8, "z")}
 
 
 def test_only_heavy_keys_are_hot(skewed):
@@ -65,8 +66,8 @@ def test_only_small_inputs_are_broadcast(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_cross_the_cuts(sprawling_spark, keys):
-    dice = random.Random(1)
-    rows = [(dice.choice(["hot"] * 3 + [None] * 2 + [str(at % 40)]), at, dice.choice([None, *range(-9, 9)])) for at in range(400)]
+    dice, values = random.Random(1), [None, *range(-9, 9)]
+    rows = [(dice.choice(["hot"] * 3 + [None] * 2 + [str(at % 40)]), at, dice.choice(values)) for at in range(400)]
     value = F.col("value")
     totals = {"total": before(F.sum, value), "peak": before(F.max, value), "low": after(F.min, value)}
     found = running(sprawling_spark.createDataFrame(rows, ["key", "at", "value"]), keys, ["at"], **totals)
@@ -90,12 +91,13 @@ def test_components_of_a_chain_a_star_and_small_pieces(spark, remainder_edges):
     chain, star, pairs, loner = nodes[:400], nodes[400:799], nodes[799:999], nodes[999]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(pairs[::2], pairs[1::2]), (loner, loner)]
     stored = materialize(spark.createDataFrame(edges + edges[:50], ["a", "b"]), "edges")
-    components = connected_components(stored, remainder_edges).groupBy("component").agg(F.collect_list("node")).collect()
+    components = connected_components(stored, remainder_edges).groupBy("component").agg(F.collect_list("node"))
     expected = [chain, star, *zip(pairs[::2], pairs[1::2]), [loner]]
-    assert sorted(sorted(members) for _, members in components) == sorted(map(sorted, expected))
+    assert sorted(sorted(members) for _, members in components.collect()) == sorted(map(sorted, expected))
 
 
 def test_roots_of_a_deep_and_a_wide_tree(spark):
-    parents = [(0, None), (-1, None)] + [(node, node - 1) for node in range(1, 300)] + [(-node, -1) for node in range(2, 150)]
+    parents = [(0, None), (-1, None)] + [(node, node - 1) for node in range(1, 300)]
+    parents += [(-node, -1) for node in range(2, 150)]
     found = keyed(forest_roots(spark.createDataFrame(parents, "node int, parent int")), "node", "root", "depth")
     assert found == {node: (0, node) if node > 0 else (-1, 1) for node, parent in parents if parent is not None}

@@ -120,7 +120,7 @@ def test_the_box_holds_exactly_the_stored_samples(sprawling_spark, tmp_path, per
     data_dir = with_files(tmp_path, {name: png(samples, kind, **more) for name, (samples, kind, more) in drawn.items()})
     with mock.patch.object(pictures, "PICTURES_PER_WAVE", per_wave):
         crops = image_crop_pixels(sprawling_spark, data_dir)
-    boxes = {name: cut(samples)[..., [0, 0, 0] if kind == GREY else [0, 1, 2]] for name, (samples, kind, _) in drawn.items()}
+    boxes = {name: cut(samples).take([0, 1, 2], axis=2, mode="wrap") for name, (samples, _, _) in drawn.items()}
     found = keyed(crops, "file_path", "crop_height", "crop_width", "red_sum", "green_sum", "blue_sum")
     assert found == {name: (*box.shape[:2], *box.sum(axis=(0, 1))) for name, box in boxes.items()}
 

@@ -144,8 +144,12 @@ def test_every_request_is_written_or_quarantined_once_even_after_a_rerun(spark,
             "prepared": dict(path=image, width=1332, height=1665, format="jpeg", sizeBytes=None),
         },
         "video": {
-            "source": dict(path=VIDEO, width=1080, height=1920, codec="hevc", duration=10, sizeBytes=2000, frameRate=29.97),
-            "prepared": dict(path=video, width=1920, height=1080, codec="h264", duration=2.125, sizeBytes=77, frameRate=29.97),
+            "source": dict(
+                path=VIDEO, width=1080, height=1920, codec="hevc", duration=10, sizeBytes=2000, frameRate=29.97
+            ),
+            "prepared": dict(
+                path=video, width=1920, height=1080, codec="h264", duration=2.125, sizeBytes=77, frameRate=29.97
+            ),
         },
         "warnings": [line.removeprefix("- ") for line in REPORT.splitlines()[-2:]],
     }

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import random
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from takebook.functions.strict_json import FLAG, INT, LONG, NUMBER, TEXT, narrowed, object_of, object_problem, with_object
+from takebook.functions.strict_json import (
+    FLAG,
+    INT,
+    LONG,
+    NUMBER,
+    TEXT,
+    narrowed,
+    object_of,
+    object_problem,
+    with_object,
+)
 from tests.compare import evaluated, keyed
 
 INNER = object_of(text=TEXT, number=NUMBER)
@@ -47,8 +58,9 @@ def assert_read_like_python(spark, texts: set[str]) -> None:
 
 
 def test_a_mistyped_member_is_null_and_spoils_no_other(spark):
-    members = [f'{{"first":1,"{name}":{value},"long":3}}' for name in SCHEMA.names[:3] + SCHEMA.names[4:] for value in VALUES]
-    assert_read_like_python(spark, {*members, *VALUES, *(f'{{"long":{value}}}' for value in VALUES)})
+    pairs = itertools.permutations(SCHEMA.names, 2)
+    objects = {f'{{"{name}":{value},"{other}":3}}' for name, other in pairs for value in VALUES}
+    assert_read_like_python(spark, objects.union(VALUES))
 
 
 def test_damaged_text_is_no_object(spark):
@@ -57,8 +69,8 @@ def test_damaged_text_is_no_object(spark):
     for _ in range(2000):
         place = dice.randrange(len(sound) + 1)
         texts.add(sound[:place] + dice.choice([*"{}[],:\"'\\/0.e-+ \n\0x", ""]) + sound[place + dice.randrange(2) :])
-    endings = [",{}", ',{"_seal":0}', '],"values":[{}', "]}", " // note", "﻿", "\r\n\t "]
-    assert_read_like_python(spark, {*texts, *(sound + ending for ending in endings), "﻿{}", '{"a":NaN}', "{a:1}"})
+    endings = [",{}", ',{"_seal":0}', '],"values":[{}', "]}", " // note", "\ufeff", "\r\n\t "]
+    assert_read_like_python(spark, {*texts, *(sound + ending for ending in endings), "\ufeff{}", '{"a":NaN}', "{a:1}"})
 
 
 def test_a_repeated_member_keeps_its_last_value(spark):

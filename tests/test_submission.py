@@ -79,7 +79,8 @@ def test_a_second_call_finishes_what_the_first_left_open(spark, tmp_path, tmp_pa
         request(7, has_api_key=False),
         request(8, ratio="wide"),
     ]
-    data_dir, bills = write_tables(tmp_path / "data", run_requests=requests * 2, **media()), tmp_path_factory.mktemp("bills")
+    data_dir = write_tables(tmp_path / "data", run_requests=requests * 2, **media())
+    bills = tmp_path_factory.mktemp("bills")
 
     def submit(is_slow: bool) -> dict:
         sent = service_submit(spark, data_dir, str(tmp_path), partial(FakeService, bills, is_slow=is_slow), quota=QUOTA)
