@@ -58,7 +58,9 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
         within_piece = total.aggregate(total.value).over(_one_side([*keys, "_slice"], order, total))
         columns.append(_MERGE[total.aggregate](within_piece, F.col(f"_carried.{name}")).alias(name))
     carried = F.broadcast(_carried_totals(pieces, keys, totals))
-    return pieces.join(carried, "_piece", "left").select(*rows.columns, *columns)
+    # Hashing would put several slices of a large group into one task, so each slice is given its own.
+    apart = pieces.repartitionById(max(len(pieces.inputFiles()), 1), "_slice")
+    return apart.join(carried, "_piece", "left").select(*rows.columns, *columns)
 
 
 def _carried_totals(pieces: DataFrame, keys: Sequence[str], totals: dict[str, Total]) -> DataFrame:

@@ -80,9 +80,14 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files = current_files(read_entries(spark, data_dir, *layout.RECORDS.values()), "file_text")
     records = keep_parsed(with_record_values(files), F.col("is_record"))
+    record = F.try_parse_json("file_text")
+    # Most records are shaped alike, so only one of each shape is taken apart.
+    shapes = records.groupBy("file_name", F.md5(F.schema_of_variant(record))).agg(
+        F.any_value("file_text").alias("file_text"), F.count("*").alias("count")
+    )
     # Every record also counts once under a null field, which gives the totals in the same pass.
-    fields = F.explode(F.array_append(_fields(F.try_parse_json("file_text")), None)).alias("field")
-    counts = materialize(records.select("file_name", fields).groupBy("file_name", "field").count(), "fields")
+    fields = shapes.withColumn("field", F.explode(F.array_append(_fields(record), None)))
+    counts = materialize(fields.groupBy("file_name", "field").agg(F.sum("count").alias("count")), "fields")
     per_kind = counts.where(F.isnull("field")).select("file_name", F.col("count").alias("records"))
     return (
         counts.where(F.isnotnull("field"))

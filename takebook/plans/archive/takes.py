@@ -1,4 +1,4 @@
-"""The attempts on each take, which is a source video: what changed, what was tried, what to keep and to try next."""
+"""The attempts on each take, which is a source video: what changed, what was tried, and what to keep."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook import layout
-from takebook.functions.checklist import ACCEPTED, REJECTED
 from takebook.functions.columns import struct_of
-from takebook.functions.framing import AUTO_TRIM_ABOVE_SECONDS, AUTO_TRIM_SECONDS
 from takebook.functions.text import all_that_apply
 from takebook.operators.running import before, running
-from takebook.plans.archive.reviews import read_results, reviewed_runs
+from takebook.plans.archive.reviews import read_results
 from takebook.plans.archive.runs import read_entries, read_preflights, runs
 from takebook.registry import job
 
@@ -22,35 +20,51 @@ SETTINGS = {
     "trim": ["trim_start_seconds", "trim_duration_seconds"],
     "ratio": ["ratio"],
 }
+_SETTING_VALUES = [value for values in SETTINGS.values() for value in values]
+ATTEMPT_VALUES = ("source_video", "created_at", *_SETTING_VALUES)
 
 
-@job
-def attempt_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each attempt on a take changed from the one before, to see who changes one thing at a time."""
-    values = [value for values in SETTINGS.values() for value in values]
-    folded = runs(read_entries(spark, data_dir, *layout.RECORDS.values()), "created_at", "source_video", *values)
+def in_sequence(folded: DataFrame, outcome: str) -> DataFrame:
+    """Runs with their `ATTEMPT_VALUES` and a column `outcome`, lined up as the attempts on their takes.
+
+    Adds `attempt_no`, the struct `previous` with the attempt before, and the `changes` and `change_count` since.
+    """
     order = ["created_at", "run_id"]
+    described = [*order, outcome, *_SETTING_VALUES]
     attempts = running(
-        folded.dropna(subset=["created_at", "source_video"]).select("source_video", *order, "status", *values),
+        folded.dropna(subset=["created_at", "source_video"]).select("source_video", *described),
         keys=["source_video"],
         order=order,
         earlier=before(F.sum, F.lit(1)),
-        previous=before(F.max, F.struct(*order, "status", *values)),
+        previous=before(F.max, F.struct(*described)),
     )
 
     def differs(names: list[str]) -> Column:
         return F.struct(*names) != F.struct(*(F.col(f"previous.{name}") for name in names))
 
     changed = F.array(*all_that_apply(**{setting: differs(names) for setting, names in SETTINGS.items()}))
-    return attempts.withColumn("changed", F.when(F.col("earlier") > 0, F.array_compact(changed))).select(
+    return attempts.withColumn("changed", F.when(F.col("earlier") > 0, F.array_compact(changed))).withColumns(
+        {
+            "attempt_no": (F.col("earlier") + 1).cast("int"),
+            "changes": F.array_join("changed", ","),
+            "change_count": F.array_size("changed"),
+        }
+    )
+
+
+@job
+def attempt_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each attempt on a take changed from the one before, to see who changes one thing at a time."""
+    folded = runs(read_entries(spark, data_dir, *layout.RECORDS.values()), *ATTEMPT_VALUES)
+    return in_sequence(folded, "status").select(
         "run_id",
         "source_video",
-        (F.col("earlier") + 1).cast("int").alias("attempt_no"),
+        "attempt_no",
         "status",
         F.col("previous.run_id").alias("previous_run_id"),
         F.col("previous.status").alias("previous_status"),
-        F.array_join("changed", ",").alias("changes"),
-        F.array_size("changed").alias("change_count"),
+        "changes",
+        "change_count",
     )
 
 
@@ -99,46 +113,3 @@ def take_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_video", (F.col("opened") + opens).cast("int").alias("stretch_no"))
         .agg(F.min("start").alias("from_seconds"), F.max("end").alias("to_seconds"), F.sum("runs").alias("run_count"))
     )
-
-
-@job
-def next_attempt_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one thing to change on each take that has rejected results and no accepted one.
-
-    Starting from its latest rejected attempt, a clip above six seconds is cut to its middle five. Failing
-    that, the five seconds behind or else before all that was tried are next. The last resort is another
-    portrait, for which `source_image` is left null.
-    """
-    start, duration = F.col("trim_start_seconds"), F.col("trim_duration_seconds")
-    settings = ["source_image", "source_seconds", "trim_start_seconds", "trim_duration_seconds"]
-    has_excerpt = (start >= 0) & (duration > 0)
-    rejected = has_excerpt & (F.col("verdict") == REJECTED)
-    entries = read_entries(spark, data_dir, layout.PREFLIGHT, layout.REVIEW)
-    takes = (
-        reviewed_runs(entries, "source_video", "created_at", *settings)
-        .where(F.isnotnull("source_video"))
-        .groupBy("source_video")
-        .agg(
-            F.max(F.when(rejected, F.struct("created_at", "run_id", *settings))).alias("latest"),
-            F.count_if(rejected).alias("rejected_count"),
-            F.count_if(F.col("verdict") == ACCEPTED).alias("accepted_count"),
-            F.min(F.when(has_excerpt, start)).alias("tried_from"),
-            F.max(F.when(has_excerpt, start + duration)).alias("tried_to"),
-        )
-        .where((F.col("rejected_count") > 0) & (F.col("accepted_count") == 0))
-        .select("*", "latest.*")
-    )
-
-    def attempt(change: str, at: Column, seconds: Column, image: Column) -> Column:
-        return struct_of(change=F.lit(change), trim_start_seconds=at, trim_duration_seconds=seconds, source_image=image)
-
-    five, image = F.lit(AUTO_TRIM_SECONDS), F.col("source_image")
-    behind, ahead = F.col("tried_to"), F.col("tried_from") - five
-    plan = (
-        F.when(duration > AUTO_TRIM_ABOVE_SECONDS, attempt("shorter_clip", start + (duration - five) / 2, five, image))
-        .when(behind + five <= F.col("source_seconds"), attempt("other_timing", behind, five, image))
-        .when(ahead >= 0, attempt("other_timing", ahead, five, image))
-        .otherwise(attempt("other_portrait", start, duration, F.lit(None)))
-    )
-    rejected_run_id = F.col("run_id").alias("rejected_run_id")
-    return takes.withColumn("plan", plan).select("source_video", rejected_run_id, "rejected_count", "plan.*")

@@ -39,8 +39,10 @@ def is_answered_upload() -> Column:
 def with_upload_uri(calls: DataFrame) -> DataFrame:
     """Adds `upload_uri` and its `uri_source`; both are null unless the call is an upload that gave a URI."""
     text = F.when(is_answered_upload(), F.col("response_json"))
+    # Bare strings are common, and each would cost the reader of objects an exception.
+    maybe_object = F.when(text.contains("{"), text)
     return (
-        with_object(calls, "answer", text, UPLOAD_SCHEMA)
+        with_object(calls, "answer", maybe_object, UPLOAD_SCHEMA)
         .withColumn("upload_uri", upload_uri(F.col("answer"), text))
         .withColumn("uri_source", F.when(F.isnotnull("upload_uri"), upload_uri_source(F.col("answer"))))
     )

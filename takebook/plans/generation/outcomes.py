@@ -25,7 +25,7 @@ from takebook.plans.generation.calls import (
     with_upload_uri,
 )
 from takebook.plans.generation.tasks import SUCCEEDED, creations, deadlines, finishes, with_output
-from takebook.plans.preflight.batch import write_request_records, write_request_texts
+from takebook.plans.preflight.batch import ready_to_write, write_request_records, write_request_texts
 from takebook.plans.preflight.documents import DEFAULT_MODEL, preflight_record, review_inputs
 from takebook.plans.preflight.prepared import read_prepared
 from takebook.plans.preflight.requests import with_run_folder
@@ -146,7 +146,9 @@ def generation_run(
     `preflight_records`, `success_records`, `request_failures` and `task_failures`, and `checklists`.
     """
     folder = output_folder(spark, output_dir, "generation_run")
-    checked = materialize(follow(spark, data_dir, with_run_folder(read_prepared(spark, data_dir))), "outcomes")
+    ending = ["outcome", "task_id", "output_url", "record_file"]
+    outcomes = follow(spark, data_dir, read_prepared(spark, data_dir))
+    checked = ready_to_write(outcomes, *ending, "error_json", "final_status", "task_json")
     runs = accepted(checked)
     records = result_records()
 
@@ -164,7 +166,7 @@ def generation_run(
         lambda: write_request_records(ending_in("task_failed"), failed_task, f"{folder}/task_failures"),
         lambda: write_request_texts(ending_in(*REVIEWED_OUTCOMES), review_text(), f"{folder}/checklists"),
     )
-    return runs.select("request_id", "outcome", "task_id", "output_url", "record_file")
+    return runs.select("request_id", *ending)
 
 
 def work_list(outcomes: DataFrame) -> DataFrame:

@@ -9,15 +9,28 @@ from takebook.functions import checklist
 from takebook.functions.options import is_set
 from takebook.functions.quality import MEASURES
 from takebook.functions.text import joined
-from takebook.plans.preflight.documents import DEFAULT_MODEL, RECORD_KEYS, preflight_record, report_lines, review_inputs
+from takebook.plans.preflight.documents import (
+    DEFAULT_MODEL,
+    DOCUMENT_COLUMNS,
+    RECORD_KEYS,
+    preflight_record,
+    report_lines,
+    review_inputs,
+)
 from takebook.plans.preflight.prepared import read_prepared
 from takebook.plans.preflight.requests import with_run_folder
-from takebook.plans.preflight.validation import accepted, rejects
+from takebook.plans.preflight.validation import TYPED_COLUMNS, accepted, rejects
 from takebook.registry import job
 from takebook.sources.sinks import write_records, write_table, write_texts, write_together
 from takebook.sources.storage import materialize, output_folder
 
 
+def ready_to_write(prepared: DataFrame, *more: Column | str) -> DataFrame:
+    """All requests with what their documents or their quarantine need, and `more`, stored for several writers."""
+    needed = with_run_folder(prepared).select(*TYPED_COLUMNS, "reject_reason", *DOCUMENT_COLUMNS, *more)
+    return materialize(needed, "requests")
+
+
 def write_request_records(requests: DataFrame, record: Column, path: str) -> None:
     """Write one line of JSON per request: its keys, then the members of the struct `record`."""
     keyed = requests.select(*RECORD_KEYS, record.alias("record")).select(*RECORD_KEYS, "record.*")
@@ -39,7 +52,8 @@ def preflight_batch(
     Every request is in exactly one of the first two.
     """
     folder = output_folder(spark, output_dir, "preflight_batch")
-    checked = materialize(with_run_folder(read_prepared(spark, data_dir)), "checked")
+    is_planned = F.isnull("measured_image") | F.isnull("measured_video")
+    checked = ready_to_write(read_prepared(spark, data_dir), "run_id", is_planned.alias("prepared_is_planned"))
     planned = accepted(checked)
     dry_runs = planned.where(is_set("preflight_only"))
     review = checklist.blank_checklist(review_inputs(), F.lit(checklist.SERVICE_NOT_CALLED))
@@ -61,7 +75,7 @@ def preflight_batch(
         "trim_start_seconds",
         "trim_duration_seconds",
         *MEASURES,
-        (F.isnull("measured_image") | F.isnull("measured_video")).alias("prepared_is_planned"),
+        "prepared_is_planned",
         F.col("output_ratio").alias("ratio"),
         "warning_codes",
     )

@@ -1,6 +1,6 @@
 """What is written about a request: its preflight record, its report and its review checklist.
 
-The expressions read the columns of an accepted request with its prepared media and its run folder.
+The expressions read the `DOCUMENT_COLUMNS` of an accepted request with its prepared media and its run folder.
 """
 
 from __future__ import annotations
@@ -13,12 +13,30 @@ from takebook.functions import checklist
 from takebook.functions.columns import struct_of
 from takebook.functions.options import is_set
 from takebook.functions.paths import needs_normalizing
-from takebook.functions.quality import raised_warnings
+from takebook.functions.quality import MEASURES, raised_warnings
 from takebook.functions.text import joined, shortest_decimal, two_decimals
 from takebook.functions.times import utc_text
 
 DEFAULT_MODEL = "perform_v1"
 
+DOCUMENT_COLUMNS = (
+    "run_dir",
+    "video_path",
+    "video_probe",
+    "image_path",
+    "image_probe",
+    "image_bytes",
+    "auto_crop_applied",
+    "auto_trim_applied",
+    "trim_start_seconds",
+    "trim_duration_seconds",
+    "prepared_video",
+    "prepared_image",
+    *MEASURES,
+    "output_ratio",
+    "warning_codes",
+)
+
 # Put in front of a record's own members wherever the records of many requests share a file.
 RECORD_KEYS = {"request_id": "requestId", "run_dir": "runDir"}
 

@@ -15,6 +15,9 @@ from takebook.sources.sinks import write_table
 
 _PROCESS_ID = uuid.uuid4().hex[:12]
 
+# The scratch folders that this process has put to use, which are the only ones it may remove.
+_own_roots: set[str] = set()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This process's own folder inside the shared folder that `spark.checkpoint.dir` names.
@@ -35,7 +38,9 @@ def scratch_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """The name of a scratch folder that nothing has used yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    root = scratch_root(spark)
+    _own_roots.add(root)
+    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -61,8 +66,9 @@ def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results that still read from it become unusable."""
-    files, root = _locate(spark, scratch_root(spark))
-    files.delete(root, True)
+    while _own_roots:
+        files, root = _locate(spark, _own_roots.pop())
+        files.delete(root, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

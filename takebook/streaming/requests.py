@@ -7,14 +7,16 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from takebook.functions.columns import struct_of
 from takebook.functions.options import is_set
 from takebook.functions.times import MINUTE, at_micros, floor_to, micros_between
 from takebook.plans.preflight.prepared import with_planned_media
+from takebook.plans.preflight.requests import with_paths
 from takebook.plans.preflight.validation import Sources, accepted, check_requests, read_sources, rejects
 from takebook.registry import job
 from takebook.sources.batch_tables import AppendTable, KeyedTable
-from takebook.sources.sinks import write_together
-from takebook.sources.storage import materialize, output_folder
+from takebook.sources.sinks import write_table, write_together
+from takebook.sources.storage import materialize, output_folder, passing_folder
 from takebook.sources.tables import SCHEMAS, stream_table
 from takebook.streaming.runner import Pace, for_each_batch
 
@@ -34,6 +36,15 @@ def _new_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "run_requests", pace.files_per_batch).dropDuplicates(["request_id"])
 
 
+def _named_by(requests: DataFrame, sources: Sources) -> Sources:
+    """The sources that some request names, so that a small batch does not make the whole store go through a shuffle."""
+    paths = with_paths(requests)
+    return Sources(
+        sources.videos.join(paths.select("video_path").distinct(), "video_path", "left_semi"),
+        sources.images.join(paths.select("image_path").distinct(), "image_path", "left_semi"),
+    )
+
+
 @job
 def stream_preflight(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -49,10 +60,12 @@ def stream_preflight(
     stored = write_together(spark, lambda: materialize(videos, "videos"), lambda: materialize(images, "images"))
 
     def check(requests: DataFrame, label: str) -> None:
-        checked = check_requests(requests, Sources(*stored))
-        assessed = with_planned_media(accepted(checked))
-        planned = assessed.withColumn("ratio", F.col("output_ratio")).select(*plans.schema.names)
-        write_together(spark, lambda: plans.append(planned, label), lambda: refused.append(rejects(checked), label))
+        checked = with_planned_media(check_requests(requests, _named_by(requests, Sources(*stored))))
+        plan = struct_of(**{name: name for name in plans.schema.names} | {"ratio": "output_ratio"})
+        with passing_folder(spark, "checked") as scratch:
+            checked = write_table(checked.select(*refused.schema.names, plan.alias("plan")), scratch)
+            plans.append(accepted(checked).select("plan.*"), label)
+            refused.append(rejects(checked), label)
 
     for_each_batch(spark, _new_requests(spark, data_dir, pace), check, f"{folder}/plans/_checkpoint", pace)
     return refused.read().select("request_id", "reject_reason").unionByName(plans.read(), allowMissingColumns=True)

@@ -10,11 +10,12 @@ from unittest import mock
 import pytest
 
 from takebook import layout
+from takebook.plans.archive.advice import change_effects, next_attempt_plan, portrait_scorecard
 from takebook.plans.archive.catalog import CorruptRecordsError, catalog_compaction, corrupt_records, run_catalog
 from takebook.plans.archive.families import run_lineage
 from takebook.plans.archive.refresh import catalog_refresh
 from takebook.plans.archive.reviews import review_verdicts
-from takebook.plans.archive.takes import next_attempt_plan, take_coverage
+from takebook.plans.archive.takes import take_coverage
 from takebook.plans.archive.trends import run_status_history
 from takebook.plans.archive.viewer import newest_runs, run_api_payload, run_list_export, run_select
 from takebook.sources.batch_tables import KeyedTable
@@ -27,6 +28,7 @@ MONTH = 31 * 24 * 60
 def attempt(run_id: str, take: str, start: float, duration: float, tick: str | None = None) -> list[dict]:
     """A run on a take of 12 seconds, reviewed with `tick` in its only box."""
     record = {
+        "createdAt": "2025-01-01T00:00:00.000Z",
         "sourceVideo": take,
         "sourceImage": "face",
         "preparation": {"trimStartSeconds": start, "trimDurationSeconds": duration},
@@ -181,6 +183,16 @@ def test_the_next_attempt_changes_one_thing(spark, tmp_path):
     }
 
 
+def test_only_retries_after_a_bad_result_show_what_helped(spark, tmp_path):
+    attempts = [(0, 9, " "), (0, 9, " "), (2, 5, "x"), (3, 5, " "), (4, 5)]
+    rows = [row for number, tried in enumerate(attempts) for row in attempt(str(number), "take", *tried)]
+    archive = write_tables(tmp_path, run_files=rows)
+    effects = keyed(change_effects(spark, archive), "changes", "retry_count", "judged_count", "good_rate")
+    assert effects == {"": (1, 1, 0), "trim": (2, 1, 1)}
+    scores = keyed(portrait_scorecard(spark, archive), "source_image", "judged_count", "good_rate", "assured_rate")
+    assert scores == {"face": (4, 0.25, pytest.approx(0.0456, abs=1e-4))}
+
+
 def test_a_folder_that_was_reused_later_is_no_parent(spark, tmp_path):
     sources = {"root": ("latest", "none"), "child": ("latest", "root"), "latest": ("child", "root")}
     rows = []

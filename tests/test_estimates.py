@@ -9,21 +9,13 @@ from collections import Counter, defaultdict
 import pytest
 
 from takebook import layout
-from takebook.definitions import definition, with_definitions
+from takebook.definitions import definition
 from takebook.plans.archive.trends import approx_distinct_sources
 from takebook.plans.generation.capacity import LATENCY_QUANTILES, approx_task_latency
 from takebook.plans.media.library import approx_top_sources
 from tests.compare import run_sql
 from tests.rows import call, entry, poll, request, write_tables
 
-EXACT_SOURCES = """
-SELECT coalesce(in_month, 'all'), count(*), count(DISTINCT source_video), count(DISTINCT source_image),
-       count(DISTINCT [source_video, source_image]) FILTER (source_video || source_image IS NOT NULL)
-FROM (SELECT *, strftime(created_at, '%Y-%m') AS in_month FROM preflight_versions WHERE created_at IS NOT NULL)
-GROUP BY ROLLUP (in_month)
-HAVING count(*) > 0
-"""
-
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory) -> str:
@@ -53,7 +45,7 @@ def data_dir(request) -> str:
 
 
 def test_distinct_sources_are_within_five_percent(spark, data_dir):
-    counted = run_sql(with_definitions(EXACT_SOURCES), data_dir).to_pylist()
+    counted = run_sql(definition("exact_distinct_sources"), data_dir).to_pylist()
     exact = {month: counts for month, *counts in map(dict.values, counted)}
     estimated = {month: counts for month, *counts in approx_distinct_sources(spark, data_dir).collect()}
     assert estimated.keys() == exact.keys()

@@ -7,18 +7,13 @@ from datetime import date
 import numpy as np
 import pytest
 
-from takebook.definitions import definition, with_definitions
+from takebook.definitions import definition
 from takebook.plans.models.review_acceptance import review_acceptance_model
 from takebook.plans.models.task_duration import task_duration_model
 from takebook.plans.models.task_failure import task_failure_model
 from tests.compare import keyed, run_sql
 from tests.rows import call, entry, media, poll, probe, request, video_output, write_tables
 
-EARLIER_MEDIAN = """
-SELECT median(working_seconds) FROM task_phase_times JOIN task_creations USING (task_id)
-WHERE final_status = 'SUCCEEDED' AND created_at < '2025-07-22'
-"""
-
 
 def area_under_curve(outcomes_and_scores: list[tuple[bool, float]]) -> float:
     hits, misses = (np.array([score for was, score in outcomes_and_scores if was is side]) for side in (True, False))
@@ -69,7 +64,7 @@ def test_later_verdicts_are_not_learned_from(spark, tmp_path):
 def test_working_times_are_foreseen_better_than_by_their_median(spark, large_sample_dir):
     rows = keyed(task_duration_model(spark, large_sample_dir), "task_id", "working_seconds", "predicted_seconds")
     true, predicted = np.array(list(rows.values())).T
-    median = run_sql(with_definitions(EARLIER_MEDIAN), large_sample_dir)[0][0].as_py()
+    median = run_sql(definition("earlier_median_working_time"), large_sample_dir)["seconds"][0].as_py()
     assert np.abs(predicted - true).mean() <= 0.8 * np.abs(median - true).mean()
 
 

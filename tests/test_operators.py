@@ -82,7 +82,7 @@ def test_running_totals_cross_the_cuts(sprawling_spark, keys):
 
 def test_running_totals_spread_a_hot_group(skewed):
     numbered = running(skewed, ["key"], ["id"], earlier=before(F.sum, F.lit(1)))
-    assert largest_share(numbered.where("earlier >= 0")) < 0.2
+    assert largest_share(numbered.where("earlier >= 0")) < 0.07
 
 
 @pytest.mark.parametrize("remainder_edges", [0, 100, 10_000])
