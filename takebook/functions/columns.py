@@ -1,8 +1,8 @@
-"""Giving names to columns."""
+"""Giving names to columns and to values within an expression."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,8 @@ def named(columns: Mapping[str, Column | str]) -> list[Column]:
 def struct_of(**members: Column | str) -> Column:
     """A struct with these members, in this order."""
     return F.struct(named(members))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed a single time. Spark would copy it into every place that mentions it."""
+    return F.transform(F.array(value), use)[0]

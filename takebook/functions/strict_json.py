@@ -25,6 +25,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from takebook.functions.columns import once
 from takebook.functions.text import WHITE_SPACE, joined, strip, translated
 
 TEXT, FLAG, INT, LONG, NUMBER, ANY = StringType(), BooleanType(), IntegerType(), LongType(), DoubleType(), VariantType()
@@ -67,8 +68,7 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) ->
     opening, value, closing = (F.get("_parsed.values", place) for place in range(3))
     is_alone = (F.array_size("_parsed.values") == 3) & (opening["_seal"] == closing["_seal"])
     in_doubt = F.isnotnull("_parsed.unread") | F.concat_ws("\n", *_texts_in(value, schema)).rlike(_PRINTED_VALUE)
-    # As the element of an array, the VARIANT is computed once for all members.
-    reread = as_type(F.array(parse_value(text).try_cast(_with_open_leaves(with_seal))), ArrayType(with_seal))[0]
+    reread = once(parse_value(text).try_cast(_with_open_leaves(with_seal)), lambda found: as_type(found, with_seal))
     without_seal = F.when(F.isnotnull("_value"), F.struct([f"_value.{member}" for member in schema.names]))
     return (
         rows.withColumn("_parsed", parsed)

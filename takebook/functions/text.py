@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from takebook.functions.columns import once
+
 WHITE_SPACE = " \t\r\n"
 
 
@@ -57,17 +59,21 @@ def two_decimals(number: Column) -> Column:
 def shortest_decimal(number: Column) -> Column:
     """The shortest decimal that reads back as the same double, without exponent or trailing '.0'."""
     printed = number.cast("string")
-    return F.when(printed.contains("E"), _without_exponent(number)).otherwise(F.regexp_replace(printed, r"\.0$", ""))
+    sign = F.when(number < 0, "-").otherwise("")
+    spelled_out = F.concat(sign, once(_shortest_scientific(F.abs(number)), _without_exponent))
+    return F.when(printed.contains("E"), spelled_out).otherwise(F.regexp_replace(printed, r"\.0$", ""))
 
 
-def _without_exponent(number: Column) -> Column:
-    """Plain notation of a very large or very small double, for which the JVM may print spare digits."""
-    size = F.abs(number)
+def _shortest_scientific(size: Column) -> Column:
+    """A positive double like 1.50e+20, without the spare digits that the JVM may print for large ones."""
     *rounded, longest = (F.format_string(f"%.{digits - 1}e", size) for digits in (15, 16, 17))
-    candidates = [*rounded, F.regexp_replace(longest, r"\de", "e"), longest]
-    scientific = F.coalesce(*(F.when(text.try_cast("double") == size, text) for text in candidates))
+    candidates = F.array(*rounded, F.regexp_replace(longest, r"\de", "e"), longest)
+    return F.get(F.filter(candidates, lambda text: text.try_cast("double") == size), 0)
+
+
+def _without_exponent(scientific: Column) -> Column:
     digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
     whole_digits = F.substring_index(scientific, "e", -1).cast("int") + 1
     whole = F.when(whole_digits > 0, F.rpad(digits, whole_digits, "0")).otherwise("0")
     fraction = F.concat(F.repeat(F.lit("0"), -whole_digits), F.substr(digits, F.greatest(whole_digits + 1, F.lit(1))))
-    return F.concat(F.when(number < 0, "-").otherwise(""), F.concat_ws(".", whole, non_empty(fraction)))
+    return F.concat_ws(".", whole, F.when(fraction != "", fraction))

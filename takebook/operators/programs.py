@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from takebook.session import shuffle_partitions
+from takebook.operators.spread import spread
 from takebook.sources.file_store import FileStore
 from takebook.sources.storage import qualified
 
@@ -54,7 +54,7 @@ def examine_files(orders: DataFrame) -> DataFrame:
     def examine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(list(map(examine, batch.to_pylist())), _PRINTED) for batch in batches)
 
-    return _spread(orders, "file_path").mapInArrow(examine_all, from_arrow_schema(_PRINTED))
+    return spread(orders, "file_path").mapInArrow(examine_all, from_arrow_schema(_PRINTED))
 
 
 def make_files(orders: DataFrame, root: str) -> DataFrame:
@@ -83,12 +83,7 @@ def make_files(orders: DataFrame, root: str) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([order | make(order) for order in batch.to_pylist()], _MADE)
 
-    return _spread(orders.dropDuplicates(["file_name"]), "file_name").mapInArrow(make_all, from_arrow_schema(_MADE))
-
-
-def _spread(orders: DataFrame, key: str) -> DataFrame:
-    """Orders are small but slow, so Spark must not merge their partitions by size."""
-    return orders.repartition(shuffle_partitions(orders.sparkSession), key)
+    return spread(orders.dropDuplicates(["file_name"]), "file_name").mapInArrow(make_all, from_arrow_schema(_MADE))
 
 
 def _run(order: dict) -> tuple[int, bytes, str]:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from takebook.functions.payloads import POLL_SCHEMA
 from takebook.functions.strict_json import narrowed, with_object
 from takebook.functions.text import joined
+from takebook.operators.spread import spread
 from takebook.plans.generation.calls import CREATE_TASK, DOWNLOAD, UPLOAD_IMAGE, UPLOAD_VIDEO
 from takebook.plans.generation.client import Caller, Quota, Service
 from takebook.plans.generation.outcomes import POLL, with_outcome, work_list
@@ -86,7 +87,7 @@ def _calls(due: DataFrame, step: Callable, connect: Callable[[], Service], files
         for rows in batched(step(Caller(connect(), FileStore(files), quota), requests), _CALLS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return due.repartition(quota.connections, "request_id").mapInArrow(call, SCHEMAS["service_calls"])
+    return spread(due, "request_id", quota.connections).mapInArrow(call, SCHEMAS["service_calls"])
 
 
 @job

@@ -22,6 +22,7 @@ from takebook.functions.pictures import PNG_INTERLACE_AT, PNG_SAMPLES_AT, is_mis
 from takebook.functions.png import CHANNELS, png_samples
 from takebook.functions.text import first_that_applies
 from takebook.operators.lookup import lookup
+from takebook.operators.spread import spread
 from takebook.registry import job
 from takebook.session import shuffle_partitions
 from takebook.sources.run_tree import write_files
@@ -99,8 +100,7 @@ def _crops(pictures: DataFrame, samples_of: Callable[[dict], np.ndarray | None])
 
 
 def _crops_of_plain_pngs(image_files: DataFrame) -> DataFrame:
-    # A few bytes can stand for a lot of work, so the files are spread by number rather than by size.
-    plain = image_files.where(_is_plain_png()).repartition(shuffle_partitions(image_files.sparkSession), "file_path")
+    plain = spread(image_files.where(_is_plain_png()), "file_path")
     whole = F.when(_problem().isNull(), F.col("file_bytes")).alias("data")
     pictures = with_header(plain).select(F.col("file_path").alias("name"), "header.width", "header.height", whole)
     return _crops(pictures, lambda picture: picture["data"] and png_samples(picture["data"]))

@@ -23,13 +23,26 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. Without `master`, spark-submit decides."""
+    """Start a session, or return the running one. Without `master`, spark-submit decides.
+
+    On a single machine, work is spread over as many tasks as there are cores unless a number is set.
+    """
     builder = SparkSession.builder.appName("takebook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Over how many tasks the session spreads work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from takebook.session import is_local
 from takebook.sources.sinks import write_table
 
 _PROCESS_ID = uuid.uuid4().hex[:12]
@@ -27,7 +28,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         own_folder = tempfile.mkdtemp(prefix="takebook-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

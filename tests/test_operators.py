@@ -11,6 +11,7 @@ from takebook.operators.graph import connected_components, forest_roots
 from takebook.operators.latest import newest, oldest
 from takebook.operators.lookup import fits_broadcast, hot_keys, lookup
 from takebook.operators.running import after, before, running
+from takebook.operators.spread import spread
 from takebook.sources.storage import materialize
 from tests.compare import keyed
 
@@ -64,6 +65,10 @@ def test_only_small_inputs_are_broadcast(spark):
     assert not fits_broadcast(generous.range(10**9))
 
 
+def test_small_rows_stay_spread_after_an_aggregation_on_their_key(spark):
+    assert largest_share(spread(spark.range(2000).selectExpr("id % 1000 AS key").distinct(), "key")) < 0.3
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_cross_the_cuts(sprawling_spark, keys):
     dice, values = random.Random(1), [None, *range(-9, 9)]
