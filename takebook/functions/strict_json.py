@@ -61,22 +61,30 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) ->
     Nearly all texts pass through `from_json` once. The slower VARIANT parser only sees those that it
     complains about and those with a string that looks like another kind of value.
     """
-    with_seal, seal = StructType([*schema, StructField("_seal", LONG)]), joined('{"_seal":', F.xxhash64(text), "}")
-    sealed = joined('{"values":[', seal, ",", text, ",", seal, "]}")
-    parsed = F.from_json(sealed, object_of(values=ArrayType(with_seal), unread=TEXT), _STRICT)
-
+    with_seal = StructType([*schema, StructField("_seal", LONG)])
     opening, value, closing = (F.get("_parsed.values", place) for place in range(3))
     is_alone = (F.array_size("_parsed.values") == 3) & (opening["_seal"] == closing["_seal"])
-    in_doubt = F.isnotnull("_parsed.unread") | F.concat_ws("\n", *_texts_in(value, schema)).rlike(_PRINTED_VALUE)
-    reread = once(parse_value(text).try_cast(_with_open_leaves(with_seal)), lambda found: as_type(found, with_seal))
+    looks_converted = F.concat_ws("\n", *_texts_in(value, schema)).rlike(_PRINTED_VALUE)
+    in_doubt = F.isnotnull("_parsed.unread") | looks_converted
     without_seal = F.when(F.isnotnull("_value"), F.struct([f"_value.{member}" for member in schema.names]))
     return (
-        rows.withColumn("_parsed", parsed)
-        .withColumn("_value", F.when(in_doubt, reread).when(is_alone, value))
+        rows.withColumn("_parsed", _read_between_seals(text, with_seal))
+        .withColumn("_value", F.when(in_doubt, _read_as_variant(text, with_seal)).when(is_alone, value))
         .select(*rows.columns, without_seal.alias(name))
     )
 
 
+def _read_between_seals(text: Column, schema: StructType) -> Column:
+    """A struct with the array `values`, and with `unread` set if anything in it was broken or mistyped."""
+    seal = joined('{"_seal":', F.xxhash64(text), "}")
+    sealed = joined('{"values":[', seal, ",", text, ",", seal, "]}")
+    return F.from_json(sealed, object_of(values=ArrayType(schema), unread=TEXT), _STRICT)
+
+
+def _read_as_variant(text: Column, schema: StructType) -> Column:
+    return once(parse_value(text).try_cast(_with_open_leaves(schema)), lambda found: as_type(found, schema))
+
+
 def _texts_in(value: Column, data_type: DataType) -> Iterator[Column]:
     """The strings at any depth of `value`; those inside an array come as one array of strings."""
     if isinstance(data_type, StructType):

@@ -58,6 +58,6 @@ def hot_keys(rows: DataFrame, key: str, spread_by: str) -> list:
     partitions = shuffle_partitions(rows.sparkSession)
     # Unlike `sample`, a filter on a hash moves down to the scan, so the other rows are never computed.
     glimpse = rows.where(F.hash(spread_by).between(0, int(_CENSUS_SHARE * 2**32)))
-    counts = glimpse.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
-    leaders = counts.orderBy(F.desc("is_total"), F.desc("size")).take(partitions)
-    return [leader[key] for leader in leaders[1:] if leader.size * partitions > leaders[0].size]
+    counts = glimpse.groupBy(key).count()
+    fair_share = counts.agg(F.sum("count") / partitions).scalar()
+    return [hot[key] for hot in counts.where(F.col("count") > fair_share).collect()]

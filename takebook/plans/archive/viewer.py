@@ -24,6 +24,9 @@ from takebook.sources.storage import output_folder
 
 DEFAULT_ASKED_IDS = ("latest", "LATEST", "no-such-run", "")
 
+# A short list is exported in files of about this many runs, and a long one in a file for each task.
+RUNS_PER_FILE = 1000
+
 # The payloads of a run by kind. The first that a run has is shown.
 SHOWN_PAYLOADS = {"success": layout.TASK, "request_failed": layout.REQUEST_FAILED, "task_failed": layout.TASK_FAILED}
 
@@ -49,8 +52,9 @@ def run_list_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     entries = read_entries(spark, data_dir)
     ranks = newest_first(entries.select("run_id").distinct())
     # Ranks have no gaps, so they tell each run its file. A sort would compute the catalog twice to find the cuts.
-    files = shuffle_partitions(spark)
-    file_number = (F.col("list_rank") * files / (ranks.count() + 1)).cast("int")
+    run_count = ranks.count()
+    files = min(shuffle_partitions(spark), run_count // RUNS_PER_FILE + 1)
+    file_number = (F.col("list_rank") * files / (run_count + 1)).cast("int")
     listed = catalog(entries).join(ranks, "run_id").repartitionById(files, file_number)
     exported = listed.sortWithinPartitions("list_rank").select(
         "run_id",

@@ -53,9 +53,9 @@ def request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid tasks that repeat an earlier task with the same sources and the same typed options."""
-    named = with_paths(read_requests(spark, data_dir).where((F.col("video_arg") != "") & (F.col("image_arg") != "")))
+    typed = with_paths(read_requests(spark, data_dir).where((F.col("video_arg") != "") & (F.col("image_arg") != "")))
     flags = (is_set(flag).alias(flag) for flag in ("no_auto_crop", "no_auto_trim"))
-    recipes = named.select("request_id", "video_path", "image_path", "trim_start", "trim_duration", "ratio", *flags)
+    recipes = typed.select("request_id", "video_path", "image_path", "trim_start", "trim_duration", "ratio", *flags)
     tasks = creations(read_table(spark, data_dir, "service_calls"))
     ordered = running(
         lookup(tasks, recipes, "request_id", spread_by="task_id", how="inner"),

@@ -34,8 +34,8 @@ _SKETCH_LEADERS = 1_000
 def read_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each request and source that it names, with the `media_kind` and `file_path`."""
     cells = (cell for kind in MEDIA_KINDS for cell in (F.lit(kind), F.col(f"{kind}_path")))
-    named = F.stack(F.lit(len(MEDIA_KINDS)), *cells).alias("media_kind", "file_path")
-    return with_paths(read_requests(spark, data_dir)).select("requested_at", named).where(F.isnotnull("file_path"))
+    mention = F.stack(F.lit(len(MEDIA_KINDS)), *cells).alias("media_kind", "file_path")
+    return with_paths(read_requests(spark, data_dir)).select("requested_at", mention).where(F.isnotnull("file_path"))
 
 
 @job

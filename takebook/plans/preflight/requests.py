@@ -62,10 +62,10 @@ def with_run_folder(requests: DataFrame) -> DataFrame:
 def request_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's sources as absolute paths, whether they exist, and whether the image must be converted."""
     listed = read_table(spark, data_dir, "media_files")
-    named = found = with_paths(read_requests(spark, data_dir))
+    requests = found = with_paths(read_requests(spark, data_dir))
     for kind in MEDIA_KINDS:
         files = listed.select(F.col("file_path").alias(f"{kind}_path"), F.lit(True).alias(f"{kind}_listed"))
-        found = lookup(found, files, f"{kind}_path", spread_by="request_id", census=named)
+        found = lookup(found, files, f"{kind}_path", spread_by="request_id", census=requests)
     return found.select(
         "request_id",
         "video_path",
@@ -95,9 +95,9 @@ def request_options(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def run_id_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and folder of each request's run, and how many requests write into that same folder."""
-    named = with_run_folder(read_requests(spark, data_dir))
-    shared = named.groupBy("run_dir").count().where(F.col("count") > 1)
-    return lookup(named, shared, "run_dir", spread_by="request_id").select(
+    placed = with_run_folder(read_requests(spark, data_dir))
+    shared = placed.groupBy("run_dir").count().where(F.col("count") > 1)
+    return lookup(placed, shared, "run_dir", spread_by="request_id").select(
         "request_id",
         utc_text(F.col("requested_at")).alias("created_text"),
         "run_id",

@@ -76,6 +76,7 @@ def test_a_corrupt_record_is_quarantined_and_its_run_still_listed(spark, tmp_pat
     assert corrupt_records(spark, archive, strict=True).isEmpty()
 
 
+@mock.patch("takebook.plans.archive.viewer.RUNS_PER_FILE", 2)
 def test_the_list_is_exported_in_order_and_can_be_paged(sprawling_spark, tmp_path):
     names = ["b", "a", "_x", "B", "2025-02", "2025-01", "-x"]
     rows = [entry(name, None) for name in names] + [entry("a", layout.TASK, {"x": None}), entry("a", "output.mp4")]

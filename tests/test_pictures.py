@@ -11,8 +11,10 @@ import numpy as np
 import pytest
 
 from takebook.functions.jpeg import encode_jpeg
+from takebook.functions.png import png_samples
 from takebook.plans.media import pictures
 from takebook.plans.media.pictures import image_crop_pixels, image_file_probe, scan_pictures
+from takebook.sources.tables import read_table
 from tests.compare import keyed
 from tests.rows import write_tables
 
@@ -70,10 +72,10 @@ def with_files(folder, files: dict[str, bytes]) -> str:
     return write_tables(folder / "data", parts=2, image_files=rows)
 
 
-def decoded(spark, folder, jpegs: dict[str, bytes]) -> dict[str, np.ndarray]:
+def decoded(spark, folder, files: dict[str, bytes]) -> dict[str, np.ndarray]:
     """The pictures as Spark's own decoder sees them."""
     folder.mkdir()
-    for name, content in jpegs.items():
+    for name, content in files.items():
         (folder / name).write_bytes(content)
     found = keyed(scan_pictures(spark, str(folder)), "name", "data", "height", "width")
     return {name: np.array(list(data)).reshape(*sides, 3)[..., ::-1] for name, (data, *sides) in found.items()}
@@ -160,6 +162,14 @@ def test_prepared_jpegs_show_the_box_and_bad_files_are_quarantined(spark, tmp_pa
         assert np.abs(prepared[name] - cut(samples)).mean() < 1.5, name
 
 
+def test_plain_pngs_unpack_to_what_sparks_decoder_sees(spark, sample_dir, tmp_path):
+    files = read_table(spark, sample_dir, "image_files").toArrow()["file_bytes"].to_pylist()
+    whole_rgb = [content for content in files if content[24:26] == b"\x08\x02" and content[-8:-4] == b"IEND"]
+    pngs = {str(number): content for number, content in enumerate([png(noise(40, 30, 3), RGB), *whole_rgb])}
+    by_spark = decoded(spark, tmp_path / "pngs", pngs)
+    assert all(np.array_equal(png_samples(content), by_spark[name]) for name, content in pngs.items())
+
+
 def test_jpegs_of_extreme_pictures_read_back(spark, tmp_path):
     chequered = (np.indices((17, 33, 3))[:2].sum(axis=0) % 2 * 255).astype(np.uint8)
     drawn = {"noise": noise(40, 41, 3), "dot": noise(1, 1, 3), "chequered": chequered, "black": 0 * chequered}
