@@ -79,7 +79,7 @@ def refresh_catalog(entries: DataFrame, folder: str) -> DataFrame:
     spark = entries.sparkSession
     entries = entries.withColumn("month", F.trunc(utc_date("synced_at"), "month"))
     labels = {month: f"{month:%Y-%m}-rows-{rows}" for month, rows in sorted(entries.groupBy("month").count().collect())}
-    stored = KeyedTable(spark, f"{folder}/catalog", StructType.fromDDL(CATALOG_SCHEMA), keys=["run_id"])
+    stored = KeyedTable(spark, f"{folder}/refreshed_catalog", StructType.fromDDL(CATALOG_SCHEMA), keys=["run_id"])
     unfinished = [month for month, label in labels.items() if not stored.has(label)]
     if unfinished:
         arrivals = synced_versions(entries.where(F.col("month").isin(unfinished)))
@@ -96,6 +96,6 @@ def refresh_catalog(entries: DataFrame, folder: str) -> DataFrame:
 def catalog_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly synced files into the stored catalog month by month, going on where the last call stopped.
 
-    Keeps `catalog` and `synced_versions`.
+    Keeps `refreshed_catalog` and `synced_versions`.
     """
     return refresh_catalog(read_entries(spark, data_dir), output_folder(spark, output_dir, "catalog_refresh"))

@@ -51,11 +51,11 @@ def stream_preflight(
 ) -> DataFrame:
     """The plan or the reject reason of each request as it arrives, before anything is encoded or paid for.
 
-    The media store and its probes are taken as they are at the start. Keeps `plans` and `rejects`.
+    The media store and its probes are taken as they are at the start. Keeps `streamed_plans` and `streamed_rejects`.
     """
     folder = output_folder(spark, output_dir, "stream_preflight")
-    plans = AppendTable(spark, f"{folder}/plans", StructType.fromDDL(PLAN_SCHEMA))
-    refused = AppendTable(spark, f"{folder}/rejects", StructType.fromDDL(REJECT_SCHEMA))
+    plans = AppendTable(spark, f"{folder}/streamed_plans", StructType.fromDDL(PLAN_SCHEMA))
+    refused = AppendTable(spark, f"{folder}/streamed_rejects", StructType.fromDDL(REJECT_SCHEMA))
     videos, images = read_sources(spark, data_dir)
     stored = write_together(spark, lambda: materialize(videos, "videos"), lambda: materialize(images, "images"))
 
@@ -67,7 +67,7 @@ def stream_preflight(
             plans.append(accepted(checked).select("plan.*"), label)
             refused.append(rejects(checked), label)
 
-    for_each_batch(spark, _new_requests(spark, data_dir, pace), check, f"{folder}/plans/_checkpoint", pace)
+    for_each_batch(spark, _new_requests(spark, data_dir, pace), check, f"{plans.path}/_checkpoint", pace)
     return refused.read().select("request_id", "reject_reason").unionByName(plans.read(), allowMissingColumns=True)
 
 

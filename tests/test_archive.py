@@ -129,7 +129,7 @@ def test_a_refresh_writes_only_touched_runs_and_takes_rows_of_finished_months(sp
     add_rows(archive, "run_files", [entry("a", layout.TASK, "", 1, synced_at=at(2 * MONTH))])
     refreshed = keyed(catalog_refresh(spark, archive, str(tmp_path)), "run_id", "status", "last_month")
     assert refreshed == {"a": ("succeeded", date(2025, 9, 1)), "b": ("failed", date(2025, 8, 1))}
-    assert keyed(spark.read.parquet(f"{tmp_path}/catalog/*2025-09*"), "run_id", "file_count") == {"a": 1}
+    assert keyed(spark.read.parquet(f"{tmp_path}/refreshed_catalog/*2025-09*"), "run_id", "file_count") == {"a": 1}
 
     add_rows(archive, "run_files", [entry("b", "notes.txt")])
     assert_as_defined(catalog_refresh(spark, archive, str(tmp_path)), "catalog_refresh", archive)

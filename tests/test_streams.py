@@ -7,6 +7,7 @@ from time import sleep
 
 import pytest
 
+from takebook.plans.preflight.validation import request_validation
 from takebook.streaming.requests import stream_preflight, stream_work_sessions
 from takebook.streaming.runner import Pace
 from takebook.streaming.runs import stream_run_status
@@ -43,6 +44,14 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(spark, tmp_pa
     assert_as_defined(stream(spark, data_dir, str(output), Pace(files_per_batch=1)), stream.__name__, data_dir)
 
 
+def test_a_batch_job_in_the_same_folder_leaves_the_streams_rejects_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", run_requests=[request(1)])
+    stream_preflight(spark, data_dir, str(tmp_path))
+    request_validation(spark, data_dir, str(tmp_path))
+    resumed = stream_preflight(spark, data_dir, str(tmp_path))
+    assert keyed(resumed, "request_id", "reject_reason") == {1: "video_not_found"}
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     def sessions_after(*minutes: int) -> dict:
         add_rows(tmp_path, "run_requests", [request(minute, minute) for minute in minutes])
