@@ -5,78 +5,55 @@ Every pass is stored in the shared scratch folder, so a lost executor repeats pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takebook.functions.columns import struct_of
-from takebook.operators.lookup import lookup
-from takebook.sources.storage import materialize
-
-# A remainder of this many edges is a moment's work for a task, but would take a dozen more passes.
-REMAINDER_EDGES = 50_000
+from takebook.operators.lookup import Census, lookup
+from takebook.sources.storage import Workspace
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for each `node`, which is some node of its component. Edges have the ends `a` and `b`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node merges
-    into its neighbour with the least hash, which shrinks the graph by a constant factor whatever its
-    shape. Passes go on until at most `remainder_edges` are counted between the merged nodes. `edges` is
-    read more than once, so it should be a stored table.
+    This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018): in each pass every node merges into
+    the node with the least hash within two steps. A star is gone after one pass and any graph shrinks by a
+    constant factor. Passes go on until no edge is left. `edges` is read more than once, so it should be a
+    stored table.
     """
-    merges: list[DataFrame] = []
-    while not merges or edges.count() > remainder_edges:
-        merges.append(materialize(_merges(edges, seed=len(merges)), "merges"))
-        edges = materialize(_simple(_contracted(edges, merges[-1])), "edges")
-
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.schema).toDF("node", "component")
-    for earlier in reversed(merges):
-        followed = lookup(earlier, labels.toDF("component", "_final"), "component", spread_by="node")
-        labels = materialize(followed.select("node", F.coalesce("_final", "component").alias("component")), "labels")
-    return labels
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find: in place of a few edges, one from each of their nodes to the leader of its component."""
-    leaders = {}
-
-    def leader(node):
-        while leaders.setdefault(node, node) != node:
-            leaders[node] = leaders[leaders[node]]
-            node = leaders[node]
-        return node
-
-    for batch in batches:
-        for edge in batch.to_pylist():
-            leaders[leader(edge["a"])] = leader(edge["b"])
-    if leaders:
-        yield pa.record_batch([list(leaders), [leader(node) for node in leaders]], schema=batch.schema)
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats."""
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    with Workspace(edges.sparkSession, "components") as work:
+        merges: list[DataFrame] = []
+        while not merges or not edges.isEmpty():
+            hubs = Census(edges, ["a", "b"], F.xxhash64("a", "b"))
+            merges.append(work.store(_merges(edges, hubs, seed=len(merges))))
+            edges = work.store(_contracted(edges, merges[-1], hubs), replacing=[edges])
 
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            followed = lookup(earlier, labels.toDF("component", "_final"), "component", spread_by="node")
+            final = followed.select("node", F.coalesce("_final", "component").alias("component"))
+            labels = work.store(final, replacing=[labels, earlier])
+        return work.keep(labels)
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
+
+def _merges(edges: DataFrame, hubs: Census, seed: int) -> DataFrame:
+    """For each node, the one with the least hash among itself, its neighbours and theirs."""
 
     def ticket(end: str) -> Column:
         return struct_of(hash=F.xxhash64(F.lit(seed), end), node=end)
 
-    offers = edges.select(F.least(ticket("a"), ticket("b")).alias("ticket"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("ticket")["node"].alias("component"))
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
+    near = both_ways.groupBy("a").agg(F.min(F.least(ticket("a"), ticket("b"))).alias("ticket"))
+    offers = lookup(both_ways, near, "a", spread_by="b", census=hubs)
+    return offers.groupBy(F.col("b").alias("node")).agg(F.min("ticket")["node"].alias("component"))
 
 
-def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    """The edges between the nodes that their ends merged into."""
-    from_a = lookup(edges, merges.toDF("a", "_new_a"), "a", spread_by="b")
-    from_both = lookup(from_a, merges.toDF("b", "_new_b"), "b", spread_by="a", census=edges)
-    return from_both.select(F.col("_new_a").alias("a"), F.col("_new_b").alias("b"))
+def _contracted(edges: DataFrame, merges: DataFrame, hubs: Census) -> DataFrame:
+    """The edges between the nodes that their ends merged into, without loops and repeats."""
+    for end, other in ("ab", "ba"):
+        edges = lookup(edges, merges.toDF(end, f"_new_{end}"), end, spread_by=other, census=hubs)
+    ordered = edges.select(F.least("_new_a", "_new_b").alias("a"), F.greatest("_new_a", "_new_b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def forest_roots(parents: DataFrame) -> DataFrame:
@@ -87,13 +64,14 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     reach = parents.where(F.isnotnull("parent")).select(
         "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("moved")
     )
-    while not reach.where("moved").isEmpty():
-        onward = reach.select(F.col("node").alias("root"), F.struct("root", "depth").alias("_onward"))
-        jumped = lookup(reach.where("moved"), onward, "root", spread_by="node").select(
-            "node",
-            F.coalesce("_onward.root", "root").alias("root"),
-            (F.col("depth") + F.coalesce("_onward.depth", F.lit(0))).alias("depth"),
-            F.isnotnull("_onward").alias("moved"),
-        )
-        reach = materialize(reach.where(~F.col("moved")).unionByName(jumped), "reach")
-    return reach.drop("moved")
+    with Workspace(parents.sparkSession, "reach") as work:
+        while not reach.where("moved").isEmpty():
+            onward = reach.select(F.col("node").alias("root"), F.struct("root", "depth").alias("_onward"))
+            jumped = lookup(reach.where("moved"), onward, "root", spread_by="node").select(
+                "node",
+                F.coalesce("_onward.root", "root").alias("root"),
+                (F.col("depth") + F.coalesce("_onward.depth", F.lit(0))).alias("depth"),
+                F.isnotnull("_onward").alias("moved"),
+            )
+            reach = work.store(reach.where(~F.col("moved")).unionByName(jumped), replacing=[reach])
+        return work.keep(reach).drop("moved")

@@ -6,7 +6,11 @@ and nearly every lookup here has that shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takebook.session import shuffle_partitions
@@ -18,25 +22,56 @@ _BROADCAST_CEILING_BYTES = 64 * 1024 * 1024
 _CENSUS_SHARE = 0.05
 
 
+@dataclass
+class Census:
+    """The hot keys in some columns of one type. They are counted in one pass, when a lookup first needs them."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    spread_by: Column | str
+
+    @cached_property
+    def ways(self) -> dict:
+        """Into how many parts to split each key, null included, that seems to exceed one partition's share.
+
+        That is the power of two which brings a part to half a share or less. Each column has fewer such
+        keys than there are partitions, however large the table is.
+        """
+        partitions = shuffle_partitions(self.rows.sparkSession)
+        # Unlike `sample`, a filter on a hash moves down to the scan, so the other rows are never computed.
+        glimpse = self.rows.where(F.hash(self.spread_by).between(0, int(_CENSUS_SHARE * 2**32)))
+        counts = glimpse.select(F.explode(F.array(*self.keys)).alias("key")).groupBy("key").count()
+        fair_share = counts.agg(F.sum("count") / (partitions * len(self.keys))).scalar()
+        shares = counts.select("key", (F.col("count") / fair_share).alias("shares")).where(F.col("shares") > 1)
+        return {hot.key: 2 << int(hot.shares).bit_length() for hot in shares.collect()}
+
+    def ways_of(self, key: str) -> Column:
+        """`ways` as an expression, which is 1 for all other keys."""
+        chosen = F.when(F.isnull(key), self.ways.get(None, 1))
+        for number in sorted(set(self.ways.values())):
+            chosen = chosen.when(F.col(key).isin([hot for hot, ways in self.ways.items() if ways == number]), number)
+        return chosen.otherwise(1)
+
+
 def lookup(
-    rows: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "left", census: DataFrame | None = None
+    rows: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "left", census: Census | None = None
 ) -> DataFrame:
     """Join `rows` to `details`, which has at most one row per `key` and is no larger than its inputs.
 
-    Small details are broadcast. Otherwise the rows of hot keys are spread over all tasks by a hash of the
-    column `spread_by`, which should tell them apart, and only the details of those keys are copied. The hash
-    sends a row to the same task again when lost work is repeated.
+    Small details are broadcast. Otherwise the rows of each hot key are spread over a number of tasks that
+    follows its share, by a hash of the column `spread_by`, which should tell them apart. Only the details of
+    those keys are copied. The hash sends a row to the same task again when lost work is repeated.
 
-    Hot keys are looked for in `census`, by default `rows`. Pass an earlier stage with the same two
-    columns if `rows` is costly to compute twice; what is found affects balance only, never the result.
+    Hot keys are looked for in `rows`. Pass a `census` to share one between lookups, or to take it on an earlier
+    stage if `rows` is costly to compute twice; what is found affects balance only, never the result.
     """
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), key, how)
-    hot = hot_keys(rows if census is None else census, key, spread_by)
-    if not hot:
+    census = census or Census(rows, [key], spread_by)
+    if not census.ways:
         return rows.join(details, key, how)
 
-    ways = F.when(F.isnull(key) | F.col(key).isin(hot), 2 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    ways = census.ways_of(key)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), ways).cast("int"))
     copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
@@ -48,16 +83,3 @@ def fits_broadcast(table: DataFrame) -> bool:
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     input_bytes = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
     return input_bytes <= min(threshold, _BROADCAST_CEILING_BYTES)
-
-
-def hot_keys(rows: DataFrame, key: str, spread_by: str) -> list:
-    """The keys, null included, that seem to hold more than one partition's share of the rows.
-
-    There are fewer of them than partitions, however large the table is.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    # Unlike `sample`, a filter on a hash moves down to the scan, so the other rows are never computed.
-    glimpse = rows.where(F.hash(spread_by).between(0, int(_CENSUS_SHARE * 2**32)))
-    counts = glimpse.groupBy(key).count()
-    fair_share = counts.agg(F.sum("count") / partitions).scalar()
-    return [hot[key] for hot in counts.where(F.col("count") > fair_share).collect()]

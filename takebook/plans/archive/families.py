@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook.operators.graph import connected_components, forest_roots
-from takebook.operators.lookup import lookup
+from takebook.operators.lookup import Census, lookup
 from takebook.plans.archive.runs import read_preflights
 from takebook.registry import job
 from takebook.sources.storage import materialize
@@ -48,17 +48,19 @@ def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     preflights = read_preflights(spark, data_dir, "created_at", *_SOURCES).where(F.isnotnull("created_at"))
     origins = (_holding_run(source).alias(f"{source}_run") for source in _SOURCES)
     dated = linked = materialize(preflights.select("run_id", "created_at", *origins), "runs")
+    census = Census(dated, [f"{source}_run" for source in _SOURCES], "run_id")
     candidates = []
     for source in _SOURCES:
         origin = dated.select(F.col("run_id").alias(f"{source}_run"), F.col("created_at").alias(f"{source}_at"))
-        linked = lookup(linked, origin, f"{source}_run", spread_by="run_id", census=dated)
+        linked = lookup(linked, origin, f"{source}_run", spread_by="run_id", census=census)
         candidates.append(F.when(F.col(f"{source}_at") < F.col("created_at"), F.col(f"{source}_run")))
     parents = linked.select(F.col("run_id").alias("node"), F.coalesce(*candidates).alias("parent"))
     parents = materialize(parents, "parents")
 
     descendants = forest_roots(parents)
     rooted = parents.join(descendants, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return lookup(rooted, descendants.groupBy("root").count(), "root", spread_by="node", census=descendants).select(
+    sizes, large_families = descendants.groupBy("root").count(), Census(descendants, ["root"], "node")
+    return lookup(rooted, sizes, "root", spread_by="node", census=large_families).select(
         F.col("node").alias("run_id"),
         F.col("parent").alias("parent_run_id"),
         F.col("root").alias("root_run_id"),

@@ -12,7 +12,7 @@ from takebook.functions.options import is_set
 from takebook.functions.strict_json import members, parse_value
 from takebook.functions.text import first_that_applies, translated
 from takebook.operators.latest import newest_where
-from takebook.operators.lookup import lookup
+from takebook.operators.lookup import Census, lookup
 from takebook.plans.generation.calls import (
     CALL_KINDS,
     CALL_ORDER,
@@ -87,7 +87,8 @@ def with_outcome(checked: DataFrame, requests: DataFrame, calls: DataFrame, poll
     tasks = deadlines(creations(calls), with_output(finishes(polls, "task_json")), requests).select(
         "task_id", "timed_out", "final_status", "task_json", F.col("output_url").alias("result_url")
     )
-    submitted = lookup(submissions(calls), tasks, "task_id", spread_by="request_id", census=calls)
+    busy_tasks = Census(calls, ["task_id"], "request_id")
+    submitted = lookup(submissions(calls), tasks, "task_id", spread_by="request_id", census=busy_tasks)
     calls_service = ~is_set("preflight_only") & is_set("has_api_key")
     outcome = first_that_applies(
         preflight_only=is_set("preflight_only"),

@@ -10,7 +10,7 @@ from takebook.functions.options import DEFAULT_TIMEOUT_MINUTES, non_negative_num
 from takebook.functions.paths import base_name, needs_normalizing, resolve_path
 from takebook.functions.text import joined, non_empty
 from takebook.functions.times import utc_text
-from takebook.operators.lookup import lookup
+from takebook.operators.lookup import Census, lookup
 from takebook.registry import job
 from takebook.sources.tables import read_table
 
@@ -29,6 +29,11 @@ def with_paths(requests: DataFrame) -> DataFrame:
     )
 
 
+def path_census(requests: DataFrame) -> Census:
+    """The hot videos and portraits of requests that have their paths."""
+    return Census(requests, [f"{kind}_path" for kind in MEDIA_KINDS], "request_id")
+
+
 def with_options(requests: DataFrame) -> DataFrame:
     """Adds the parsed options, which are null where invalid, and a flag that tells whether each is valid."""
     default_timeout = F.when(F.isnull("timeout_minutes"), float(DEFAULT_TIMEOUT_MINUTES))
@@ -63,9 +68,10 @@ def request_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's sources as absolute paths, whether they exist, and whether the image must be converted."""
     listed = read_table(spark, data_dir, "media_files")
     requests = found = with_paths(read_requests(spark, data_dir))
+    census = path_census(requests)
     for kind in MEDIA_KINDS:
         files = listed.select(F.col("file_path").alias(f"{kind}_path"), F.lit(True).alias(f"{kind}_listed"))
-        found = lookup(found, files, f"{kind}_path", spread_by="request_id", census=requests)
+        found = lookup(found, files, f"{kind}_path", spread_by="request_id", census=census)
     return found.select(
         "request_id",
         "video_path",

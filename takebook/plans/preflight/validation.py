@@ -13,7 +13,7 @@ from takebook.functions.text import first_that_applies
 from takebook.operators.filters import keep_parsed
 from takebook.operators.lookup import lookup
 from takebook.plans.preflight.probes import probed_images, probed_videos, with_crop
-from takebook.plans.preflight.requests import read_requests, with_options, with_paths
+from takebook.plans.preflight.requests import path_census, read_requests, with_options, with_paths
 from takebook.registry import job
 from takebook.sources.sinks import write_table, write_together
 from takebook.sources.storage import materialize, output_folder
@@ -108,8 +108,9 @@ def _planned_media() -> dict[str, Column]:
 def check_requests(requests: DataFrame, sources: Sources) -> DataFrame:
     """Every request with its sources' probes, its plans, and the first `reject_reason` that stops it, if any."""
     typed = with_options(with_paths(requests))
-    with_video = lookup(typed, sources.videos, "video_path", spread_by="request_id")
-    with_both = lookup(with_video, sources.images, "image_path", spread_by="request_id", census=typed)
+    census = path_census(typed)
+    with_video = lookup(typed, sources.videos, "video_path", spread_by="request_id", census=census)
+    with_both = lookup(with_video, sources.images, "image_path", spread_by="request_id", census=census)
     return with_excerpt(with_both).withColumns({**_planned_media(), "reject_reason": _first_error()})
 
 

@@ -6,12 +6,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from takebook.session import is_local
+from takebook.session import is_local, setting
 from takebook.sources.sinks import write_table
 
 _PROCESS_ID = uuid.uuid4().hex[:12]
@@ -25,16 +26,17 @@ def scratch_root(spark: SparkSession) -> str:
 
     Only a local session may do without that setting; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        own_folder = tempfile.mkdtemp(prefix="takebook-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(own_folder)
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/takebook-{_PROCESS_ID}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return f"{(shared or _temporary_folder()).rstrip('/')}/takebook-{_PROCESS_ID}"
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="takebook-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -54,6 +56,48 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, fresh_folder(rows.sparkSession, label))
 
 
+class Workspace:
+    """The scratch tables of a job of many steps. Those that are not kept are removed at the end of the block.
+
+    Disk use thus follows the largest step instead of the sum of all steps.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._remove(list(self._tables))
+
+    def store(self, rows: DataFrame, replacing: Iterable[DataFrame] = ()) -> DataFrame:
+        """Like `materialize`. Afterwards the shuffle files are given up, and so are the tables `replacing`."""
+        folder = fresh_folder(self._spark, self._label)
+        self._tables[folder] = None
+        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            self._tables[folder] = table = write_table(rows, folder)
+        for superseded in replacing:
+            self._remove(self._folders_of(superseded))
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlast the block, until `release_scratch`."""
+        for folder in self._folders_of(table):
+            del self._tables[folder]
+        return table
+
+    def _folders_of(self, table: DataFrame) -> list[str]:
+        """Where this workspace stored `table`; nowhere if it came from outside."""
+        return [folder for folder, stored in self._tables.items() if stored is table]
+
+    def _remove(self, folders: list[str]) -> None:
+        for folder in folders:
+            del self._tables[folder]
+            remove_own_folder(self._spark, folder)
+
+
 @contextmanager
 def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A fresh scratch folder that is removed again at the end of the block."""
@@ -61,15 +105,19 @@ def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        files, place = _locate(spark, folder)
-        files.delete(place, True)
+        remove_own_folder(spark, folder)
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results that still read from it become unusable."""
     while _own_roots:
-        files, root = _locate(spark, _own_roots.pop())
-        files.delete(root, True)
+        remove_own_folder(spark, _own_roots.pop())
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has named and made in this process."""
+    files, place = _locate(spark, folder)
+    files.delete(place, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

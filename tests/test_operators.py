@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from takebook.operators.graph import connected_components, forest_roots
 from takebook.operators.latest import newest, oldest
-from takebook.operators.lookup import fits_broadcast, hot_keys, lookup
+from takebook.operators.lookup import Census, fits_broadcast, lookup
 from takebook.operators.running import after, before, running
 from takebook.operators.spread import spread
 from takebook.sources.storage import materialize
@@ -39,9 +39,14 @@ def test_ties_in_time_go_to_the_id_and_null_values_count(spark):
 
 
 def test_only_heavy_keys_are_hot(skewed):
-    assert set(hot_keys(skewed, "key", "id")) == {7, None}
-    assert hot_keys(skewed.where("key > 7"), "key", "id") == []
-    assert hot_keys(skewed.limit(0), "key", "id") == []
+    assert Census(skewed, ["key"], "id").ways.keys() == {7, None}
+    assert Census(skewed.where("key > 7"), ["key"], "id").ways == {}
+    assert Census(skewed.limit(0), ["key"], "id").ways == {}
+
+
+def test_one_census_serves_several_columns_and_splits_by_share(skewed):
+    rows = skewed.selectExpr("id", "IF(id % 5 < 2, -1, id) AS heavy", "IF(id % 16 = 0, -2, id) AS slight")
+    assert Census(rows, ["heavy", "slight"], "id").ways == {-1: 32, -2: 4}
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -90,13 +95,12 @@ def test_running_totals_spread_a_hot_group(skewed):
     assert largest_share(numbered.where("earlier >= 0")) < 0.07
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100, 10_000])
-def test_components_of_a_chain_a_star_and_small_pieces(spark, remainder_edges):
+def test_components_of_a_chain_a_star_and_small_pieces(spark):
     nodes = random.Random(1).sample(range(1000), 1000)
     chain, star, pairs, loner = nodes[:400], nodes[400:799], nodes[799:999], nodes[999]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(pairs[::2], pairs[1::2]), (loner, loner)]
     stored = materialize(spark.createDataFrame(edges + edges[:50], ["a", "b"]), "edges")
-    components = connected_components(stored, remainder_edges).groupBy("component").agg(F.collect_list("node"))
+    components = connected_components(stored).groupBy("component").agg(F.collect_list("node"))
     expected = [chain, star, *zip(pairs[::2], pairs[1::2]), [loner]]
     assert sorted(sorted(members) for _, members in components.collect()) == sorted(map(sorted, expected))
 

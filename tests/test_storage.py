@@ -23,6 +23,20 @@ def test_scratch_lies_in_the_shared_folder_and_only_its_own_part_is_released(spa
     assert [folder.name for folder in tmp_path.iterdir()] == ["other-job"]
 
 
+def test_a_workspace_leaves_only_what_is_kept(spark, tmp_path):
+    def tables() -> int:
+        return len(list(tmp_path.glob("*/steps-*")))
+
+    with mock.patch.object(storage, "scratch_root", return_value=f"{tmp_path}/own"):
+        foreign = storage.materialize(spark.range(3), "foreign")
+        with storage.Workspace(spark, "steps") as work:
+            first = work.store(foreign, replacing=[foreign])
+            second = work.store(first.distinct(), replacing=[first])
+            assert tables() == 1
+            last = work.keep(work.store(second))
+    assert (tables(), last.count(), foreign.count()) == (1, 3, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
