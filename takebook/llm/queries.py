@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from takebook.llm import quality, toxicity
+from takebook.llm.corpus import documents
 from takebook.llm.cutting import cut_report
 from takebook.llm.decontamination import contamination
+from takebook.llm.jaccard import near_duplicate_groups
+from takebook.llm.language import train_language
+from takebook.llm.neighbours import nearest_neighbours
 from takebook.llm.packing import pack
+from takebook.llm.sentence_dedup import repeated_sentences
+from takebook.llm.sharding import assign_shards, shared_line_links
 from takebook.llm.suffix_dedup import repeated_spans
 from takebook.llm.tokens import token_pieces
 from takebook.sources.storage import materialize
@@ -18,6 +25,7 @@ from takebook.sources.tables import table_path
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SHARDS = 16
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,15 +33,73 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _label_held_out() -> Column:
+    return _in_fold(1, 3)
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of `labels` as `label`, without the third of the documents that is held out for testing."""
+    return read(spark, data_dir, "labels").where(~_label_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _decided(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    further = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", _label_held_out().alias("held_out"), "score", predicted, *further)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, whether that reaches 0.7, and the sentences to blame."""
+    docs = _texts(spark, data_dir)
+    model = toxicity.train_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    assessed = docs.select("doc_id", model.assess("text").alias("found")).select("doc_id", "found.*")
+    return _decided(assessed, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good prose, and whether that reaches 0.5."""
+    docs = _texts(spark, data_dir)
+    model = quality.train_quality(docs, training_labels(spark, data_dir, "quality"))
+    return _decided(docs.select("doc_id", model.score("text").alias("score")), quality.THRESHOLD)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, as learned from the `lang` of the four fifths that are not held out."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, 5)
+    labels = read(spark, data_dir, "documents").where(~held_out).select("doc_id", F.col("lang").alias("label"))
+    found = docs.select("doc_id", train_language(docs, labels).predict("text").alias("found"))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where a Jaccard index of 0.85 or more on four-word shingles makes a link."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), width=4, percent=85)
+
+
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every string of 100 bytes is kept only where it first occurs."""
     docs = read(spark, data_dir, "documents")
-    return _cut_digest(cut_report(docs, repeated_spans(docs, min_bytes=100)))
+    report = cut_report(docs, repeated_spans(docs, min_bytes=100))
+    return report.select("doc_id", "n_bytes", "n_removed", _span_count(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_sentences_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each `text` without the runs of sentences that occurred before, and how many bytes and stretches went."""
+    docs = read(spark, data_dir, "documents")
+    report = cut_report(docs, repeated_sentences(docs))
+    return report.select("doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "n_removed", _span_count())
 
 
-def _cut_digest(report: DataFrame) -> DataFrame:
-    n_spans = F.size("removed").cast("bigint").alias("n_spans")
-    return report.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+def _span_count() -> Column:
+    return F.size("removed").cast("bigint").alias("n_spans")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +132,20 @@ def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pieces.join(pack(pieces, SEQUENCE_TOKENS).drop("length"), ["doc_id", "piece"]).select(
         *pieces.columns, "sequence_id", "offset", "partition", "partition_sequences", "partition_lower_bound"
     )
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others found to have the largest inner product."""
+    return nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes, with equal texts and shared lines kept together.
+
+    Shards follow from all documents together and not from an id alone, so `grown_shard`, the place with one
+    shard more, is null.
+    """
+    docs = read(spark, data_dir, "documents")
+    placed = assign_shards(docs, shared_line_links(docs), SHARDS)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
