@@ -5,8 +5,11 @@ from __future__ import annotations
 import importlib
 import pkgutil
 from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from takebook.session import prepare
 
 Job = Callable[..., DataFrame]
 
@@ -15,9 +18,14 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function of a session and a data folder under its own name."""
-    _JOBS[function.__name__] = function
-    return function
+    """Offer a function of a session and a data folder under its own name, and let it run in any session."""
+
+    @wraps(function)
+    def in_prepared_session(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return function(prepare(spark), *arguments, **options)
+
+    _JOBS[function.__name__] = in_prepared_session
+    return in_prepared_session
 
 
 def all_jobs() -> dict[str, Job]:

@@ -7,17 +7,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# What results depend on: a JSON member that is written twice keeps its last value instead of spoiling the record.
+REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# What the jobs need to scale, unless the caller has chosen otherwise.
+PREFERRED = {
+    # Filters on times reach only the files that store them like this.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A JSON member that is written twice keeps its last value instead of spoiling the record.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams accept any lateness, so their state must be free to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SETTINGS = {
+    **REQUIRED,
+    **PREFERRED,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # One job compiles more classes than the default of 100, and a stream would do so again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time to build a plan.
@@ -39,6 +47,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give any session the settings that the jobs rely on. They stay, as a job's result is computed later."""
+    for name, value in (REQUIRED | PREFERRED).items():
+        if name in REQUIRED or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Within the block a setting has this value, and afterwards what it had before."""
