@@ -11,97 +11,131 @@ from takebook.functions.columns import struct_of
 from takebook.functions.framing import AUTO_TRIM_ABOVE_SECONDS, AUTO_TRIM_SECONDS
 from takebook.plans.archive.reviews import reviewed_runs
 from takebook.plans.archive.runs import read_entries
-from takebook.plans.archive.takes import ATTEMPT_VALUES, in_sequence
+from takebook.plans.archive.takes import ATTEMPT_VALUES, has_excerpt, in_sequence, tried_excerpts
 from takebook.registry import job
+from takebook.sources.storage import materialize
 
-# How many standard errors a portrait's assured rate allows for, which makes it hold 39 times in 40.
+# How many standard errors an assured rate allows for, which makes it hold 39 times in 40.
 CONFIDENCE_Z = 1.96
 
+# What came of a task besides the two verdicts: it failed, or it gave a result that nobody has judged.
+TASK_FAILED, UNJUDGED = "task_failed", "unjudged"
+
 
 def read_judged(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    """Runs with `was_good`: true if accepted, false if rejected or if their task failed, and else null."""
+    """Runs with the `fate` of their task, which is null for dry runs and others that never finished one."""
     entries = read_entries(spark, data_dir, layout.PREFLIGHT, layout.TASK, layout.TASK_FAILED, layout.REVIEW)
-    was_bad = (F.col("verdict") == REJECTED) | (F.col("has_task_failed") & ~F.col("has_task"))
-    was_good = F.when(F.col("verdict") == ACCEPTED, True).when(was_bad, False)
-    return reviewed_runs(entries, *values).withColumn("was_good", was_good)
+    of_result = F.when(F.col("verdict").isin(ACCEPTED, REJECTED), F.col("verdict")).otherwise(UNJUDGED)
+    fate = F.when(F.col("has_task"), of_result).when(F.col("has_task_failed"), TASK_FAILED)
+    return reviewed_runs(entries, *values).select("run_id", *values, fate.alias("fate"))
+
+
+def _rated(attempts: DataFrame, keys: list[str], count_name: str, *further: Column) -> DataFrame:
+    """For each group of finished tasks, the chance of a good result as `good_rate`.
+
+    Every task shows whether it succeeds, but only a reviewed result whether it pleases. So the two rates are
+    taken apart and multiplied. The chance is unknown while there are results but no review of them.
+    """
+    fate = F.col("fate")
+    counted = attempts.groupBy(*keys).agg(
+        *further,
+        F.count("*").alias(count_name),
+        F.count_if(fate != TASK_FAILED).alias("success_count"),
+        F.count_if(fate.isin(ACCEPTED, REJECTED)).alias("judged_count"),
+        F.count_if(fate == ACCEPTED).alias("good_count"),
+    )
+    success, acceptance = F.col("success_count") / F.col(count_name), F.try_divide("good_count", "judged_count")
+    good = F.when(F.col("success_count") > 0, success * acceptance).otherwise(0.0)
+    return counted.withColumns({"success_rate": success, "acceptance_rate": acceptance, "good_rate": good})
 
 
 @job
 def change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a retry after a bad result turned out good, by what it changed; '' is a plain repeat."""
-    attempts = in_sequence(read_judged(spark, data_dir, *ATTEMPT_VALUES), "was_good")
-    return (
-        attempts.where(~F.col("previous.was_good"))
-        .groupBy("changes", "change_count")
-        .agg(
-            F.count("*").alias("retry_count"),
-            F.count("was_good").alias("judged_count"),
-            F.count_if("was_good").alias("good_count"),
-        )
-        .withColumn("good_rate", F.try_divide("good_count", "judged_count"))
-    )
+    """How often a retry after a rejected result or a failed task turned out good, by what it changed.
+
+    '' is a plain repeat. Dry runs between two paid attempts are passed over.
+    """
+    finished = read_judged(spark, data_dir, *ATTEMPT_VALUES).where(F.isnotnull("fate"))
+    retries = in_sequence(finished, "fate").where(F.col("previous.fate").isin(REJECTED, TASK_FAILED))
+    return _rated(retries, ["changes", "change_count"], "retry_count")
+
+
+def _assured(hits: str, trials: str) -> Column:
+    """The lower end of the Wilson interval of a rate; 0 without trials."""
+    good, count, z = F.col(hits), F.col(trials), CONFIDENCE_Z
+    margin = z * F.sqrt(F.try_divide(good, count) * (count - good) + z**2 / 4)
+    return F.greatest((good + z**2 / 2 - margin) / (count + z**2), F.lit(0.0))
 
 
 @job
 def portrait_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each portrait gave a good result, over how many takes, for choosing a better one.
 
-    `assured_rate` is the lower end of the Wilson interval, so one lucky run does not outrank a long record.
+    `assured_rate` takes both rates at the lower end of their confidence intervals, so one lucky run does not
+    outrank a long record.
     """
-    runs, good, z = F.col("judged_count"), F.col("good_count"), CONFIDENCE_Z
-    margin = z * F.sqrt(F.col("good_rate") * (runs - good) + z**2 / 4)
-    return (
-        read_judged(spark, data_dir, "source_image", "source_video")
-        .dropna(subset=["source_image", "was_good"])
-        .groupBy("source_image")
-        .agg(
-            F.count_distinct("source_video").alias("take_count"),
-            F.count("*").alias("judged_count"),
-            F.count_if("was_good").alias("good_count"),
-        )
-        .withColumn("good_rate", good / runs)
-        .withColumn("assured_rate", F.greatest((good + z**2 / 2 - margin) / (runs + z**2), F.lit(0.0)))
-    )
+    finished = read_judged(spark, data_dir, "source_image", "source_video").dropna(subset=["source_image", "fate"])
+    rated = _rated(finished, ["source_image"], "task_count", F.count_distinct("source_video").alias("take_count"))
+    assured = _assured("success_count", "task_count") * _assured("good_count", "judged_count")
+    return rated.withColumn("assured_rate", F.when(F.isnotnull("good_rate"), assured))
 
 
 @job
 def next_attempt_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one thing to change on each take that has rejected results and no accepted one.
 
-    Starting from its latest rejected attempt, a clip above six seconds is cut to its middle five. Failing
-    that, the five seconds behind or else before all that was tried are next. The last resort is another
-    portrait, for which `source_image` is left null.
+    Starting from its latest rejected attempt, a clip above six seconds is cut to its middle five, unless just that
+    was sent before. Failing that, five untried seconds are next: the nearest behind that attempt's start, or else
+    before it. The last resort is another portrait, for which `source_image` is left null.
     """
-    start, duration = F.col("trim_start_seconds"), F.col("trim_duration_seconds")
+    start, duration, five = F.col("trim_start_seconds"), F.col("trim_duration_seconds"), F.lit(AUTO_TRIM_SECONDS)
     settings = ["source_image", "source_seconds", "trim_start_seconds", "trim_duration_seconds"]
-    has_excerpt = (start >= 0) & (duration > 0)
-    rejected = has_excerpt & (F.col("verdict") == REJECTED)
-    entries = read_entries(spark, data_dir, layout.PREFLIGHT, layout.REVIEW)
+    attempts = materialize(read_judged(spark, data_dir, "source_video", "created_at", *settings), "attempts")
+    rejected = has_excerpt() & (F.col("fate") == REJECTED)
     takes = (
-        reviewed_runs(entries, "source_video", "created_at", *settings)
-        .where(F.isnotnull("source_video"))
-        .groupBy("source_video")
+        attempts.groupBy("source_video")
         .agg(
             F.max(F.when(rejected, F.struct("created_at", "run_id", *settings))).alias("latest"),
             F.count_if(rejected).alias("rejected_count"),
-            F.count_if(F.col("verdict") == ACCEPTED).alias("accepted_count"),
-            F.min(F.when(has_excerpt, start)).alias("tried_from"),
-            F.max(F.when(has_excerpt, start + duration)).alias("tried_to"),
+            F.count_if(F.col("fate") == ACCEPTED).alias("accepted_count"),
+            F.max(F.when(has_excerpt(), start + duration)).alias("tried_to"),
         )
         .where((F.col("rejected_count") > 0) & (F.col("accepted_count") == 0))
         .select("*", "latest.*")
     )
 
+    def clip(at: Column, seconds: Column) -> Column:
+        """A clip with its portrait, to the millisecond, as records may round their times."""
+        return struct_of(take="source_video", image="source_image", at=F.round(at, 3), seconds=F.round(seconds, 3))
+
     def attempt(change: str, at: Column, seconds: Column, image: Column) -> Column:
         return struct_of(change=F.lit(change), trim_start_seconds=at, trim_duration_seconds=seconds, source_image=image)
 
-    five, image = F.lit(AUTO_TRIM_SECONDS), F.col("source_image")
-    behind, ahead = F.col("tried_to"), F.col("tried_from") - five
+    middle, image = start + (duration - five) / 2, F.col("source_image")
+    sent = attempts.where(F.isnotnull("fate")).select(clip(start, duration).alias("clip"), F.lit(True).alias("was_sent"))
     plan = (
-        F.when(duration > AUTO_TRIM_ABOVE_SECONDS, attempt("shorter_clip", start + (duration - five) / 2, five, image))
-        .when(behind + five <= F.col("source_seconds"), attempt("other_timing", behind, five, image))
-        .when(ahead >= 0, attempt("other_timing", ahead, five, image))
+        F.when((duration > AUTO_TRIM_ABOVE_SECONDS) & F.isnull("was_sent"), attempt("shorter_clip", middle, five, image))
+        .when(F.isnotnull("untried_at"), attempt("other_timing", F.col("untried_at"), five, image))
         .otherwise(attempt("other_portrait", start, duration, F.lit(None)))
     )
-    rejected_run_id = F.col("run_id").alias("rejected_run_id")
-    return takes.withColumn("plan", plan).select("source_video", rejected_run_id, "rejected_count", "plan.*")
+    return (
+        _with_untried_start(takes, attempts)
+        .withColumn("clip", clip(middle, five))
+        .join(sent.distinct(), "clip", "left")
+        .withColumn("plan", plan)
+        .select("source_video", F.col("run_id").alias("rejected_run_id"), "rejected_count", "plan.*")
+    )
+
+
+def _with_untried_start(takes: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Adds `untried_at`: where the untried five seconds nearest to the latest rejected attempt begin, if any."""
+    gap_from, last_start = F.coalesce("reach", F.lit(0.0)), F.col("start") - AUTO_TRIM_SECONDS
+    lies_behind = gap_from > F.col("trim_start_seconds")
+    # A take has room for one such gap in five seconds, however often it was tried.
+    gaps = tried_excerpts(attempts).where(gap_from <= last_start).join(takes, "source_video")
+    fits = F.coalesce(gap_from + AUTO_TRIM_SECONDS <= F.col("source_seconds"), F.lit(True))
+    nearest = gaps.groupBy("source_video").agg(
+        F.min(F.when(lies_behind & fits, gap_from)).alias("behind"), F.max(F.when(~lies_behind, last_start)).alias("ahead")
+    )
+    at_the_end = F.when(F.col("tried_to") + AUTO_TRIM_SECONDS <= F.col("source_seconds"), F.col("tried_to"))
+    return takes.join(nearest, "source_video", "left").withColumn("untried_at", F.coalesce("behind", at_the_end, "ahead"))

@@ -1,5 +1,5 @@
--- Whether each run was good: by its review if it has a verdict, else not if its task failed, else unknown.
-SELECT run_id, source_video, source_image,
-       CASE WHEN verdict = 'accepted' THEN true
-            WHEN verdict = 'rejected' OR (task IS NULL AND task_failed IS NOT NULL) THEN false END AS was_good
-FROM archived_runs LEFT JOIN review_verdicts USING (run_id)
+-- The runs whose task finished, with its fate: the verdict on its result, 'unjudged' or 'task_failed'.
+SELECT a.*, CASE WHEN task IS NULL THEN 'task_failed'
+                 WHEN verdict IN ('accepted', 'rejected') THEN verdict ELSE 'unjudged' END AS fate
+FROM archived_runs a LEFT JOIN review_verdicts USING (run_id)
+WHERE task IS NOT NULL OR task_failed IS NOT NULL

@@ -93,20 +93,30 @@ def best_attempt_per_take(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def has_excerpt() -> Column:
+    """Whether a run names its take and a sound excerpt of it."""
+    return F.isnotnull("source_video") & (F.col("trim_start_seconds") >= 0) & (F.col("trim_duration_seconds") > 0)
+
+
+def tried_excerpts(attempts: DataFrame) -> DataFrame:
+    """Per take and `start` of an excerpt: its `runs`, their furthest `end`, and the `reach` of all that start earlier."""
+    start = F.col("trim_start_seconds")
+    excerpts = (
+        attempts.where(has_excerpt())
+        .groupBy("source_video", start.alias("start"))
+        .agg(F.max(start + F.col("trim_duration_seconds")).alias("end"), F.count("*").alias("runs"))
+    )
+    return running(excerpts, ["source_video"], ["start"], reach=before(F.max, F.col("end")))
+
+
 @job
 def take_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each take that were tried already, with excerpts that overlap or touch merged.
 
     An excerpt opens a stretch if it starts beyond the end of all excerpts that start before it.
     """
-    start, duration = F.col("trim_start_seconds"), F.col("trim_duration_seconds")
-    excerpts = (
-        read_preflights(spark, data_dir, "source_video", "trim_start_seconds", "trim_duration_seconds")
-        .where(F.isnotnull("source_video") & (start >= 0) & (duration > 0))
-        .groupBy("source_video", start.alias("start"))
-        .agg(F.max(start + duration).alias("end"), F.count("*").alias("runs"))
-    )
-    reached = running(excerpts, ["source_video"], ["start"], reach=before(F.max, F.col("end")))
+    attempts = read_preflights(spark, data_dir, "source_video", "trim_start_seconds", "trim_duration_seconds")
+    reached = tried_excerpts(attempts)
     opens = F.coalesce(F.col("start") > F.col("reach"), F.lit(True)).cast("int")
     return (
         running(reached, ["source_video"], ["start"], opened=before(F.sum, opens))
