@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+# The format has 16 bits for each side.
+MAX_SIDE = 65535
+
+_BAND_BLOCKS = 2048
+
 # From red, green and blue to brightness and the two colour differences.
 _TO_YCC = np.float32([[0.299, 0.587, 0.114], [-0.168736, -0.331264, 0.5], [0.5, -0.418688, -0.081312]])
 
@@ -13,6 +19,8 @@ _TO_YCC = np.float32([[0.299, 0.587, 0.114], [-0.168736, -0.331264, 0.5], [0.5,
 _MEAN_CODE_COUNTS = (0, 1, 5, 1, 1, 1, 1, 1, 1, 0, 0, 0, 0, 0, 0, 0)
 _DETAIL_CODE_COUNTS = (0, 2, 1, 3, 3, 2, 4, 3, 5, 5, 4, 4, 0, 0, 1, 125)
 _SIXTEEN_ZEROS = 0xF0
+_MEAN_SYMBOLS = np.arange(12)
+_DETAIL_SYMBOLS = np.array([0, *(16 * zeros + size for zeros in range(16) for size in range(1, 11)), _SIXTEEN_ZEROS])
 
 _DOWN, _ACROSS = np.divmod(np.arange(64), 8)
 _ZIGZAG = np.lexsort((np.where((_DOWN + _ACROSS) % 2, _DOWN, _ACROSS), _DOWN + _ACROSS))
@@ -21,19 +29,41 @@ _COSINES = np.cos(np.outer(np.arange(8), np.arange(1, 16, 2)) * np.pi / 16) / np
 _TO_LEVELS = np.float32(np.kron(_COSINES, _COSINES)[_ZIGZAG].T / _STEPS)
 
 
-def encode_jpeg(rgb: np.ndarray) -> bytes:
-    """A picture of shape (height, width, 3) as a JPEG of high quality, with colour at full resolution."""
-    height, width, _ = rgb.shape
-    tables, scan = _coded(_levels(rgb))
+def encode_jpeg(strips: Iterable[np.ndarray], width: int, height: int) -> bytes:
+    """A JPEG of high quality, with colour at full resolution, from strips of the shape (rows, width, 3), top down.
+
+    The picture is coded in bands with restart markers between them, so only one band is worked on at a time.
+    """
+    blocks_across = -(-width // 8)
+    blocks_down = max(1, _BAND_BLOCKS // blocks_across)
+    scan, rankings = bytearray(), None
+    for number, band in enumerate(_bands(strips, 8 * blocks_down)):
+        symbols, is_mean, words = _symbols(_levels(band))
+        rankings = rankings or (_ranked(symbols[is_mean], _MEAN_SYMBOLS), _ranked(symbols[~is_mean], _DETAIL_SYMBOLS))
+        scan += bytes([0xFF, 0xD0 + (number - 1) % 8] if number else [])
+        scan += _coded(symbols, is_mean, words, rankings).replace(b"\xff", b"\xff\0")
     segments = {
         0xE0: b"JFIF\0\1\1\0\0\1\0\1\0\0",
         0xDB: bytes([0, *_STEPS]),
         0xC0: struct.pack(">BHHB", 8, height, width, 3) + b"\1\x11\0\2\x11\0\3\x11\0",
-        0xC4: tables,
+        0xC4: bytes([0x00, *_MEAN_CODE_COUNTS, *rankings[0], 0x10, *_DETAIL_CODE_COUNTS, *rankings[1]]),
+        0xDD: struct.pack(">H", blocks_across * blocks_down),
         0xDA: b"\3\1\0\2\0\3\0\0\x3f\0",
     }
     head = b"".join(struct.pack(">BBH", 0xFF, marker, len(body) + 2) + body for marker, body in segments.items())
-    return b"\xff\xd8" + head + scan.replace(b"\xff", b"\xff\0") + b"\xff\xd9"
+    return b"\xff\xd8" + head + scan + b"\xff\xd9"
+
+
+def _bands(strips: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
+    """The same picture in bands of exactly `rows`, but for the last."""
+    rest = ()
+    for strip in strips:
+        rest = np.concatenate([rest, strip]) if len(rest) else strip
+        while len(rest) >= rows:
+            yield rest[:rows]
+            rest = rest[rows:]
+    if len(rest):
+        yield rest
 
 
 def _levels(rgb: np.ndarray) -> np.ndarray:
@@ -46,27 +76,32 @@ def _levels(rgb: np.ndarray) -> np.ndarray:
     return levels
 
 
-def _coded(levels: np.ndarray) -> tuple[bytes, bytes]:
-    """Huffman tables that give the commonest symbols the shortest codes, and the levels written with them."""
+def _symbols(levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The levels as symbols for a run of zeros and a size, whether each is a block's mean, and the bits after it."""
     # A block's first and last level are written even if they are 0, as its mean and as its end.
     places = np.flatnonzero((levels != 0) | (np.arange(64) % 63 == 0))
     values = levels.ravel()[places]
     zeros = np.where(values != 0, np.diff(places, prepend=-1) - 1, 0)
     gaps = np.repeat(np.arange(len(zeros)), zeros // 16)
     symbols = np.insert(zeros % 16 * 16 + np.frexp(values)[1], gaps, _SIXTEEN_ZEROS)
-    is_mean = np.insert(places % 64 == 0, gaps, False)
-    lengths = symbols % 16
-    words = np.insert(values - (values < 0), gaps, 0) & ((1 << lengths) - 1)
+    words = np.insert(values - (values < 0), gaps, 0) & ((1 << symbols % 16) - 1)
+    return symbols, np.insert(places % 64 == 0, gaps, False), words
 
-    tables = b""
-    for table_id, counts, chosen in ((0x00, _MEAN_CODE_COUNTS, is_mean), (0x10, _DETAIL_CODE_COUNTS, ~is_mean)):
-        by_use = np.argsort(-np.bincount(symbols[chosen], minlength=256), kind="stable")
+
+def _ranked(used: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    """All `possible` symbols, with the most `used` first, which gives them the shortest codes."""
+    return possible[np.argsort(-np.bincount(used, minlength=256)[possible], kind="stable")]
+
+
+def _coded(symbols: np.ndarray, is_mean: np.ndarray, words: np.ndarray, rankings: tuple[np.ndarray, ...]) -> bytes:
+    """Each symbol's Huffman code and the bits after it, filled up with ones to whole bytes."""
+    lengths, rank_of = symbols % 16, np.zeros(256, np.int64)
+    for counts, ranking, chosen in zip((_MEAN_CODE_COUNTS, _DETAIL_CODE_COUNTS), rankings, (is_mean, ~is_mean)):
         code_lengths = np.repeat(np.arange(1, 17), counts)
         codes = (np.cumsum(1 << (16 - code_lengths)) >> (16 - code_lengths)) - 1
-        ranks = np.argsort(by_use)[symbols[chosen]]
+        rank_of[ranking] = np.arange(len(ranking))
+        ranks = rank_of[symbols[chosen]]
         words[chosen] |= codes[ranks] << lengths[chosen]
         lengths[chosen] += code_lengths[ranks]
-        tables += bytes([table_id, *counts, *by_use[: sum(counts)]])
-
     bits = np.unpackbits(words.astype(">u4").view(np.uint8)).reshape(-1, 32)[np.arange(32) >= 32 - lengths[:, None]]
-    return tables, np.packbits(np.pad(bits, (0, -len(bits) % 8), constant_values=1)).tobytes()
+    return np.packbits(np.pad(bits, (0, -len(bits) % 8), constant_values=1)).tobytes()

@@ -21,9 +21,6 @@ PNG_END = b"IEND\xae\x42\x60\x82"
 PNG_SAMPLES_AT = 25
 PNG_INTERLACE_AT = 29
 
-# The length and name of the box that every picture in a HEIF file has for its sides.
-_HEIF_SIDES_BOX = b"\0\0\0\x14ispe"
-
 # JPEG markers: frame headers, those without a length, and those behind which no frame header can follow.
 _FRAME_MARKERS = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 _BARE_MARKERS = {0x01, *range(0xD0, 0xD9)}
@@ -39,11 +36,6 @@ def picture_format(content: Column) -> Column:
     return first_that_applies(**marks).otherwise(UNKNOWN_FORMAT)
 
 
-def has_heif_picture(content: Column) -> Column:
-    """Whether a file is of the HEIF family and states the sides of a picture, which a bare header does not."""
-    return (F.substring(content, 5, 4) == b"ftyp") & F.contains(content, F.lit(_HEIF_SIDES_BOX))
-
-
 def is_misnamed(path: Column, image_format: Column) -> Column:
     """Whether a picture of a known format lacks that format's ending, in any case."""
     fits = {name: path.rlike(rf"(?i)\.({endings})\z") for name, endings in NAME_ENDINGS.items()}

@@ -4,47 +4,71 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
 # Samples per pixel by colour type: grey, RGB and RGBA.
 CHANNELS = {0: 1, 2: 3, 6: 4}
 
+STRIP_BYTES = 16 << 20
+
 # A row's kind tells what its samples are differences from: nothing, left, above, their mean, or the nearest neighbour.
-_LEFT, _ABOVE = 1, 2
+_LEFT, _ABOVE, _MEAN, _NEAREST = 1, 2, 3, 4
+
+
+class DamagedPicture(ValueError):
+    """The bytes of a picture do not hold what its header promises."""
 
 
-def png_samples(content: bytes) -> np.ndarray | None:
-    """An 8-bit PNG without palette or interlacing, in the shape (height, width, channels); None if it is damaged."""
+def png_strips(content: bytes, strip_bytes: int = STRIP_BYTES) -> Iterator[np.ndarray]:
+    """An 8-bit PNG without palette or interlacing, top down, in strips of the shape (rows, width, channels)."""
     width, height, _, colour_type = struct.unpack_from(">IIBB", content, 16)
-    size, packed, at = height * (1 + width * CHANNELS[colour_type]), [], 8
+    if not width or not height:
+        raise DamagedPicture("The picture has no pixels.")
+    row_bytes = 1 + width * CHANNELS[colour_type]
+    inflater, packed, strip = zlib.decompressobj(), b"".join(_data_chunks(content)), None
+    for top in range(0, height, step := max(1, strip_bytes // row_bytes)):
+        size = min(step, height - top) * row_bytes
+        try:
+            rows = np.frombuffer(inflater.decompress(packed, size), np.uint8, size).reshape(-1, row_bytes)
+        except (zlib.error, ValueError) as cause:
+            raise DamagedPicture("Rows are garbled or missing.") from cause
+        packed, steps = inflater.unconsumed_tail, rows[:, 1:].reshape(len(rows), width, -1)
+        above = np.zeros_like(steps[:1]) if strip is None else strip[-1:]
+        strip = _summed_up(np.append(0, rows[:, 0]), np.concatenate([above, steps]))[1:]
+        yield strip
+
+
+def _data_chunks(content: bytes) -> Iterator[bytes]:
+    at = 8
     while at + 8 <= len(content):
         length, name = struct.unpack_from(">I4s", content, at)
         if name == b"IDAT":
-            packed.append(content[at + 8 : at + 8 + length])
+            yield content[at + 8 : at + 8 + length]
         at += length + 12
-    try:
-        rows = np.frombuffer(zlib.decompressobj().decompress(b"".join(packed), size + 1), np.uint8, size)
-        kinds, steps = np.hsplit(rows.reshape(height, -1), [1])
-        return _summed_up(kinds.ravel(), steps.reshape(height, width, -1).copy())
-    except (zlib.error, ValueError):
-        return None
 
 
 def _summed_up(kinds: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    if kinds.max() > _NEAREST:
+        raise DamagedPicture("A row is of an unknown kind.")
     if kinds.max() <= _ABOVE:
         steps[kinds == _LEFT] = steps[kinds == _LEFT].cumsum(axis=1, dtype=np.uint8)
-        for above in np.flatnonzero(kinds[1:] == _ABOVE):
-            steps[above + 1] += steps[above]
+        for row in np.flatnonzero(kinds == _ABOVE):
+            steps[row] += steps[row - 1]
         return steps
 
     # A pixel may depend on its left and upper neighbours at once, so only a diagonal is done at a time.
+    # With a blank row above and a blank column to the left, its pixels lie `width` apart.
     height, width, channels = steps.shape
-    done = np.zeros((height + 1, width + 1, channels), np.int16)
+    pixels = np.pad(steps, [(1, 0), (1, 0), (0, 0)]).reshape(-1, channels)
+    uses = [(kinds == kind)[:, None] for kind in (_LEFT, _ABOVE, _MEAN, _NEAREST)]
     for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, above, corner = near = np.stack([done[y + 1, x], done[y, x + 1], done[y, x]])
-        nearest = np.abs(left + above - corner - near).argmin(axis=0).choose(near)
-        done[y + 1, x + 1] = (steps[y, x] + kinds[y, None].choose([0, left, above, (left + above) // 2, nearest])) % 256
-    return done[1:, 1:].astype(np.uint8)
+        rows = slice(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        corner, above, left = (pixels[diagonal + shift :: width][rows].astype(np.int16) for shift in (0, 1, width + 1))
+        off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
+        nearest = np.where(off_above <= off_corner, above, corner)
+        nearest = np.where(off_left <= np.minimum(off_above, off_corner), left, nearest)
+        guess = sum(use[rows] * value for use, value in zip(uses, (left, above, (left + above) >> 1, nearest)))
+        pixels[diagonal + width + 2 :: width][rows] += guess.astype(np.uint8)
+    return pixels.reshape(height + 1, width + 1, channels)[1:, 1:]

@@ -80,6 +80,10 @@ def lookup(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all the inputs of `table` together are within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(table) <= min(threshold, _BROADCAST_CEILING_BYTES)
+
+
+def input_bytes(table: DataFrame) -> int:
+    """The size of all the inputs of `table` together."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
-    return input_bytes <= min(threshold, _BROADCAST_CEILING_BYTES)
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))

@@ -7,7 +7,9 @@ which only reads files, so those are laid out in scratch space first.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from takebook.functions.columns import struct_of
 from takebook.functions.framing import portrait_crop
-from takebook.functions.jpeg import encode_jpeg
+from takebook.functions.jpeg import MAX_SIDE, encode_jpeg
 from takebook.functions.paths import base_name
 from takebook.functions.pictures import PNG_INTERLACE_AT, PNG_SAMPLES_AT, is_misnamed, picture_format, picture_header
-from takebook.functions.png import CHANNELS, png_samples
+from takebook.functions.png import CHANNELS, DamagedPicture, png_strips
 from takebook.functions.text import first_that_applies
-from takebook.operators.lookup import lookup
+from takebook.operators.lookup import input_bytes, lookup
 from takebook.operators.spread import spread
 from takebook.registry import job
 from takebook.session import shuffle_partitions
@@ -33,8 +36,11 @@ from takebook.sources.tables import read_table
 # Spark's image source lists its files in one process, so it is given about this many at a time.
 PICTURES_PER_WAVE = 500_000
 
-# Spark fails on a picture whose decoded samples reach a gigabyte.
-MAX_PIXELS = 249_000_000
+# Spark's image source fails on a picture of this many samples. Plain PNGs never go there and have no limit.
+SPARK_DECODER_SAMPLES = 10**9
+
+# A scan with fewer bytes than this for each task is split too coarsely for so much work, and is dealt out anew.
+_BYTES_PER_TASK = 8 << 20
 
 # The bit depth and colour type of the PNGs whose samples are summed: 8-bit grey, RGB and RGBA.
 _PLAIN_SAMPLES = [bytes([8, colour_type]) for colour_type in CHANNELS]
@@ -43,10 +49,18 @@ _PLAIN_SAMPLES = [bytes([8, colour_type]) for colour_type in CHANNELS]
 _DEEP_GREY_AS = {b"\x10\x00": b"\x08\x04", b"\x10\x04": b"\x08\x06"}
 _GREY_MARK = "-grey"
 
-_BOX = ("crop_width", "crop_height", "crop_x", "crop_y")
-_SUMS = ("red_sum", "green_sum", "blue_sum")
-_CROP = pa.schema(
-    {"name": pa.string(), **dict.fromkeys(_BOX, pa.int32()), **dict.fromkeys(_SUMS, pa.int64()), "jpeg": pa.binary()}
+BOX = ("crop_width", "crop_height", "crop_x", "crop_y")
+COLOURS = ("red", "green", "blue")
+
+# A staged file's name ends in marks for the boxes that are wanted of it.
+_CROP_MARK, _WHOLE_MARK = "-crop", "-whole"
+
+_SUMS = tuple(f"{colour}_sum" for colour in COLOURS)
+_CUT = pa.schema(
+    {"name": pa.string()}
+    | dict.fromkeys(BOX, pa.int32())
+    | dict.fromkeys(_SUMS, pa.int64())
+    | {"is_crop": pa.bool_(), "is_whole": pa.bool_(), "jpeg_bytes": pa.binary()}
 )
 
 
@@ -73,76 +87,113 @@ def _is_plain_png() -> Column:
 
 
 def _problem() -> Column:
-    """Why a file `with_header` is not worth decoding; null if it is."""
+    """Why a file `with_header` cannot be decoded; null if it is worth trying."""
+    pixels = F.col("header.width").cast("double") * F.col("header.height")
+    samples = pixels * F.when(F.col("image_format") == "png", 4).otherwise(3)
     return first_that_applies(
         other_format=~F.col("image_format").isin("png", "jpeg"),
         cut_short=~F.col("header.has_end").eqNullSafe(True),
-        too_large=F.col("header.width").cast("bigint") * F.col("header.height") > MAX_PIXELS,
+        beyond_decoder=~_is_plain_png() & (samples >= SPARK_DECODER_SAMPLES),
     )
 
 
-def _crops(pictures: DataFrame, samples_of: Callable[[dict], np.ndarray | None]) -> DataFrame:
-    """For each picture that has samples, its box, the sums of the samples in the box, and the box as a JPEG."""
+def cut_out(strips: Iterable[np.ndarray], width: int, height: int, left: int, top: int) -> dict:
+    """The sums of the samples in a box of a picture, and the box as a JPEG unless its sides exceed that format."""
+    sums = np.zeros(3, np.int64)
 
-    def cut_out(pictures: list[dict]) -> Iterator[dict]:
-        for picture in pictures:
-            if (frame := samples_of(picture)) is not None:
-                width, height, left, top = (picture[name] for name in _BOX)
-                rgb = frame[top : top + height, left : left + width, [0, 1, 2] if frame.shape[2] > 1 else [0, 0, 0]]
-                sums = rgb.sum(axis=(0, 1), dtype=np.int64).tolist()
-                yield picture | dict(zip(_SUMS, sums), jpeg=encode_jpeg(rgb))
+    def inside() -> Iterator[np.ndarray]:
+        above = 0
+        for strip in strips:
+            part = strip[max(top - above, 0) : max(top + height - above, 0), left : left + width, :3]
+            above += len(strip)
+            sums[:] += part.sum(axis=0, dtype=np.int64).sum(axis=0)
+            yield np.broadcast_to(part, (len(part), width, 3))
 
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pylist(list(cut_out(batch.to_pylist())), _CROP) for batch in batches)
+    parts = inside()
+    jpeg = encode_jpeg(parts, width, height) if max(width, height) <= MAX_SIDE else None
+    deque(parts, maxlen=0)
+    return dict(zip(_SUMS, sums.tolist()), jpeg_bytes=jpeg)
 
-    box = portrait_crop(F.col("width"), F.col("height"))
-    return pictures.withColumns(dict(zip(_BOX, box))).mapInArrow(cut_all, from_arrow_schema(_CROP))
 
+def _cuts(pictures: DataFrame, strips_of: Callable[[dict], Iterable[np.ndarray]]) -> DataFrame:
+    """A row for each distinct box that the `marks` of a picture ask for. A damaged picture has none."""
 
-def _crops_of_plain_pngs(image_files: DataFrame) -> DataFrame:
-    plain = spread(image_files.where(_is_plain_png()), "file_path")
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = []
+            for picture in filter(lambda picture: picture["data"] and picture["crop_width"], batch.to_pylist()):
+                with suppress(DamagedPicture):
+                    cuts.append(picture | cut_out(strips_of(picture), *(picture[name] for name in BOX)))
+            yield pa.RecordBatch.from_pylist(cuts, _CUT)
+
+    crop = struct_of(**dict(zip(BOX, portrait_crop(F.col("width"), F.col("height")))))
+    whole = struct_of(**dict(zip(BOX, ["width", "height", F.lit(0), F.lit(0)])))
+    wanted = (F.when(F.col("marks").contains(mark), box) for mark, box in ((_CROP_MARK, crop), (_WHOLE_MARK, whole)))
+    boxes = pictures.withColumn("box", F.explode(F.array_distinct(F.array_compact(F.array(*wanted)))))
+    flagged = boxes.withColumns({"is_crop": F.col("box") == crop, "is_whole": F.col("box") == whole})
+    return flagged.select("*", "box.*").drop("box").mapInArrow(cut_all, from_arrow_schema(_CUT))
+
+
+def _cuts_of_plain_pngs(files: DataFrame) -> DataFrame:
+    plain = files.where(_is_plain_png())
+    if input_bytes(files) < _BYTES_PER_TASK * shuffle_partitions(files.sparkSession):
+        plain = spread(plain, "file_path")
     whole = F.when(_problem().isNull(), F.col("file_bytes")).alias("data")
-    pictures = with_header(plain).select(F.col("file_path").alias("name"), "header.width", "header.height", whole)
-    return _crops(pictures, lambda picture: picture["data"] and png_samples(picture["data"]))
+    pictures = with_header(plain).select(F.col("file_path").alias("name"), "header.width", "header.height", "marks", whole)
+    cuts = _cuts(pictures, lambda picture: png_strips(picture["data"]))
+    return cuts.withColumnRenamed("name", "file_path").withColumn("is_exact", F.lit(True))
 
 
-def _staged(image_files: DataFrame, root: str) -> DataFrame:
+def _staged(files: DataFrame, root: str) -> DataFrame:
     """All files with any `problem`. Those for Spark to decode are written under their digest as `file_name`."""
-    waves = max(math.ceil(image_files.count() / PICTURES_PER_WAVE), 1)
+    waves = max(math.ceil(files.count() / PICTURES_PER_WAVE), 1)
     content, to_decode = F.col("file_bytes"), _problem().isNull() & ~_is_plain_png()
-    name = F.concat_ws("", F.sha2(content, 256), F.when(_has_samples(*_DEEP_GREY_AS), _GREY_MARK))
+    name = F.concat_ws("", F.sha2(content, 256), "marks", F.when(_has_samples(*_DEEP_GREY_AS), _GREY_MARK))
     relabelled = (
         F.when(_has_samples(deep), F.overlay(content, F.lit(label), PNG_SAMPLES_AT))
         for deep, label in _DEEP_GREY_AS.items()
     )
-    files = with_header(image_files).select(
+    described = with_header(files).select(
         "file_path",
         "image_format",
         _problem().alias("problem"),
-        _has_samples(*_PLAIN_SAMPLES).alias("is_summed"),
+        _has_samples(*_PLAIN_SAMPLES).alias("is_exact"),
         F.array(F.pmod(F.xxhash64(content), F.lit(waves)).cast("string")).alias("folders"),
         F.when(to_decode, name).alias("file_name"),
         F.when(to_decode, F.coalesce(*relabelled, content)).alias("content"),
     )
-    return write_files(files, root)
+    return write_files(described, root)
 
 
-def _decoded_samples(picture: dict) -> np.ndarray:
+def _decoded_strips(picture: dict) -> list[np.ndarray]:
     red_first = np.frombuffer(picture["data"], np.uint8).reshape(picture["height"], picture["width"], -1)[..., 2::-1]
-    return red_first[..., :1] if picture["name"].endswith(_GREY_MARK) else red_first
+    return [red_first[..., :1] if picture["name"].endswith(_GREY_MARK) else red_first]
 
 
-def _crops_of_staged(files: DataFrame, scratch: str) -> DataFrame:
+def _cuts_of_staged(files: DataFrame, scratch: str) -> DataFrame:
     """Copies of a picture became one file, which is decoded once for all of them."""
     spark = files.sparkSession
     waves = list_names(spark, f"{scratch}/waves")
     for wave in waves:
         decoded = scan_pictures(spark, f"{scratch}/waves/{wave}").coalesce(shuffle_partitions(spark))
-        write_table(_crops(decoded, _decoded_samples), f"{scratch}/crops/{wave}")
-    crops = spark.read.schema(from_arrow_schema(_CROP)).parquet(*(f"{scratch}/crops/{wave}" for wave in waves))
-    matched = lookup(files, crops.withColumnRenamed("name", "file_name"), "file_name", "file_path", how="inner")
-    sums = (F.when(F.col("is_summed"), F.col(name)).alias(name) for name in _SUMS)
-    return matched.select(F.col("file_path").alias("name"), *_BOX, *sums, "jpeg")
+        write_table(_cuts(decoded.withColumn("marks", F.col("name")), _decoded_strips), f"{scratch}/cuts/{wave}")
+    cuts = spark.read.schema(from_arrow_schema(_CUT)).parquet(*(f"{scratch}/cuts/{wave}" for wave in waves))
+    copies = files.select("file_path", "file_name", "is_exact")
+    return lookup(copies, cuts.withColumnRenamed("name", "file_name"), "file_name", "file_path", "inner").drop("file_name")
+
+
+def cut_pictures(files: DataFrame, cropped: Column, whole: Column, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """Encode the portrait box of the files where `cropped` holds, and all of those where `whole` does.
+
+    The first result has a row for each decodable `file_path` and distinct box: the `BOX`, whether it `is_crop` and
+    `is_whole`, its `jpeg_bytes`, and the sums of its decoded samples, which are the stored ones where `is_exact`.
+    The second has every file with its `image_format` and the `problem` to report if it has no such row. Both read
+    from the folder `scratch`.
+    """
+    marked = files.withColumn("marks", F.concat_ws("", F.when(cropped, _CROP_MARK), F.when(whole, _WHOLE_MARK)))
+    examined = write_table(_staged(marked, f"{scratch}/waves"), f"{scratch}/files")
+    cuts = _cuts_of_plain_pngs(marked).unionByName(_cuts_of_staged(examined, scratch))
+    return cuts, examined.select("file_path", "image_format", "problem").fillna({"problem": "damaged"})
 
 
 @job
@@ -159,19 +210,19 @@ def image_file_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def image_crop_pixels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cut the portrait box out of every whole PNG and JPEG, and encode it as the prepared JPEG.
+def image_crop_pixels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, whole_frame: bool = False
+) -> DataFrame:
+    """Cut the portrait box, or the `whole_frame`, out of every sound PNG and JPEG, and encode it as the prepared JPEG.
 
     The sums of the samples in the box let the cut be checked exactly; they are given for 8-bit grey, RGB and
     RGBA PNG. Writes `prepared_images`, with the JPEG's bytes, and the quarantine `undecodable`.
     """
     folder = output_folder(spark, output_dir, "image_crop_pixels")
-    image_files = read_table(spark, data_dir, "image_files")
+    files = read_table(spark, data_dir, "image_files")
     with passing_folder(spark, "pictures") as scratch:
-        files = write_table(_staged(image_files, f"{scratch}/waves"), f"{scratch}/files")
-        crops = _crops_of_plain_pngs(image_files).unionByName(_crops_of_staged(files, scratch))
-        prepared = crops.withColumnsRenamed({"name": "file_path", "jpeg": "jpeg_bytes"})
-        stored = write_table(prepared, f"{folder}/prepared_images")
-        undecodable = files.join(stored, "file_path", "left_anti").select("file_path", "image_format", "problem")
-        write_table(undecodable.fillna({"problem": "damaged"}), f"{folder}/undecodable")
+        cuts, examined = cut_pictures(files, F.lit(not whole_frame), F.lit(whole_frame), scratch)
+        sums = (F.when(F.col("is_exact"), F.col(name)).alias(name) for name in _SUMS)
+        stored = write_table(cuts.select("file_path", *BOX, *sums, "jpeg_bytes"), f"{folder}/prepared_images")
+        write_table(examined.join(stored, "file_path", "left_anti"), f"{folder}/undecodable")
     return stored.drop("jpeg_bytes")

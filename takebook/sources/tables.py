@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from takebook.sources.storage import is_file, materialize
+from takebook.sources.storage import is_file
 
 _PROBE_LOG = (
     "probe_id bigint, file_path string, probed_at timestamp, exit_code int, tool_output string, tool_error string"
@@ -42,6 +42,7 @@ SCHEMAS = {
         "synced_at timestamp, file_text string"
     ),
     "image_files": "file_path string, file_bytes binary",
+    "source_files": "file_path string, file_bytes binary",
 }
 
 
@@ -60,13 +61,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def append_rows(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Add rows to an input table that is a folder, and return them without computing them again."""
-    added = materialize(rows.select(*column_names(name)), name)
-    added.write.mode("append").parquet(table_path(data_dir, name))
-    return added
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """One input table as a stream of the files added to it, at most `files_per_batch` at a time."""
     path = table_path(data_dir, name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import struct
+import tracemalloc
 import zlib
 from unittest import mock
 
@@ -11,9 +12,10 @@ import numpy as np
 import pytest
 
 from takebook.functions.jpeg import encode_jpeg
-from takebook.functions.png import png_samples
+from takebook.functions.pictures import PNG_END, jpeg_header
+from takebook.functions.png import png_strips
 from takebook.plans.media import pictures
-from takebook.plans.media.pictures import image_crop_pixels, image_file_probe, scan_pictures
+from takebook.plans.media.pictures import cut_out, image_crop_pixels, image_file_probe, scan_pictures
 from takebook.sources.tables import read_table
 from tests.compare import keyed
 from tests.rows import write_tables
@@ -50,6 +52,10 @@ def png(samples: np.ndarray, colour_type: int, filters: int = 5, interlaced: boo
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
 
+def jpeg(samples: np.ndarray) -> bytes:
+    return encode_jpeg(np.array_split(samples, 3), *samples.shape[1::-1])
+
+
 def noise(*shape: int) -> np.ndarray:
     return np.random.default_rng(1).integers(0, 256, shape, np.uint8)
 
@@ -78,21 +84,21 @@ def decoded(spark, folder, files: dict[str, bytes]) -> dict[str, np.ndarray]:
     for name, content in files.items():
         (folder / name).write_bytes(content)
     found = keyed(scan_pictures(spark, str(folder)), "name", "data", "height", "width")
-    return {name: np.array(list(data)).reshape(*sides, 3)[..., ::-1] for name, (data, *sides) in found.items()}
+    return {name: np.frombuffer(data, np.uint8).astype(int).reshape(*sides, 3)[..., ::-1] for name, (data, *sides) in found.items()}
 
 
 def test_the_content_decides_format_and_sides(spark, tmp_path):
-    small_png, jpeg, thumbnail = png(noise(3, 5, 3), RGB), encode_jpeg(slope(20, 30)), encode_jpeg(slope(2, 2))
-    with_thumbnail = jpeg[:2] + b"\xff\xe1" + struct.pack(">H", len(thumbnail) + 2) + thumbnail + b"\xff" + jpeg[2:]
-    sides_end = jpeg.index(b"\xff\xc0") + 9
+    small_png, photo, thumbnail = png(noise(3, 5, 3), RGB), jpeg(slope(20, 30)), jpeg(slope(2, 2))
+    with_thumbnail = photo[:2] + b"\xff\xe1" + struct.pack(">H", len(thumbnail) + 2) + thumbnail + b"\xff" + photo[2:]
+    sides_end = photo.index(b"\xff\xc0") + 9
     files = {
         "/a.PNG": (small_png, "png", 5, 3, False),
         "/png.jpg": (small_png, "png", 5, 3, True),
         "/just-enough.png": (small_png[:24], "png", 5, 3, False),
         "/too-short.png": (small_png[:23], "png", None, None, False),
         "/thumbnail.jpeg": (with_thumbnail, "jpeg", 30, 20, False),
-        "/a.jpg/just-enough": (jpeg[:sides_end], "jpeg", 30, 20, True),
-        "/too-short.jpg": (jpeg[: sides_end - 1], "jpeg", None, None, False),
+        "/a.jpg/just-enough": (photo[:sides_end], "jpeg", 30, 20, True),
+        "/too-short.jpg": (photo[: sides_end - 1], "jpeg", None, None, False),
         "/phone.heif": (b"\0\0\0\x18ftypheic", "heic", None, None, False),
         "/page.png": (b"<html>", "unknown", None, None, False),
         "/empty.jpg": (b"", "unknown", None, None, False),
@@ -132,7 +138,7 @@ def test_prepared_jpegs_show_the_box_and_bad_files_are_quarantined(spark, tmp_pa
     grey, sound = colour[..., :1], png(colour, RGB)
     shown = {
         "png": (sound, colour),
-        "jpeg": (encode_jpeg(colour), colour),
+        "jpeg": (jpeg(colour), colour),
         "palette": (png(grey, PALETTE, PLTE=np.arange(256, dtype=np.uint8).repeat(3).tobytes()), grey),
         "deep": (png((colour * np.uint16(256)).astype(">u2"), RGB), colour),
         "deep-grey": (png((grey * np.uint16(256)).astype(">u2"), GREY), grey),
@@ -140,13 +146,14 @@ def test_prepared_jpegs_show_the_box_and_bad_files_are_quarantined(spark, tmp_pa
     }
     bad = {
         "cut-png": (sound[:-12], "cut_short"),
-        "cut-jpeg": (encode_jpeg(colour)[:-2], "cut_short"),
+        "cut-jpeg": (jpeg(colour)[:-2], "cut_short"),
         "garbled": (sound[:41] + bytes(20) + sound[61:], "damaged"),
         "too-few-rows": (sound[:23] + b"\xff" + sound[24:], "damaged"),
         "no-width": (sound[:16] + bytes(4) + sound[20:], "damaged"),
         "no-height": (sound[:20] + bytes(4) + sound[24:], "damaged"),
-        "no-scan": (encode_jpeg(colour).partition(b"\xff\xc4")[0] + b"\xff\xd9", "damaged"),
-        "giant": (sound[:16] + b"\x7f" * 8 + sound[24:], "too_large"),
+        "no-scan": (jpeg(colour).partition(b"\xff\xc4")[0] + b"\xff\xd9", "damaged"),
+        "giant": (sound[:16] + b"\x7f" * 8 + sound[24:], "damaged"),
+        "giant-palette": (sound[:16] + b"\x7f" * 8 + b"\x08\x03" + sound[26:], "beyond_decoder"),
         "empty": (b"", "other_format"),
     }
     data_dir = with_files(tmp_path, {name: content for name, (content, _) in (shown | bad).items()})
@@ -167,14 +174,39 @@ def test_plain_pngs_unpack_to_what_sparks_decoder_sees(spark, sample_dir, tmp_pa
     whole_rgb = [content for content in files if content[24:26] == b"\x08\x02" and content[-8:-4] == b"IEND"]
     pngs = {str(number): content for number, content in enumerate([png(noise(40, 30, 3), RGB), *whole_rgb])}
     by_spark = decoded(spark, tmp_path / "pngs", pngs)
-    assert all(np.array_equal(png_samples(content), by_spark[name]) for name, content in pngs.items())
+    for name, content in pngs.items():
+        assert np.array_equal(np.concatenate(list(png_strips(content, 700 if name == "0" else 1 << 20))), by_spark[name])
+
+
+def test_a_huge_png_is_cropped_in_bounded_memory(spark, tmp_path):
+    side, packer = 16_000, zlib.compressobj(1)
+    rows = b"".join(packer.compress(b"\0" + bytes([row % 251]) * side) for row in range(side)) + packer.flush()
+    content = png(noise(1, 1, 1), GREY, IHDR=struct.pack(">IIBB3x", side, side, 8, GREY)).partition(b"IDAT")[0][:-4]
+    content += struct.pack(">I4s", len(rows), b"IDAT") + rows + struct.pack(">II", zlib.crc32(b"IDAT" + rows), 0) + PNG_END
+    total = 11_840 * sum(row % 251 for row in range(216, 216 + 14_800))
+    crops = image_crop_pixels(spark, with_files(tmp_path, {"huge": content}), str(tmp_path))
+    assert crops.collect() == [("huge", 11_840, 14_800, 2080, 216, total, total, total)]
+    assert jpeg_header(spark.read.parquet(f"{tmp_path}/prepared_images").first().jpeg_bytes) == (11_840, 14_800, True)
+
+    tracemalloc.start()
+    cut_out(png_strips(content), 11_840, 1500, 2080, 216)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < side * side
+
+
+def test_the_whole_frame_can_be_kept(spark, tmp_path):
+    samples = noise(30, 50, 3)
+    whole = image_crop_pixels(spark, with_files(tmp_path, {"a": png(samples, RGB)}), whole_frame=True)
+    assert whole.collect() == [("a", 50, 30, 0, 0, *samples.sum(axis=(0, 1)))]
 
 
 def test_jpegs_of_extreme_pictures_read_back(spark, tmp_path):
     chequered = (np.indices((17, 33, 3))[:2].sum(axis=0) % 2 * 255).astype(np.uint8)
     drawn = {"noise": noise(40, 41, 3), "dot": noise(1, 1, 3), "chequered": chequered, "black": 0 * chequered}
     drawn["blocks"] = chequered.repeat(8, axis=0).repeat(8, axis=1)
-    back = decoded(spark, tmp_path / "jpegs", {name: encode_jpeg(samples) for name, samples in drawn.items()})
+    drawn["bands"] = np.concatenate([np.zeros((600, 300, 3), np.uint8), noise(4001, 300, 3)])
+    back = decoded(spark, tmp_path / "jpegs", {name: jpeg(samples) for name, samples in drawn.items()})
     for name, samples in drawn.items():
         assert np.abs(back[name] - samples).mean() < 5, name
 
