@@ -1,47 +1,86 @@
-"""Working off the probe backlog with ffprobe and ImageMagick, which must be installed on the executors."""
+"""Working off the probe backlog from the bytes of the source files."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takebook.functions.probes import FORMAT_LABEL, HEIGHT_LABEL, WIDTH_LABEL
-from takebook.functions.text import joined
-from takebook.operators.programs import command, examine_files
+from takebook.functions.movies import describe_movie
+from takebook.functions.pictures import picture_format, picture_header
+from takebook.functions.probes import FORMAT_LABEL, HEIGHT_LABEL, VIDEO_PROBE_SCHEMA, WIDTH_LABEL, image_probe, video_probe
+from takebook.functions.strict_json import with_object
+from takebook.functions.text import joined, translated
+from takebook.functions.times import at_micros
+from takebook.operators.numbering import numbered
 from takebook.plans.media.library import probe_backlog
+from takebook.plans.preflight.requests import MEDIA_KINDS
 from takebook.registry import job
-from takebook.sources.storage import materialize
-from takebook.sources.tables import append_rows
+from takebook.sources.sinks import write_table
+from takebook.sources.storage import output_folder
+from takebook.sources.tables import column_names, read_table, table_path
+
+# What a probe reports for each outcome other than 'probed'.
+PROBE_ERRORS = {"missing": "No such file in the media store.", "unreadable": "The file has no readable header."}
+
+
+def examine(files: DataFrame) -> DataFrame:
+    """Adds the `outcome` and a probe's `exit_code`, `tool_output` and `tool_error` to files with a `media_kind`."""
+    video, image = (F.when(F.col("media_kind") == kind, F.col("file_bytes")) for kind in MEDIA_KINDS)
+    width, height = F.col("header.width"), F.col("header.height")
+    # A path must not pass for one of the labelled lines below it.
+    title = F.regexp_replace("file_path", r":(?=\s|\z)", "%3A")
+    lines = {WIDTH_LABEL: width, HEIGHT_LABEL: height, FORMAT_LABEL: picture_format(image)}
+    image_report = joined(title, *(joined(f"\n  {label} ", value) for label, value in lines.items()), "\n")
+    outcome = F.when(F.isnull("file_bytes"), "missing").when(F.isnull("tool_output"), "unreadable").otherwise("probed")
+    return (
+        files.withColumn("header", picture_header(image, picture_format(image)))
+        .withColumn("tool_output", F.when((width > 0) & (height > 0), image_report).otherwise(describe_movie(video)))
+        .withColumns({"outcome": outcome, "exit_code": F.isnull("tool_output").cast("int")})
+        .withColumn("tool_error", translated(F.col("outcome"), PROBE_ERRORS))
+        .drop("header", "file_bytes")
+    )
 
-# What makes the two tools print what `takebook.functions.probes` reads.
-VIDEO_OPTIONS = "-v error -of json -select_streams v:0 -show_streams -show_format"
-IMAGE_TEMPLATE = f"{WIDTH_LABEL} %w\n{HEIGHT_LABEL} %h\n{FORMAT_LABEL} %m\n"
+
+def extend_probe_logs(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Write both probe logs to `folder` with one more probe for each file of the backlog, and return the new ones.
+
+    A new probe is older than neither its file nor any other probe, and has a greater id, so it decides.
+    """
+    logs = {kind: read_table(spark, data_dir, f"{kind}_probes") for kind in MEDIA_KINDS}
+    both = logs["video"].unionByName(logs["image"])
+    last_id, last_micros = both.agg(F.max("probe_id"), F.max(F.unix_micros("probed_at"))).first()
+    files = (
+        probe_backlog(spark, data_dir)
+        .join(read_table(spark, data_dir, "media_files"), "file_path")
+        .join(read_table(spark, data_dir, "source_files"), "file_path", "left")
+    )
+    probed_at = F.greatest(F.current_timestamp(), "modified_at", at_micros(last_micros or 0)).alias("probed_at")
+    examined = examine(files.select("file_path", "media_kind", "file_bytes", probed_at))
+    probes, _ = numbered(examined, "probe_id", first=(last_id or 0) + 1)
+    for kind, log in logs.items():
+        added = probes.where(F.col("media_kind") == kind).select(*column_names(f"{kind}_probes"))
+        write_table(log.unionByName(added), table_path(folder, f"{kind}_probes"))
+    return probes
 
 
 @job
-def source_probe(
-    spark: SparkSession, data_dir: str, video_program: str = "ffprobe", image_program: str = "magick"
-) -> DataFrame:
-    """Probe the files of `probe_backlog`, once each however many requests name them.
+def source_probe(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Probe the files of `probe_backlog` from their bytes, once each however many requests name them.
 
-    Appends to the folders `video_probes.parquet` and `image_probes.parquet` in `data_dir`, and returns the
-    rows added.
+    PNG, JPEG, MP4 and QuickTime are known by their content. Writes `video_probes.parquet` and
+    `image_probes.parquet`: the given logs, which stay as they are, plus the new probes.
     """
-    commands = {
-        "video": command(video_program, VIDEO_OPTIONS, F.array("file_path")),
-        "image": command(
-            image_program, "identify -ping -format", F.array(F.lit(IMAGE_TEMPLATE), joined(F.col("file_path"), "[0]"))
-        ),
-    }
-    # Dated from the start, the probe of a file that changes meanwhile counts as stale.
-    started_at = F.lit(datetime.now(UTC))
-    stamps = {"probe_id": F.xxhash64("file_path", started_at), "probed_at": started_at}
-    backlog, added = materialize(probe_backlog(spark, data_dir), "backlog"), []
-    for kind, probe in commands.items():
-        orders = backlog.where(F.col("media_kind") == kind).select("file_path", probe.alias("command"))
-        logged = append_rows(examine_files(orders).withColumns(stamps), data_dir, f"{kind}_probes")
-        added.append(logged.withColumn("media_kind", F.lit(kind)))
-    return reduce(DataFrame.unionByName, added)
+    probes = extend_probe_logs(spark, data_dir, output_folder(spark, output_dir, "source_probe"))
+    video, image = (F.when(F.col("media_kind") == kind, F.col("tool_output")) for kind in MEDIA_KINDS)
+    read_back = with_object(probes, "document", video, VIDEO_PROBE_SCHEMA).withColumns(
+        {"video": video_probe(F.col("exit_code"), F.col("document")), "image": image_probe(F.col("exit_code"), image)}
+    )
+    return read_back.select(
+        "file_path",
+        "media_kind",
+        "outcome",
+        *(F.coalesce(f"video.{side}", f"image.{side}").alias(side) for side in ("width", "height")),
+        F.coalesce("video.codec", "image.image_format").alias("media_format"),
+        "video.duration_seconds",
+        "video.frame_rate",
+    )

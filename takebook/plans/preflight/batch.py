@@ -19,7 +19,7 @@ from takebook.plans.preflight.documents import (
 )
 from takebook.plans.preflight.prepared import read_prepared
 from takebook.plans.preflight.requests import with_run_folder
-from takebook.plans.preflight.validation import TYPED_COLUMNS, accepted, rejects
+from takebook.plans.preflight.validation import REJECT_COLUMNS, accepted, rejects
 from takebook.registry import job
 from takebook.sources.sinks import write_records, write_table, write_texts, write_together
 from takebook.sources.storage import materialize, output_folder
@@ -27,7 +27,7 @@ from takebook.sources.storage import materialize, output_folder
 
 def ready_to_write(prepared: DataFrame, *more: Column | str) -> DataFrame:
     """All requests with what their documents or their quarantine need, and `more`, stored for several writers."""
-    needed = with_run_folder(prepared).select(*TYPED_COLUMNS, "reject_reason", *DOCUMENT_COLUMNS, *more)
+    needed = with_run_folder(prepared).select(*REJECT_COLUMNS, *DOCUMENT_COLUMNS, *more)
     return materialize(needed, "requests")
 
 

@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from takebook.functions.framing import excerpt
+from takebook.functions.framing import SUPPORTED_RATIOS, excerpt
 from takebook.functions.options import is_set
-from takebook.functions.text import first_that_applies
+from takebook.functions.text import first_that_applies, translated
 from takebook.operators.filters import keep_parsed
 from takebook.operators.lookup import lookup
 from takebook.plans.preflight.probes import probed_images, probed_videos, with_crop
-from takebook.plans.preflight.requests import path_census, read_requests, with_options, with_paths
+from takebook.plans.preflight.requests import MEDIA_KINDS, path_census, read_requests, with_options, with_paths
 from takebook.registry import job
 from takebook.sources.sinks import write_table, write_together
 from takebook.sources.storage import materialize, output_folder
@@ -24,6 +24,14 @@ PREPARED_IMAGE_FORMAT = "jpeg"
 PREPARED_VIDEO_CODEC = "h264"
 
 TYPED_COLUMNS = column_names("run_requests")
+REJECT_COLUMNS = [*TYPED_COLUMNS, "reject_reason", "message"]
+
+# For each reason that blames an option, the option as people type it and the column that holds its text.
+NUMBER_OPTIONS = {
+    "bad_start": ("--start", "trim_start"),
+    "bad_duration": ("--duration", "trim_duration"),
+    "bad_timeout": ("--timeoutMinutes", "timeout_minutes"),
+}
 
 
 class Sources(NamedTuple):
@@ -35,8 +43,13 @@ class Sources(NamedTuple):
 
 def describe_sources(media_files: DataFrame, video_probes: DataFrame, image_probes: DataFrame) -> Sources:
     """Probes are parsed and crops planned here, once per file, however many requests name it."""
+    tool_error = F.when(F.col("exit_code") != 0, F.col("tool_error"))
     videos = media_files.join(probed_videos(video_probes), "file_path", "left").select(
-        F.col("file_path").alias("video_path"), F.col("modified_at").alias("video_modified_at"), "video_probe"
+        F.col("file_path").alias("video_path"),
+        F.col("modified_at").alias("video_modified_at"),
+        "video_probe",
+        (F.col("reject_reason") == "no_stream").alias("lacks_stream"),
+        tool_error.alias("video_error"),
     )
     images = media_files.join(with_crop(probed_images(image_probes)), "file_path", "left").select(
         F.col("file_path").alias("image_path"),
@@ -44,6 +57,7 @@ def describe_sources(media_files: DataFrame, video_probes: DataFrame, image_prob
         F.col("size_bytes").alias("image_bytes"),
         "image_probe",
         "crop",
+        tool_error.alias("image_error"),
     )
     return Sources(videos, images)
 
@@ -86,6 +100,22 @@ def _first_error() -> Column:
     )
 
 
+def _message() -> Column:
+    """The `reject_reason` in words for the sender, with the path of a file that is at fault."""
+    reason = F.col("reject_reason")
+    wordings = {
+        **{f"{kind}_required": f"--{kind} is required." for kind in MEDIA_KINDS},
+        **{f"{kind}_not_found": f"The {kind} file does not exist: " for kind in MEDIA_KINDS},
+        **{f"{kind}_unreadable": f"The {kind} file cannot be read: " for kind in MEDIA_KINDS},
+        **{name: f"{option} must be a non-negative number." for name, (option, _) in NUMBER_OPTIONS.items()},
+        "empty_clip": "Prepared video duration must be greater than zero.",
+        "bad_ratio": f"--ratio must be one of: {', '.join(SUPPORTED_RATIOS)}",
+    }
+    no_stream = F.when((reason == "video_unreadable") & F.col("lacks_stream"), "No video stream found in ")
+    paths = (F.when(reason.startswith(kind), F.col(f"{kind}_path")) for kind in MEDIA_KINDS)
+    return F.concat(no_stream.otherwise(translated(reason, wordings)), F.concat_ws("", *paths))
+
+
 def _planned_media() -> dict[str, Column]:
     """What probes of the prepared image and clip are expected to find."""
     cropping = ~is_set("no_auto_crop")
@@ -111,7 +141,8 @@ def check_requests(requests: DataFrame, sources: Sources) -> DataFrame:
     census = path_census(typed)
     with_video = lookup(typed, sources.videos, "video_path", spread_by="request_id", census=census)
     with_both = lookup(with_video, sources.images, "image_path", spread_by="request_id", census=census)
-    return with_excerpt(with_both).withColumns({**_planned_media(), "reject_reason": _first_error()})
+    judged = with_excerpt(with_both).withColumns({**_planned_media(), "reject_reason": _first_error()})
+    return judged.withColumn("message", _message())
 
 
 def read_checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +156,24 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def rejects(checked: DataFrame) -> DataFrame:
-    """The other requests as they were typed, with the reason."""
-    return checked.where(F.isnotnull("reject_reason")).select(*TYPED_COLUMNS, "reject_reason")
+    """The other requests as they were typed, with the reason and its `message`."""
+    return checked.where(F.isnotnull("reject_reason")).select(*REJECT_COLUMNS)
+
+
+@job
+def reject_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For each rejected request, in words, which option or file is at fault.
+
+    `detail` is the option as it was typed, or what the failed probe of the file said. Writes `explained_rejects`,
+    which also has all typed options.
+    """
+    evidence = {name: column for name, (_, column) in NUMBER_OPTIONS.items()} | {"bad_ratio": "ratio"}
+    evidence |= {f"{kind}_unreadable": f"{kind}_error" for kind in MEDIA_KINDS}
+    detail = F.coalesce(*(F.when(F.col("reject_reason") == name, F.col(column)) for name, column in evidence.items()))
+    rejected = read_checked(spark, data_dir).where(F.isnotnull("reject_reason"))
+    path = f"{output_folder(spark, output_dir, 'reject_messages')}/explained_rejects"
+    stored = write_table(rejected.select(*REJECT_COLUMNS, detail.alias("detail")), path)
+    return stored.select("request_id", "reject_reason", "message", "detail")
 
 
 @job
@@ -151,14 +198,14 @@ def trim_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each request is accepted, and if not, the first error that stops it.
 
-    Writes `accepted`, with resolved paths and parsed options, and `rejects`, as typed.
+    Writes `accepted`, with resolved paths and parsed options, and `rejects`, as typed and with a message.
     """
     folder = output_folder(spark, output_dir, "request_validation")
     parsed = ["video_path", "image_path", "start_seconds", "duration_seconds", "wait_minutes", "ratio_override"]
-    checked = materialize(read_checked(spark, data_dir).select(*TYPED_COLUMNS, *parsed, "reject_reason"), "checked")
+    checked = materialize(read_checked(spark, data_dir).select(*REJECT_COLUMNS, *parsed), "checked")
     write_together(
         spark,
-        lambda: write_table(accepted(checked).drop("reject_reason"), f"{folder}/accepted"),
+        lambda: write_table(accepted(checked).drop("reject_reason", "message"), f"{folder}/accepted"),
         lambda: write_table(rejects(checked), f"{folder}/rejects"),
     )
     return checked.select("request_id", F.isnull("reject_reason").alias("accepted"), "reject_reason")
