@@ -1,101 +1,115 @@
 """Keeping a stored catalog up to date with the files that were synced since the last time.
 
-A batch is one month of arrivals. Its records are parsed once, into the narrow table `synced_versions`.
-The runs that it touches are then folded from that table and upserted, so an old version that arrives
-late never wins over a newer one, and applying a batch again gives the same rows.
+A file stream remembers which files of the archive table it has seen, so a call reads only new ones. Their rows are
+applied in batches of one month of arrivals. Beside the catalog, `file_states` holds one narrow row for each file of
+each run. A batch is merged with the rows of just the runs that it touches, by greatest and least values only, so an
+old version that arrives late never wins over a newer one and applying a batch again changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from takebook import layout
 from takebook.functions.status import run_status
 from takebook.functions.times import utc_date
-from takebook.operators.latest import newest
 from takebook.operators.lookup import lookup
-from takebook.plans.archive.runs import VERSION_ORDER, fold_runs, is_named, read_entries, with_record_values
+from takebook.plans.archive.runs import VERSION_ORDER, entries_of_runs, fold_runs, is_named, with_record_values
 from takebook.registry import job
 from takebook.sources.batch_tables import KeyedTable
-from takebook.sources.sinks import replace_partitions, write_table
+from takebook.sources.sinks import write_table, write_together
 from takebook.sources.storage import output_folder, passing_folder
-
-CATALOG_SCHEMA = (
-    "run_id string, status string, created_at timestamp, ratio string, file_count bigint, "
-    "first_month date, last_month date, first_status string"
-)
+from takebook.sources.tables import stream_table
+from takebook.streaming.runner import Pace, for_each_batch
 
 _VALUES = ("created_at", "ratio")
+_FILE = ["run_id", "file_name"]
 
+# All new files are taken at once, so that their months are applied in order.
+_ALL_NEW_FILES = Pace(files_per_batch=2**31 - 1)
 
-def synced_versions(entries: DataFrame) -> DataFrame:
-    """Per `month` of arrival, the newest version of each file that came in it, already parsed."""
-    parsed = with_record_values(entries, *_VALUES)
-    return newest(parsed, ["month", "run_id", "file_name"], VERSION_ORDER, ["is_record", *_VALUES])
 
+def _month() -> Column:
+    return F.trunc(utc_date("synced_at"), "month")
 
-def catalog_changes(versions: DataFrame, batches: Sequence[date], last_finished: date | None) -> DataFrame:
-    """For each `batch`, the catalog's rows of the runs that it touches, as they stand once it is applied.
 
-    A batch sees its own month, those before it and all that are finished. The stored `synced_versions` are
-    gone through once, however many batches there are to catch up on.
-    """
-    month = F.col("month")
-    touched = versions.where(month.isin(*batches)).groupBy("run_id").agg(F.collect_set(month).alias("batches"))
-    # A file has one row per month, so this window stays small in the busiest folder.
-    is_new_name = F.isnotnull("file_name") & (month == F.min(month).over(W.partitionBy("run_id", "file_name")))
-    seen = (
-        lookup(versions, touched, "run_id", spread_by="entry_id", how="inner")
-        .withColumn("is_new_name", is_new_name)
-        .withColumn("batch", F.explode("batches"))
-        .where(month <= F.greatest("batch", F.lit(last_finished)))
+def arrivals_in(versions: DataFrame, month: date) -> DataFrame:
+    """The versions that were synced in a month, as a range that reaches the scan."""
+    start = datetime.combine(month, time(), UTC)
+    end = (start + timedelta(days=31)).replace(day=1)
+    return versions.where((F.col("synced_at") >= start) & (F.col("synced_at") < end))
+
+
+def file_states(versions: DataFrame) -> DataFrame:
+    """Each version as a state of its file: the `current` version, and the `first`, which ends its first month."""
+    earliness = (-F.unix_date(_month())).alias("earliness")
+    return versions.select(
+        *_FILE,
+        F.struct(*VERSION_ORDER, "is_record", *_VALUES).alias("current"),
+        F.struct(earliness, *VERSION_ORDER, "is_record", _month().alias("month")).alias("first"),
+        _month().alias("last_month"),
     )
+
+
+def catalog_rows(states: DataFrame) -> DataFrame:
+    """The catalog's row of each run, from one state for each of its files."""
+    month = F.col("first.month")
     came_sound_at_first = (
-        F.min(F.when(is_named(layout.RECORDS[kind]) & F.col("is_record"), month)) == F.min(month)
+        F.min(F.when(is_named(layout.RECORDS[kind]) & F.col("first.is_record"), month)) == F.min(month)
         for kind in layout.RESULT_KINDS
     )
-    return fold_runs(
-        seen,
-        *_VALUES,
-        by=["run_id", "batch"],
-        file_count=F.count_if("is_new_name"),
-        first_month=F.min("month"),
-        last_month=F.max("month"),
-        first_status=run_status(*came_sound_at_first),
-    )
+    summaries = {
+        "file_count": F.count("file_name"),
+        "first_month": F.min(month),
+        "last_month": F.max("last_month"),
+        "first_status": run_status(*came_sound_at_first),
+    }
+    folded = fold_runs(states.select("*", "current.*"), *_VALUES, **summaries)
+    return folded.select("run_id", "status", *_VALUES, *summaries)
 
 
-def refresh_catalog(entries: DataFrame, folder: str) -> DataFrame:
-    """Apply the unfinished batches of `entries` to the catalog under `folder`, oldest first, and return it.
+def _merged_states(files: KeyedTable, arrivals: DataFrame, least_run_id: str) -> DataFrame:
+    """The state of every file of the runs that `arrivals` touch, and whether the file itself `changed`."""
 
-    A batch is recorded with its number of rows, so a month that has grown since counts as unfinished.
-    """
-    spark = entries.sparkSession
-    entries = entries.withColumn("month", F.trunc(utc_date("synced_at"), "month"))
-    labels = {month: f"{month:%Y-%m}-rows-{rows}" for month, rows in sorted(entries.groupBy("month").count().collect())}
-    stored = KeyedTable(spark, f"{folder}/refreshed_catalog", StructType.fromDDL(CATALOG_SCHEMA), keys=["run_id"])
-    unfinished = [month for month, label in labels.items() if not stored.has(label)]
-    if unfinished:
-        arrivals = synced_versions(entries.where(F.col("month").isin(unfinished)))
-        versions = replace_partitions(arrivals, f"{folder}/synced_versions", "month")
-        changes = catalog_changes(versions, unfinished, max(labels.keys() - unfinished, default=None))
-        with passing_folder(spark, "changes") as scratch:
-            by_batch = write_table(changes.select("batch", *stored.schema.names), scratch, partition_by="batch")
-            for month in unfinished:
-                stored.upsert(by_batch.where(F.col("batch") == month), labels[month])
-    return stored.read()
+    def of_touched_runs(stored: DataFrame) -> DataFrame:
+        # Run ids begin with their time, so this bound lets the scan skip the old part of the table.
+        recent = stored.where(F.col("run_id") >= least_run_id)
+        return lookup(recent, arrivals.select("run_id").distinct(), "run_id", spread_by="file_name", how="left_semi")
+
+    known = files.read(of_touched_runs).withColumn("changed", F.lit(False))
+    states = known.unionByName(file_states(arrivals).withColumn("changed", F.lit(True)))
+    return states.groupBy(*_FILE).agg(*(F.max(name).alias(name) for name in states.drop(*_FILE).columns))
 
 
 @job
 def catalog_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge newly synced files into the stored catalog month by month, going on where the last call stopped.
 
-    Keeps `refreshed_catalog` and `synced_versions`.
+    Keeps `refreshed_catalog` and `file_states`.
     """
-    return refresh_catalog(read_entries(spark, data_dir), output_folder(spark, output_dir, "catalog_refresh"))
+    folder = output_folder(spark, output_dir, "catalog_refresh")
+    entries = entries_of_runs(stream_table(spark, data_dir, "run_files", _ALL_NEW_FILES.files_per_batch))
+    parsed = with_record_values(entries, *_VALUES).select(*_FILE, *VERSION_ORDER, "synced_at", "is_record", *_VALUES)
+    files = KeyedTable(spark, f"{folder}/file_states", file_states(parsed).schema, _FILE)
+    catalog = KeyedTable(spark, f"{folder}/refreshed_catalog", catalog_rows(file_states(parsed)).schema, ["run_id"])
+
+    def apply_month(arrivals: DataFrame, least_run_id: str, label: str) -> None:
+        with passing_folder(spark, "states") as scratch:
+            states = write_table(_merged_states(files, arrivals, least_run_id), scratch)
+            write_together(
+                spark,
+                lambda: files.upsert(states.where("changed"), label),
+                lambda: catalog.upsert(catalog_rows(states), label),
+            )
+
+    def apply(versions: DataFrame, call: str) -> None:
+        for month, least_run_id in sorted(versions.groupBy(_month()).agg(F.min("run_id")).collect()):
+            label = f"{call}-{month.isoformat()}"
+            if not (files.has(label) and catalog.has(label)):
+                apply_month(arrivals_in(versions, month), least_run_id, label)
+
+    for_each_batch(spark, parsed, apply, f"{catalog.path}/_checkpoint", _ALL_NEW_FILES)
+    return catalog.read()

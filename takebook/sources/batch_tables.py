@@ -1,43 +1,94 @@
 """Parquet tables that take their rows in labelled batches, each exactly once.
 
-A batch is a folder that counts from the moment an empty file of its name exists under `_done`. So a
-stop at any point leaves the table as it was, and a batch that comes again is passed over. A table has
-one writer at a time.
+A batch is a folder that counts from the moment an empty file of its name exists under `_done`. So a stop at any
+point leaves the table as it was. Labels must rise, and a batch whose label does not is passed over as a repeat.
+
+When there are too many folders, the newest are merged, and an older one joins them only if they have grown to
+half its size. So a row is rewritten a logarithmic number of times, and small changes never rewrite a large table.
+Merged folders are removed if this process wrote them; `superseded` lists those of earlier ones. A table has one
+writer at a time, and what was read before a merge must be read anew after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from takebook.operators.latest import newest
-from takebook.sources.storage import list_names, touch
+from takebook.sources.storage import folder_bytes, list_names, remove_own_folder, touch
+
+MAX_FOLDERS = 24
+
+
+class _Folder(NamedTuple):
+    """The rows of the batches from number `first` to `last`, under the label of the last."""
 
-# A batch holds rows on top of the earlier batches, or the whole table in their place.
-_PART, _WHOLE = "part", "whole"
+    last: int
+    first: int
+    label: str
+
+    def __str__(self) -> str:
+        return f"{self.last:09d}-{self.first:09d}-{self.label}"
 
 
 class _Batches:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, max_folders: int = MAX_FOLDERS):
         self.spark, self.path, self.schema = spark, path, schema
-        self._done = [tuple(name.split("-", 2)) for name in sorted(list_names(spark, f"{path}/_done"))]
+        self._stored_schema, self._max_folders = schema, max_folders
+        self._written_here: set[_Folder] = set()
+        self._in_use: list[_Folder] = []
+        for folder in sorted(self._marked()):
+            self._put_to_use(folder)
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label is in the table."""
-        return any(label == done for _, _, done in self._done)
+        return bool(self._in_use) and label <= self._in_use[-1].label
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier processes that were merged since. Nothing reads them, so they may be deleted."""
+        return [f"{self.path}/{folder}" for folder in sorted(self._marked()) if folder not in self._in_use]
+
+    def _marked(self) -> Iterator[_Folder]:
+        for last, first, label in (name.split("-", 2) for name in list_names(self.spark, f"{self.path}/_done")):
+            yield _Folder(int(last), int(first), label)
 
-    def _write(self, rows: DataFrame, label: str, extent: str) -> None:
-        batch = (f"{len(self._done):09d}", extent, label)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{'-'.join(batch)}")
-        touch(self.spark, f"{self.path}/_done/{'-'.join(batch)}")
-        self._done.append(batch)
+    def _put_to_use(self, folder: _Folder) -> None:
+        self._in_use = [*(older for older in self._in_use if older.last < folder.first), folder]
 
-    def _folders_in_use(self) -> list[str]:
-        since = max((int(number) for number, extent, _ in self._done if extent == _WHOLE), default=0)
-        return [f"{self.path}/{'-'.join(batch)}" for batch in self._done[since:]]
+    def _next_number(self) -> int:
+        return self._in_use[-1].last + 1 if self._in_use else 0
+
+    def _rows_of(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _add(self, rows: DataFrame, label: str, tidy: Callable[[DataFrame, bool], DataFrame]) -> None:
+        """Write a batch, along with any folders that are due. `tidy` gets their rows and whether those are all."""
+        if self.has(label):
+            return
+        merged = self._due_for_merging()
+        if merged:
+            rows = tidy(self._rows_of(merged).unionByName(rows), merged == self._in_use)
+        folder = _Folder(self._next_number(), merged[0].first if merged else self._next_number(), label)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        touch(self.spark, f"{self.path}/_done/{folder}")
+        self._put_to_use(folder)
+        for own in self._written_here.intersection(merged):
+            remove_own_folder(self.spark, f"{self.path}/{own}")
+            remove_own_folder(self.spark, f"{self.path}/_done/{own}")
+        self._written_here = self._written_here.difference(merged) | {folder}
+
+    def _due_for_merging(self) -> list[_Folder]:
+        due, total = [], 0
+        for folder in reversed(self._in_use if len(self._in_use) >= self._max_folders else []):
+            size = folder_bytes(self.spark, f"{self.path}/{folder}")
+            if due and size > 2 * total:
+                break
+            due, total = [folder, *due], total + size
+        return due
 
 
 class AppendTable(_Batches):
@@ -45,37 +96,32 @@ class AppendTable(_Batches):
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add a batch, unless it is there already."""
-        if not self.has(label):
-            self._write(rows, label, _PART)
+        self._add(rows, label, lambda merged, _: merged.hint("rebalance"))
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.spark.read.schema(self.schema).parquet(*self._folders_in_use())
+        return self._rows_of(self._in_use)
 
 
 class KeyedTable(_Batches):
     """A table with one row per key, of which a batch writes only those that changed.
 
-    Readers take each key's row from the latest batch that has one. So that they never face more than
-    `fold_after` batches, the whole table is written anew at that interval.
+    Readers take each key's row from the latest batch that has one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_after: int = 24):
-        super().__init__(spark, path, schema)
-        self.keys, self.fold_after = keys, fold_after
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_folders: int = MAX_FOLDERS
+    ):
+        super().__init__(spark, path, schema, max_folders)
+        self.keys = keys
+        self._stored_schema = StructType(list(schema)).add("_removed", "boolean").add("_batch", "integer")
 
     def upsert(self, rows: DataFrame, label: str, removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` and drop the `removed` ones, unless this batch is there already."""
-        if self.has(label):
-            return
         changes = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
         if removed is not None:
             changes = changes.union(removed.select(*self.schema.names, F.lit(True)))
-        changes = changes.withColumn("_batch", F.lit(len(self._done)))
-        if len(self._folders_in_use()) < self.fold_after:
-            self._write(changes, label, _PART)
-        else:
-            self._write(self._latest(self._versions().union(changes)), label, _WHOLE)
+        self._add(changes.withColumn("_batch", F.lit(self._next_number())), label, self._latest)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda versions: versions) -> DataFrame:
         """The present rows.
@@ -83,14 +129,11 @@ class KeyedTable(_Batches):
         `narrow` may filter the stored versions before they are merged. Of a key that it keeps at all, it
         must keep the latest version.
         """
-        versions = narrow(self._versions())
-        present = self._latest(versions) if len(self._folders_in_use()) > 1 else versions.where(~F.col("_removed"))
+        versions = narrow(self._rows_of(self._in_use))
+        present = self._latest(versions, True) if len(self._in_use) > 1 else versions.where(~F.col("_removed"))
         return present.select(*self.schema.names)
 
-    def _versions(self) -> DataFrame:
-        stored = StructType(list(self.schema)).add("_removed", "boolean").add("_batch", "integer")
-        return self.spark.read.schema(stored).parquet(*self._folders_in_use())
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = versions.drop(*self.keys, "_batch").columns
-        return newest(versions, self.keys, ["_batch"], values).where(~F.col("_removed"))
+    def _latest(self, versions: DataFrame, are_all: bool) -> DataFrame:
+        """The last version of each key. A removal must be remembered as long as older folders exist."""
+        latest = newest(versions, self.keys, ["_batch"], versions.drop(*self.keys, "_batch").columns)
+        return latest.where(~F.col("_removed")) if are_all else latest

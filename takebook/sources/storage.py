@@ -138,6 +138,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(place)] if files.exists(place) else []
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    files, place = _locate(spark, folder)
+    return files.getContentSummary(place).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is atomic on every file system and object store."""
     files, place = _locate(spark, path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -11,12 +13,12 @@ from takebook.functions.columns import struct_of
 from takebook.functions.options import is_set
 from takebook.functions.times import MINUTE, at_micros, floor_to, micros_between
 from takebook.plans.preflight.prepared import with_planned_media
-from takebook.plans.preflight.requests import with_paths
+from takebook.plans.preflight.requests import MEDIA_KINDS, with_paths
 from takebook.plans.preflight.validation import Sources, accepted, check_requests, read_sources, rejects
 from takebook.registry import job
 from takebook.sources.batch_tables import AppendTable, KeyedTable
 from takebook.sources.sinks import write_table, write_together
-from takebook.sources.storage import materialize, output_folder, passing_folder
+from takebook.sources.storage import fresh_folder, output_folder, passing_folder
 from takebook.sources.tables import SCHEMAS, stream_table
 from takebook.streaming.runner import Pace, for_each_batch
 
@@ -24,7 +26,10 @@ PLAN_SCHEMA = (
     "request_id bigint, image_width int, image_height int, trim_start_seconds double, trim_duration_seconds double, "
     "ratio string, warning_codes string"
 )
-REJECT_SCHEMA = f"{SCHEMAS['run_requests']}, reject_reason string"
+REJECT_SCHEMA = f"{SCHEMAS['run_requests']}, reject_reason string, message string"
+
+# A shelf of the stored sources holds about this many, until there are so many shelves that they grow instead.
+FILES_PER_SHELF, MAX_SHELVES = 20_000, 8192
 
 # A longer pause between two requests from one folder ends a session.
 SESSION_GAP = 30 * MINUTE
@@ -36,13 +41,31 @@ def _new_requests(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "run_requests", pace.files_per_batch).dropDuplicates(["request_id"])
 
 
-def _named_by(requests: DataFrame, sources: Sources) -> Sources:
-    """The sources that some request names, so that a small batch does not make the whole store go through a shuffle."""
-    paths = with_paths(requests)
-    return Sources(
-        sources.videos.join(paths.select("video_path").distinct(), "video_path", "left_semi"),
-        sources.images.join(paths.select("image_path").distinct(), "image_path", "left_semi"),
-    )
+class ShelvedSources:
+    """The media store, stored in shelves by a hash of the path so that a batch opens only those that it needs."""
+
+    def __init__(self, sources: Sources, shelves: int):
+        spark, self._shelves = sources.videos.sparkSession, shelves
+
+        def store(kind: str, files: DataFrame) -> DataFrame:
+            shelved = files.withColumn("shelf", self._shelf(kind)).hint("rebalance", "shelf")
+            return write_table(shelved, fresh_folder(spark, kind), partition_by="shelf")
+
+        self._stored = write_together(spark, *(partial(store, *side) for side in zip(MEDIA_KINDS, sources)))
+
+    def _shelf(self, kind: str) -> Column:
+        return F.pmod(F.hash(f"{kind}_path"), F.lit(self._shelves))
+
+    def named_by(self, requests: DataFrame) -> Sources:
+        """The sources that some request names."""
+        paths = with_paths(requests)
+        needed = paths.agg(*(F.collect_set(self._shelf(kind)) for kind in MEDIA_KINDS)).first()
+
+        def named(kind: str, files: DataFrame, shelves: list[int]) -> DataFrame:
+            opened, path = files.where(F.col("shelf").isin(shelves)).drop("shelf"), f"{kind}_path"
+            return opened.join(paths.select(path).distinct(), path, "left_semi")
+
+        return Sources(*map(named, MEDIA_KINDS, self._stored, needed))
 
 
 @job
@@ -56,11 +79,11 @@ def stream_preflight(
     folder = output_folder(spark, output_dir, "stream_preflight")
     plans = AppendTable(spark, f"{folder}/streamed_plans", StructType.fromDDL(PLAN_SCHEMA))
     refused = AppendTable(spark, f"{folder}/streamed_rejects", StructType.fromDDL(REJECT_SCHEMA))
-    videos, images = read_sources(spark, data_dir)
-    stored = write_together(spark, lambda: materialize(videos, "videos"), lambda: materialize(images, "images"))
+    shelves = min(read_table(spark, data_dir, "media_files").count() // FILES_PER_SHELF + 1, MAX_SHELVES)
+    sources = ShelvedSources(read_sources(spark, data_dir), shelves)
 
     def check(requests: DataFrame, label: str) -> None:
-        checked = with_planned_media(check_requests(requests, _named_by(requests, Sources(*stored))))
+        checked = with_planned_media(check_requests(requests, sources.named_by(requests)))
         plan = struct_of(**{name: name for name in plans.schema.names} | {"ratio": "output_ratio"})
         with passing_folder(spark, "checked") as scratch:
             checked = write_table(checked.select(*refused.schema.names, plan.alias("plan")), scratch)

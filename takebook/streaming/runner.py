@@ -58,4 +58,4 @@ def for_each_batch(
 def _run(changes: DataFrame, apply: Callable[[DataFrame, str], None], checkpoint: str, pace: Pace) -> None:
     trigger = {"processingTime": pace.watch_every} if pace.watch_every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    writer.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}")).start().awaitTermination()
+    writer.foreachBatch(lambda rows, number: apply(rows, f"batch-{number:012d}")).start().awaitTermination()

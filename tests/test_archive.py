@@ -13,29 +13,36 @@ from takebook import layout
 from takebook.plans.archive.advice import change_effects, next_attempt_plan, portrait_scorecard
 from takebook.plans.archive.catalog import CorruptRecordsError, catalog_compaction, corrupt_records, run_catalog
 from takebook.plans.archive.families import run_lineage
-from takebook.plans.archive.refresh import catalog_refresh
+from takebook.plans.archive.refresh import arrivals_in, catalog_refresh
 from takebook.plans.archive.reviews import review_verdicts
 from takebook.plans.archive.takes import take_coverage
 from takebook.plans.archive.trends import run_status_history
 from takebook.plans.archive.viewer import newest_runs, run_api_payload, run_list_export, run_select
 from takebook.sources.batch_tables import KeyedTable
+from takebook.sources.tables import read_table
 from tests.compare import assert_as_defined, keyed, written_records
 from tests.rows import add_rows, at, entry, write_tables
 
 MONTH = 31 * 24 * 60
 
 
-def attempt(run_id: str, take: str, start: float, duration: float, tick: str | None = None) -> list[dict]:
-    """A run on a take of 12 seconds, reviewed with `tick` in its only box."""
+def attempt(run_id: str, take: str, start: float, duration: float, fate: str | None = None) -> list[dict]:
+    """A run that is 'dry', 'failed', or has a result with `fate` in its only box. A take has 12 seconds or says 60."""
     record = {
         "createdAt": "2025-01-01T00:00:00.000Z",
         "sourceVideo": take,
         "sourceImage": "face",
         "preparation": {"trimStartSeconds": start, "trimDurationSeconds": duration},
-        "video": {"source": {"duration": 12}},
+        "video": {"source": {"duration": 60 if "60" in take else 12}},
     }
-    review = tick and f"## Acceptance checks\n- [{tick}] Mouth\n## Next step\n- [x] Go on"
-    return [entry(run_id, layout.PREFLIGHT, record), entry(run_id, layout.REVIEW, review)]
+    review = f"## Acceptance checks\n- [{fate}] Mouth\n## Next step\n- [x] Go on" if fate in (" ", "x") else None
+    result = entry(run_id, {"dry": None, "failed": layout.TASK_FAILED}.get(fate, layout.TASK), {})
+    return [entry(run_id, layout.PREFLIGHT, record), result, entry(run_id, layout.REVIEW, review)]
+
+
+def archive_of(folder, attempts: list[tuple]) -> str:
+    rows = [row for number, tried in enumerate(attempts) for row in attempt(f"{number:02d}", *tried)]
+    return write_tables(folder, run_files=rows)
 
 
 def test_status_and_shown_payload_for_every_mix_of_records(spark, tmp_path):
@@ -108,13 +115,14 @@ def test_a_refresh_goes_on_with_the_first_unfinished_batch(spark, odd_dir, tmp_p
     upsert, labels = KeyedTable.upsert, []
 
     def stopping_at_the_third(table, rows, label):
-        labels.append(label)
-        if len(labels) == 3:
-            raise InterruptedError
+        if table.path.endswith("refreshed_catalog"):
+            labels.append(label)
+            if len(labels) == 3:
+                raise InterruptedError
         upsert(table, rows, label)
 
     with mock.patch.object(KeyedTable, "upsert", stopping_at_the_third):
-        with pytest.raises(InterruptedError):
+        with pytest.raises(Exception, match="InterruptedError"):
             catalog_refresh(spark, odd_dir, str(tmp_path))
         catalog_refresh(spark, odd_dir, str(tmp_path))
         assert_as_defined(catalog_refresh(spark, odd_dir, str(tmp_path)), "catalog_refresh", odd_dir)
@@ -135,6 +143,19 @@ def test_a_refresh_writes_only_touched_runs_and_takes_rows_of_finished_months(sp
     assert_as_defined(catalog_refresh(spark, archive, str(tmp_path)), "catalog_refresh", archive)
 
 
+def test_a_refresh_opens_only_new_files_and_pushes_its_month_to_the_scan(spark, tmp_path, capsys):
+    archive = write_tables(tmp_path / "data", run_files=[entry("a", layout.TASK, {})])
+    arrivals_in(read_table(spark, archive, "run_files"), date(2025, 12, 1)).explain("formatted")
+    assert "LessThan(synced_at,2026-01-01" in capsys.readouterr().out
+
+    catalog_refresh(spark, archive, str(tmp_path))
+    for applied in tmp_path.glob("data/run_files.parquet/*.parquet"):
+        applied.write_bytes(b"unreadable from now on")
+    assert keyed(catalog_refresh(spark, archive, str(tmp_path)), "run_id", "file_count") == {"a": 1}
+    add_rows(archive, "run_files", [entry("a", "notes.txt")])
+    assert keyed(catalog_refresh(spark, archive, str(tmp_path)), "status", "file_count") == {"succeeded": 2}
+
+
 def test_a_broken_overwrite_ends_a_status_until_it_is_repaired(spark, tmp_path):
     writes = [(None, None), (layout.TASK_FAILED, {}), *((layout.TASK, text) for text in ("{}", "{}", "{", "{}"))]
     archive = write_tables(tmp_path, run_files=[entry("a", *write, minute) for minute, write in enumerate(writes)])
@@ -173,25 +194,39 @@ def test_the_next_attempt_changes_one_thing(spark, tmp_path):
         ("done", 0, 5, "x"),
         ("done", 0, 9, " "),
         ("unseen", 0, 9),
+        ("both ends of 60", 0, 5, " "),
+        ("both ends of 60", 55, 5, " "),
+        ("gap behind of 60", 55, 5, " "),
+        ("gap behind of 60", 8, 5, " "),
+        ("middle known", 3.5, 5, " "),
+        ("middle known", 0, 12, " "),
     ]
-    rows = [row for number, tried in enumerate(attempts) for row in attempt(str(number), *tried)]
-    plans = next_attempt_plan(spark, write_tables(tmp_path, run_files=rows))
+    plans = next_attempt_plan(spark, archive_of(tmp_path, attempts))
     assert keyed(plans, "source_video", "change", "trim_start_seconds", "trim_duration_seconds", "source_image") == {
         "long": ("shorter_clip", 3, 5, "face"),
         "room behind": ("other_timing", 7, 5, "face"),
         "room ahead": ("other_timing", 1, 5, "face"),
         "used up": ("other_portrait", 3.5, 5, None),
+        "both ends of 60": ("other_timing", 50, 5, "face"),
+        "gap behind of 60": ("other_timing", 13, 5, "face"),
+        "middle known": ("other_portrait", 0, 12, None),
     }
 
 
 def test_only_retries_after_a_bad_result_show_what_helped(spark, tmp_path):
-    attempts = [(0, 9, " "), (0, 9, " "), (2, 5, "x"), (3, 5, " "), (4, 5)]
-    rows = [row for number, tried in enumerate(attempts) for row in attempt(str(number), "take", *tried)]
-    archive = write_tables(tmp_path, run_files=rows)
+    attempts = [(0, 9, " "), (0, 9, " "), (2, 5, "dry"), (2, 5, "x"), (3, 5, " "), (4, 5)]
+    archive = archive_of(tmp_path, [("take", *tried) for tried in attempts])
     effects = keyed(change_effects(spark, archive), "changes", "retry_count", "judged_count", "good_rate")
     assert effects == {"": (1, 1, 0), "trim": (2, 1, 1)}
     scores = keyed(portrait_scorecard(spark, archive), "source_image", "judged_count", "good_rate", "assured_rate")
-    assert scores == {"face": (4, 0.25, pytest.approx(0.0456, abs=1e-4))}
+    assert scores == {"face": (4, 0.25, pytest.approx(0.0456 * 0.5655, abs=1e-4))}
+
+
+@pytest.mark.parametrize(("last", "good_rate"), [(None, None), ("x", 0.9)])
+def test_results_that_nobody_reviewed_do_not_count_against_a_portrait(spark, tmp_path, last, good_rate):
+    archive = archive_of(tmp_path, [("take", 0, 5, fate) for fate in ["failed", *[None] * 8, last]])
+    scores = keyed(portrait_scorecard(spark, archive), "source_image", "success_rate", "good_rate")
+    assert scores == {"face": (0.9, good_rate)}
 
 
 def test_a_folder_that_was_reused_later_is_no_parent(spark, tmp_path):

@@ -51,12 +51,35 @@ def test_a_batch_that_comes_again_is_passed_over(spark, tmp_path):
     assert keyed(AppendTable(spark, str(tmp_path), SCHEMA).read(), "key", "value") == {"first": 1, "second": 1}
 
 
-@pytest.mark.parametrize("fold_after", [2, 24])
-def test_upserts_replace_and_remove_rows(spark, tmp_path, fold_after):
+@pytest.mark.parametrize("kind", [AppendTable, KeyedTable])
+def test_small_batches_never_rewrite_a_large_table_and_leave_few_folders(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path), SCHEMA, *[["key"]] * (kind is KeyedTable), max_folders=12)
+    add, written = table.upsert if kind is KeyedTable else table.append, {}
+    add(spark.range(200_000).selectExpr("md5(string(id)) AS key", "0 AS value"), "00")
+    for number in range(1, 53):
+        add(spark.sql(f"SELECT md5('{number}') AS key, {number} AS value"), f"{number:02d}")
+        written |= {file: file.stat().st_size for file in tmp_path.glob("*/*.parquet")}
+    base = sum(size for file, size in written.items() if file.parent.name.endswith("-00"))
+    assert sum(written.values()) < 1.05 * base
+    assert len(list(tmp_path.glob("0*"))) == len(list(tmp_path.glob("_done/0*"))) <= 12 and table.superseded() == []
+    totals = table.read().selectExpr("count(*)", "sum(value)").first()
+    assert totals == (200_000 + 52 * (kind is AppendTable), sum(range(53)))
+
+
+def test_folders_of_an_earlier_process_are_listed_instead_of_removed(spark, tmp_path):
+    for label in "abc":
+        table = AppendTable(spark, str(tmp_path), SCHEMA, max_folders=2)
+        table.append(spark.sql(f"SELECT '{label}' AS key, 1 AS value"), label)
+    assert table.read().count() == 3
+    assert [spark.read.parquet(folder).first().key for folder in table.superseded()] == ["a", "b"]
+
+
+@pytest.mark.parametrize("max_folders", [2, 24])
+def test_upserts_replace_and_remove_rows(spark, tmp_path, max_folders):
     expected = {}
     batches = [({"a": 1, "b": 1, None: 1}, []), ({"b": None}, ["a"]), ({None: 3}, []), ({"a": 4}, ["b"]), ({}, [])]
     for number, (changed, removed) in enumerate(batches):
-        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_after)
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders)
         gone = spark.createDataFrame([(key, 0) for key in removed], SCHEMA)
         table.upsert(spark.createDataFrame(changed.items(), SCHEMA), str(number), gone)
         expected = {key: value for key, value in (expected | changed).items() if key not in removed}

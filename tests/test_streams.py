@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from time import sleep
 
 import pytest
 
-from takebook.plans.preflight.validation import request_validation
-from takebook.streaming.requests import stream_preflight, stream_work_sessions
+from takebook.plans.preflight.validation import read_sources, request_validation
+from takebook.sources.tables import read_table
+from takebook.streaming.requests import ShelvedSources, stream_preflight, stream_work_sessions
 from takebook.streaming.runner import Pace
 from takebook.streaming.runs import stream_run_status
 from takebook.streaming.service import stream_service_errors, stream_task_deadlines, stream_task_state
 from tests.compare import assert_as_defined, keyed
 from tests.odd_tables import odd_tables
-from tests.rows import add_rows, at, call, poll, request, write_tables
+from tests.rows import VIDEO, add_rows, at, call, media, poll, request, write_tables
 
 STREAMED_TABLES = {
     stream_preflight: ["run_requests"],
@@ -52,6 +54,15 @@ def test_a_batch_job_in_the_same_folder_leaves_the_streams_rejects_alone(spark,
     assert keyed(resumed, "request_id", "reject_reason") == {1: "video_not_found"}
 
 
+def test_a_batch_opens_only_the_shelves_of_its_own_sources(spark, tmp_path, capsys):
+    store = media(videos={f"/take-{number}": "{}" for number in range(100)})
+    data_dir = write_tables(tmp_path, run_requests=[request(1)], **store)
+    videos, _ = ShelvedSources(read_sources(spark, data_dir), 16).named_by(read_table(spark, data_dir, "run_requests"))
+    assert [row.video_path for row in videos.collect()] == [VIDEO]
+    videos.explain("formatted")
+    assert re.search(r"PartitionFilters: .*\(shelf#\d+ = \d+\)", capsys.readouterr().out)
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path):
     def sessions_after(*minutes: int) -> dict:
         add_rows(tmp_path, "run_requests", [request(minute, minute) for minute in minutes])
