@@ -8,18 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook import layout
-from takebook.functions.columns import named
-from takebook.functions.indent import indent_json
+from takebook.functions.columns import named, struct_of
+from takebook.functions.indent import indent_json, indent_text
 from takebook.functions.options import is_set
 from takebook.functions.status import NO_PAYLOAD, NO_VALUE, NO_WARNINGS, created_text, status_label, trim_text
-from takebook.functions.text import first_that_applies
+from takebook.functions.text import first_that_applies, joined
 from takebook.functions.times import utc_text
-from takebook.operators.running import after, running
+from takebook.operators.numbering import numbered
 from takebook.plans.archive.catalog import catalog, link_to, record_text
 from takebook.plans.archive.runs import heeding, read_entries, runs
 from takebook.registry import job
 from takebook.session import shuffle_partitions
-from takebook.sources.sinks import write_records
+from takebook.sources.sinks import JSON_OPTIONS, write_records
 from takebook.sources.storage import output_folder
 
 DEFAULT_ASKED_IDS = ("latest", "LATEST", "no-such-run", "")
@@ -30,13 +30,43 @@ RUNS_PER_FILE = 1000
 # The payloads of a run by kind. The first that a run has is shown.
 SHOWN_PAYLOADS = {"success": layout.TASK, "request_failed": layout.REQUEST_FAILED, "task_failed": layout.TASK_FAILED}
 
-
-def newest_first(run_ids: DataFrame) -> DataFrame:
-    """Ranks distinct run ids downwards: `list_rank` by code point, and `locale_rank` as a dictionary would."""
-    orders = {"list_rank": ["run_id"], "locale_rank": [F.collate("run_id", "UNICODE"), "run_id"]}
-    for rank, order in orders.items():
-        run_ids = running(run_ids, [], order, **{rank: after(F.sum, F.lit(1))}).withColumn(rank, F.col(rank) + 1)
-    return run_ids
+# The members of a run's raw record: those copied from its preflight record, its payloads, and its links.
+COPIED_MEMBERS = (
+    "createdAt",
+    "ratio",
+    "warnings",
+    "sourceVideo",
+    "sourceImage",
+    "preparedVideo",
+    "preparedImage",
+    "preparation",
+    "video",
+    "image",
+)
+PAYLOAD_MEMBERS = {"task": "success", "requestFailed": "request_failed", "taskFailed": "task_failed"}
+LINK_MEMBERS = {
+    "preparedImage": "prepared_image_link",
+    "normalizedImage": "normalized_image_link",
+    "preparedVideo": "prepared_video_link",
+    "outputVideo": "output_video_link",
+    "review": "review_link",
+}
+
+_SUMMARY_VALUES = (
+    "ratio",
+    "source_video",
+    "source_image",
+    "trim_start_seconds",
+    "trim_duration_seconds",
+    "auto_crop_applied",
+    "auto_trim_applied",
+)
+
+
+def newest_first(run_ids: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct run ids ranked downwards, `list_rank` by code point and `locale_rank` as in a dictionary; and how many."""
+    by_locale, _ = numbered(run_ids.orderBy(F.desc(F.collate("run_id", "UNICODE")), F.desc("run_id")), "locale_rank")
+    return numbered(by_locale.orderBy(F.desc("run_id")), "list_rank")
 
 
 def _list_labels() -> list[Column]:
@@ -50,9 +80,8 @@ def run_list_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes `run_list` as JSON lines with all that a viewer shows. Its files, taken by name, are in list order.
     """
     entries = read_entries(spark, data_dir)
-    ranks = newest_first(entries.select("run_id").distinct())
+    ranks, run_count = newest_first(entries.select("run_id").distinct())
     # Ranks have no gaps, so they tell each run its file. A sort would compute the catalog twice to find the cuts.
-    run_count = ranks.count()
     files = min(shuffle_partitions(spark), run_count // RUNS_PER_FILE + 1)
     file_number = (F.col("list_rank") * files / (run_count + 1)).cast("int")
     listed = catalog(entries).join(ranks, "run_id").repartitionById(files, file_number)
@@ -94,26 +123,34 @@ def newest_runs(spark: SparkSession, data_dir: str, page_size: int = 50, below:
     return shown.select("run_id", *_list_labels()).orderBy(F.desc("run_id")).limit(page_size)
 
 
-@job
-def run_select(spark: SparkSession, data_dir: str, asked_ids: Sequence[str] = DEFAULT_ASKED_IDS) -> DataFrame:
-    """The run to show for each asked id: that very run, or the newest one if the id is unknown or empty."""
+def _entries_to_show(spark: SparkSession, data_dir: str, asked_ids: Sequence[str]) -> DataFrame:
+    """The entries of the asked runs and of the newest one, through a filter that reaches the scan."""
     entries = read_entries(spark, data_dir)
     newest_id = entries.agg(F.max("run_id")).first()[0]
-    wanted = entries.where(F.col("run_id").isin(*asked_ids, newest_id))
-    candidates = runs(wanted, "warning_count", output_video_link=link_to(layout.OUTPUT_VIDEO))
-    is_match = (F.col("asked_id") == F.col("run_id")) & (F.col("asked_id") != "")
-    offer = F.struct(is_match.alias("is_match"), "run_id", "status", "warning_count", "output_video_link")
+    return entries.where(F.col("run_id").isin(*asked_ids, newest_id))
+
+
+def _shown_for(asked_ids: Sequence[str], candidates: DataFrame) -> DataFrame:
+    """For each `asked_id`, the candidate with that `run_id`, which `is_match`, or else the newest."""
+    is_match = ((F.col("asked_id") == F.col("run_id")) & (F.col("asked_id") != "")).alias("is_match")
     return (
         candidates.withColumn("asked_id", F.explode(F.lit(list(asked_ids)).cast("array<string>")))
         .groupBy("asked_id")
-        .agg(F.max(offer).alias("best"))
+        .agg(F.max_by(F.struct(is_match, *candidates.columns), F.struct(is_match, "run_id")).alias("best"))
         .select("asked_id", "best.*")
     )
 
 
 @job
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six labelled summary lines of each run, with a dash for what is unknown."""
+def run_select(spark: SparkSession, data_dir: str, asked_ids: Sequence[str] = DEFAULT_ASKED_IDS) -> DataFrame:
+    """The run to show for each asked id: that very run, or the newest one if the id is unknown or empty."""
+    wanted = _entries_to_show(spark, data_dir, asked_ids)
+    candidates = runs(wanted, "warning_count", output_video_link=link_to(layout.OUTPUT_VIDEO))
+    return _shown_for(asked_ids, candidates.select("run_id", "status", "warning_count", "output_video_link"))
+
+
+def _summary_items() -> dict[str, Column]:
+    """The value of each line of a run's summary by its label, with a dash for what is unknown."""
     items = {
         "Ratio": F.col("ratio"),
         "Source video": F.col("source_video"),
@@ -122,14 +159,19 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "Auto crop": is_set("auto_crop_applied").cast("string"),
         "Auto trim": is_set("auto_trim_applied").cast("string"),
     }
+    return {label: F.coalesce(value, F.lit(NO_VALUE)) for label, value in items.items()}
+
+
+@job
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six labelled summary lines of each run, with a dash for what is unknown."""
+    items = _summary_items()
     cells = (
         cell
         for line_no, (label, value) in enumerate(items.items(), start=1)
-        for cell in (F.lit(line_no), F.lit(label), F.coalesce(value, F.lit(NO_VALUE)))
+        for cell in (F.lit(line_no), F.lit(label), value)
     )
-    preparation = ("trim_start_seconds", "trim_duration_seconds", "auto_crop_applied", "auto_trim_applied")
-    entries = heeding(read_entries(spark, data_dir), layout.PREFLIGHT)
-    folded = runs(entries, "ratio", "source_video", "source_image", *preparation)
+    folded = runs(heeding(read_entries(spark, data_dir), layout.PREFLIGHT), *_SUMMARY_VALUES)
     return folded.select("run_id", F.stack(F.lit(len(items)), *cells).alias("line_no", "item_label", "item_value"))
 
 
@@ -150,8 +192,49 @@ def run_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_api_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one service payload to show for each run, as stored and indented for reading."""
     entries = heeding(read_entries(spark, data_dir), *layout.RESULT_FILES)
-    folded = runs(entries, **{kind: record_text(name) for kind, name in SHOWN_PAYLOADS.items()})
+    folded = runs(entries, **_payloads())
     kind = first_that_applies(**{kind: F.isnotnull(kind) for kind in SHOWN_PAYLOADS}).otherwise("none")
-    text = F.coalesce(*SHOWN_PAYLOADS, F.lit(NO_PAYLOAD))
-    chosen = folded.select("run_id", kind.alias("payload_kind"), text.alias("payload_text"))
-    return chosen.withColumn("payload_pretty", indent_json(F.col("payload_text")))
+    pretty = F.coalesce(indent_json(F.coalesce(*SHOWN_PAYLOADS)), F.lit(indent_text(NO_PAYLOAD)))
+    return folded.select("run_id", kind.alias("payload_kind"), _payload_text(), pretty.alias("payload_pretty"))
+
+
+def _payloads() -> dict[str, Column]:
+    return {kind: record_text(name) for kind, name in SHOWN_PAYLOADS.items()}
+
+
+def _payload_text() -> Column:
+    return F.coalesce(*SHOWN_PAYLOADS, F.lit(NO_PAYLOAD)).alias("payload_text")
+
+
+def _raw_record() -> Column:
+    """All that a run holds as one JSON object, in which the members of its records keep whatever type they have."""
+    members = {"id": F.to_json(F.col("run_id").cast("variant")), "status": F.to_json(F.col("status").cast("variant"))}
+    for name in COPIED_MEMBERS:
+        members[name] = F.to_json(F.try_variant_get(F.try_parse_json("preflight"), f"$.{name}", "variant"))
+    members["warnings"] = F.coalesce(F.nullif(members["warnings"], F.lit("null")), F.lit("[]"))
+    members |= {name: F.col(kind) for name, kind in PAYLOAD_MEMBERS.items()}
+    members["files"] = F.to_json(struct_of(**LINK_MEMBERS), JSON_OPTIONS)
+    written = (joined(f'"{name}":', F.coalesce(value, F.lit("null"))) for name, value in members.items())
+    return indent_json(joined("{", F.concat_ws(",", *written), "}"))
+
+
+@job
+def run_detail(spark: SparkSession, data_dir: str, asked_ids: Sequence[str] = DEFAULT_ASKED_IDS) -> DataFrame:
+    """The whole detail page, with the raw record, of the run that `run_select` shows for each asked id."""
+    links = {f"{slot}_link": link_to(file_name) for slot, file_name in layout.ARTIFACTS.items()}
+    texts = {"preflight": record_text(layout.PREFLIGHT), **_payloads()}
+    wanted = _entries_to_show(spark, data_dir, asked_ids)
+    summary = F.concat_ws("\n", *(joined(f"{label}: ", value) for label, value in _summary_items().items()))
+    warnings = F.when(F.array_size("warnings") > 0, F.array_join("warnings", "\n")).otherwise(NO_WARNINGS)
+    pages = runs(wanted, "created_at", "warnings", *_SUMMARY_VALUES, **links, **texts).select(
+        "run_id",
+        *_list_labels(),
+        "output_video_link",
+        "prepared_video_link",
+        "prepared_image_link",
+        summary.alias("summary_text"),
+        warnings.alias("warnings_text"),
+        _payload_text(),
+        _raw_record().alias("run_json"),
+    )
+    return _shown_for(asked_ids, pages).drop("is_match")

@@ -25,7 +25,7 @@ _WRITE_ORDER = ("requested_at", "request_id")
 
 def folder_contents(outcomes: DataFrame, model: str) -> DataFrame:
     """The `text` that each file of each run folder ends up with, when requests write in the order they came."""
-    contents = {layout.PREFLIGHT: F.to_json(preflight_record(model), JSON_OPTIONS)}
+    contents = {layout.PREFLIGHT: F.to_json(preflight_record(model), JSON_OPTIONS | {"pretty": "true"})}
     writers = {layout.PREFLIGHT: F.lit(True)}
     for outcome, record in result_records().items():
         contents[RECORD_FILES[outcome]] = F.to_json(record, JSON_OPTIONS)
@@ -65,11 +65,13 @@ def run_folder_write(
     """
     folder = output_folder(spark, output_dir, "run_folder_write")
     outcomes = follow(spark, data_dir, accepted(read_prepared(spark, data_dir)))
-    record = F.when(F.col("file_name") != layout.REVIEW, F.col("text"))
+    # Spark has indented the preflight record, but leaves the service's open payloads on one line.
+    payload = F.when(F.col("file_name").isin(*layout.RESULT_FILES), F.col("text"))
+    record = joined(F.coalesce(indent_json(payload), F.ltrim("text")), "\n")
     files = folder_contents(with_run_folder(outcomes), model).withColumns(
         {
             "folders": F.array_remove(F.split("run_dir", "/"), ""),
-            "content": F.coalesce(joined(indent_json(record), "\n"), "text").cast("binary"),
+            "content": F.when(F.col("file_name") == layout.REVIEW, F.col("text")).otherwise(record).cast("binary"),
         }
     )
     return write_table(write_files(files.drop("text"), f"{folder}/tree"), f"{folder}/written_files")

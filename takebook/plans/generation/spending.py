@@ -1,4 +1,4 @@
-"""Where requests are lost on their way to a result, and where credits are spent twice."""
+"""Where requests are lost on their way to a result, and where credits are spent in vain or twice."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from takebook.functions.options import is_set
+from takebook.functions.text import first_that_applies
 from takebook.functions.times import seconds_between, utc_date
 from takebook.operators.lookup import lookup
 from takebook.operators.running import before, running
 from takebook.plans.generation.calls import DOWNLOAD, UPLOAD_IMAGE, UPLOAD_VIDEO, is_http_success
-from takebook.plans.generation.tasks import SUCCEEDED, creations, read_tasks
+from takebook.plans.generation.tasks import SUCCEEDED, creation_census, creations, read_tasks
+from takebook.plans.preflight.prepared import measured_media
 from takebook.plans.preflight.requests import read_requests, with_paths
 from takebook.registry import job
 from takebook.sources.tables import read_table
@@ -72,3 +74,41 @@ def duplicate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first.task_id").alias("first_task_id"),
         seconds_between("previous_at", "created_at").alias("gap_seconds"),
     )
+
+
+@job
+def service_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clip seconds that each working folder sent to the service, and how many of them brought no video back.
+
+    Every task counts with the measured length of its request's clip. It was delivered if a download of it went
+    well; otherwise it is unfinished, or succeeded and was left uncollected, or failed.
+    """
+    calls, probes = read_table(spark, data_dir, "service_calls"), read_table(spark, data_dir, "prepared_probes")
+    downloads = calls.where((F.col("call_kind") == DOWNLOAD) & is_http_success(F.col("http_status")))
+    delivered = downloads.select("task_id", F.lit(True).alias("is_delivered")).distinct()
+    clips = measured_media(probes.where(F.col("media_kind") == "video"))
+    senders = read_requests(spark, data_dir).join(clips, "request_id", "full")
+    senders = senders.select("request_id", "work_dir", F.col("measured_video.duration_seconds").alias("seconds"))
+    ends = {
+        "delivered": F.col("is_delivered"),
+        "unfinished": F.isnull("final_status"),
+        "uncollected": F.col("final_status") == SUCCEEDED,
+        "failed": F.lit(True),
+    }
+
+    def seconds_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("seconds"))), F.lit(0.0))
+
+    tasks = read_tasks(spark, data_dir).join(delivered, "task_id", "left")
+    undelivered = F.col("unfinished_seconds") + F.col("uncollected_seconds") + F.col("failed_seconds")
+    return (
+        lookup(tasks, senders, "request_id", spread_by="task_id", census=creation_census(calls))
+        .groupBy(F.coalesce("work_dir", F.lit("unknown")).alias("work_dir"))
+        .agg(
+            F.count("*").alias("task_count"),
+            F.count_if(F.isnull("seconds")).alias("unmeasured_count"),
+            seconds_where(F.lit(True)).alias("sent_seconds"),
+            *(seconds_where(first_that_applies(**ends) == end).alias(f"{end}_seconds") for end in ends),
+        )
+        .withColumn("undelivered_share", F.try_divide(undelivered, "sent_seconds"))
+    )

@@ -14,7 +14,7 @@ from takebook.functions.payloads import POLL_SCHEMA, output_shape, output_url
 from takebook.functions.strict_json import narrowed, with_object
 from takebook.functions.times import MINUTE, micros_between, seconds_between
 from takebook.operators.latest import oldest
-from takebook.operators.lookup import lookup
+from takebook.operators.lookup import Census, lookup
 from takebook.plans.generation.calls import CALL_ORDER, CREATE_TASK
 from takebook.registry import job
 from takebook.sources.tables import read_table
@@ -44,6 +44,11 @@ def creations(calls: DataFrame) -> DataFrame:
     return first.select("task_id", "request_id", F.col("called_at").alias("created_at"))
 
 
+def creation_census(calls: DataFrame) -> Census:
+    """The requests that created very many tasks."""
+    return Census(calls.where(is_creation()), ["request_id"], "task_id")
+
+
 def finishes(polls: DataFrame, *extra: str) -> DataFrame:
     """Each finished task with the `poll_id`, `finished_at`, `final_status` and any `extra` columns of its finish."""
     first = oldest(polls.where(is_final()), ["task_id"], POLL_ORDER, ["task_status", *extra])

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from takebook.functions.framing import AUTO_TRIM_SECONDS, clamp
 from takebook.functions.times import utc_date
 from takebook.operators.filters import keep_parsed
-from takebook.operators.lookup import Census, lookup
-from takebook.plans.generation.tasks import SUCCEEDED, is_creation, phases
+from takebook.operators.lookup import lookup
+from takebook.plans.generation.tasks import SUCCEEDED, creation_census, phases
 from takebook.plans.models.odds import log_multiple
 from takebook.plans.preflight.prepared import measured_media
 from takebook.registry import job
@@ -42,8 +42,7 @@ def _timed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = measured_media(read_table(spark, data_dir, "prepared_probes").where(F.col("media_kind") == "video"))
     complete = F.least(*(F.isnotnull(f"measured_video.{name}") for name in ("width", "height", "duration_seconds")))
     clips = keep_parsed(measured, complete).select("request_id", _clip_traits().alias("features"))
-    busy_requests = Census(calls.where(is_creation()), ["request_id"], "task_id")
-    return lookup(timed, clips, "request_id", spread_by="task_id", how="inner", census=busy_requests)
+    return lookup(timed, clips, "request_id", spread_by="task_id", how="inner", census=creation_census(calls))
 
 
 @job
