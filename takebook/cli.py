@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
-import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from types import UnionType
@@ -34,7 +33,6 @@ def _how_to_read(hint: type) -> dict:
     special = {
         bool: {"action": "store_true"},
         date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-        Callable: {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"},
         Mapping: {"nargs": "+", "type": lambda pair: pair.split("=", 1), "metavar": "OLD=NEW"},
     }
     return special.get(kind, {"type": hint})

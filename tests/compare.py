@@ -71,6 +71,13 @@ def keyed(result: DataFrame, key: str, *values: str) -> dict:
     return found
 
 
+def rows_of(result: DataFrame) -> set[tuple]:
+    """All rows, of which no two may be equal."""
+    rows = [tuple(row.values()) for row in result.toArrow().to_pylist()]
+    assert len(set(rows)) == len(rows)
+    return set(rows)
+
+
 def evaluated(spark: SparkSession, rule: Callable[..., Column], types: str, inputs: Iterable) -> dict:
     """What a column rule gives for each input, which is a value or a tuple of values of the listed `types`."""
     inputs, columns = list(inputs), [f"input_{place} {kind}" for place, kind in enumerate(types.split(","))]

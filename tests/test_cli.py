@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import subprocess
 import sys
 from datetime import date
@@ -11,8 +10,8 @@ from pathlib import Path
 import pytest
 
 from takebook.cli import build_parser, job_arguments, run
-from takebook.plans.generation.client import Quota
 from takebook.registry import all_jobs
+from takebook.streaming.runner import Pace
 from tests.compare import keyed
 
 PROJECT = Path(__file__).parents[1]
@@ -25,10 +24,7 @@ PROJECT = Path(__file__).parents[1]
         ("corrupt_records data --strict", {"output_dir": None, "strict": True}),
         ("task_duration_model data --learn-before 2025-01-02", {"learn_before": date(2025, 1, 2)}),
         ("archive_sync data --roots a b --renamed x=y", {"roots": ["a", "b"], "escaped": False, "renamed": {"x": "y"}}),
-        (
-            "service_submit data --output-dir out --connect json:loads --model m --open-tasks 3",
-            {"output_dir": "out", "connect": json.loads, "model": "m", "quota": Quota(open_tasks=3)},
-        ),
+        ("stream_run_status data --files-per-batch 3", {"output_dir": None, "pace": Pace(files_per_batch=3)}),
     ],
 )
 def test_options_become_arguments(line, expected):

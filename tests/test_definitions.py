@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -27,7 +28,8 @@ def results(request) -> Iterator[dict[tuple[str, str], Future]]:
             arguments = [request.getfixturevalue(fixture) for fixture in CASES[case]]
             return pool.submit(lambda: DEFINED_JOBS[name](*arguments).toArrow())
 
-        yield {(test["name"], test["case"]): start(**test) for test in selected}
+        available = [test for test in selected if test["case"] != "sample" or "TEST_DATA_DIR" in os.environ]
+        yield {(test["name"], test["case"]): start(**test) for test in available}
         pool.shutdown(cancel_futures=True)
 
 
