@@ -16,6 +16,7 @@ from takebook.functions.columns import struct_of
 from takebook.llm.arrays import bounds_of, merged_spans, owners, ranges
 from takebook.llm.corpus import documents, text_bytes, total_bytes
 from takebook.llm.inverted_index import NO_TERM, Matches, Segment, build_index, terms_of, word_counts
+from takebook.llm.sieve import without_ids
 from takebook.llm.texts import Block, blocks
 from takebook.sources.storage import Workspace, materialize
 
@@ -74,8 +75,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """The documents in which `find_passages` finds nothing."""
     with Workspace(docs.sparkSession, "index") as work:
         passages = find_passages(work.store(build_index(docs)), benchmark, window, slop)
-    kept, hit = documents(docs), materialize(passages.select("doc_id").distinct(), "contaminated")
-    return kept.join(hit, kept["doc_id"] == hit["doc_id"], "left_anti")
+    return without_ids(documents(docs), materialize(passages.select("doc_id").distinct(), "contaminated"))
 
 
 def _covered(spans: Column) -> Column:

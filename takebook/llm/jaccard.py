@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from takebook.llm.corpus import document_bytes, documents
 from takebook.llm.prefix_tree import PrefixTree, TokenSet
 from takebook.llm.shingles import loners, shingle_sets
+from takebook.llm.sieve import with_ids, without_ids
 from takebook.operators.graph import connected_components
 from takebook.operators.lookup import lookup
 from takebook.session import shuffle_partitions
@@ -78,8 +79,7 @@ def similar_pairs(
 def remove_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Of each of the `near_duplicate_groups`, the document with the smallest id."""
     later = near_duplicate_groups(docs, width, percent).where("doc_id != component_id")
-    kept, dropped = documents(docs), materialize(later.select("doc_id"), "duplicates")
-    return kept.join(dropped, kept["doc_id"] == dropped["doc_id"], "left_anti")
+    return without_ids(documents(docs), materialize(later.select("doc_id"), "duplicates"))
 
 
 class _Join(NamedTuple):
@@ -138,7 +138,8 @@ class _Join(NamedTuple):
 def _distinct_sets(texts: DataFrame, width: int, percent: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The `representative` of every document, and the sets of those representatives that are no loners."""
     apart = work.store(loners(texts, width, percent))
-    sets = work.store(shingle_sets(texts.join(apart.select("doc_id"), "doc_id", "left_anti"), width))
+    others = work.store(texts.select("doc_id").join(apart, "doc_id", "left_anti"))
+    sets = work.store(shingle_sets(with_ids(texts, others), width), replacing=[others])
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = lookup(sets.drop("shingles"), firsts, "digest", spread_by="doc_id")
     represented = copies.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"))
