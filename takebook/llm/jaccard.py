@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from takebook.llm.corpus import document_bytes, documents
@@ -33,7 +33,7 @@ from takebook.sources.storage import Workspace, materialize
 WIDTH, PERCENT = 5, 80
 
 # A block holds about this many shingles, to which each set adds a fixed amount so that small ones are limited too.
-BLOCK_SHINGLES, _SET_OVERHEAD = 1 << 17, 256
+BLOCK_SHINGLES, _SET_OVERHEAD = 1 << 17, 1024
 
 _CELL = ["leader", "block", "visitors"]
 
@@ -70,7 +70,7 @@ def similar_pairs(
     """
     with Workspace(docs.sparkSession, "jaccard") as work:
         join = _Join.prepare(docs, width, percent, block_shingles, work)
-        visits = join.visits(join.members.where("blocks > 1")).where("visitors < block")
+        visits = join.visits(join.members.withColumn("visitors", F.col("block"))).where("visitors < block")
         links = join.links(join.at_home().unionByName(visits), False)
         pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         return work.keep(work.store(pairs)), work.keep(join.membership)
@@ -86,7 +86,7 @@ class _Join(NamedTuple):
     """The stored tables of a join.
 
     `sets` are the ordered sets that can have a link, and `members` tells their groups and blocks. Work is handed
-    out as seats in cells: a cell is a block with the `visitors` from one block, and only `hosts` enter its tree.
+    out as seats in cells: a cell is a block with one party of `visitors`, and only `hosts` enter its tree.
     """
 
     percent: int
@@ -112,7 +112,7 @@ class _Join(NamedTuple):
         return _seats(away.withColumn("visitors", F.col("block")), hosts=True)
 
     def visits(self, guests: DataFrame) -> DataFrame:
-        """The seats with which some of the `members` meet all other blocks of their groups."""
+        """The seats with which some of the `members`, in parties numbered as `visitors`, meet all other blocks."""
         away = _at_other_blocks(guests)
         expected = away.groupBy("leader", "block").agg(F.collect_set("visitors").alias("visitors"))
         hosts = self.members.where("blocks > 1").join(expected, ["leader", "block"])
@@ -120,12 +120,15 @@ class _Join(NamedTuple):
         return _seats(away, hosts=False).unionByName(_seats(hosting, hosts=True))
 
     def strays(self, labels: DataFrame, work: Workspace) -> DataFrame:
-        """The members of split groups that are not in the component to which most of their group belongs."""
+        """The members of split groups outside the component that most of their group is in, in parties of a block's size."""
         labelled = self.members.where("blocks > 1").join(labels.toDF("doc_id", "label"), "doc_id", "left")
         labelled = work.store(labelled.withColumn("label", F.coalesce("label", "doc_id")))
         sizes = labelled.groupBy("leader", "label").count()
-        bulk = sizes.groupBy("leader").agg(F.max(F.struct("count", "label"))["label"].alias("bulk"))
-        return work.store(lookup(labelled, bulk, "leader", spread_by="doc_id").where("label != bulk"))
+        outside = (1 - F.max("count") / F.sum("count")).alias("outside")
+        bulk = sizes.groupBy("leader").agg(F.max(F.struct("count", "label"))["label"].alias("bulk"), outside)
+        strays = lookup(labelled, bulk, "leader", spread_by="doc_id").where("label != bulk")
+        parties = F.ceil(F.col("blocks") * F.col("outside"))
+        return work.store(strays.withColumn("visitors", F.pmod(F.xxhash64("doc_id"), parties)))
 
     def links(self, seats: DataFrame, spanning: bool) -> DataFrame:
         """The links within cells, or if `spanning`, just enough edges to connect the same sets."""
@@ -188,9 +191,9 @@ def _members(sets: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _at_other_blocks(members: DataFrame) -> DataFrame:
-    """Each member at every other `block` of its group, with its own as `visitors`."""
-    every_block: Column = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    return members.withColumnRenamed("block", "visitors").withColumn("block", every_block).where("block != visitors")
+    """Each member at every other `block` of its group."""
+    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    return members.withColumnRenamed("block", "home").withColumn("block", every_block).where("block != home")
 
 
 def _seats(rows: DataFrame, hosts: bool) -> DataFrame:

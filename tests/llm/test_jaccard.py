@@ -72,7 +72,7 @@ def corpus() -> dict:
     return numbered([*texts, *on_the_threshold, "a " * 900, "a " * 9, *ODD_TEXTS, *ODD_TEXTS])
 
 
-@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(4, 85, 1 << 17), (4, 85, 2500), (2, 50, 4000)])
+@pytest.mark.parametrize(("width", "percent", "block_shingles"), [(4, 85, 1 << 17), (4, 85, 8000), (2, 50, 12000)])
 def test_groups_equal_those_of_all_pairs(sprawling_spark, width, percent, block_shingles):
     texts = corpus()
     found = near_duplicate_groups(table(sprawling_spark, texts), width, percent, block_shingles)
@@ -83,7 +83,7 @@ def test_pairs_and_membership_lose_no_link(spark):
     texts = corpus()
     sets, links, _ = by_brute_force(texts, 5, 80)
     first = {key: min(other for other in sets if sets[other] == sets[key]) if sets[key] else key for key in sets}
-    pairs, membership = similar_pairs(table(spark, texts), block_shingles=2500)
+    pairs, membership = similar_pairs(table(spark, texts), block_shingles=8000)
     assert by_id(membership, "representative") == first
     assert sorted(pairs.collect()) == [(a, b) for a, b in links if first[a] == a and first[b] == b]
 
