@@ -129,5 +129,6 @@ class _Windows(NamedTuple):
         kinds, places = np.divmod(starts, 1 << 32)
         document = segment.documents_at(places)
         first = places - segment.doc_bounds[document]
-        columns = [segment.doc_ids[document], self.item_ids.take(kinds >> 1), first, first + ends - starts, kinds & 1 > 0]
+        item_ids, exact = self.item_ids.take(kinds >> 1), kinds & 1 > 0
+        columns = [segment.doc_ids[document], item_ids, first, first + ends - starts, exact]
         return pa.record_batch(columns, ["doc_id", "item_id", "start", "end", "exact"])

@@ -57,7 +57,7 @@ def near_duplicate_groups(
         named = lookup(labels, smallest, "component", spread_by="node")
         named = work.store(named.select(F.col("node").alias("representative"), "component_id"))
         grouped = lookup(work.keep(join.membership), work.keep(named), "representative", spread_by="doc_id")
-        return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "representative").alias("component_id"))
+    return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "representative").alias("component_id"))
 
 
 def similar_pairs(
@@ -120,7 +120,7 @@ class _Join(NamedTuple):
         return _seats(away, hosts=False).unionByName(_seats(hosting, hosts=True))
 
     def strays(self, labels: DataFrame, work: Workspace) -> DataFrame:
-        """The members of split groups outside the component that most of their group is in, in parties of a block's size."""
+        """The members of split groups outside their group's largest component, in parties of a block's size."""
         labelled = self.members.where("blocks > 1").join(labels.toDF("doc_id", "label"), "doc_id", "left")
         labelled = work.store(labelled.withColumn("label", F.coalesce("label", "doc_id")))
         sizes = labelled.groupBy("leader", "label").count()
@@ -212,7 +212,8 @@ def _join_cell(cell: pa.Table, percent: int, spanning: bool) -> pa.Table:
             pairs += [(other, probe.number) for other in tree.similar(probe)]
         if hosts:
             tree.add(probe)
-    pairs += [(components.first(number), number) for number in range(cell.num_rows) if components.first(number) < number]
+    firsts = map(components.first, range(cell.num_rows))
+    pairs += [(first, number) for number, first in enumerate(firsts) if first != number]
     a, b = cell["doc_id"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2)].T
     return pa.table({"a": a, "b": b})
 
@@ -223,7 +224,8 @@ def _token_sets(cell: pa.Table) -> Iterator[TokenSet]:
     distinct = np.unique_all(shingles.values.to_numpy())
     shared = np.flatnonzero(distinct.counts > 1)
     bits = np.full(len(distinct.values), len(shared))
-    bits[shared[np.argsort(holders.values.to_numpy()[distinct.indices[shared]], kind="stable")]] = np.arange(len(shared))
+    rarest_first = np.argsort(holders.values.to_numpy()[distinct.indices[shared]], kind="stable")
+    bits[shared[rarest_first]] = np.arange(len(shared))
     stretches = pairwise(shingles.offsets.to_pylist())
     for number, (size, (first, after)) in enumerate(zip(cell["n_shingles"].to_pylist(), stretches)):
         present = np.zeros(len(shared) + 1, bool)

@@ -53,7 +53,9 @@ class QualityModel:
         return score_texts(text_bytes(text))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_bytes: int = 12 << 20) -> QualityModel:
+def train_quality(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_bytes: int = 12 << 20
+) -> QualityModel:
     """A model fitted on a `labelled_sample` of at most `max_rows` and `max_bytes`, in which the label 1 is good.
 
     Without any example, every text with words scores 0.5.

@@ -35,7 +35,8 @@ def _sieved(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def word_and_bits(doc_id: Column) -> tuple[Column, Column]:
         place, *draws = (F.xxhash64(doc_id.cast("bigint"), F.lit(seed)) for seed in range(4))
-        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(draw, 64)) for draw in draws)
+        one = F.lit(1).cast("bigint")
+        first, second, third = (F.call_function("shiftleft", one, F.pmod(draw, 64)) for draw in draws)
         return F.pmod(place, words), first.bitwiseOR(second).bitwiseOR(third)
 
     word, bits = word_and_bits(F.col("doc_id"))

@@ -18,6 +18,8 @@ from takebook.llm.arrays import bounds_of, loads, owners, ranges
 from takebook.llm.corpus import document_bytes
 from takebook.llm.texts import BLOCK_BYTES, byte_class, byte_strings, flat_bytes
 
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+
 # Every character that Unicode counts as white space begins with one of these bytes in UTF-8.
 _MAYBE_SPACE = np.frombuffer(byte_class(rb"[\x00-\x20\xC2\xE1-\xE3]"), bool)
 
@@ -42,9 +44,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         for batch in batches:
             for rows in loads(pc.binary_length(batch["text"]).to_numpy(), 2 * BLOCK_BYTES):
                 ids, bounds = encoder.encode(batch["text"][rows])
-                yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
+                closed = np.insert(ids, bounds[1:], end_id)
+                yield _pieces(batch["doc_id"][rows], closed, np.diff(bounds) + 1, max_tokens)
 
-    return document_bytes(docs).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary")
+    return document_bytes(docs).mapInArrow(cut, _PIECES)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
@@ -63,7 +66,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     model = definition["model"]
     marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
-    spaced = any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+    spaced = any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
     if not plain or definition["normalizer"] or model.get("type") != "BPE" or marked or spaced:
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}

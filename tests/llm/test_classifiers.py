@@ -23,7 +23,8 @@ LANGUAGES = {"aa": "ka lo mi nu pe", "bb": "ka ol im sch pe", "cc": "да ко 
 def labels_of(spark, labels: dict, kind: str = "int"):
     """Two thirds of the labels, with a repeated row, a null label and one of an unknown document."""
     rows = [(doc_id, label) for doc_id, label in labels.items() if doc_id % 3]
-    return spark.createDataFrame([*rows, *rows[:1], (1, None), (None, None), (-5, None)], f"doc_id bigint, label {kind}")
+    rows += [*rows[:1], (1, None), (None, None), (-5, None)]
+    return spark.createDataFrame(rows, f"doc_id bigint, label {kind}")
 
 
 def with_odd_texts(texts: list[str]) -> dict:
@@ -46,7 +47,7 @@ def test_offending_sentences_are_found_from_document_labels(spark):
     found = by_id(table(spark, texts, awkward=False).select("doc_id", model.assess("text").alias("found")), "found")
     assert {doc_id for doc_id, (score, _) in found.items() if score >= 0.7} == blamed.keys()
     assert all(0 <= score <= 1 for score, _ in found.values()) and found[402] == (0.0, [])
-    spans = {key: [texts[key].encode()[start:end].decode() for start, end, _ in row.offending] for key, row in found.items()}
+    spans = {key: [texts[key].encode()[start:end].decode() for start, end, _ in found[key].offending] for key in found}
     assert spans == {doc_id: [blamed[doc_id]] if doc_id in blamed else [] for doc_id in texts}
     kept = remove_toxic(docs, model)
     assert kept.columns == docs.columns and by_id(kept, "score").keys() == texts.keys() - blamed.keys()

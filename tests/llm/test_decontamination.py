@@ -57,7 +57,8 @@ def test_hits_equal_those_of_a_scan(sprawling_spark, syllables, window, slop):
 
 def test_a_stored_index_is_searched_block_by_block(spark, tmp_path):
     filler = "pad " * 700_000
-    build_index(table(spark, {1: f"{filler} red green blue", 2: "red, dark green: blue"})).write.parquet(f"{tmp_path}/i")
+    docs = table(spark, {1: f"{filler} red green blue", 2: "red, dark green: blue"})
+    build_index(docs).write.parquet(f"{tmp_path}/i")
     items = spark.createDataFrame([(7, "Red green blue"), (8, "green blue"), (9, "blue red")], ITEMS)
     passages = find_passages(spark.read.parquet(f"{tmp_path}/i"), items, slop=1, block_bytes=12)
     assert sorted(passages.collect()) == [

@@ -24,8 +24,8 @@ def test_the_tree_finds_exactly_the_similar_sets(drawn, percent):
     sets = [TokenSet(number, tokens.bit_count() + own, tokens) for number, (tokens, own) in enumerate(drawn)]
     tree = PrefixTree(percent)
     for probe in sets:
-        overlaps = [((probe.tokens & other.tokens).bit_count(), other) for other in sets[: probe.number]]
-        expected = [other.number for both, other in overlaps if 100 * both >= percent * (probe.size + other.size - both)]
+        sizes = [((probe.tokens & other.tokens).bit_count(), probe.size + other.size) for other in sets[: probe.number]]
+        expected = [number for number, (both, total) in enumerate(sizes) if 100 * both >= percent * (total - both)]
         assert sorted(tree.similar(probe)) == expected
         tree.add(probe)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +15,11 @@ def embeddings(spark, rows):
     return spark.createDataFrame(list(rows), "vec_id bigint, embedding array<float>").withColumn("leaf", F.lit("mine"))
 
 
-def exact_neighbours(vectors: np.ndarray, query: int, k: int) -> list[tuple]:
-    scores = np.cumsum(vectors.astype(np.float64) * vectors[query], axis=1)[:, -1]
-    best = [row for row in np.argsort(-scores, kind="stable") if row != query][:k]
-    return [(query, rank, row, scores[row]) for rank, row in enumerate(best, start=1)]
+def exact_neighbours(vectors: np.ndarray, every: int, k: int) -> Iterator[tuple]:
+    for query in range(0, len(vectors), every):
+        scores = np.cumsum(vectors.astype(np.float64) * vectors[query], axis=1)[:, -1]
+        best = [row for row in np.argsort(-scores, kind="stable")[: k + 1] if row != query][:k]
+        yield from ((query, rank, row, scores[row]) for rank, row in enumerate(best, start=1))
 
 
 @pytest.mark.parametrize("clusters", [0, 40])
@@ -24,11 +27,11 @@ def test_recall_reaches_nine_tenths_with_a_part_of_the_leaves(spark, clusters):
     dice = np.random.default_rng(1)
     vectors = dice.normal(size=(6000, 24))
     if clusters:
-        vectors = (vectors + 3 * dice.normal(size=(clusters, 24))[dice.integers(clusters, size=6000)])
+        vectors = vectors + 3 * dice.normal(size=(clusters, 24))[dice.integers(clusters, size=6000)]
     vectors = (vectors * dice.uniform(0.7, 1.4, (6000, 1))).astype(np.float32)
     rows = embeddings(spark, enumerate(vectors.tolist()))
     found = nearest_neighbours(rows, F.col("vec_id") % 10 == 0, k=10, sample_values=3000 * 24, leaf_size=16).collect()
-    truth = {(query, row): score for at in range(0, 6000, 10) for query, _, row, score in exact_neighbours(vectors, at, 10)}
+    truth = {(query, row): score for query, _, row, score in exact_neighbours(vectors, every=10, k=10)}
     hits = [row for row in found if truth.get((row.query_id, row.vec_id)) == row.score]
     assert len(found) == len(truth) and len(hits) >= 0.9 * len(truth)
     assert found[0].leaf_visits < 3000 / 16 / (8 if clusters else 1)
@@ -40,7 +43,7 @@ def test_visiting_every_leaf_is_exact_with_a_third_of_the_rows_equal(sprawling_s
     usable = usable_vectors(embeddings(sprawling_spark, enumerate(vectors.tolist())))
     index = VectorIndex.build(usable, leaf_size=8, cell_rows=3)
     found = index.search(usable.where("vec_id % 100 = 0"), 7, visits=index.layout.tree.leaf_count)
-    assert sorted(found.collect()) == [row for query in range(0, 900, 100) for row in exact_neighbours(vectors, query, 7)]
+    assert sorted(found.collect()) == list(exact_neighbours(vectors, every=100, k=7))
     assert index.layout.cell_counts.max() >= 100
 
 

@@ -58,7 +58,8 @@ def corpus() -> dict:
     cuts = [sorted(dice.sample(range(len(shared)), 2)) for _ in range(25)]
     texts = [prose(dice, 20) + shared[start:end] + prose(dice, 20) for start, end in cuts]
     texts += [prose(dice, 15) + line + prose(dice, 15) for _ in range(150)]
-    texts += [shared] * 5 + ["a" * 3000, "ab" * 70, "\0" * 250, "q" * 99, "q" * 100, "q" * 100, "é" * 80, "ǩ" + "é" * 50]
+    texts += [shared] * 5 + ["a" * 3000, "ab" * 70, "\0" * 250, "q" * 99, "q" * 100, "q" * 100]
+    texts += ["é" * 80, "ǩ" + "é" * 50]
     return numbered([*texts, prose(dice, 3000) + shared + prose(dice, 900) * 2, *ODD_TEXTS])
 
 
