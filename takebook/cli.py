@@ -12,7 +12,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from takebook.registry import all_jobs
+from takebook.registry import Job, all_jobs
 from takebook.session import build_session
 from takebook.sources.storage import release_scratch
 
@@ -60,11 +60,11 @@ def job_arguments(function: Callable, options: argparse.Namespace) -> dict:
     return {parameter.name: value(parameter.name, parameter.annotation) for parameter in _parameters(function)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One sub-command for each job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One sub-command for each of the `jobs`, by default all that are registered."""
     parser = argparse.ArgumentParser(prog="takebook", description="Run one job on the tables of a data folder.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder with the input tables")
@@ -84,9 +84,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job in a session of its own, and clear away its scratch tables."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs).parse_args(arguments)
     with build_session() as spark:
         try:
             run(spark, options)

@@ -112,16 +112,17 @@ def next_attempt_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         return struct_of(change=F.lit(change), trim_start_seconds=at, trim_duration_seconds=seconds, source_image=image)
 
     middle, image = start + (duration - five) / 2, F.col("source_image")
-    sent = attempts.where(F.isnotnull("fate")).select(clip(start, duration).alias("clip"), F.lit(True).alias("was_sent"))
+    sent = attempts.where(F.isnotnull("fate")).groupBy(clip(start, duration).alias("clip")).count()
+    may_shorten = (duration > AUTO_TRIM_ABOVE_SECONDS) & F.isnull("count")
     plan = (
-        F.when((duration > AUTO_TRIM_ABOVE_SECONDS) & F.isnull("was_sent"), attempt("shorter_clip", middle, five, image))
+        F.when(may_shorten, attempt("shorter_clip", middle, five, image))
         .when(F.isnotnull("untried_at"), attempt("other_timing", F.col("untried_at"), five, image))
         .otherwise(attempt("other_portrait", start, duration, F.lit(None)))
     )
     return (
         _with_untried_start(takes, attempts)
         .withColumn("clip", clip(middle, five))
-        .join(sent.distinct(), "clip", "left")
+        .join(sent, "clip", "left")
         .withColumn("plan", plan)
         .select("source_video", F.col("run_id").alias("rejected_run_id"), "rejected_count", "plan.*")
     )
@@ -135,7 +136,9 @@ def _with_untried_start(takes: DataFrame, attempts: DataFrame) -> DataFrame:
     gaps = tried_excerpts(attempts).where(gap_from <= last_start).join(takes, "source_video")
     fits = F.coalesce(gap_from + AUTO_TRIM_SECONDS <= F.col("source_seconds"), F.lit(True))
     nearest = gaps.groupBy("source_video").agg(
-        F.min(F.when(lies_behind & fits, gap_from)).alias("behind"), F.max(F.when(~lies_behind, last_start)).alias("ahead")
+        F.min(F.when(lies_behind & fits, gap_from)).alias("behind"),
+        F.max(F.when(~lies_behind, last_start)).alias("ahead"),
     )
     at_the_end = F.when(F.col("tried_to") + AUTO_TRIM_SECONDS <= F.col("source_seconds"), F.col("tried_to"))
-    return takes.join(nearest, "source_video", "left").withColumn("untried_at", F.coalesce("behind", at_the_end, "ahead"))
+    untried_at = F.coalesce("behind", at_the_end, "ahead")
+    return takes.join(nearest, "source_video", "left").withColumn("untried_at", untried_at)

@@ -4,7 +4,8 @@ WITH latest AS (
            count(*) OVER (PARTITION BY source_video) AS rejected_count
     FROM judged_runs
     WHERE fate = 'rejected' AND since >= 0 AND seconds > 0
-      AND source_video NOT IN (SELECT source_video FROM judged_runs WHERE fate = 'accepted' AND source_video IS NOT NULL)
+      AND source_video NOT IN (SELECT source_video FROM judged_runs
+                               WHERE fate = 'accepted' AND source_video IS NOT NULL)
       AND source_video IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY source_video ORDER BY created_at DESC NULLS LAST, run_id DESC) = 1
 ), stretches AS (
@@ -13,7 +14,8 @@ WITH latest AS (
     WINDOW in_order AS (PARTITION BY source_video ORDER BY stretch_no)
 ), untried AS (
     SELECT source_video, coalesce(
-               min(to_seconds) FILTER (to_seconds > since AND least(to_seconds <= gap_to - 5, to_seconds + 5 <= length)),
+               min(to_seconds) FILTER (to_seconds > since
+                                       AND least(to_seconds <= gap_to - 5, to_seconds + 5 <= length)),
                max(from_seconds - 5) FILTER (from_seconds <= since AND gap_from <= from_seconds - 5)) AS untried_at
     FROM stretches JOIN latest USING (source_video)
     GROUP BY source_video

@@ -99,7 +99,7 @@ def has_excerpt() -> Column:
 
 
 def tried_excerpts(attempts: DataFrame) -> DataFrame:
-    """Per take and `start` of an excerpt: its `runs`, their furthest `end`, and the `reach` of all that start earlier."""
+    """Per take and `start` of an excerpt: its `runs`, their furthest `end`, and the `reach` of the earlier ones."""
     start = F.col("trim_start_seconds")
     excerpts = (
         attempts.where(has_excerpt())

@@ -64,7 +64,7 @@ _SUMMARY_VALUES = (
 
 
 def newest_first(run_ids: DataFrame) -> tuple[DataFrame, int]:
-    """Distinct run ids ranked downwards, `list_rank` by code point and `locale_rank` as in a dictionary; and how many."""
+    """Distinct run ids ranked downwards, by code point and as a dictionary would, and how many they are."""
     by_locale, _ = numbered(run_ids.orderBy(F.desc(F.collate("run_id", "UNICODE")), F.desc("run_id")), "locale_rank")
     return numbered(by_locale.orderBy(F.desc("run_id")), "list_rank")
 

@@ -139,8 +139,8 @@ def _cuts_of_plain_pngs(files: DataFrame) -> DataFrame:
     if input_bytes(files) < _BYTES_PER_TASK * shuffle_partitions(files.sparkSession):
         plain = spread(plain, "file_path")
     whole = F.when(_problem().isNull(), F.col("file_bytes")).alias("data")
-    pictures = with_header(plain).select(F.col("file_path").alias("name"), "header.width", "header.height", "marks", whole)
-    cuts = _cuts(pictures, lambda picture: png_strips(picture["data"]))
+    pictures = with_header(plain).select("file_path", "header.width", "header.height", "marks", whole)
+    cuts = _cuts(pictures.withColumnRenamed("file_path", "name"), lambda picture: png_strips(picture["data"]))
     return cuts.withColumnRenamed("name", "file_path").withColumn("is_exact", F.lit(True))
 
 
@@ -178,8 +178,8 @@ def _cuts_of_staged(files: DataFrame, scratch: str) -> DataFrame:
         decoded = scan_pictures(spark, f"{scratch}/waves/{wave}").coalesce(shuffle_partitions(spark))
         write_table(_cuts(decoded.withColumn("marks", F.col("name")), _decoded_strips), f"{scratch}/cuts/{wave}")
     cuts = spark.read.schema(from_arrow_schema(_CUT)).parquet(*(f"{scratch}/cuts/{wave}" for wave in waves))
-    copies = files.select("file_path", "file_name", "is_exact")
-    return lookup(copies, cuts.withColumnRenamed("name", "file_name"), "file_name", "file_path", "inner").drop("file_name")
+    copies = files.select("file_path", F.col("file_name").alias("name"), "is_exact")
+    return lookup(copies, cuts, "name", spread_by="file_path", how="inner").drop("name")
 
 
 def cut_pictures(files: DataFrame, cropped: Column, whole: Column, scratch: str) -> tuple[DataFrame, DataFrame]:

@@ -34,7 +34,7 @@ def portrait_transcode(spark: SparkSession, data_dir: str, output_dir: str | Non
         portraits = write_table(named, f"{folder}/portraits")
 
         left_over = demand.join(portraits, "file_path", "left_anti").join(examined, "file_path", "left")
-        unusable = left_over.select("file_path", "image_format", F.coalesce("problem", F.lit("missing")).alias("problem"))
+        unusable = left_over.select("file_path", "image_format", "problem").fillna({"problem": "missing"})
         unusable = write_table(unusable, f"{folder}/unusable_portraits")
 
         answers = _portraits_by_source(portraits, demand).unionByName(unusable, allowMissingColumns=True)

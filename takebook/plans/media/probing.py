@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from takebook.functions.movies import describe_movie
 from takebook.functions.pictures import picture_format, picture_header
-from takebook.functions.probes import FORMAT_LABEL, HEIGHT_LABEL, VIDEO_PROBE_SCHEMA, WIDTH_LABEL, image_probe, video_probe
+from takebook.functions.probes import (
+    FORMAT_LABEL,
+    HEIGHT_LABEL,
+    VIDEO_PROBE_SCHEMA,
+    WIDTH_LABEL,
+    image_probe,
+    video_probe,
+)
 from takebook.functions.strict_json import with_object
 from takebook.functions.text import joined, translated
 from takebook.functions.times import at_micros

@@ -1,4 +1,4 @@
-"""Jobs on the archive, each on a few rows whose answers were worked out by hand. Errors and broken texts are made up."""
+"""Jobs on the archive, on a few rows whose answers were worked out by hand. Errors and broken texts are made up."""
 
 from __future__ import annotations
 
@@ -95,7 +95,8 @@ def test_each_contradiction_within_a_run_is_one_finding(spark, archive):
 
 def test_stored_results_are_held_against_todays_rules(spark, archive):
     def record(run_id: str, video: tuple, image: tuple, **stored) -> dict:
-        probes = {"video": dict(zip(["width", "height", "duration"], video)), "image": dict(zip(["width", "height"], image))}
+        measures = ["width", "height", "duration"]
+        probes = {"video": dict(zip(measures, video)), "image": dict(zip(measures, image))}
         return entry(run_id, PREFLIGHT, {kind: {"prepared": probe} for kind, probe in probes.items()} | stored)
 
     data_dir = archive(
@@ -190,7 +191,7 @@ SHOWN = {
     "sourceVideo": 5,
     "sourceImage": 'f"ace',
     "warnings": ["twice", 3, "twice"],
-    "preparation": {"trimStartSeconds": 1.2, "trimDurationSeconds": 5.0, "autoCropApplied": True, "autoTrimApplied": "true"},
+    "preparation": {"trimStartSeconds": 1.2, "trimDurationSeconds": 5.0, "autoCropApplied": True, "autoTrimApplied": 1},
 }
 LABELS = ["Ratio", "Source video", "Source image", "Prepared trim", "Auto crop", "Auto trim"]
 SUMMARIES = {"a": ["", "—", 'f"ace', "1.2s for 5s", "true", "false"], "bare": [*"————", "false", "false"]}
@@ -199,7 +200,9 @@ SUMMARIES = {"a": ["", "—", 'f"ace', "1.2s for 5s", "true", "false"], "bare":
 def test_summaries_and_warnings_have_placeholders(spark, archive):
     data_dir = archive(entry("a", PREFLIGHT, {"warnings": ["old"]}), entry("a", PREFLIGHT, SHOWN), entry("bare", None))
     assert rows_of(run_summary(spark, data_dir)) == {
-        (run_id, place + 1, LABELS[place], value) for run_id in SUMMARIES for place, value in enumerate(SUMMARIES[run_id])
+        (run_id, place + 1, LABELS[place], value)
+        for run_id in SUMMARIES
+        for place, value in enumerate(SUMMARIES[run_id])
     }
     assert rows_of(run_warnings(spark, data_dir)) == {
         ("a", 1, "twice", False),
@@ -217,14 +220,16 @@ def test_the_detail_page_holds_the_raw_record_and_reads_only_asked_runs(spark, a
     details = run_detail(spark, data_dir, ["a", "A"])
     shown, newest = (details.where(details.asked_id == asked).first() for asked in "aA")
     assert shown.summary_text == "\n".join(map(": ".join, zip(LABELS, SUMMARIES["a"])))
-    assert (shown.status_label, shown.created_text, shown.warnings_text) == ("Failed", "Unknown timestamp", "twice\ntwice")
+    assert (shown.status_label, shown.created_text) == ("Failed", "Unknown timestamp")
+    assert (shown.warnings_text, newest.warnings_text) == ("twice\ntwice", "No warnings.")
     assert (shown.output_video_link, shown.payload_text) == ("/runs/a/output.mp4", '{"x": [1.50, null]} ')
     absent = dict.fromkeys(["createdAt", "preparedVideo", "preparedImage", "video", "image", "task", "requestFailed"])
     links = dict.fromkeys(["preparedImage", "normalizedImage", "preparedVideo", "review"])
+    links["outputVideo"] = "/runs/a/output.mp4"
     more = {"id": "a", "status": "failed", "taskFailed": {"x": [1.5, None]}}
-    assert json.loads(shown.run_json) == SHOWN | absent | more | {"files": links | {"outputVideo": "/runs/a/output.mp4"}}
+    assert json.loads(shown.run_json) == SHOWN | absent | more | {"files": links}
     assert shown.run_json.startswith('{\n  "id": "a",\n')
-    assert (newest.run_id, newest.warnings_text, json.loads(newest.run_json)["warnings"]) == ("bare", "No warnings.", [])
+    assert (newest.run_id, json.loads(newest.run_json)["warnings"]) == ("bare", [])
     details.explain("formatted")
     assert re.search(r"PushedFilters: .*In\(run_folder", capsys.readouterr().out)
 
@@ -277,4 +282,5 @@ def test_a_repeated_member_is_read_alike_by_all_jobs_in_a_bare_session(spark, ar
         assert keyed(job(bare_session(spark), data_dir), "run_id", "status") == {"a": "succeeded"}
     run_list_export(bare_session(spark), data_dir, str(tmp_path))
     assert written_records(tmp_path / "run_list")[0]["task"] == {"taskId": "123", "x": 2}
-    assert keyed(payload_field_census(bare_session(spark), data_dir), "field_path", "record_share") == {"taskId": 1, "x": 1}
+    census = payload_field_census(bare_session(spark), data_dir)
+    assert keyed(census, "field_path", "record_share") == {"taskId": 1, "x": 1}

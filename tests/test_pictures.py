@@ -84,7 +84,8 @@ def decoded(spark, folder, files: dict[str, bytes]) -> dict[str, np.ndarray]:
     for name, content in files.items():
         (folder / name).write_bytes(content)
     found = keyed(scan_pictures(spark, str(folder)), "name", "data", "height", "width")
-    return {name: np.frombuffer(data, np.uint8).astype(int).reshape(*sides, 3)[..., ::-1] for name, (data, *sides) in found.items()}
+    blue_first = {name: np.frombuffer(data, np.uint8).reshape(*sides, 3) for name, (data, *sides) in found.items()}
+    return {name: samples[..., ::-1].astype(int) for name, samples in blue_first.items()}
 
 
 def test_the_content_decides_format_and_sides(spark, tmp_path):
@@ -175,14 +176,16 @@ def test_plain_pngs_unpack_to_what_sparks_decoder_sees(spark, sample_dir, tmp_pa
     pngs = {str(number): content for number, content in enumerate([png(noise(40, 30, 3), RGB), *whole_rgb])}
     by_spark = decoded(spark, tmp_path / "pngs", pngs)
     for name, content in pngs.items():
-        assert np.array_equal(np.concatenate(list(png_strips(content, 700 if name == "0" else 1 << 20))), by_spark[name])
+        strips = list(png_strips(content, strip_bytes=by_spark[name].size // 3))
+        assert np.array_equal(np.concatenate(strips), by_spark[name])
 
 
 def test_a_huge_png_is_cropped_in_bounded_memory(spark, tmp_path):
     side, packer = 16_000, zlib.compressobj(1)
     rows = b"".join(packer.compress(b"\0" + bytes([row % 251]) * side) for row in range(side)) + packer.flush()
     content = png(noise(1, 1, 1), GREY, IHDR=struct.pack(">IIBB3x", side, side, 8, GREY)).partition(b"IDAT")[0][:-4]
-    content += struct.pack(">I4s", len(rows), b"IDAT") + rows + struct.pack(">II", zlib.crc32(b"IDAT" + rows), 0) + PNG_END
+    content += struct.pack(">I4s", len(rows), b"IDAT") + rows
+    content += struct.pack(">II", zlib.crc32(b"IDAT" + rows), 0) + PNG_END
     total = 11_840 * sum(row % 251 for row in range(216, 216 + 14_800))
     crops = image_crop_pixels(spark, with_files(tmp_path, {"huge": content}), str(tmp_path))
     assert crops.collect() == [("huge", 11_840, 14_800, 2080, 216, total, total, total)]

@@ -24,19 +24,21 @@ def test_a_stage_of_the_funnel_counts_only_those_that_passed_the_one_before(spar
     calls += [call(4, "create_task", 2, task_id="1"), call(2, "download", http_status=300)]
     calls += [call(number, "download") for number in (1, 3, 5)]
     polls = [poll("3", "FAILED"), *(poll(task, "SUCCEEDED", 500) for task in "12356")]
-    funnel = request_funnel(spark, write_tables(tmp_path, run_requests=requests * 2, service_calls=calls, task_polls=polls))
+    data_dir = write_tables(tmp_path, run_requests=requests * 2, service_calls=calls, task_polls=polls)
+    funnel = request_funnel(spark, data_dir)
     assert rows_of(funnel) == {(date(2025, 7, 1), 6, 5, 4, 3, 2, 1), (date(2025, 7, 2), 1, 1, 0, 0, 0, 0)}
 
 
 def test_errors_of_every_shape_fit_one_envelope(spark, tmp_path):
+    complete = '{"name": "Busy", "message": "", "status": 429, "stack": "at x", "error": [0]}'
     mistyped = '{"name": 1, "message": null, "status": 4.0, "stack": [], "error": null}'
     expected = {
-        '{"name": "Busy", "message": "", "status": 429, "stack": "at x", "error": [0]}': ("Busy", "", 429, "at x", True, "[0]"),
+        complete: ("Busy", "", 429, "at x", True, "[0]"),
         mistyped: ("Error", mistyped, None, None, False, None),
         '"a \\"quoted\\" text"': ("Error", 'a "quoted" text', None, None, False, None),
         "socket hang up": ("Error", "socket hang up", None, None, False, None),
     }
-    calls = [call(number, "download", http_status=500, error_json=text) for number, text in enumerate([*expected, None])]
+    calls = [call(place, "download", http_status=500, error_json=text) for place, text in enumerate([*expected, None])]
     envelopes = error_envelopes(spark, write_tables(tmp_path, service_calls=calls * 2))
     assert keyed(envelopes, *envelopes.columns[1:]) == dict(enumerate(expected.values()))
 
@@ -53,7 +55,8 @@ def test_the_output_link_is_the_first_of_the_first_finish(spark, tmp_path):
     ]
     polls = [poll(json.dumps(output), "SUCCEEDED", output=output) for output, _, _ in cases]
     polls += [poll('"d"', "SUCCEEDED", 3, output="later"), poll("x", "CANCELLED"), poll("x", "SUCCEEDED", output="g")]
-    found = keyed(task_output_urls(spark, write_tables(tmp_path, task_polls=polls)), "task_id", "output_shape", "output_url")
+    links = task_output_urls(spark, write_tables(tmp_path, task_polls=polls))
+    found = keyed(links, "task_id", "output_shape", "output_url")
     assert found == {json.dumps(output): (shape, url) for output, shape, url in cases}
 
 
@@ -92,12 +95,14 @@ def test_runs_are_named_by_time_and_label_unless_a_folder_is_given(spark, tmp_pa
 def test_files_that_wait_for_a_probe_and_files_that_nobody_names(spark, tmp_path):
     requests = [request(1, 5), request(2, 3, video_arg="takes/./talk.mp4", image_arg=VIDEO)]
     requests += [request(3, video_arg="/fresh", image_arg="/unlisted"), request(4, video_arg="", image_arg=None)]
-    unused = [listed("/studio/cast/a", 3, -7), listed("/studio/cast/b", 4, -5), listed("/studio/cast/old/c"), listed("d")]
+    unused = [listed("/studio/cast/a", 3, -7), listed("/studio/cast/b", 4, -5)]
+    unused += [listed("/studio/cast/old/c"), listed("d")]
+    failed_at_last = [probe("", file_path=VIDEO), probe("", exit_code=1, file_path=VIDEO)]
     data_dir = write_tables(
         tmp_path,
         run_requests=requests * 2,
         media_files=[listed(VIDEO), listed(IMAGE, minute=-9), listed("/fresh", minute=-10), *unused],
-        video_probes=[probe("", file_path=VIDEO), probe("", exit_code=1, file_path=VIDEO), probe(None, file_path="/fresh")],
+        video_probes=[*failed_at_last, probe(None, file_path="/fresh")],
         image_probes=[probe("", file_path=IMAGE)],
     )
     assert rows_of(probe_backlog(spark, data_dir)) == {
@@ -142,11 +147,13 @@ def test_a_reject_names_the_option_or_file_at_fault(spark, tmp_path):
 
 
 def test_every_sent_second_has_one_ending(spark, tmp_path):
-    probes = [probe(video_output(duration=str(2**number)), request_id=number, media_kind="video") for number in range(4)]
+    clips = [video_output(duration=seconds) for seconds in "1248"]
+    probes = [probe(clip, request_id=number, media_kind="video") for number, clip in enumerate(clips)]
     owners = {"fetched": 0, "open": 1, "left": 2, "failed": 3, "again": 3, "unmeasured": 4, "stranger": 9}
     calls = [call(number, "create_task", task_id=task) for task, number in owners.items()]
     calls += [call(7, "download", task_id="fetched"), call(2, "download", task_id="left", http_status=403)]
-    polls = [poll("fetched", "FAILED"), poll("left", "SUCCEEDED", 900), poll("failed", "FAILED"), poll("again", "CANCELLED")]
+    polls = [poll("fetched", "FAILED"), poll("left", "SUCCEEDED", 900)]
+    polls += [poll("failed", "FAILED"), poll("again", "CANCELLED")]
     tables = {"prepared_probes": probes, "service_calls": calls * 2, "task_polls": polls}
-    usage = service_usage(spark, write_tables(tmp_path, run_requests=[request(number) for number in range(5)], **tables))
+    usage = service_usage(spark, write_tables(tmp_path, run_requests=list(map(request, range(5))), **tables))
     assert rows_of(usage) == {("/studio", 6, 1, 23, 1, 2, 4, 16, 22 / 23), ("unknown", 1, 1, 0, 0, 0, 0, 0, None)}

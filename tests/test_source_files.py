@@ -27,8 +27,8 @@ def clock(name: bytes, rate: int, ticks: int, wide: bool) -> bytes:
 def track(handler: bytes, tag: bytes, ticks: int = 240_240, wide: bool = False) -> bytes:
     description = box(b"stsd", struct.pack(">4xI", 1), box(tag, struct.pack(">24xHH", 108, 192)))
     times = box(b"stts", struct.pack(">4x5I", 2, 200, 1000, 40, 1006))
-    parts = clock(b"mdhd", 30_000, ticks, wide), box(b"hdlr", bytes(8), handler), box(b"minf", box(b"stbl", description, times))
-    return box(b"trak", box(b"mdia", *parts))
+    headers = clock(b"mdhd", 30_000, ticks, wide), box(b"hdlr", bytes(8), handler)
+    return box(b"trak", box(b"mdia", *headers, box(b"minf", box(b"stbl", description, times))))
 
 
 def movie(*tracks: bytes, wide: bool = False) -> bytes:
@@ -41,16 +41,17 @@ CLIP = HEAD + SAMPLES + movie(track(b"soun", b"mp4a"), track(b"vide", b"avc1"))
 
 def store(folder, requests: list[dict], files: dict[str, bytes | None], **tables: list[dict]) -> str:
     tables = media() | tables
-    tables["media_files"] += [listed(path) for path in files.keys() - {row["file_path"] for row in tables["media_files"]}]
+    tables["media_files"] += map(listed, files.keys() - {row["file_path"] for row in tables["media_files"]})
     sources = [{"file_path": path, "file_bytes": content} for path, content in files.items() if content is not None]
     return write_tables(folder / "data", run_requests=requests * 2, source_files=sources, **tables)
 
 
 def test_the_backlog_is_probed_by_content_into_logs_of_its_own(spark, tmp_path):
     nothing = (None,) * 5
+    header_first = HEAD + movie(track(b"vide", b"jpeg", ticks=0, wide=True), wide=True) + SAMPLES
     videos = {
         "/a.webm": (CLIP, "probed", 108, 192, "h264", 8.008333, 29.97),
-        "/cut-samples": (HEAD + movie(track(b"vide", b"jpeg", 0, True), wide=True) + SAMPLES[:30], "probed", 108, 192, "mjpeg", 8.008333, None),
+        "/cut-samples": (header_first[:-9], "probed", 108, 192, "mjpeg", 8.008333, None),
         "/cut-header": (CLIP[:-1], "unreadable", *nothing),
         "/sound": (HEAD + movie(track(b"soun", b"mp4a")), "unreadable", *nothing),
         "/picture.mp4": (jpeg(slope(8, 8)), "unreadable", *nothing),
@@ -87,7 +88,7 @@ def test_requests_are_released_once_their_sources_can_be_read(spark, tmp_path):
     data_dir = store(tmp_path, requests, {"/new.mp4": CLIP, "/broken.jpg": b"<html>"})
     for _ in range(2):
         found = quarantine_replay(spark, data_dir, str(tmp_path))
-    assert keyed(found, "request_id", "old_reason", "new_reason", "released", "run_id", "trim_start_seconds", "ratio") == {
+    assert keyed(found, *found.columns[:5], "trim_start_seconds", "ratio") == {
         1: ("video_unreadable", None, True, "first", pytest.approx(1.5041665), "720:1280"),
         2: ("video_unreadable", "bad_ratio", False, None, None, None),
         3: ("image_unreadable", "image_unreadable", False, None, None, None),
@@ -98,14 +99,15 @@ def test_requests_are_released_once_their_sources_can_be_read(spark, tmp_path):
 
 def test_requests_with_the_same_source_and_box_share_one_portrait(sprawling_spark, tmp_path):
     drawn = slope(90, 70)
-    files = {"/a.jpg": png(drawn, RGB), "/b.png": jpeg(drawn), "/dot": png(noise(1, 1, 3), RGB), "/cut": jpeg(drawn)[:-2]}
+    files = {"/a.jpg": png(drawn, RGB), "/b.png": jpeg(drawn), "/dot": png(noise(1, 1, 3), RGB)}
+    files["/cut"] = jpeg(drawn)[:-2]
     wishes = [("/a.jpg", False), ("/a.jpg", None), ("/a.jpg", True), ("/b.png", True), ("/b.png", False)]
     wishes += [("/dot", True), ("/dot", False), ("/cut", False), ("/gone", False)]
     requests = [request(number, image_arg=path, no_auto_crop=whole) for number, (path, whole) in enumerate(wishes)]
     probed = media(images={path: image_output() for path, _ in wishes})
     data_dir = store(tmp_path, [*requests, request(99, image_arg="/a.jpg", ratio="?")], files, **probed)
     found = portrait_transcode(sprawling_spark, data_dir, str(tmp_path))
-    assert list(dict(sorted(keyed(found, "request_id", "outcome", "crop_width", "crop_x", "request_count").items())).values()) == [
+    assert found.orderBy("request_id").select("outcome", "crop_width", "crop_x", "request_count").collect() == [
         *[("encoded", 52, 9, 2)] * 2,
         *[("encoded", 70, 0, 1)] * 2,
         ("encoded", 52, 9, 1),
