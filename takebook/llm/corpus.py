@@ -48,6 +48,12 @@ def ticket(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def hash_sample(rows: DataFrame, draw: Column, size: int) -> pa.Table:
+    """About `size` rows, or all if there are no more: those with the least `draw`, which is a `ticket`."""
+    likely = rows.where(draw < (2 * size + 20) / max(rows.count(), 1))
+    return likely.orderBy(draw).limit(size).toArrow()
+
+
 class Sample(NamedTuple):
     """Texts to learn from, each with the place of its label among the sorted `classes`."""
 
@@ -64,12 +70,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     """
     texts = document_bytes(docs)
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    class_sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
+    present = known.join(texts.select("doc_id"), "doc_id")
+    class_sizes = present.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
+    # This is about a document's place in a random order of its class, so most can be dropped before the sort.
+    place = ticket("doc_id") * F.col("count")
     sized = texts.select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
     drawn = (
         sized.where(F.col("size") <= max_bytes)
         .join(F.broadcast(class_sizes), "label")
-        .orderBy(ticket("doc_id") * F.col("count"), "doc_id")
+        .where(place < 2 * max_rows)
+        .orderBy(place, "doc_id")
         .limit(max_rows)
         .toArrow()
     )
