@@ -19,7 +19,7 @@ from takebook.registry import job
 from takebook.sources.batch_tables import AppendTable, KeyedTable
 from takebook.sources.sinks import write_table, write_together
 from takebook.sources.storage import fresh_folder, output_folder, passing_folder
-from takebook.sources.tables import SCHEMAS, stream_table
+from takebook.sources.tables import SCHEMAS, read_table, stream_table
 from takebook.streaming.runner import Pace, for_each_batch
 
 PLAN_SCHEMA = (
