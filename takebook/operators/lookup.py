@@ -24,7 +24,7 @@ _CENSUS_SHARE = 0.05
 
 @dataclass
 class Census:
-    """The hot keys in some columns of one type. They are counted in one pass, when a lookup first needs them."""
+    """The hot keys in some columns. They are counted in one pass, when a lookup first needs them."""
 
     rows: DataFrame
     keys: Sequence[str]
@@ -40,7 +40,7 @@ class Census:
         partitions = shuffle_partitions(self.rows.sparkSession)
         # Unlike `sample`, a filter on a hash moves down to the scan, so the other rows are never computed.
         glimpse = self.rows.where(F.hash(self.spread_by).between(0, int(_CENSUS_SHARE * 2**32)))
-        counts = glimpse.select(F.explode(F.array(*self.keys)).alias("key")).groupBy("key").count()
+        counts = glimpse.select(F.explode(F.array(*map(self._value, self.keys))).alias("key")).groupBy("key").count()
         fair_share = counts.agg(F.sum("count") / (partitions * len(self.keys))).scalar()
         shares = counts.select("key", (F.col("count") / fair_share).alias("shares")).where(F.col("shares") > 1)
         return {hot.key: 2 << int(hot.shares).bit_length() for hot in shares.collect()}
@@ -49,9 +49,15 @@ class Census:
         """`ways` as an expression, which is 1 for all other keys."""
         chosen = F.when(F.isnull(key), self.ways.get(None, 1))
         for number in sorted(set(self.ways.values())):
-            chosen = chosen.when(F.col(key).isin([hot for hot, ways in self.ways.items() if ways == number]), number)
+            alike = [hot for hot, ways in self.ways.items() if ways == number]
+            chosen = chosen.when(self._value(key).isin(alike), number)
         return chosen.otherwise(1)
 
+    def _value(self, key: str) -> Column:
+        """Keys of different types are counted as text."""
+        types = {self.rows.schema[name].dataType for name in self.keys}
+        return F.col(key).cast("string") if len(types) > 1 else F.col(key)
+
 
 def lookup(
     rows: DataFrame, details: DataFrame, key: str, spread_by: str, how: str = "left", census: Census | None = None

@@ -84,11 +84,11 @@ def with_outcome(checked: DataFrame, requests: DataFrame, calls: DataFrame, poll
 
     `requests` is the raw queue, from which each task takes its timeout.
     """
-    tasks = deadlines(creations(calls), with_output(finishes(polls, "task_json")), requests).select(
+    census = Census(calls, ["request_id", "task_id"], "call_id")
+    tasks = deadlines(creations(calls), with_output(finishes(polls, "task_json")), requests, census).select(
         "task_id", "timed_out", "final_status", "task_json", F.col("output_url").alias("result_url")
     )
-    busy_tasks = Census(calls, ["task_id"], "request_id")
-    submitted = lookup(submissions(calls), tasks, "task_id", spread_by="request_id", census=busy_tasks)
+    submitted = lookup(submissions(calls), tasks, "task_id", spread_by="request_id", census=census)
     calls_service = ~is_set("preflight_only") & is_set("has_api_key")
     outcome = first_that_applies(
         preflight_only=is_set("preflight_only"),

@@ -68,7 +68,7 @@ def with_output(finished: DataFrame) -> DataFrame:
     return parsed.withColumns({"output_shape": output_shape(output), "output_url": output_url(output)}).drop("answer")
 
 
-def deadlines(created: DataFrame, finished: DataFrame, requests: DataFrame) -> DataFrame:
+def deadlines(created: DataFrame, finished: DataFrame, requests: DataFrame, census: Census) -> DataFrame:
     """`creations` with their `finishes`, their requests' `timeout_minutes`, and whether they `timed_out`."""
     own_timeouts = (
         requests.where(F.isnotnull("timeout_minutes"))
@@ -78,7 +78,7 @@ def deadlines(created: DataFrame, finished: DataFrame, requests: DataFrame) -> D
     timeout = F.coalesce("timeout_minutes", F.lit(float(DEFAULT_TIMEOUT_MINUTES)))
     late = micros_between("created_at", "finished_at") > timeout * MINUTE
     return (
-        lookup(created, own_timeouts, "request_id", spread_by="task_id")
+        lookup(created, own_timeouts, "request_id", spread_by="task_id", census=census)
         .join(finished, "task_id", "left")
         .withColumns({"timeout_minutes": timeout, "timed_out": F.coalesce(late, F.lit(True))})
     )
@@ -123,9 +123,9 @@ def task_output_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def task_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each task finished before its request's own timeout ran out."""
-    created = creations(read_table(spark, data_dir, "service_calls"))
+    calls, requests = read_table(spark, data_dir, "service_calls"), read_table(spark, data_dir, "run_requests")
     finished = finishes(read_table(spark, data_dir, "task_polls"))
-    return deadlines(created, finished, read_table(spark, data_dir, "run_requests")).select(
+    return deadlines(creations(calls), finished, requests, creation_census(calls)).select(
         "task_id",
         "request_id",
         "created_at",

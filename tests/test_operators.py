@@ -47,6 +47,8 @@ def test_only_heavy_keys_are_hot(skewed):
 def test_one_census_serves_several_columns_and_splits_by_share(skewed):
     rows = skewed.selectExpr("id", "IF(id % 5 < 2, -1, id) AS heavy", "IF(id % 16 = 0, -2, id) AS slight")
     assert Census(rows, ["heavy", "slight"], "id").ways == {-1: 32, -2: 4}
+    mixed = Census(rows.withColumn("slight", F.col("slight").cast("string")), ["heavy", "slight"], "id")
+    assert rows.agg(F.max(mixed.ways_of("heavy"))).first()[0] == 32
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
