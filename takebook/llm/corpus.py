@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from takebook.llm.memory import use_small_batches
+
 
 def distinct_rows(rows: DataFrame, key: str, content: str) -> DataFrame:
     """One whole row for each non-null `key`: the one with the greatest `content`.
@@ -25,6 +27,7 @@ def distinct_rows(rows: DataFrame, key: str, content: str) -> DataFrame:
 
 def documents(docs: DataFrame) -> DataFrame:
     """One row per document, with all its columns."""
+    use_small_batches(docs.sparkSession)
     return distinct_rows(docs, "doc_id", "text")
 
 

@@ -62,4 +62,5 @@ def _cut(own_spans: Column, whole_characters: bool) -> Column:
         removed = lists(bounds, pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), removed], ["kept", "removed"])
 
-    return cut(text_bytes(), own_spans)
+    # Marked so, it is not copied into a filter on its result and run twice.
+    return cut.asNondeterministic()(text_bytes(), own_spans)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from takebook.llm.arrays import bounds_of, compressed, loads, owners, ranges, run_heads
 from takebook.llm.corpus import document_bytes
+from takebook.llm.memory import frugal
 from takebook.llm.texts import ALPHANUMERIC, Block, blocks, byte_strings, flat_bytes, vocabulary
 
 SEGMENTS = (
@@ -36,6 +37,7 @@ _CANDIDATES = 1 << 20
 def build_index(docs: DataFrame) -> DataFrame:
     """The segments of the index. Store them once to search them for any number of benchmarks."""
 
+    @frugal
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):

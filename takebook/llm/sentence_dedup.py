@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from takebook.llm.arrays import merged_spans, mixed, owners, part_sums, ranges, run_heads
 from takebook.llm.corpus import document_bytes
 from takebook.llm.cutting import cut_documents
+from takebook.llm.memory import frugal
 from takebook.llm.texts import NOT_SPACE, Block, blocks, span_hashes
 from takebook.operators.lookup import lookup
 from takebook.sources.storage import Workspace
@@ -40,6 +41,7 @@ def repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFram
     if min(rule) < 1:
         raise ValueError("A span needs at least one sentence and one word.")
 
+    @frugal
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from takebook.llm.arrays import alone, bounds_of, filled_up, lists, mixed, owners, part_sums, ranges, run_heads
 from takebook.llm.corpus import total_bytes
+from takebook.llm.memory import frugal
 from takebook.llm.parcels import PARCELS, opened, parcels
 from takebook.llm.texts import NOT_SPACE, Block, blocks, byte_strings, span_hashes
 from takebook.session import shuffle_partitions
@@ -30,6 +31,7 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     words is one shingle, and one without words has none.
     """
 
+    @frugal
     def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, shingles, bounds in _sets(batches, width):
             sums = np.column_stack([part_sums(shingles, bounds), part_sums(mixed(shingles), bounds)])
@@ -50,6 +52,7 @@ def loners(texts: DataFrame, width: int, percent: int) -> DataFrame:
     expected = total_bytes(texts) / _WORD_BYTES * share
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(expected / _POSTINGS))
 
+    @frugal
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (_postings(*sets, share) for sets in _sets(batches, width))
         for gathered in filled_up(((postings, len(postings)) for postings in found), _POSTINGS):
@@ -60,6 +63,7 @@ def loners(texts: DataFrame, width: int, percent: int) -> DataFrame:
             postings = np.delete(postings, order[2:][ordered[2:] == ordered[:-2]])
             yield parcels(postings, postings["shingle"] % buckets)
 
+    @frugal
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, shared = np.empty(0, _POSTING), np.empty(0, np.uint64)
         for arrived in filled_up(((postings, len(postings)) for postings in opened(batches, _POSTING)), _POSTINGS):

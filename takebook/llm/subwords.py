@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from takebook.llm.arrays import bounds_of, mixed
+from takebook.llm.arrays import bounds_of, loads, mixed
 from takebook.llm.texts import flat_bytes, span_hashes
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_BYTES_AT_ONCE = 1 << 16
 
 
 def subword_features(words: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndarray]:
@@ -16,6 +18,12 @@ def subword_features(words: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndar
 
     A blank on either side marks the n-grams that begin or end the word. The upper bits are the best mixed.
     """
+    parts = [_features(words[rows], sizes) for rows in loads(pc.binary_length(words).to_numpy(), _BYTES_AT_ONCE)]
+    hashes, counts = map(np.concatenate, zip(*parts or [_features(words, sizes)]))
+    return hashes, bounds_of(counts)
+
+
+def _features(words: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = flat_bytes(words)
     framed = np.insert(data, np.repeat(bounds, 2)[1:-1], ord(" "))
     characters = np.frombuffer(framed.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -32,4 +40,4 @@ def subword_features(words: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndar
         if size in sizes:
             column = 1 + sizes.index(size)
             hashes[:, column], fits[:, column] = rolling, room >= size
-    return hashes[fits], bounds_of(1 + sum(np.maximum(lengths - size + 1, 0) for size in sizes))
+    return hashes[fits], 1 + sum(np.maximum(lengths - size + 1, 0) for size in sizes)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from takebook.llm.arrays import alone, bounds_of, filled_up, loads, mixed, run_heads
 from takebook.llm.corpus import document_bytes, ticket, total_bytes
 from takebook.llm.cutting import cut_documents
+from takebook.llm.memory import frugal
 from takebook.llm.parcels import PARCELS, opened, parcels
 from takebook.llm.suffix_array import common_prefixes, merged_order, suffix_array
 from takebook.llm.texts import byte_strings, octets, span_hashes
@@ -60,21 +61,24 @@ def repeated_spans(
     capacity = max(1, bucket_bytes // windows.record.itemsize)
     routes = _plan_routes(texts, windows, shard_bytes, capacity)
 
+    @frugal
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shards in batched(_shards(batches, min_bytes, shard_bytes), _RUNS_PER_SENDING):
-            runs, repeats = map(list, zip(*map(windows.sort, shards)))
-            run, across_shards = windows.merge(runs)
-            yield from routes.send(run, np.concatenate([*repeats, across_shards]))
+            yield from routes.send(*windows.sort_together(shards))
 
-    def merge_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key[0].as_py() < 0:
+    @frugal
+    def merge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        batches = chain([first], batches)
+        if first["bucket"][0].as_py() < 0:
             found = opened(batches, _SPAN)
         else:
             found = windows.merge_all(opened(batches, windows.record), capacity)
         for spans in found:
             yield pa.record_batch({name: spans[name].copy() for name in _SPAN.names})
 
-    sent = texts.mapInArrow(sort_shards, PARCELS)
+    # Sorted, a partition makes the same shards when it is computed again after a loss.
+    sent = texts.sortWithinPartitions("doc_id").mapInArrow(sort_shards, PARCELS)
     spans = sent.groupBy("bucket").applyInArrow(merge_bucket, "doc_id bigint, start bigint, end bigint")
     with Workspace(docs.sparkSession, "repeats") as work:
         return work.keep(work.store(spans))
@@ -149,9 +153,9 @@ class _Windows:
         """The first bytes of the suffixes of a run."""
         return _matrix(run, "text")[:, self.reach - 1 : self.length].copy().view(f"S{self.key_bytes}").ravel()
 
-    def flags(self, run: np.ndarray) -> np.ndarray:
+    def flags(self, run: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The `open` bits of a run as a matrix."""
-        return np.unpackbits(_matrix(run, "open"), axis=1, count=self.reach).view(bool)
+        return np.unpackbits(_matrix(run, "open")[rows], axis=1, count=self.reach).view(bool)
 
     def anchors(self, data: bytes) -> np.ndarray:
         """The anchor of the window at each position; of places with equal hashes, the first."""
@@ -176,6 +180,12 @@ class _Windows:
         is_open[repeats] = False
         return self._run(shard, order, np.flatnonzero(is_open)), self._spans(*shard.places(repeats))
 
+    def sort_together(self, shards: Iterable[_Shard]) -> tuple[np.ndarray, np.ndarray]:
+        """One run for several shards, and the spans that repeat within or among them."""
+        runs, repeats = map(list, zip(*map(self.sort, shards)))
+        run, among = self.merge(runs)
+        return run, np.concatenate([*repeats, among])
+
     def _run(self, shard: _Shard, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The anchors of the windows at `starts`, in the order of the suffix array."""
         anchor_of = self.anchors(shard.data)[starts]
@@ -202,11 +212,12 @@ class _Windows:
 
     def merge(self, runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Empty a list of runs into one, in which only the earliest of equal windows is open, and the other spans."""
-        order, run = merged_order([self.keys(run) for run in runs]), np.concatenate(runs)
+        order = merged_order([self.keys(run) for run in runs])
+        run = np.concatenate(runs)
         runs.clear()
         tied = order[~alone(run_heads(self.keys(run)[order]))]
         tied = tied[np.lexsort((run["origin"][tied], run["doc_id"][tied]))]
-        text, was_open = _matrix(run, "text"), self.flags(run)[tied]
+        text, was_open = _matrix(run, "text"), self.flags(run, tied)
         repeated = np.zeros_like(was_open)
         # Equal windows have their anchors at the same byte, so they lie in the same column.
         for column in np.flatnonzero(was_open.any(axis=0)):
@@ -282,7 +293,7 @@ class _Routes(NamedTuple):
         yield parcels(spans, -1 - _hashed(spans["doc_id"], self.buckets))
         buckets = _hashed(self.windows.keys(run), self.buckets)
         diverted = np.isin(buckets, self.crowded)
-        yield parcels(run[~diverted], buckets[~diverted])
+        yield parcels(run[~diverted] if diverted.any() else run, buckets[~diverted])
         run = run[diverted]
         for rows in loads(self.windows.flags(run).sum(axis=1) * run.itemsize, 16 << 20):
             single, contents = self.windows.singly(run[rows])

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from takebook.llm.arrays import bounds_of, loads, owners, ranges
 from takebook.llm.corpus import document_bytes
+from takebook.llm.memory import frugal
 from takebook.llm.texts import BLOCK_BYTES, byte_class, byte_strings, flat_bytes
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
@@ -39,6 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     token_bytes = _token_bytes(json.loads(definition))
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _TextEncoder(definition) if token_bytes is None else _WordEncoder(definition, token_bytes)
         for batch in batches:

@@ -9,6 +9,7 @@ negative, so no amount of polite text around an insult hides it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takebook.llm.arrays import bounds_of, lists, owners, part_sums, ranges, run_heads
+from takebook.llm.arrays import lists, part_sums, ranges, run_heads
 from takebook.llm.corpus import documents, labelled_sample, text_bytes
 from takebook.llm.learning import Adam
+from takebook.llm.memory import release_memory
 from takebook.llm.subwords import subword_features
 from takebook.llm.texts import ALPHANUMERIC, Block, Spans, blocks, vocabulary
 
@@ -76,7 +78,9 @@ def train_toxicity(
     Without a toxic example, the model finds nothing toxic.
     """
     sample = labelled_sample(docs, labels, max_rows, max_bytes)
-    return fit_toxicity(sample.texts, (np.array(sample.classes) == 1)[sample.targets])
+    model = fit_toxicity(sample.texts, (np.array(sample.classes) == 1)[sample.targets])
+    release_memory()
+    return model
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -89,6 +93,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     if not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
     bags = _Bags.of(next(blocks(texts, 2 * texts.nbytes)))
+    release_memory()
     sentence_counts = np.diff(bags.sentences.bounds)
     features, evidence = _candidates(bags, toxic)
     sentence, feature = _occurrences(bags, features)
@@ -130,21 +135,22 @@ def _places(features: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def _candidates(bags: _Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic documents use unexpectedly often, with the log-likelihood ratio of that."""
-    document = owners(np.diff(bags.word_bounds[bags.sentences.bounds]))
-    uses = np.sort(document << 32 | bags.words)
-    document, word = np.divmod(uses[run_heads(uses)], 1 << 32)
-    distinct, sizes = pa.array(bags.features).dictionary_encode(), np.diff(bags.feature_bounds)
-
-    def uses_among(chosen: np.ndarray) -> np.ndarray:
-        by_word = np.bincount(word[chosen], minlength=len(sizes))
-        return np.bincount(distinct.indices.to_numpy(), np.repeat(by_word, sizes))
+    sizes = np.diff(bags.feature_bounds)
+    documents_with = np.zeros((2, len(sizes)))
+    for is_toxic, (first, after) in zip(toxic, pairwise(bags.word_bounds[bags.sentences.bounds])):
+        documents_with[int(is_toxic), bags.words[first:after]] += 1
+    features = np.sort(bags.features[np.repeat(documents_with[1] > 0, sizes)])
+    features = features[run_heads(features)]
+    places = _places(bags.features, features)
+    good, bad = (np.bincount(places, np.repeat(uses, sizes), len(features) + 1)[:-1] for uses in documents_with)
 
-    bad, good = uses_among(toxic[document]), uses_among(~toxic[document])
-    usual, share = (toxic[document].sum() + 1) / (len(document) + 2), np.clip(bad / (bad + good), 1e-9, 1 - 1e-9)
+    usual = (documents_with[1].sum() + 1) / (documents_with.sum() + 2)
+    enriched = bad / usual > _LEAST_ENRICHMENT * good / (1 - usual)
+    features, good, bad = features[enriched], good[enriched], bad[enriched]
+    share = np.minimum(bad / (bad + good), 1 - 1e-9)
     evidence = bad * np.log(share / usual) + good * np.log((1 - share) / (1 - usual))
-    enriched = np.flatnonzero((bad / usual > _LEAST_ENRICHMENT * good / (1 - usual)) & (evidence > 0))
-    chosen = enriched[np.argsort(-evidence[enriched], kind="stable")[:_CANDIDATES]]
-    return distinct.dictionary.to_numpy()[chosen], evidence[chosen]
+    chosen = np.argsort(-evidence, kind="stable")[:_CANDIDATES]
+    return features[chosen], evidence[chosen]
 
 
 def _occurrences(bags: _Bags, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,6 +158,7 @@ def _occurrences(bags: _Bags, features: np.ndarray) -> tuple[np.ndarray, np.ndar
     places = _places(bags.features, features)
     present = np.flatnonzero(places < len(features))
     bounds = np.searchsorted(present, bags.feature_bounds)
-    counts = np.diff(bounds)[bags.words]
-    sentence = owners(np.diff(bounds_of(counts)[bags.word_bounds]))
-    return sentence, places[present][ranges(bounds[bags.words], counts)]
+    telling = np.flatnonzero((np.diff(bounds) > 0)[bags.words])
+    words, sentences = bags.words[telling], np.searchsorted(bags.word_bounds, telling, side="right") - 1
+    counts = np.diff(bounds)[words]
+    return np.repeat(sentences, counts), places[present][ranges(bounds[words], counts)]
