@@ -3,7 +3,8 @@
 A sentence offends with a probability that is logistic in the weights of its words and their character n-grams.
 A document is toxic if any sentence offends, so its score is the noisy-or, 1 - Π(1 - p). Fitting that score to
 the documents' labels teaches the sentence model, which then points at the sentences to blame. Weights are never
-negative, so no amount of polite text around an insult hides it.
+negative, so no amount of polite text around an insult hides it. The small chance of being toxic for no visible
+reason is counted once per document, so no amount of polite text makes it toxic either.
 """
 
 from __future__ import annotations
@@ -32,19 +33,25 @@ _NGRAM_SIZES = range(4, 7)
 # Only the features that stand out most in toxic documents get a weight, and they must be this much more common there.
 _CANDIDATES, _LEAST_ENRICHMENT = 8192, 3.0
 
-# The L1 penalty of a weight is this, divided by how clearly its feature stands out.
-_SPARSITY = 2.0
+# An L2 penalty holds down features whose evidence could be chance. The more toxic documents there are to tell, the
+# more an L1 penalty drops needless features, and a further L2 penalty spreads a word's weight over all its parts.
+_CHANCE_EVIDENCE, _L1_PER_DOCUMENT, _L2_PER_DOCUMENT = 4.0, 0.005, 0.0001
+
+# The log-odds that a text is toxic without any evidence. Learned freely, it sinks until rare words decide alone.
+_BIAS = -8.0
+
+# Each step hides this share of the sentences, or the plainest insult of a document would excuse all its others.
+_DROPOUT = 0.25
 
 _STEPS = 300
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds that a sentence offends are `bias` plus the `weights` of the hashed `features` in it."""
+    """The `weights` of the hashed `features` in a sentence raise the log-odds that it offends."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def assess(self, text: Column | str, sentence_threshold: float = 0.5) -> Column:
         """A struct of the text's `score` and its `offending` sentences, each a byte span with its own score.
@@ -60,14 +67,14 @@ class ToxicityModel:
 
     def _assess(self, block: Block, sentence_threshold: float) -> pa.StructArray:
         bags = _Bags.of(block)
-        weights = np.append(self.weights, 0.0)[_places(bags.features, self.features)]
-        logits = self.bias + part_sums(part_sums(weights, bags.feature_bounds)[bags.words], bags.word_bounds)
-        hazards, (starts, ends, bounds) = np.logaddexp(0, logits), bags.sentences
+        (sentence, feature), (starts, ends, bounds) = _occurrences(bags, self.features), bags.sentences
+        sums = np.bincount(sentence, self.weights[feature], len(starts))
+        hazards, totals = _hazards(sums, bounds)
         chances, origins = -np.expm1(-hazards), np.repeat(block.bounds[:-1], np.diff(bounds))
         blamed = np.flatnonzero(chances >= sentence_threshold)
         spans = pa.StructArray.from_arrays([starts - origins, ends - origins, chances], ["start", "end", "score"])
         offending = lists(np.searchsorted(blamed, bounds), spans.take(blamed))
-        return pa.StructArray.from_arrays([1 - np.exp(-part_sums(hazards, bounds)), offending], ["score", "offending"])
+        return pa.StructArray.from_arrays([1 - np.exp(-totals), offending], ["score", "offending"])
 
 
 def train_toxicity(
@@ -91,23 +98,34 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRES
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Maximise the likelihood of the documents' labels under the noisy-or, by projected gradient steps."""
     if not toxic.any():
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0))
     bags = _Bags.of(next(blocks(texts, 2 * texts.nbytes)))
     release_memory()
-    sentence_counts = np.diff(bags.sentences.bounds)
     features, evidence = _candidates(bags, toxic)
     sentence, feature = _occurrences(bags, features)
-
-    # At the start, one sentence in all of the sample is expected to offend for no reason.
-    weights, bias = np.zeros(len(features)), np.array(-np.log1p(sentence_counts.sum()))
-    optimizer = Adam([weights, bias], rate=0.5, steps=_STEPS)
+    # Sentences without any of these features add nothing.
+    telling, sentence = np.unique(sentence, return_inverse=True)
+    bounds = np.searchsorted(telling, bags.sentences.bounds)
+
+    lasso = _L1_PER_DOCUMENT * toxic.sum() / evidence
+    ridge = _L2_PER_DOCUMENT * toxic.sum() + (_CHANCE_EVIDENCE / evidence) ** 4
+    weights, dice = np.zeros(len(features)), np.random.default_rng(0)
+    optimizer = Adam([weights], rate=0.5, steps=_STEPS)
     for _ in range(_STEPS):
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[feature], sentence_counts.sum()))
-        total = np.clip(part_sums(hazards, bags.sentences.bounds), 1e-30, 50)
-        slopes = np.repeat(np.where(toxic, -1 / np.expm1(total), 1), sentence_counts) * -np.expm1(-hazards)
-        optimizer.step([np.bincount(feature, slopes[sentence], len(features)) + _SPARSITY / evidence, slopes.sum()])
+        shown = dice.random(len(telling)) >= _DROPOUT
+        sums = np.bincount(sentence, weights[feature]) * shown
+        by_document = np.where(toxic, -1 / np.expm1(np.clip(_hazards(sums, bounds)[1], 1e-30, 50)), 1)
+        by_sentence = shown * np.repeat(by_document, np.diff(bounds)) / (1 + np.exp(-_BIAS - sums))
+        optimizer.step([np.bincount(feature, by_sentence[sentence], len(features)) + lasso + ridge * weights])
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias))
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
+
+
+def _hazards(sums: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """-log(1 - p) of each sentence, from the sum of its weights, and of each document, for which they just add up."""
+    leak = np.logaddexp(0, _BIAS)
+    hazards = np.logaddexp(0, _BIAS + sums) - leak
+    return hazards, part_sums(hazards, bounds) + leak * (np.diff(bounds) > 0)
 
 
 class _Bags(NamedTuple):
@@ -154,11 +172,12 @@ def _candidates(bags: _Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _occurrences(bags: _Bags, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A pair of a sentence and a place in `features` for each time that one of them occurs."""
+    """Pairs of a sentence and a place in `features`. A word counts once per sentence, so stammering adds nothing."""
     places = _places(bags.features, features)
     present = np.flatnonzero(places < len(features))
     bounds = np.searchsorted(present, bags.feature_bounds)
     telling = np.flatnonzero((np.diff(bounds) > 0)[bags.words])
-    words, sentences = bags.words[telling], np.searchsorted(bags.word_bounds, telling, side="right") - 1
+    uses = np.sort((np.searchsorted(bags.word_bounds, telling, side="right") - 1) << 32 | bags.words[telling])
+    sentences, words = np.divmod(uses[run_heads(uses)], 1 << 32)
     counts = np.diff(bounds)[words]
     return np.repeat(sentences, counts), places[present][ranges(bounds[words], counts)]

@@ -39,7 +39,7 @@ def test_offending_sentences_are_found_from_document_labels(spark):
             blamed[doc_id] = f"{dice.choice(INSULTS)}, {sentences.pop()}"
             sentences.insert(dice.randrange(len(sentences) + 1), blamed[doc_id])
         texts.append(" ".join(sentences))
-    long_text, blamed[401] = prose(dice, 400_000), "GRUMBLESNOT."
+    long_text, blamed[401] = prose(dice, 200_000) + " Ka." * 300_000, "GRUMBLESNOT."
     texts = with_odd_texts([*texts, long_text, f"{long_text} GRUMBLESNOT."])
     docs = table(spark, texts)
     model = train_toxicity(docs, labels_of(spark, {doc_id: int(doc_id in blamed) for doc_id in range(400)}))
@@ -121,4 +121,5 @@ def test_models_without_anything_to_learn_from_still_answer(spark, texts):
         train_quality(docs, labels).score("text"),
         train_language(docs, labels_of(spark, {1: "aa"}, "string")).predict("text")["lang"],
     )
+    assert remove_toxic(docs, train_toxicity(docs, labels)).count() == len(texts)
     assert answers.first() == (True, 0.5, "aa" if texts else "und")
