@@ -18,12 +18,6 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Like `write_table`, but the partitions that `rows` has nothing for stay as they are."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def write_records(records: DataFrame, path: str) -> None:
     """Write one JSON object per row and line, with null members kept."""
     records.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
