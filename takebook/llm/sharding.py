@@ -3,8 +3,8 @@
 This is balanced label propagation (Ugander and Backstrom, 2013), written with DataFrame operations only. Equal
 texts form one *unit*, unless they outweigh a shard. Linked units start out evenly spread. In each round a unit asks
 to move to the shard that has most of its neighbours, and requests are granted, best first, as far as what comes
-and goes leaves every shard within its quota. Units without links cut no edge wherever they lie, so they
-come last and level the shards.
+and goes leaves every shard within its quota. Units without links cut no edge wherever they lie, so the
+light ones come last, as fillers that level the shards.
 """
 
 from __future__ import annotations
@@ -58,21 +58,22 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int =
         landmarks = edges.groupBy("unit").agg(F.least("unit", F.min("neighbour")).alias("landmark"))
         units = work.store(weights.join(landmarks, "unit", "left"))
 
-        labels = work.store(_levelled(units.where(F.isnotnull("landmark")), [0] * shards))
-        loads, hubs = _loads(labels, shards), Census(edges, ["neighbour"], "unit")
-        # A shard may be drained as far as the units without links can fill it up again.
+        is_filler = F.isnull("landmark") & (F.col("weight") <= slack * mean)
+        start = work.store(_levelled(units.where(~is_filler), [0] * shards))
+        loads, hubs = _loads(start, shards), Census(edges, ["neighbour"], "unit")
+        # A shard may be drained as far as the fillers can make up for it.
         least, most = mean * (1 - slack) - (mean * shards - sum(loads)), mean * (1 + slack)
-        requests = labels
+        labels = requests = start.where(F.isnotnull("landmark"))
         for number in range(rounds):
             requests = work.store(_requests(labels, edges, hubs, shards, number), replacing=[requests])
             labels, loads = _moved(requests, loads, least, most)
             if requests.where("gain > 0").isEmpty():
                 break
 
-        rest = _levelled(units.where(F.isnull("landmark")), loads)
+        rest = _levelled(units.where(is_filler), loads).unionByName(start.where(F.isnull("landmark")))
         placed = lookup(members, labels.unionByName(rest), "unit", spread_by="doc_id")
         placed = work.keep(work.store(placed.select("doc_id", "size", "text_crc32", "shard")))
-    return _with_sum_before(placed, ["shard"], "doc_id", F.lit(1)).withColumnRenamed("before", "slot")
+    return _with_sum_before(placed, "doc_id", F.lit(1), ["shard"], shards).withColumnRenamed("before", "slot")
 
 
 def _units(docs: DataFrame, shards: int, work: Workspace) -> tuple[DataFrame, float]:
@@ -100,7 +101,8 @@ def _unit_edges(members: DataFrame, links: DataFrame) -> DataFrame:
         units = members.select(F.col("doc_id").alias(end), F.col("unit").alias(f"unit_{end}"))
         ends = lookup(ends, units, end, spread_by=other, how="inner", census=hubs)
     both_ways = F.stack(F.lit(2), "unit_a", "unit_b", "unit_b", "unit_a").alias("unit", "neighbour")
-    return ends.where("unit_a != unit_b").select(both_ways).groupBy("unit", "neighbour").agg(F.count("*").alias("links"))
+    between_units = ends.where("unit_a != unit_b").select(both_ways)
+    return between_units.groupBy("unit", "neighbour").agg(F.count("*").alias("links"))
 
 
 def _requests(labels: DataFrame, edges: DataFrame, hubs: Census, shards: int, number: int) -> DataFrame:
@@ -121,7 +123,9 @@ def _requests(labels: DataFrame, edges: DataFrame, hubs: Census, shards: int, nu
     weighed = labels.join(pulls, "unit").groupBy(*labels.columns)
     wishes = weighed.agg(best["target"].alias("target"), (best["pull"] - at_home).alias("gain"))
 
-    asks = (F.col("gain") > 0) & (height("target") < height("shard")) if number % 2 else height("target") > height("shard")
+    upwards = height("target") > height("shard")
+    # Moves that gain nothing are made upwards only, which breaks ties without going round in circles.
+    asks = ~upwards & (F.col("gain") > 0) if number % 2 else upwards
     # The fewer bytes a move takes for each link that it gains, the earlier its turn.
     worth = F.least(F.floor(F.log2(1 + F.try_divide("weight", "gain"))), F.lit(_WORTH_CLASSES - 1))
     lots = max(1, _LOTS // shards**2)
@@ -191,17 +195,19 @@ def _levelled(units: DataFrame, loads: Sequence[int]) -> DataFrame:
     cuts = list(accumulate(max(0.0, level - load) for load, _ in sorted(lightest, key=lambda entry: entry[1])))
     middle = F.col("before") + F.col("weight") / 2
     shard = F.size(F.filter(F.lit(cuts[:-1]).cast("array<double>"), lambda cut: cut <= middle))
-    lined_up = _with_sum_before(others, [], "unit", F.col("weight")).select(*units.columns, shard.alias("shard"))
-    return lined_up.unionByName(units.withColumn("shard", given).dropna())
+    lined_up = _with_sum_before(others, "unit", F.col("weight")).select(*units.columns, shard.alias("shard"))
+    return lined_up.unionByName(units.where(given.isNotNull()).withColumn("shard", given))
 
 
-def _with_sum_before(rows: DataFrame, keys: Sequence[str], row_id: str, value: Column) -> DataFrame:
+def _with_sum_before(
+    rows: DataFrame, row_id: str, value: Column, keys: Sequence[str] = (), groups: int = 1
+) -> DataFrame:
     """Adds `before`: the sum of `value` over the earlier rows with the same `keys`, in the order of a hash of the id.
 
-    The upper bits of the hash cut every group into even slices, several per partition, and only their totals
+    The upper bits of the hash cut the `groups` into even slices, several per partition, and only their totals
     are broadcast. So no group has to fit one task.
     """
-    bits = (8 * shuffle_partitions(rows.sparkSession)).bit_length()
+    bits = (8 * shuffle_partitions(rows.sparkSession) // groups + 1).bit_length()
     draw = F.xxhash64(row_id, F.lit(len(keys)))
     sliced = rows.withColumn("slice", F.shiftright(draw, 64 - bits))
     totals = sliced.groupBy(*keys, "slice").agg(F.sum(value).alias("total"))

@@ -48,6 +48,13 @@ def test_equal_texts_stay_together_unless_they_outweigh_a_shard(spark, sprawling
     assert all(shard[first] == shard[first + copy] for first in range(100) for copy in (700, 800, 900))
 
 
+def test_a_group_that_nearly_fills_a_shard_gets_its_room(spark):
+    texts = {doc_id: "copy" if doc_id < 190 else f"{doc_id:04d}" for doc_id in range(800)}
+    links = links_of(spark, [(doc_id, doc_id + 1) for doc_id in range(200, 600, 2)])
+    shard = checked_shards(assign_shards(table(spark, texts), links, 4, rounds=2), texts, 4, tolerance=0.03)
+    assert len({shard[doc_id] for doc_id in range(190)}) == 1
+
+
 def test_long_lines_link_to_their_first_document(spark):
     line = "long " * 20
     docs = table(spark, {5: f"{line}\nshort", 6: f"other\n{line}\n{line}", 7: line, 8: "short", 9: None})
