@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from takebook.llm.arrays import bounds_of, lists, loads, owners, ranges, run_heads
-from takebook.llm.corpus import distinct_rows
+from takebook.llm.corpus import distinct_rows, hash_sample, ticket
 from takebook.llm.kmeans_tree import KMeansTree
+from takebook.operators.lookup import lookup
 from takebook.operators.spread import spread
 from takebook.session import shuffle_partitions
 from takebook.sources.storage import materialize
 
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
+_PROBES = "vec_id bigint, embedding array<double>, cell bigint, leaves array<int>"
+_BEST_OF_CELL = "query_id bigint, best array<struct<negated: double, vec_id: bigint>>, cell bigint"
 
 # A task takes about this many queries to a cell, and scores this many of them at once.
 _QUERY_BLOCK, _QUERIES_AT_ONCE = 8192, 128
@@ -77,6 +80,10 @@ class _Layout(NamedTuple):
             used += cell_counts[leaves].max()
         return cls(tree, sizes, first_cells, cell_counts)
 
+    @property
+    def cell_total(self) -> int:
+        return int(self.first_cells[-1] + self.cell_counts[-1])
+
     def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return _matrix(vectors, self.tree.centres.shape[1])
 
@@ -105,8 +112,8 @@ class _Layout(NamedTuple):
     def search_cell(self, probes: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         """The best `k` of each query in one cell. Scores are negated, so that the best sort first."""
         rows = rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
-        vectors, vec_ids, row_leaves = self.matrix(rows["embedding"]), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-        found = []
+        vec_ids, row_leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
+        vectors, found = self.matrix(rows["embedding"]), []
         for batch in probes.to_batches(_QUERIES_AT_ONCE) if rows.num_rows else []:
             queries, query_ids = self.matrix(batch["embedding"]), batch["vec_id"].to_numpy()
             scores = _scores_in_leaves(queries, batch["leaves"], vectors, row_leaves)
@@ -139,7 +146,7 @@ class VectorIndex(NamedTuple):
         them to a leaf; so the tree's size does not grow with the table. A cell has about `cell_rows` at most.
         """
         dimensions = vectors.agg(F.max(F.size("embedding"))).first()[0]
-        sample = vectors.orderBy(F.xxhash64("vec_id")).limit(max(1, sample_values // dimensions)).toArrow()
+        sample = hash_sample(vectors, ticket("vec_id"), max(1, sample_values // dimensions))
         tree = KMeansTree.fit(_matrix(sample["embedding"], dimensions), branching, leaf_size)
 
         @F.arrow_udf("int")
@@ -159,9 +166,7 @@ class VectorIndex(NamedTuple):
         `visits` leaves, or more until it has `k` candidates or all there are. Ties go to the smaller id. With
         visits to all leaves, this is the exact search.
         """
-        layout, spark = self.layout, queries.sparkSession
-        queries = queries.select("vec_id", F.col("embedding").cast("array<double>"))
-        blocks = max(1, math.ceil(queries.count() / _QUERY_BLOCK))
+        layout = self.layout
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -172,17 +177,17 @@ class VectorIndex(NamedTuple):
             found = layout.search_cell(probes, rows, k)
             return found.append_column("cell", pa.repeat(key[0], found.num_rows)) if found.num_rows else found
 
-        routed = "vec_id bigint, embedding array<double>, cell bigint, leaves array<int>"
-        probes = spread(queries, "vec_id").mapInArrow(route, routed)
-        probes = probes.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-        leaves = {"leaf": np.arange(len(layout.sizes)), "first": layout.first_cells, "cells": layout.cell_counts}
-        cell = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("cells"))).alias("cell")
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-        rows = self.rows.join(F.broadcast(spark.createDataFrame(pa.table(leaves))), "leaf")
-        rows = rows.select(*self.rows.columns, cell, every_block)
+        queries = spread(queries.select("vec_id", F.col("embedding").cast("array<double>")), "vec_id")
+        probes, rows = _in_blocks(materialize(queries.mapInArrow(route, _PROBES), "probes"), self._rows_in_cells())
         meetings = probes.groupBy("cell", "block").cogroup(rows.groupBy("cell", "block"))
-        per_cell = "query_id bigint, best array<struct<negated: double, vec_id: bigint>>, cell bigint"
-        return _merged(meetings.applyInArrow(search_cell, per_cell), int(layout.first_cells[-1] + layout.cell_counts[-1]), k)
+        return _merged(meetings.applyInArrow(search_cell, _BEST_OF_CELL), layout.cell_total, k)
+
+    def _rows_in_cells(self) -> DataFrame:
+        layout = self.layout
+        leaves = {"leaf": np.arange(len(layout.sizes)), "first": layout.first_cells, "cells": layout.cell_counts}
+        placed = self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(leaves))), "leaf")
+        cell = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("cells"))
+        return placed.select(*self.rows.columns, cell.alias("cell"))
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 256) -> tuple[int, float]:
         """The number of leaf visits that reaches `recall`, and the recall at that number.
@@ -191,8 +196,7 @@ class VectorIndex(NamedTuple):
         they take in that share of these queries' true neighbours.
         """
         leaf_count = self.layout.tree.leaf_count
-        sample = queries.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id", F.lit(1))).limit(sample_queries)
-        sample = sample.toArrow()
+        sample = hash_sample(queries.select("vec_id", "embedding"), ticket("vec_id", F.lit(1)), sample_queries)
         truth = self.search(queries.sparkSession.createDataFrame(sample), k, leaf_count).select("query_id", "vec_id")
         true_leaves = self.rows.join(F.broadcast(materialize(truth, "truth")), "vec_id").select("query_id", "leaf")
         query_ids, leaves = (column.to_numpy() for column in true_leaves.toArrow().columns)
@@ -201,12 +205,24 @@ class VectorIndex(NamedTuple):
 
         found_at = np.zeros(leaf_count)
         for query_id, query in zip(sample["vec_id"].to_numpy(), self.layout.matrix(sample["embedding"])):
-            found_at += np.bincount(leaves[query_ids == query_id], minlength=leaf_count)[self.layout.visited(query, leaf_count)]
+            by_leaf = np.bincount(leaves[query_ids == query_id], minlength=leaf_count)
+            found_at += by_leaf[self.layout.visited(query, leaf_count)]
         recalls = np.cumsum(found_at) / len(leaves)
         visits = int(np.searchsorted(recalls, min(recall, 1.0))) + 1
         return visits, float(recalls[visits - 1])
 
 
+def _in_blocks(probes: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The probes of each cell in as many blocks as they need, and its rows once for each: not at all without probes."""
+    demand = probes.groupBy("cell").agg(F.ceil(F.count("*") / _QUERY_BLOCK).cast("int").alias("blocks"))
+    demand = materialize(demand, "demand")
+    probes, rows = (lookup(side, demand, "cell", spread_by="vec_id", how="inner") for side in (probes, rows))
+    return (
+        probes.withColumn("block", F.pmod(F.hash("vec_id"), F.col("blocks"))).drop("blocks"),
+        rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"),
+    )
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows of doubles, filled up with zeros or cut to `dimensions`."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -228,7 +244,9 @@ def _scores_in_leaves(queries: np.ndarray, wanted: pa.Array, vectors: np.ndarray
     return scores
 
 
-def _best(scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def _best(
+    scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
     """The query, vector and exact score of the best `k` pairs of each query.
 
     A matrix product rounds equal vectors differently by their place. So all that come close to the best are
@@ -236,7 +254,8 @@ def _best(scores: np.ndarray, queries: np.ndarray, vectors: np.ndarray, ids: np.
     """
     place = max(scores.shape[1] - k, 0)
     rounding = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    query, row = np.nonzero((scores >= (np.partition(scores, place)[:, place] - rounding)[:, None]) & (scores > -np.inf))
+    least = np.partition(scores, place)[:, place] - rounding
+    query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
     exact = np.zeros(len(query))
     for query_values, vector_values in zip(queries.T, vectors.T):
         exact += query_values[query] * vector_values[row]

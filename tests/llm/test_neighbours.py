@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -37,6 +38,7 @@ def test_recall_reaches_nine_tenths_with_a_part_of_the_leaves(spark, clusters):
     assert found[0].leaf_visits < 3000 / 16 / (8 if clusters else 1)
 
 
+@mock.patch("takebook.llm.neighbours._QUERY_BLOCK", 5)
 def test_visiting_every_leaf_is_exact_with_a_third_of_the_rows_equal(sprawling_spark):
     vectors = np.random.default_rng(2).normal(size=(900, 16)).astype(np.float32)
     vectors[::3] = vectors[1]
