@@ -12,12 +12,14 @@ from takebook.functions.columns import struct_of
 from takebook.operators.lookup import Census, lookup
 from takebook.sources.storage import Workspace
 
+_REACH = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for each `node`, which is some node of its component. Edges have the ends `a` and `b`.
 
     This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018): in each pass every node merges into
-    the node with the least hash within two steps. A star is gone after one pass and any graph shrinks by a
+    the node with the least hash within three steps. A star is gone after one pass and any graph shrinks by a
     constant factor. Passes go on until no edge is left. `edges` is read more than once, so it should be a
     stored table.
     """
@@ -31,21 +33,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merges.pop()
         for earlier in reversed(merges):
             followed = lookup(earlier, labels.toDF("component", "_final"), "component", spread_by="node")
-            final = followed.select("node", F.coalesce("_final", "component").alias("component"))
-            labels = work.store(final, replacing=[labels, earlier])
-        return work.keep(labels)
+            labels = followed.select("node", F.coalesce("_final", "component").alias("component"))
+        return work.keep(work.store(labels) if merges else labels)
 
 
 def _merges(edges: DataFrame, hubs: Census, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself, its neighbours and theirs."""
+    """For each node, the one with the least hash within `_REACH` steps."""
 
     def ticket(end: str) -> Column:
         return struct_of(hash=F.xxhash64(F.lit(seed), end), node=end)
 
     both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
     near = both_ways.groupBy("a").agg(F.min(F.least(ticket("a"), ticket("b"))).alias("ticket"))
-    offers = lookup(both_ways, near, "a", spread_by="b", census=hubs)
-    return offers.groupBy(F.col("b").alias("node")).agg(F.min("ticket")["node"].alias("component"))
+    for _ in range(_REACH - 1):
+        offers = lookup(both_ways, near, "a", spread_by="b", census=hubs)
+        near = offers.groupBy(F.col("b").alias("a")).agg(F.min("ticket").alias("ticket"))
+    return near.select(F.col("a").alias("node"), F.col("ticket.node").alias("component"))
 
 
 def _contracted(edges: DataFrame, merges: DataFrame, hubs: Census) -> DataFrame:
