@@ -41,7 +41,8 @@ _CHANCE_EVIDENCE, _L1_PER_DOCUMENT, _L2_PER_DOCUMENT = 4.0, 0.005, 0.0001
 _BIAS = -8.0
 
 # Each step hides this share of the sentences, or the plainest insult of a document would excuse all its others.
-_DROPOUT = 0.25
+# Hidden ones still count a little, so that harmless words are not blamed when the only insult is hidden.
+_DROPOUT, _HIDDEN_HAZARD = 0.25, 0.03
 
 _STEPS = 300
 
@@ -113,8 +114,9 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     optimizer = Adam([weights], rate=0.5, steps=_STEPS)
     for _ in range(_STEPS):
         shown = dice.random(len(telling)) >= _DROPOUT
-        sums = np.bincount(sentence, weights[feature]) * shown
-        by_document = np.where(toxic, -1 / np.expm1(np.clip(_hazards(sums, bounds)[1], 1e-30, 50)), 1)
+        sums = np.bincount(sentence, weights[feature])
+        seen, hidden = (_hazards(sums * part, bounds)[1] for part in (shown, ~shown))
+        by_document = np.where(toxic, -1 / np.expm1(np.clip(seen + np.minimum(hidden, _HIDDEN_HAZARD), 1e-30, 50)), 1)
         by_sentence = shown * np.repeat(by_document, np.diff(bounds)) / (1 + np.exp(-_BIAS - sums))
         optimizer.step([np.bincount(feature, by_sentence[sentence], len(features)) + lasso + ridge * weights])
         np.maximum(weights, 0, out=weights)
