@@ -26,6 +26,10 @@ SETTINGS = {
     **PREFERRED,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Rows cost far more to parse than to move, so even a few of them are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spark describes the whole plan anew after every stage, and these plans are long.
+    "spark.sql.ui.explainMode": "simple",
     # One job compiles more classes than the default of 100, and a stream would do so again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time to build a plan.
