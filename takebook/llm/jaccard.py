@@ -50,8 +50,8 @@ def near_duplicate_groups(
     with Workspace(docs.sparkSession, "jaccard") as work:
         join = _Join.prepare(docs, width, percent, block_shingles, work)
         labels = connected_components(work.store(join.links(join.at_home().unionByName(join.centres()), True)))
-        missed = work.store(join.links(join.visits(join.strays(labels, work)), True))
-        if not missed.isEmpty():
+        strays = join.strays(labels, work)
+        if not strays.isEmpty() and not (missed := work.store(join.links(join.visits(strays), True))).isEmpty():
             labels = connected_components(work.store(missed.unionByName(labels.toDF("a", "b"))))
         smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
         named = lookup(labels, smallest, "component", spread_by="node")
@@ -147,8 +147,7 @@ def _distinct_sets(texts: DataFrame, width: int, percent: int, work: Workspace)
     copies = lookup(sets.drop("shingles"), firsts, "digest", spread_by="doc_id")
     represented = copies.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"))
     membership = work.store(represented.unionByName(apart.withColumn("representative", F.col("doc_id"))))
-    representatives = membership.where("doc_id = representative").select("doc_id")
-    distinct = sets.drop("digest").join(representatives, "doc_id", "left_semi")
+    distinct = without_ids(sets.drop("digest"), membership.where("doc_id != representative"))
     return membership, work.store(distinct, replacing=[sets, apart])
 
 

@@ -99,8 +99,7 @@ def test_a_crowd_of_near_copies_needs_no_visits_between_blocks(spark):
     words = prose(random.Random(10), 60).split()
     variants = {key: " ".join([*words[: key % 60], f"own{key}", *words[key % 60 + 1 :]]) for key in range(900)}
     docs = table(spark, variants | {900: " ".join(words), 901: None})
-    with mock.patch.object(_Join, "visits", autospec=True, side_effect=_Join.visits) as visits:
-        visits.side_effect = lambda join, guests, real=visits.side_effect: guests.isEmpty() and real(join, guests)
+    with mock.patch.object(_Join, "visits", side_effect=AssertionError):
         kept = remove_near_duplicates(docs)
     assert kept.columns == docs.columns and by_id(kept, "component_id") == {0: "mine", 901: "mine"}
 
