@@ -40,7 +40,7 @@ from takebook.sources.storage import Workspace
 _SPAN = np.dtype([("doc_id", "i8"), ("start", "i8"), ("end", "i8")])
 
 # So many runs are merged with one another before they are sent.
-_RUNS_PER_SENDING = 32
+_RUNS_PER_SENDING = 16
 
 # The census of crowded buckets expects to see this many anchors of a full one.
 _CENSUS_ANCHORS = 2000

@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _TextEncoder(definition) if token_bytes is None else _WordEncoder(definition, token_bytes)
         for batch in batches:
-            for rows in loads(pc.binary_length(batch["text"]).to_numpy(), 2 * BLOCK_BYTES):
+            for rows in loads(pc.binary_length(batch["text"]).to_numpy(), BLOCK_BYTES):
                 ids, bounds = encoder.encode(batch["text"][rows])
                 closed = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], closed, np.diff(bounds) + 1, max_tokens)
