@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takebook.llm.memory import use_small_batches
+from takebook.llm.memory import release_memory, use_small_batches
 
 
 def distinct_rows(rows: DataFrame, key: str, content: str) -> DataFrame:
@@ -92,4 +92,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     chosen = F.broadcast(docs.sparkSession.createDataFrame(fitting.select(["doc_id", "label"])))
     rows = texts.join(chosen, "doc_id").toArrow().sort_by("doc_id")
     classes, targets = np.unique(rows["label"].to_numpy(), return_inverse=True)
-    return Sample(rows["text"].combine_chunks(), targets, classes.tolist())
+    sample = Sample(rows["text"].combine_chunks(), targets, classes.tolist())
+    del rows
+    release_memory()
+    return sample

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from takebook.llm.arrays import lists, part_sums, ranges, run_heads
+from takebook.llm.arrays import bounds_of, lists, loads, part_sums, ranges, run_heads
 from takebook.llm.corpus import documents, labelled_sample, text_bytes
 from takebook.llm.learning import Adam
 from takebook.llm.memory import release_memory
@@ -45,6 +45,7 @@ _BIAS = -8.0
 _DROPOUT, _HIDDEN_HAZARD = 0.25, 0.03
 
 _STEPS = 300
+_TRAINING_BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -100,20 +101,15 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Maximise the likelihood of the documents' labels under the noisy-or, by projected gradient steps."""
     if not toxic.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0))
-    bags = _Bags.of(next(blocks(texts, 2 * texts.nbytes)))
-    release_memory()
-    features, evidence = _candidates(bags, toxic)
-    sentence, feature = _occurrences(bags, features)
-    # Sentences without any of these features add nothing.
-    telling, sentence = np.unique(sentence, return_inverse=True)
-    bounds = np.searchsorted(telling, bags.sentences.bounds)
+    features, evidence = _candidates(*_documents_by_word(texts, toxic))
+    sentence, feature, bounds = _telling_sentences(texts, features)
 
     lasso = _L1_PER_DOCUMENT * toxic.sum() / evidence
     ridge = _L2_PER_DOCUMENT * toxic.sum() + (_CHANCE_EVIDENCE / evidence) ** 4
     weights, dice = np.zeros(len(features)), np.random.default_rng(0)
     optimizer = Adam([weights], rate=0.5, steps=_STEPS)
     for _ in range(_STEPS):
-        shown = dice.random(len(telling)) >= _DROPOUT
+        shown = dice.random(bounds[-1]) >= _DROPOUT
         sums = np.bincount(sentence, weights[feature])
         seen, hidden = (_hazards(sums * part, bounds)[1] for part in (shown, ~shown))
         by_document = np.where(toxic, -1 / np.expm1(np.clip(seen + np.minimum(hidden, _HIDDEN_HAZARD), 1e-30, 50)), 1)
@@ -144,25 +140,38 @@ class _Bags(NamedTuple):
         sentences, words = block.sentences(), block.words(ALPHANUMERIC)
         distinct, places = vocabulary(block.lowered().data, words)
         word_bounds = np.searchsorted(words.starts, np.append(sentences.starts, len(block.data)))
-        features = subword_features(pc.utf8_lower(distinct.cast(pa.large_string())), _NGRAM_SIZES)
-        return cls(sentences, places, word_bounds, *features)
+        return cls(sentences, places, word_bounds, *_word_features(distinct))
+
 
+def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return subword_features(pc.utf8_lower(words.cast(pa.large_string())), _NGRAM_SIZES)
 
-def _places(features: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The place of each feature among the `known`, or the number of these."""
-    return pc.index_in(pa.array(features), pa.array(known)).fill_null(len(known)).to_numpy()
+
+def _documents_by_word(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and two rows: in how many clean and in how many toxic documents each occurs."""
+    parts = []
+    for block in blocks(texts, _TRAINING_BLOCK_BYTES):
+        words = block.words(ALPHANUMERIC)
+        distinct, places = vocabulary(block.lowered().data, words)
+        counts = np.zeros((2, len(distinct)), np.int32)
+        for is_toxic, (first, after) in zip(toxic[block.rows], pairwise(words.bounds)):
+            counts[int(is_toxic), places[first:after]] += 1
+        parts.append(pa.table({"word": distinct, "good": counts[0], "bad": counts[1]}))
+    summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("good", "sum"), ("bad", "sum")])
+    return summed["word"].combine_chunks(), np.array([summed["good_sum"], summed["bad_sum"]], np.float64)
 
 
-def _candidates(bags: _Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(words: pa.Array, documents_with: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic documents use unexpectedly often, with the log-likelihood ratio of that."""
-    sizes = np.diff(bags.feature_bounds)
-    documents_with = np.zeros((2, len(sizes)))
-    for is_toxic, (first, after) in zip(toxic, pairwise(bags.word_bounds[bags.sentences.bounds])):
-        documents_with[int(is_toxic), bags.words[first:after]] += 1
-    features = np.sort(bags.features[np.repeat(documents_with[1] > 0, sizes)])
+    release_memory()
+    features = np.sort(_word_features(words.filter(documents_with[1] > 0))[0])
     features = features[run_heads(features)]
-    places = _places(bags.features, features)
-    good, bad = (np.bincount(places, np.repeat(uses, sizes), len(features) + 1)[:-1] for uses in documents_with)
+    good, bad = np.zeros((2, len(features)))
+    for rows in loads(pc.binary_length(words).to_numpy(), 1 << 17) if len(features) else []:
+        hashes, bounds = _word_features(words[rows])
+        places = np.minimum(np.searchsorted(features, hashes), len(features) - 1)
+        for total, uses in zip((good, bad), documents_with[:, rows]):
+            np.add.at(total, places, np.repeat(uses, np.diff(bounds)) * (features[places] == hashes))
 
     usual = (documents_with[1].sum() + 1) / (documents_with.sum() + 2)
     enriched = bad / usual > _LEAST_ENRICHMENT * good / (1 - usual)
@@ -173,9 +182,22 @@ def _candidates(bags: _Bags, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return features[chosen], evidence[chosen]
 
 
+def _telling_sentences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """`_occurrences` in all texts, with only the sentences that have any numbered, and the texts' bounds among them."""
+    parts, total = [], 0
+    for block in blocks(texts, _TRAINING_BLOCK_BYTES):
+        bags = _Bags.of(block)
+        sentence, feature = _occurrences(bags, features)
+        telling, sentence = np.unique(sentence, return_inverse=True)
+        parts.append((total + sentence, feature, np.diff(np.searchsorted(telling, bags.sentences.bounds))))
+        total += len(telling)
+    sentence, feature, counts = map(np.concatenate, zip(*parts))
+    return sentence, feature, bounds_of(counts)
+
+
 def _occurrences(bags: _Bags, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a sentence and a place in `features`. A word counts once per sentence, so stammering adds nothing."""
-    places = _places(bags.features, features)
+    places = pc.index_in(pa.array(bags.features), pa.array(features)).fill_null(len(features)).to_numpy()
     present = np.flatnonzero(places < len(features))
     bounds = np.searchsorted(present, bags.feature_bounds)
     telling = np.flatnonzero((np.diff(bounds) > 0)[bags.words])
