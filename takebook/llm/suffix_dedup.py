@@ -10,7 +10,8 @@ A *window* is a string of `min_bytes` bytes within one text.
    search. Equal windows thus meet in a group of tied suffixes, where they are compared byte by byte.
 
 Each task merges its own runs before the shuffle, so a passage that is everywhere is sent once in several
-megabytes. A bucket that a common line crowds with ever new surroundings is dealt out anew, window by window.
+megabytes. The suffixes of a common line in ever new surroundings would crowd their bucket, and are dealt out window
+by window. That takes dozens of times the room, so the other suffixes of that bucket stay as they are.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ _SPAN = np.dtype([("doc_id", "i8"), ("start", "i8"), ("end", "i8")])
 # So many runs are merged with one another before they are sent.
 _RUNS_PER_SENDING = 16
 
-# The census of crowded buckets expects to see this many anchors of a full one.
+# The census of crowded keys expects to see this many anchors of a full bucket.
 _CENSUS_ANCHORS = 2000
 
 
@@ -272,14 +273,14 @@ def _seen_before(rows: np.ndarray) -> np.ndarray:
     return ~run_heads(np.maximum.accumulate(strings.dictionary_encode().indices.to_numpy()))
 
 
-def _hashed(rows: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket for each row of bytes or each string."""
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of each row of bytes or each string."""
     bounds = np.arange(len(rows) + 1) * (rows.nbytes // max(len(rows), 1))
-    return (mixed(span_hashes(rows.tobytes(), bounds[:-1], bounds[1:])) % buckets).astype(np.int64)
+    return mixed(span_hashes(rows.tobytes(), bounds[:-1], bounds[1:])).view(np.int64)
 
 
 class _Routes(NamedTuple):
-    """Where entries go: to one of the `buckets` by their key, or if that is `crowded`, to `spare` ones by window.
+    """Where entries go: to one of the `buckets` by their key, or if its hash is `crowded`, to `spare` ones by window.
 
     Spans that are already known to repeat travel along in buckets with negative numbers.
     """
@@ -290,36 +291,39 @@ class _Routes(NamedTuple):
     spare: int
 
     def send(self, run: np.ndarray, spans: np.ndarray) -> Iterator[pa.RecordBatch]:
-        yield parcels(spans, -1 - _hashed(spans["doc_id"], self.buckets))
-        buckets = _hashed(self.windows.keys(run), self.buckets)
-        diverted = np.isin(buckets, self.crowded)
+        yield parcels(spans, -1 - _hashes(spans["doc_id"]) % self.buckets)
+        keys = _hashes(self.windows.keys(run))
+        buckets, diverted = keys % self.buckets, np.isin(keys, self.crowded)
         yield parcels(run[~diverted] if diverted.any() else run, buckets[~diverted])
         run = run[diverted]
         for rows in loads(self.windows.flags(run).sum(axis=1) * run.itemsize, 16 << 20):
             single, contents = self.windows.singly(run[rows])
-            yield parcels(single, self.buckets + _hashed(contents, self.spare))
+            yield parcels(single, self.buckets + _hashes(contents) % self.spare)
 
 
 def _plan_routes(texts: DataFrame, windows: _Windows, shard_bytes: int, capacity: int) -> _Routes:
-    """Enough buckets for about `capacity` entries in each. A sample shows the crowded ones and affects only balance."""
+    """Enough buckets for about `capacity` entries in each, and the keys that would fill one on their own.
+
+    These are found on a sample, which affects only balance. What repeats within a shard is not sent and not counted.
+    """
     expected_entries = total_bytes(texts) * 2 / (windows.reach + 1)
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(expected_entries / capacity))
     share = min(1.0, _CENSUS_ANCHORS / capacity)
 
+    @frugal
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, windows.length, shard_bytes):
-            starts = np.flatnonzero(shard.window_starts(windows.length))
-            anchors, counts = np.unique(windows.anchors(shard.data)[starts], return_counts=True)
-            keys = sliding_window_view(np.frombuffer(shard.data, np.uint8), windows.key_bytes)[anchors]
-            yield pa.record_batch({"bucket": _hashed(keys, buckets), "windows": counts})
+            run, _ = windows.sort(shard)
+            counts = windows.flags(run).sum(axis=1, dtype=np.int64)
+            yield pa.record_batch({"key": _hashes(windows.keys(run)), "windows": counts})
 
     crowded = (
         texts.where(ticket("doc_id") < share)
-        .mapInArrow(count_anchors, "bucket bigint, windows bigint")
-        .groupBy("bucket")
+        .mapInArrow(count_anchors, "key bigint, windows bigint")
+        .groupBy("key")
         .agg(F.count("*").alias("entries"), F.sum("windows").alias("windows"))
-        .where(F.col("entries") > 2 * capacity * share)
+        .where(F.col("entries") > capacity * share)
         .toArrow()
     )
     spare = math.ceil(crowded["windows"].to_numpy().sum() / share / capacity)
-    return _Routes(windows, buckets, crowded["bucket"].to_numpy(), spare)
+    return _Routes(windows, buckets, crowded["key"].to_numpy(), spare)

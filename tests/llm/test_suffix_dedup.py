@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from takebook.llm.corpus import document_bytes
 from takebook.llm.cutting import cut_report
 from takebook.llm.suffix_array import common_prefixes, merged_order, suffix_array
-from takebook.llm.suffix_dedup import _plan_routes, _Windows, remove_repeats, repeated_spans
+from takebook.llm.suffix_dedup import _plan_routes, _shards, _Windows, remove_repeats, repeated_spans
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose, table
 
 few_letters = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abaab" * 3]), min_size=1, max_size=60).map(b"".join)
@@ -85,6 +86,20 @@ def test_a_common_line_is_dealt_out_by_window(spark):
     assert routes.spare > 100
 
 
+def test_only_the_common_line_of_a_bucket_is_dealt_out(spark):
+    windows, dice = _Windows(100), random.Random(3)
+    routes = _plan_routes(document_bytes(table(spark, corpus())), windows, shard_bytes=700, capacity=30)
+    unrelated = pa.record_batch({"doc_id": [1], "text": [dice.randbytes(100_000)]})
+    sent = pa.Table.from_batches(routes.send(*windows.sort_together(_shards([unrelated], 100, 1 << 18))))
+    assert len(routes.crowded) and max(sent["bucket"].to_pylist()) < routes.buckets
+
+
+def test_repeats_within_a_text_crowd_no_bucket(spark):
+    texts = document_bytes(table(spark, {1: "de " * 5000, 2: prose(random.Random(4), 2000)}))
+    routes = _plan_routes(texts, _Windows(100), shard_bytes=1 << 18, capacity=30)
+    assert (len(routes.crowded), routes.spare) == (0, 0)
+
+
 def test_shortened_documents_stay_valid_and_keep_their_columns(spark):
     docs = table(spark, {1: "é0123456789é", 2: "<©0123456789è>", 3: "0123456789", 4: None, 5: ""})
     shortened = remove_repeats(docs, min_bytes=10)
