@@ -2,7 +2,7 @@
 
 Two documents are linked if 100 * |intersection| >= percent * |union| of their `shingle_sets`.
 
-1. Documents that provably resemble no other are set aside, and equal sets are joined under one representative.
+1. Equal sets are joined under one representative, and those that provably resemble no other are set aside.
 2. The remaining sets are put into one global order, rarest shingle first. Linked sets must share a shingle among
    the first few of each, their prefix.
 3. Every shingle has a leader, the smallest document that has it. A set goes to the group of each leader in its
@@ -85,8 +85,8 @@ def remove_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = P
 class _Join(NamedTuple):
     """The stored tables of a join.
 
-    `sets` are the ordered sets that can have a link, and `members` tells their groups and blocks. Work is handed
-    out as seats in cells: a cell is a block with one party of `visitors`, and only `hosts` enter its tree.
+    `sets` are those that can have a link, and `members` tells their groups and blocks. Work is handed out as
+    seats in cells: a cell is a block with one party of `visitors`, and only `hosts` enter its tree.
     """
 
     percent: int
@@ -98,9 +98,9 @@ class _Join(NamedTuple):
     def prepare(cls, docs: DataFrame, width: int, percent: int, block_shingles: int, work: Workspace) -> _Join:
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("A shingle needs at least one word, and percent must be from 1 to 100.")
-        membership, distinct = _distinct_sets(document_bytes(docs), width, percent, work)
-        sets = _ordered_sets(distinct, percent, work)
-        return cls(percent, membership, sets, work.store(_members(sets, block_shingles)))
+        membership, sets = _distinct_sets(document_bytes(docs), width, percent, work)
+        prefixes = _prefixes(sets, percent, work)
+        return cls(percent, membership, sets, work.store(_members(prefixes, block_shingles), replacing=[prefixes]))
 
     def at_home(self) -> DataFrame:
         """A seat for each set in its own block."""
@@ -133,27 +133,31 @@ class _Join(NamedTuple):
     def links(self, seats: DataFrame, spanning: bool) -> DataFrame:
         """The links within cells, or if `spanning`, just enough edges to connect the same sets."""
         percent, tasks = self.percent, shuffle_partitions(seats.sparkSession)
-        seated = seats.join(self.sets.select("doc_id", "n_shingles", "typicality", "shingles", "holders"), "doc_id")
-        cells = seated.repartition(tasks, *_CELL).groupBy(*_CELL)
+        cells = seats.join(self.sets, "doc_id").repartition(tasks, *_CELL).groupBy(*_CELL)
         return cells.applyInArrow(lambda cell: _join_cell(cell, percent, spanning), "a bigint, b bigint")
 
 
 def _distinct_sets(texts: DataFrame, width: int, percent: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The `representative` of every document, and the sets of those representatives that are no loners."""
-    apart = work.store(loners(texts, width, percent))
-    others = work.store(texts.select("doc_id").join(apart, "doc_id", "left_anti"))
-    sets = work.store(shingle_sets(with_ids(texts, others), width), replacing=[others])
-    firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = lookup(sets.drop("shingles"), firsts, "digest", spread_by="doc_id")
+    """The `representative` of every document, and the sets of those representatives that are no loners.
+
+    Copies go first, as they would keep each other from being loners. A set takes more room than its text, so it
+    is made anew for each step and stored only if it is left at the end.
+    """
+    digests = work.store(shingle_sets(texts, width).drop("shingles"))
+    firsts = digests.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = lookup(digests, firsts, "digest", spread_by="doc_id")
     represented = copies.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative"))
-    membership = work.store(represented.unionByName(apart.withColumn("representative", F.col("doc_id"))))
-    distinct = without_ids(sets.drop("digest"), membership.where("doc_id != representative"))
-    return membership, work.store(distinct, replacing=[sets, apart])
+    membership = work.store(represented, replacing=[digests])
+    apart = loners(without_ids(texts, membership.where("doc_id != representative")), width, percent)
+    representatives = membership.where("doc_id = representative AND n_shingles > 0").select("doc_id")
+    others = work.store(representatives.join(apart, "doc_id", "left_anti"))
+    return membership, work.store(shingle_sets(with_ids(texts, others), width).drop("digest"), replacing=[others])
 
 
-def _ordered_sets(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """The shared `shingles` of each set in the global order, their `holders`, and the `leaders` of its prefix.
+def _prefixes(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """The `leaders` of each set's prefix, and as its `typicality` how many sets share its average shingle.
 
+    Equally rare shingles are ordered by their leader, so the shingles themselves need not travel back to the set.
     A set's own shingles would come first. They only use up its prefix, and a set with no prefix left is dropped.
     """
     postings = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -164,14 +168,13 @@ def _ordered_sets(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
         lookup(postings, shared, "shingle", spread_by="doc_id", how="inner")
         .groupBy("doc_id", "n_shingles")
         .agg(
-            F.sort_array(F.collect_list(F.struct("holders", "shingle", "leader"))).alias("tokens"),
+            F.sort_array(F.collect_list(F.struct("holders", "leader"))).alias("tokens"),
             (F.sum("holders") / F.col("n_shingles")).alias("typicality"),
         )
         .where(prefix_length > 0)
-        .withColumns({"shingles": F.col("tokens.shingle"), "holders": F.col("tokens.holders")})
         .withColumn("leaders", F.array_distinct(F.slice("tokens.leader", 1, prefix_length)))
     )
-    return work.store(ordered.drop("tokens"), replacing=[sets, shared])
+    return work.store(ordered.drop("tokens"), replacing=[shared])
 
 
 def _members(sets: DataFrame, block_shingles: int) -> DataFrame:
@@ -186,7 +189,7 @@ def _members(sets: DataFrame, block_shingles: int) -> DataFrame:
     )
     placed = lookup(members, groups.where("sets > 1"), "leader", spread_by="doc_id", how="inner")
     block = F.pmod(F.xxhash64("leader", "doc_id"), F.col("blocks")).alias("block")
-    return placed.select("leader", "doc_id", block, "blocks", "centre")
+    return placed.select("leader", "doc_id", "typicality", block, "blocks", "centre")
 
 
 def _at_other_blocks(members: DataFrame) -> DataFrame:
@@ -196,7 +199,7 @@ def _at_other_blocks(members: DataFrame) -> DataFrame:
 
 
 def _seats(rows: DataFrame, hosts: bool) -> DataFrame:
-    return rows.select(*_CELL, "doc_id", F.lit(hosts).alias("hosts"))
+    return rows.select(*_CELL, "doc_id", "typicality", F.lit(hosts).alias("hosts"))
 
 
 def _join_cell(cell: pa.Table, percent: int, spanning: bool) -> pa.Table:
@@ -218,12 +221,12 @@ def _join_cell(cell: pa.Table, percent: int, spanning: bool) -> pa.Table:
 
 
 def _token_sets(cell: pa.Table) -> Iterator[TokenSet]:
-    """The sets of a cell, with a bit for each shingle that at least two of them have, in the global order."""
-    shingles, holders = (cell[name].combine_chunks() for name in ("shingles", "holders"))
+    """The sets of a cell, with a bit for each shingle that at least two of them have, rarest in the cell first."""
+    shingles = cell["shingles"].combine_chunks()
     distinct = np.unique_all(shingles.values.to_numpy())
     shared = np.flatnonzero(distinct.counts > 1)
     bits = np.full(len(distinct.values), len(shared))
-    rarest_first = np.argsort(holders.values.to_numpy()[distinct.indices[shared]], kind="stable")
+    rarest_first = np.argsort(distinct.counts[shared], kind="stable")
     bits[shared[rarest_first]] = np.arange(len(shared))
     stretches = pairwise(shingles.offsets.to_pylist())
     for number, (size, (first, after)) in enumerate(zip(cell["n_shingles"].to_pylist(), stretches)):

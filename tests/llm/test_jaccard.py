@@ -12,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from takebook.llm.corpus import document_bytes
-from takebook.llm.jaccard import _Join, near_duplicate_groups, remove_near_duplicates, similar_pairs
+from takebook.llm.jaccard import _distinct_sets, _Join, near_duplicate_groups, remove_near_duplicates, similar_pairs
 from takebook.llm.prefix_tree import PrefixTree, TokenSet
 from takebook.llm.shingles import loners
+from takebook.sources.storage import Workspace
 from tests.llm.corpora import ODD_TEXTS, by_id, numbered, prose, table
 
 
@@ -95,6 +96,16 @@ def test_unrelated_documents_are_set_aside_before_the_join(spark):
     assert loners(texts, 5, 80).count() == 50
 
 
+def test_a_text_that_resembles_only_its_own_copies_is_set_aside_too(spark):
+    dice = random.Random(11)
+    originals = [prose(dice, 400) for _ in range(20)]
+    texts = dict(enumerate([*originals, *originals, f"{originals[0]} more"]))
+    with Workspace(spark, "copies") as work:
+        membership, sets = _distinct_sets(document_bytes(table(spark, texts)), 4, 85, work)
+        assert by_id(membership, "representative") == {key: key % 20 for key in range(40)} | {40: 40}
+        assert by_id(sets, "n_shingles").keys() == {0, 40}
+
+
 def test_a_crowd_of_near_copies_needs_no_visits_between_blocks(spark):
     words = prose(random.Random(10), 60).split()
     variants = {key: " ".join([*words[: key % 60], f"own{key}", *words[key % 60 + 1 :]]) for key in range(900)}
